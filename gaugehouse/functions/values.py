@@ -84,7 +84,7 @@ def number_text(number: Column, digits: int) -> Column:
     """
     plain = number.cast("string")
     is_short = ~plain.contains("E") & (F.length(plain) <= digits + 1)
-    formatted = F.format_string(f"%.{digits}G", _past_the_half(number, digits))
+    formatted = F.printf(F.format_string("%%.%dG", _precision(number, digits)), _past_the_half(number, digits))
     return (
         F.when(number.isNull() | F.isnan(number) | (F.abs(number) == float("inf")), plain)
         .when((F.abs(number) < 10.0**digits) & (number == F.rint(number)), number.try_cast("bigint").cast("string"))
@@ -93,15 +93,25 @@ def number_text(number: Column, digits: int) -> Column:
     )
 
 
+def _precision(number: Column, digits: int) -> Column:
+    """The tiniest doubles hold fewer than ``digits`` digits, and Java may print one more than they hold."""
+    one_fewer = F.instr(F.abs(number).cast("string"), "E") - 3
+    is_enough = F.printf(F.format_string("%%.%dG", one_fewer), number).try_cast("double") == number
+    return F.least(F.when(F.abs(number) < sys.float_info.min, F.when(is_enough, one_fewer)), F.lit(digits))
+
+
 def _past_the_half(number: Column, digits: int) -> Column:
     """Move a number whose shortest form is an exact half a little away from zero.
 
-    Before Java 19 the formatter may start from a longer form that ends in 4999, and would round it down.
+    Before Java 19 the formatter may start from a longer form that ends in 4999, and would round it down. It also
+    rounds large whole numbers twice, which can turn 448 into a half that is none.
     """
     longer = F.format_string(f"%.{digits}e", number)
+    rounded_twice = F.substring(F.abs(number).try_cast("bigint").cast("string"), digits + 1, 2).eqNullSafe("44")
+    is_half = longer.contains("5e") & (longer.try_cast("double") == number) & ~rounded_twice
     moved = F.replace(longer, F.lit("5e"), F.lit("8e")).try_cast("double")
     finite = F.signum(number) * F.least(F.abs(moved), F.lit(sys.float_info.max))
-    return F.when(longer.contains("5e") & (longer.try_cast("double") == number), finite).otherwise(number)
+    return F.when(is_half, finite).otherwise(number)
 
 
 def typed_columns() -> dict[str, Column]:

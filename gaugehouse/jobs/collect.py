@@ -3,9 +3,10 @@
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from gaugehouse.functions.clock import HOUR, moment
 from gaugehouse.functions.node_ids import ROOT
 from gaugehouse.jobs.ingest import NOT_GOOD, quality_gate
 from gaugehouse.jobs.loading import Load, offer_rows
@@ -15,16 +16,17 @@ from gaugehouse.operators.readings import recent_readings
 from gaugehouse.operators.samples import read_snapshot, to_live_rows
 from gaugehouse.schemas import LIVE, SERVERS
 from gaugehouse.sources.scratch import checkpoint
-from gaugehouse.sources.store import Store
+from gaugehouse.sources.store import Store, Table
 
 _REQUEST = ("server_id", "position")
+_ROWS_READ_BACK = 10
 
 
 @dataclass(frozen=True)
 class Collection(Load):
     """A `Load` whose offers are read requests, with the ten ``newest`` rows of the live table after the run."""
 
-    newest: DataFrame
+    newest: list[Row]
 
 
 def collect_snapshot(
@@ -39,7 +41,7 @@ def collect_snapshot(
     requests = _read_variables(resolve_node_ids(refs, namespaces), samples, now, limits)
     live = store.table(LIVE)
     load = offer_rows(live, store.quarantine("requests"), requests, _REQUEST, now=now)
-    return Collection(load.outcomes, load.stored, recent_readings(live.read()))
+    return Collection(load.outcomes, load.stored, _newest_rows(live, now))
 
 
 def collect_dry_run(
@@ -79,3 +81,11 @@ def ingest_report(servers: DataFrame, refs: DataFrame, outcomes: DataFrame) -> D
 def _read_variables(refs: DataFrame, samples: DataFrame, now: datetime, limits: DiscoveryLimits) -> DataFrame:
     answers = read_snapshot(samples, discover_variables(refs, limits), now)
     return checkpoint(to_live_rows(answers, *_REQUEST, quality_gate()))
+
+
+def _newest_rows(live: Table, now: datetime) -> list[Row]:
+    """The last hour nearly always has enough rows, so the rest of the table is read only when it has not."""
+    since, time = now - HOUR, F.col("timestamp")
+    lately = live.read(live.folders(start=since) + live.undated_folders())
+    newest = recent_readings(lately.where(time.isNull() | (time >= moment(since))), _ROWS_READ_BACK).collect()
+    return newest if len(newest) == _ROWS_READ_BACK else recent_readings(live.read(), _ROWS_READ_BACK).collect()

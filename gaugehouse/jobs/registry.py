@@ -1,20 +1,22 @@
 """Keeping the server and node registries."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugehouse.functions.clock import moment
 from gaugehouse.functions.node_ids import node_id_parts
 from gaugehouse.jobs.loading import Load, offer_rows
-from gaugehouse.operators.constraints import INVALID, apply_defaults, cut_padding, mark_invalid
+from gaugehouse.operators.constraints import INVALID, apply_defaults, cut_padding, mark_invalid, with_reasons
 from gaugehouse.operators.discovery import resolve_node_ids
+from gaugehouse.operators.health import SESSION_TIMEOUT
 from gaugehouse.operators.keyed import SERVER_NODE, all_present
 from gaugehouse.operators.numbering import assign_ids
 from gaugehouse.operators.registry import apply_updates, browsed_nodes, winning_changes
 from gaugehouse.schemas import NODES, SERVERS
 from gaugehouse.sources.scratch import checkpoint
-from gaugehouse.sources.store import Store
+from gaugehouse.sources.store import Delivery, Store
 
 
 def register_servers(store: Store, offers: DataFrame, now: datetime, ids_above: int | None = None) -> Load:
@@ -23,7 +25,7 @@ def register_servers(store: Store, offers: DataFrame, now: datetime, ids_above:
     return offer_rows(servers, quarantine, offers, ["offer_id"], now=now, ids_above=ids_above)
 
 
-def update_nodes(store: Store, changes: DataFrame, now: datetime, delivery: str | None = None) -> DataFrame:
+def update_nodes(store: Store, changes: DataFrame, now: datetime, delivery: Delivery = None) -> DataFrame:
     """Give each node the settings of its latest valid change, and stamp it with ``now``.
 
     Changes that are 'invalid' or name an 'unknown_id' are quarantined, and returned with that ``outcome``.
@@ -36,8 +38,9 @@ def update_nodes(store: Store, changes: DataFrame, now: datetime, delivery: str
         .join(known, "registry_id", "left")
         .withColumn("outcome", F.coalesce("outcome", F.when(F.col("is_known").isNull(), "unknown_id")))
         .where(all_present("outcome"))
-        .select(*changes.columns, "outcome", "reasons")
+        .select(*changes.columns, "outcome")
         .distinct()
+        .transform(with_reasons, NODES)
     )
     store.quarantine("node_changes").append(refused, delivery)
     registry.replace(apply_updates(nodes, winning_changes(changes), ("id",), now), delivery=delivery)
@@ -56,7 +59,7 @@ def sync_node_registry(store: Store, refs: DataFrame, namespaces: DataFrame, now
     # A node id is never cut, not even by spaces: the shorter id would name another node.
     is_too_long = F.length("node_id") > NODES.field("node_id").length
     browsed = checkpoint(checked.withColumn("outcome", F.coalesce("outcome", F.when(is_too_long, INVALID))))
-    fitting = cut_padding(browsed.where(F.col("outcome").isNull()).drop("outcome", "reasons"), NODES)
+    fitting = cut_padding(browsed.where(F.col("outcome").isNull()).drop("outcome"), NODES)
 
     present = apply_updates(nodes, fitting, SERVER_NODE, now).select(
         *NODES.columns, F.when(F.col("is_updated"), "updated").otherwise("kept").alias("action")
@@ -66,6 +69,26 @@ def sync_node_registry(store: Store, refs: DataFrame, namespaces: DataFrame, now
     inserted = apply_defaults(assign_ids(new, SERVER_NODE, registry.highest_id), NODES, now)
     merged = present.unionByName(inserted.withColumn("action", F.lit("inserted")))
 
-    store.quarantine("browsed_nodes").append(browsed.where(all_present("outcome")))
+    store.quarantine("browsed_nodes").append(with_reasons(browsed.where(all_present("outcome")), NODES))
     registry.replace(merged)
     return merged
+
+
+def refresh_server_status(
+    store: Store, samples: DataFrame, now: datetime, timeout: timedelta = SESSION_TIMEOUT
+) -> None:
+    """Set ``last_connected`` and ``connection_status`` of every server from its last sample received by ``now``.
+
+    A server is 'Connected' if it was last heard within the timeout, and else 'Disconnected'. One that sent nothing,
+    or nothing since its recorded connection, stays as it is.
+    """
+    registry = store.table(SERVERS)
+    received = samples.where(F.col("received_ts") <= moment(now))
+    heard = received.groupBy(F.col("server_id").alias("id")).agg(F.max("received_ts").alias("heard"))
+    is_news = F.col("heard") == F.greatest("heard", "last_connected")
+    status = F.when(F.col("heard") >= moment(now - timeout), "Connected").otherwise("Disconnected")
+    refreshed = {
+        "last_connected": F.greatest("heard", "last_connected"),
+        "connection_status": F.when(is_news, status).otherwise(F.col("connection_status")),
+    }
+    registry.replace(registry.read().join(heard, "id", "left").withColumns(refreshed))

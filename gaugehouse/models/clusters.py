@@ -41,8 +41,9 @@ def cluster_sensors(samples: DataFrame, clusters: int = 4) -> DataFrame:
     if clusters < 2:
         return profiles.withColumn("cluster", F.lit(0))
 
+    until_stable = KMeans(k=clusters, tol=1e-12, maxIter=300, weightCol="count", predictionCol="cluster")
     for seed in range(_STARTS):
-        model = KMeans(k=clusters, seed=seed, tol=0.0, maxIter=300, weightCol="count", predictionCol="cluster").fit(points)
+        model = until_stable.setSeed(seed).fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
             return model.transform(to_vectors.transform(profiles)).drop("features")
     raise RuntimeError(f"Each of {_STARTS} starts left one of the {clusters} clusters empty.")

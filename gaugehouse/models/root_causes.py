@@ -85,7 +85,8 @@ def _suspects_alongside(suspects: DataFrame, refs: DataFrame) -> DataFrame:
 def _deviations(suspects: DataFrame, live: DataFrame, lookback: timedelta) -> DataFrame:
     """0 at a sensor's median, 0.5 one width of its usual band away from that, and approaching 1 beyond."""
     readings = join_lookup(live, suspects.select("node_id").distinct(), NODE, "semi")
-    lately = statistics_around(suspects.select("node_id", "timestamp").distinct(), measurements(readings), NODE, lookback)
+    first_raises = suspects.select("node_id", "timestamp").distinct()
+    lately = statistics_around(first_raises, measurements(readings), NODE, lookback)
     distance = F.abs(F.col("mean_before") - F.col("p50"))
     # The least width keeps the rounding error of a constant sensor's mean from counting as a deviation.
     width = F.greatest(F.col("p95") - F.col("p05"), F.abs("p50") * 1e-6)

@@ -1,11 +1,11 @@
 """Views and analyses of the alarm log."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugehouse.functions.clock import MINUTE, day_of, elapsed, floor_time
+from gaugehouse.functions.clock import DAY, HOUR, MINUTE, day_of, elapsed, floor_time, moment
 from gaugehouse.operators.keyed import all_present, join_lookup
 from gaugehouse.operators.numbering import number_rows
 from gaugehouse.operators.series import NODE, measurements
@@ -68,10 +68,10 @@ def alarm_last_reading(alarms: DataFrame, live: DataFrame) -> DataFrame:
 
 def alarm_window_readings(alarms: DataFrame, live: DataFrame, length: timedelta = 5 * MINUTE) -> DataFrame:
     """Every active alarm with the count and mean of its source's measurements just before and just after it."""
-    moment = ("node_id", "timestamp")
-    active = at_source(alarms.where("active_state")).where(all_present(*moment))
-    around = statistics_around(active.select(*moment).distinct(), measurements(live), NODE, length)
-    return join_lookup(active, around, moment).drop(*moment)
+    instant = ("node_id", "timestamp")
+    active = at_source(alarms.where("active_state")).where(all_present(*instant))
+    around = statistics_around(active.select(*instant).distinct(), measurements(live), NODE, length)
+    return join_lookup(active, around, instant).drop(*instant)
 
 
 def alarm_episodes(alarms: DataFrame) -> DataFrame:
@@ -79,15 +79,43 @@ def alarm_episodes(alarms: DataFrame) -> DataFrame:
     events = alarms.where(all_present(*CONDITION, "active_state", "event_time"))
     found = runs(events, CONDITION, ["event_time", "id"], ["active_state"], totals={"severity": F.max})
     return found.where("active_state").select(
-        F.col("first.id").alias("first_id"),
+        F.col("id").alias("first_id"),
         *CONDITION,
-        F.col("first.event_time").alias("raised_at"),
+        F.col("event_time").alias("raised_at"),
         F.col("next_time").alias("cleared_at"),
         F.col("length").alias("active_rows"),
         F.col("severity").alias("worst_severity"),
     )
 
 
+def nuisance_alarms(
+    alarms: DataFrame, now: datetime, fleeting: timedelta = MINUTE, standing: timedelta = DAY, repeats: int = 3
+) -> DataFrame:
+    """The conditions that only distract operators, and are candidates for a new limit, a delay or removal.
+
+    A condition ``is_chattering`` if at least ``repeats`` of its episodes that began in one clock hour cleared within
+    ``fleeting``. It ``is_standing`` if its last episode began at least ``standing`` ago and has not cleared.
+    """
+    is_fleeting = F.col("cleared_at") - F.col("raised_at") <= F.lit(fleeting)
+    hours = (
+        alarm_episodes(alarms.where(F.col("event_time") <= moment(now)))
+        .groupBy(*CONDITION, floor_time("raised_at", HOUR))
+        .agg(
+            F.count("*").alias("episodes"),
+            F.count_if(is_fleeting).alias("fleeting"),
+            F.max(F.when(F.col("cleared_at").isNull(), F.col("raised_at"))).alias("open_since"),
+        )
+    )
+    conditions = hours.groupBy(*CONDITION).agg(
+        F.sum("episodes").alias("episodes"),
+        F.sum("fleeting").alias("fleeting"),
+        F.max("open_since").alias("open_since"),
+        (F.max("fleeting") >= repeats).alias("is_chattering"),
+        (F.max("open_since") <= moment(now - standing)).eqNullSafe(True).alias("is_standing"),
+    )
+    return conditions.where(F.col("is_chattering") | F.col("is_standing"))
+
+
 def alarm_floods(alarms: DataFrame, slot: timedelta = FLOOD_SLOT, bearable: int = FLOOD_RAISES) -> DataFrame:
     """One row per unbroken run of a server's slots that each hold more than ``bearable`` raises."""
     slots = raises(alarms).groupBy("server_id", floor_time("event_time", slot).alias("start")).count()
@@ -149,4 +177,5 @@ def alarm_followers(alarms: DataFrame, within: timedelta = MINUTE) -> DataFrame:
         .agg(F.sum("count").alias("followed"))
     )
     totals = leaders.groupBy("leader").agg(F.sum("count").alias("leader_raises"))
-    return join_lookup(followed, totals, ["leader"]).withColumn("confidence", F.col("followed") / F.col("leader_raises"))
+    confidence = F.col("followed") / F.col("leader_raises")
+    return join_lookup(followed, totals, ["leader"]).withColumn("confidence", confidence)

@@ -76,10 +76,14 @@ def check_columns(rows: DataFrame, spec: TableSpec, key: str) -> DataFrame:
 
 
 def mark_invalid(offers: DataFrame, spec: TableSpec) -> DataFrame:
-    """Add ``reasons``, and give the ``outcome`` 'invalid' to offers that have reasons and no outcome yet."""
+    """Give the ``outcome`` 'invalid' to offers that break a column rule and have no outcome yet."""
     earlier = F.col("outcome") if "outcome" in offers.columns else F.lit(None)
-    with_reasons = offers.withColumn("reasons", violations(offers, spec))
-    return with_reasons.withColumn("outcome", F.coalesce(earlier, F.when(F.size("reasons") > 0, INVALID)))
+    return offers.withColumn("outcome", F.coalesce(earlier, F.when(~is_valid(offers, spec), INVALID)))
+
+
+def with_reasons(refused: DataFrame, spec: TableSpec) -> DataFrame:
+    """Add ``reasons``, the column rules that each row breaks."""
+    return refused.withColumn("reasons", violations(refused, spec))
 
 
 def enforce_unique(existing: DataFrame, offers: DataFrame, spec: TableSpec, order: Sequence[str]) -> DataFrame:

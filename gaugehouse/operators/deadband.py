@@ -49,7 +49,7 @@ def deadband_compression(live: DataFrame, bands_per_range: float = 100) -> DataF
     return kept.select("id", "node_id", from_micros("at").alias("timestamp"), "number")
 
 
-def _scan(rows: DataFrame, keys: list[str], step: Callable[[Iterable[tuple]], Iterable[tuple]], yields: str) -> DataFrame:
+def _scan(rows: DataFrame, keys: list[str], step: Callable[[Iterable], Iterable], yields: str) -> DataFrame:
     """Run ``step`` over each group's rows in time order. ``rows`` starts with, and is partitioned by, ``keys``."""
     width = len(keys)
 

@@ -38,10 +38,8 @@ def resolve_node_ids(refs: DataFrame, namespaces: DataFrame) -> DataFrame:
     indexes = namespaces.groupBy(*keys).agg(F.min("namespace_index").alias("namespace_index"))
     child = F.col("child_id")
     node_id = F.when(F.col("namespace_uri").isNull(), child).otherwise(in_namespace(child, F.col("namespace_index")))
-    return (
-        join_lookup(refs, indexes, keys)
-        .select("server_id", "parent_id", "ordinal", node_id.alias("node_id"), "display_name", "node_class")
-        .distinct()
+    return join_lookup(refs.distinct(), indexes, keys).select(
+        "server_id", "parent_id", "ordinal", node_id.alias("node_id"), "display_name", "node_class"
     )
 
 

@@ -55,7 +55,9 @@ def loops(edges: DataFrame) -> DataFrame:
 
     owned = reduce(DataFrame.unionByName, members).groupBy(*SERVER_NODE)
     owned = owned.agg(F.coalesce(F.max("owner"), F.col("node_id")).alias("owner"))
-    groups = owned.groupBy("server_id", "owner").agg(F.min("node_id").alias("group_id"), F.count("*").alias("group_size"))
+    groups = owned.groupBy("server_id", "owner").agg(
+        F.min("node_id").alias("group_id"), F.count("*").alias("group_size")
+    )
     return join_lookup(owned, groups, ["server_id", "owner"], "inner").select(*SERVER_NODE, "group_id", "group_size")
 
 
@@ -73,9 +75,9 @@ def _least_labels(edges: DataFrame) -> DataFrame:
     A node learns from its neighbours and also from the owner of its present label, so labels travel ever longer
     distances per step. Nodes are ranked by a hash, since names that count along a chain would defeat that.
     """
-    links = edges.select("server_id", F.lit(True).alias("downwards"), F.col("parent_id").alias("source"), "node_id").union(
-        edges.select("server_id", F.lit(False), "node_id", "parent_id")
-    )
+    down = edges.select("server_id", F.lit(True), "parent_id", "node_id")
+    up = edges.select("server_id", F.lit(False), "node_id", "parent_id")
+    links = down.union(up).toDF("server_id", "downwards", "source", "node_id")
     keys = ["server_id", "downwards", "node_id"]
     labels = stage(
         links.select("server_id", "downwards", F.explode(F.array("source", "node_id")).alias("node_id"))

@@ -60,8 +60,8 @@ def reading_gaps(samples: DataFrame, nodes: DataFrame, tolerated_intervals: int
     """One row per pause of a monitored node that is longer than ``tolerated_intervals`` of its sampling intervals."""
     interval_us = F.when(F.col("is_monitored"), F.col("sampling_interval").cast("bigint") * 1000)
     intervals = nodes.groupBy(*SERVER_NODE).agg(F.max_by(interval_us, "id").alias("interval_us"))
-    times = samples.select(*SERVER_NODE, "received_ts")
-    watched = join_lookup(times, intervals.where(F.col("interval_us") > 0), SERVER_NODE, "inner").distinct()
+    times = samples.select(*SERVER_NODE, "received_ts").distinct()
+    watched = join_lookup(times, intervals.where(F.col("interval_us") > 0), SERVER_NODE, "inner")
     return (
         with_previous(watched, SERVER_NODE, "received_ts")
         .withColumn("pause_us", elapsed("previous.received_ts", "received_ts"))
@@ -80,10 +80,10 @@ def quality_outages(samples: DataFrame) -> DataFrame:
     judged = each_sample_once(samples, *SERVER_NODE, "received_ts", "status_code").withColumn("is_good", is_good())
     found = runs(judged, SERVER_NODE, ["received_ts", "sample_id"], ["is_good"], opening=["status_code"])
     return found.where(~F.col("is_good")).select(
-        F.col("first.sample_id").alias("first_sample_id"),
+        F.col("sample_id").alias("first_sample_id"),
         *SERVER_NODE,
-        F.col("first.status_code").alias("first_status"),
-        F.col("first.received_ts").alias("started"),
+        F.col("status_code").alias("first_status"),
+        F.col("received_ts").alias("started"),
         F.col("length").alias("samples"),
         F.col("next_time").alias("recovered"),
     )

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugehouse.functions.clock import DAY, HOUR, MINUTE, day_of, floor_micros, floor_time, from_micros, micros, span
-from gaugehouse.functions.values import is_count, is_number, is_state
+from gaugehouse.functions.values import is_count, is_number, is_state, stored_boolean
 from gaugehouse.operators.keyed import all_present, last_per_key
 from gaugehouse.operators.slices import runs, with_next, with_previous
 from gaugehouse.operators.spans import with_trailing_statistics
@@ -84,8 +84,8 @@ def time_weighted_average(live: DataFrame, longest_hold: timedelta = LONGEST_HOL
 
 def on_time_per_day(live: DataFrame, longest_hold: timedelta = LONGEST_HOLD) -> DataFrame:
     """Per on/off signal and day, the microseconds spent on and off, and how often it went from off to on."""
-    states = with_next(_first_stored(live.where(is_state()), is_on=F.col("value") == "True"), NODE, "timestamp", "is_on")
-    held = _split_held_time(states, DAY, longest_hold)
+    states = _first_stored(live.where(is_state()), is_on=stored_boolean())
+    held = _split_held_time(with_next(states, NODE, "timestamp", "is_on"), DAY, longest_hold)
     is_on, zero = F.col("is_on"), F.lit(0).cast("bigint")
 
     def entry(time: Column, on_us: Column, off_us: Column, starts: int) -> Column:
@@ -141,17 +141,31 @@ def value_runs(live: DataFrame) -> DataFrame:
     """One row per stretch in which a node kept one value and type, which shows state changes and frozen sensors."""
     found = runs(live.where(all_present("timestamp")), NODE, ["timestamp", "id"], ["value", "data_type"])
     return found.select(
-        F.col("first.id").alias("first_id"),
+        F.col("id").alias("first_id"),
         "node_id",
         "value",
         "data_type",
-        F.col("first.timestamp").alias("started"),
+        F.col("timestamp").alias("started"),
         F.col("last_time").alias("last_seen"),
         F.col("length").alias("readings"),
         F.col("next_time").alias("changed_at"),
     )
 
 
+def frozen_sensors(live: DataFrame, least_readings: int = 20, least_span: timedelta = 5 * MINUTE) -> DataFrame:
+    """The stretches in which an analogue sensor repeated one number so often and so long that it seems stuck."""
+    found = runs(measurements(live), NODE, ["timestamp"], ["number"])
+    is_long = (F.col("length") >= least_readings) & (F.col("last_time") - F.col("timestamp") >= F.lit(least_span))
+    return found.where(is_long).select(
+        "node_id",
+        F.col("timestamp").alias("frozen_since"),
+        F.col("last_time").alias("last_seen"),
+        "number",
+        F.col("length").alias("readings"),
+        F.col("next_time").alias("moved_at"),
+    )
+
+
 def range_excursions(live: DataFrame) -> DataFrame:
     """One row per unbroken run of measurements above, or below, the sensor's normal range."""
     number = F.col("number")
@@ -160,7 +174,7 @@ def range_excursions(live: DataFrame) -> DataFrame:
     found = runs(sided, NODE, ["timestamp"], ["side"], totals={"least": F.min, "greatest": F.max})
     return found.where(all_present("side")).select(
         "node_id",
-        F.col("first.timestamp").alias("started"),
+        F.col("timestamp").alias("started"),
         "side",
         F.col("last_time").alias("ended"),
         F.col("length").alias("readings"),

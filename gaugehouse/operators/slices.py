@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugehouse.functions.clock import floor_time
-from gaugehouse.operators.keyed import all_present
+from gaugehouse.operators.keyed import all_present, join_lookup
 
 # The session setting for the width of a slice. Lower it if one slice of the busiest series is too much for a task.
 SLICE_SECONDS = "spark.gaugehouse.sliceSeconds"
@@ -64,90 +64,73 @@ def runs(
 
     ``order`` is the time, followed by whatever breaks its ties. A run has its ``keys`` and ``state``, and:
 
-    * ``first``, a struct with the ``order`` and ``opening`` columns of its first row;
+    * the ``order`` and ``opening`` columns of its first row;
     * ``last_time`` and ``length``;
     * ``next_time``, when the following run starts, or null;
     * each column of ``totals`` under its aggregate, which must be one that can be applied to its own partial
       results, such as min, max or sum.
     """
     time, totals = order[0], totals or {}
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    pieces = with_slice(rows, time).select(
-        *keys,
-        "_slice",
-        *order,
-        *totals,
-        F.struct(*state).alias("_state"),
-        F.struct(*order, *opening).alias("first"),
-        F.col(time).alias("last_time"),
-        F.lit(1).alias("length"),
-        F.lead(time).over(in_slice).alias("next_time"),
-    )
-    local = _merge_equal_neighbours(pieces, [*keys, "_slice"], order, F.lit(True), totals)
-
-    # Only the first and the last run of a slice can go on in another slice.
-    is_outer = (F.col("_run") == 1) | F.col("next_time").isNull()
-    in_series = Window.partitionBy(*keys).orderBy("first")
-    outer = local.where(is_outer).withColumns(
-        {
-            "_opens_slice": F.col("_run") == 1,
-            "next_time": F.coalesce("next_time", F.lead(f"first.{time}").over(in_series)),
-        }
-    )
-    joined = _merge_equal_neighbours(outer, keys, ["first"], F.col("_opens_slice"), totals)
-
-    columns = [*keys, "_state.*", "first", "last_time", "length", "next_time", *totals]
-    return local.where(~is_outer).select(*columns).unionByName(joined.select(*columns))
+    rows = rows.select(*keys, *order, *state, *opening, *totals)
+    if len(order) == 1:
+        sliced = with_slice(rows, time)
+    else:
+        # Any number of rows may share one time, so slices of time could be of any size. Sorted ranges cannot.
+        sliced = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
+
+    def merge(pieces: DataFrame, touches_previous: Column) -> DataFrame:
+        """Within each slice, merge each piece of a run into the one before it if they touch and are in one state."""
+        in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
+        goes_on = touches_previous & F.lag(F.struct(*state)).over(in_slice).eqNullSafe(F.struct(*state))
+        next_time = F.coalesce("next_time", F.lead(time).over(in_slice))
+        return (
+            pieces.withColumns({"_starts": ~goes_on, "_place": F.row_number().over(in_slice), "next_time": next_time})
+            .withColumn("_run", F.count_if("_starts").over(in_slice.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy(*keys, "_slice", "_run", *state)
+            .agg(
+                *(F.min_by(column, "_place").alias(column) for column in (*order, *opening)),
+                F.max("last_time").alias("last_time"),
+                F.sum("length").alias("length"),
+                F.max_by("next_time", "_place").alias("next_time"),
+                *(total(column).alias(column) for column, total in totals.items()),
+            )
+        )
 
+    single_rows = sliced.withColumns({"last_time": F.col(time), "length": F.lit(1), "next_time": F.lit(None)})
+    local = merge(single_rows, F.lit(True))
 
-def _merge_equal_neighbours(
-    pieces: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    touches_previous: Column,
-    totals: Mapping[str, Callable[[str], Column]],
-) -> DataFrame:
-    """Merge each piece of a run into the piece before it, if the two touch and have the same state."""
-    window = Window.partitionBy(*keys).orderBy(*order)
-    goes_on = touches_previous & F.lag("_state").over(window).eqNullSafe(F.col("_state"))
-    return (
-        pieces.withColumns({"_starts": ~goes_on, "_place": F.row_number().over(window)})
-        .withColumn("_run", F.count_if("_starts").over(window.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy(*keys, "_run")
-        .agg(
-            F.first("_state").alias("_state"),
-            F.min_by("first", "_place").alias("first"),
-            F.max("last_time").alias("last_time"),
-            F.sum("length").alias("length"),
-            F.max_by("next_time", "_place").alias("next_time"),
-            *(total(name).alias(name) for name, total in totals.items()),
-        )
-    )
+    # Only the first and the last run of a slice can go on in another. These alone meet, in a slice of their own.
+    opens_slice = F.col("_run") == 1
+    is_complete = ~opens_slice & F.col("next_time").isNotNull()
+    return merge(local.withColumn("_slice", F.when(is_complete, F.col("_slice"))), opens_slice).drop("_slice", "_run")
 
 
 def join_as_of(probes: DataFrame, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add to each probe the struct ``match``: the last of its key's ``rows`` at or before its time, however old.
 
     ``order`` is the time column, which both sides have, followed by whatever breaks ties among ``rows``. A probe
-    with a null key or time matches nothing. Probes and rows are sorted together, so no pairs are formed.
+    with a null key or time matches nothing. Only slices that hold a probe are sorted, and no pairs are formed.
     """
-    time = order[0]
+    time, in_slice = order[0], [*keys, "_slice"]
     placed = all_present(*keys, time)
     rest = [column for column in rows.columns if column not in (*keys, *order)]
-    matches = rows.where(placed).select(*keys, time, F.struct(*order, *rest).alias("match"))
-    events = with_slice(
-        probes.where(placed).withColumn("_is_probe", F.lit(True)).unionByName(matches, allowMissingColumns=True), time
-    )
+    matches = with_slice(rows.where(placed).select(*keys, time, F.struct(*order, *rest).alias("match")), time)
+    moments = with_slice(probes.where(placed).select(*keys, time, F.lit(True).alias("_is_probed")), time)
+
+    def last_matches(events: DataFrame, within: Sequence[str], step: str, up_to: int) -> DataFrame:
+        """For each probed ``step`` of a series, the last match up to that step (0) or the step before it (-1)."""
+        so_far = Window.partitionBy(*within).orderBy(step).rowsBetween(Window.unboundedPreceding, up_to)
+        return (
+            events.unionByName(moments, allowMissingColumns=True)
+            .groupBy(*within, step)
+            .agg(F.max("match").alias("match"), F.max("_is_probed").alias("_is_probed"))
+            .withColumn("match", F.last("match", ignorenulls=True).over(so_far))
+            .where("_is_probed")
+            .drop("_is_probed")
+        )
 
-    so_far = Window.partitionBy(*keys, "_slice").orderBy(time, F.asc_nulls_first("_is_probe"))
-    local = events.withColumn("match", F.max("match").over(so_far.rowsBetween(Window.unboundedPreceding, 0)))
-    earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        events.groupBy(*keys, "_slice")
-        .agg(F.max("match").alias("_last"), F.max("_is_probe").alias("_is_probed"))
-        .withColumn("_carried", F.max("_last").over(earlier_slices))
-        .where("_is_probed")
-    )
-    matched = local.where("_is_probe").join(carried, [*keys, "_slice"])
-    matched = matched.select(*probes.columns, F.coalesce("match", "_carried").alias("match"))
-    return matched.unionByName(probes.where(~placed), allowMissingColumns=True)
+    # What a slice inherits from earlier ones has no time of its own there, and so sorts first.
+    inherited = last_matches(matches, keys, "_slice", -1)
+    nearby = join_lookup(matches, moments.select(*in_slice).distinct(), in_slice, "left_semi")
+    answers = last_matches(nearby.unionByName(inherited, allowMissingColumns=True), in_slice, time, 0)
+    return join_lookup(probes, answers, [*keys, time]).select(*probes.columns, "match")

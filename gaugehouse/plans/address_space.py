@@ -3,13 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugehouse.operators import discovery, hierarchy
-from gaugehouse.schemas import BROWSE_REFS, NAMESPACES, SAMPLES
-from gaugehouse.sources.landed import landed
-
-
-def resolved_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every browse reference once, with its child's node id, name and class."""
-    return discovery.resolve_node_ids(landed(spark, data_dir, BROWSE_REFS), landed(spark, data_dir, NAMESPACES))
+from gaugehouse.plans.context import resolved_references, table
+from gaugehouse.schemas import SAMPLES
 
 
 def resolve_node_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,4 +39,4 @@ def reference_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subtree_reading_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every piece of equipment, the nodes and samples below it, with shared nodes counted once."""
-    return hierarchy.subtree_reading_counts(resolved_references(spark, data_dir), landed(spark, data_dir, SAMPLES))
+    return hierarchy.subtree_reading_counts(resolved_references(spark, data_dir), table(spark, data_dir, SAMPLES))

@@ -56,7 +56,8 @@ REFERENCE_CYCLES = f"""
 WITH RECURSIVE {_CLOSURE}
 SELECT there.server_id, there.node_id, min(there.ancestor) AS group_id, count(*) AS group_size
 FROM closure there
-JOIN closure back ON back.server_id = there.server_id AND back.ancestor = there.node_id AND back.node_id = there.ancestor
+JOIN closure back ON back.server_id = there.server_id
+    AND back.ancestor = there.node_id AND back.node_id = there.ancestor
 GROUP BY there.server_id, there.node_id
 """
 

@@ -1,47 +1,54 @@
 """Plans over the alarm log."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugehouse.operators import alarms
+from gaugehouse.plans.context import AS_OF, table
 from gaugehouse.schemas import ALARMS, LIVE, SERVERS
-from gaugehouse.sources.landed import landed
 
 
 def active_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The open alarms with their servers, numbered from the worst and newest."""
-    return alarms.order_alarms(alarms.active_alarms(landed(spark, data_dir, ALARMS), landed(spark, data_dir, SERVERS)))
+    return alarms.order_alarms(alarms.active_alarms(table(spark, data_dir, ALARMS), table(spark, data_dir, SERVERS)))
 
 
 def alarm_last_reading(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every alarm with the value that its source node last stored before it."""
-    return alarms.alarm_last_reading(landed(spark, data_dir, ALARMS), landed(spark, data_dir, LIVE))
+    return alarms.alarm_last_reading(table(spark, data_dir, ALARMS), table(spark, data_dir, LIVE))
 
 
 def alarm_window_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every active alarm with its sensor's mean in the five minutes before and after it."""
-    return alarms.alarm_window_readings(landed(spark, data_dir, ALARMS), landed(spark, data_dir, LIVE))
+    return alarms.alarm_window_readings(table(spark, data_dir, ALARMS), table(spark, data_dir, LIVE))
 
 
 def alarm_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """From when to when each alarm condition stood."""
-    return alarms.alarm_episodes(landed(spark, data_dir, ALARMS))
+    return alarms.alarm_episodes(table(spark, data_dir, ALARMS))
+
+
+def nuisance_alarms(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """The conditions that raise and clear in quick turns, or that have stood for a day without clearing."""
+    return alarms.nuisance_alarms(table(spark, data_dir, ALARMS), now)
 
 
 def alarm_floods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which a server raised more than ten alarms every ten minutes."""
-    return alarms.alarm_floods(landed(spark, data_dir, ALARMS))
+    return alarms.alarm_floods(table(spark, data_dir, ALARMS))
 
 
 def alarm_top_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nodes that raise most alarms on each server."""
-    return alarms.alarm_top_sources(landed(spark, data_dir, ALARMS))
+    return alarms.alarm_top_sources(table(spark, data_dir, ALARMS))
 
 
 def alarm_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alarm counts by server, type and day, with subtotals and a grand total."""
-    return alarms.alarm_rollup(landed(spark, data_dir, ALARMS))
+    return alarms.alarm_rollup(table(spark, data_dir, ALARMS))
 
 
 def alarm_followers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often one condition follows another within a minute, which points to redundant alarms."""
-    return alarms.alarm_followers(landed(spark, data_dir, ALARMS))
+    return alarms.alarm_followers(table(spark, data_dir, ALARMS))

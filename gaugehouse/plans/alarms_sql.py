@@ -1,6 +1,6 @@
 """The results of the alarm plans, in DuckDB SQL."""
 
-from gaugehouse.plans.shared_sql import MEASUREMENTS, OPEN_ALARMS, numbered_runs
+from gaugehouse.plans.shared_sql import MEASUREMENTS, NOW, OPEN_ALARMS, numbered_runs
 
 _RAISES = """(
     SELECT DISTINCT server_id, source_node, condition_name, event_time FROM alarm_log
@@ -38,14 +38,32 @@ WHERE active_state AND source_node IS NOT NULL AND event_time IS NOT NULL
 GROUP BY alarm.id
 """
 
-ALARM_EPISODES = f"""
+
+def _episodes(events: str) -> str:
+    return f"""
 SELECT arg_min(id, place) AS first_id, {_CONDITION}, min(event_time) AS raised_at,
     lead(min(event_time)) OVER (PARTITION BY {_CONDITION} ORDER BY run) AS cleared_at,
     count(*) AS active_rows, max(severity) AS worst_severity
-FROM {numbered_runs(_CONDITION_EVENTS, _CONDITION, "event_time, id", "active_state")}
+FROM {numbered_runs(events, _CONDITION, "event_time, id", "active_state")}
 GROUP BY {_CONDITION}, run, active_state QUALIFY active_state
 """
 
+
+ALARM_EPISODES = _episodes(_CONDITION_EVENTS)
+
+NUISANCE_ALARMS = f"""
+WITH episodes AS (
+    SELECT *, cleared_at <= raised_at + INTERVAL 1 MINUTE AS is_fleeting,
+        count_if(is_fleeting) OVER (PARTITION BY {_CONDITION}, date_trunc('hour', raised_at)) AS fleeting_that_hour
+    FROM ({_episodes(f"(FROM {_CONDITION_EVENTS} WHERE event_time <= {NOW})")})
+)
+SELECT {_CONDITION}, count(*) AS episodes, count(*) FILTER (is_fleeting) AS fleeting,
+    max(raised_at) FILTER (cleared_at IS NULL) AS open_since,
+    coalesce(max(fleeting_that_hour) >= 3, false) AS is_chattering,
+    coalesce(open_since <= {NOW} - INTERVAL 1 DAY, false) AS is_standing
+FROM episodes GROUP BY {_CONDITION} HAVING is_chattering OR is_standing
+"""
+
 ALARM_FLOODS = f"""
 WITH flooded AS (
     SELECT server_id, time_bucket(INTERVAL 10 MINUTE, event_time) AS slot, count(*) AS raised

@@ -1,11 +1,13 @@
-"""What the plans have in common: a default clock, and a store of their own to run jobs in."""
+"""What the plans have in common: their inputs, a default clock, and a store of their own to run jobs in."""
 
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from gaugehouse.schemas import TableSpec
-from gaugehouse.sources.landed import landed_path
+from gaugehouse.operators.discovery import resolve_node_ids
+from gaugehouse.operators.samples import READING_COLUMNS
+from gaugehouse.schemas import ARCHIVE, BROWSE_REFS, LIVE, NAMESPACES, TableSpec
+from gaugehouse.sources.landed import landed, landed_path
 from gaugehouse.sources.scratch import scratch_folder
 from gaugehouse.sources.store import Store
 
@@ -13,9 +15,30 @@ from gaugehouse.sources.store import Store
 AS_OF = datetime(2025, 1, 15, 12)
 
 
+def table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
+    """A table of the store in ``data_dir``, or else the files that have landed there under its name."""
+    stored = Store(spark, data_dir).table(spec)
+    return stored.read() if stored.exists else landed(spark, data_dir, spec)
+
+
 def scratch_store(spark: SparkSession, data_dir: str, *tables: TableSpec) -> Store:
-    """A new store in the shared scratch folder, in which ``tables`` start out as they lie in ``data_dir``."""
+    """A new store in the shared scratch folder, in which ``tables`` start out as they are in ``data_dir``."""
     store = Store(spark, scratch_folder(spark, "store"))
     for spec in tables:
-        store.table(spec).adopt(landed_path(data_dir, spec))
+        original = Store(spark, data_dir).table(spec)
+        if original.exists:
+            store.table(spec).start_from(original)
+        else:
+            store.table(spec).adopt(landed_path(data_dir, spec))
     return store
+
+
+def resolved_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every browse reference once, with its child's node id, name and class."""
+    return resolve_node_ids(table(spark, data_dir, BROWSE_REFS), table(spark, data_dir, NAMESPACES))
+
+
+def all_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the live table and of the archive together."""
+    live, archived = (table(spark, data_dir, spec).select(*READING_COLUMNS) for spec in (LIVE, ARCHIVE))
+    return live.unionByName(archived)

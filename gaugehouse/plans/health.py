@@ -5,46 +5,45 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugehouse.operators import health, sketches
-from gaugehouse.plans.context import AS_OF
+from gaugehouse.plans.context import AS_OF, table
 from gaugehouse.schemas import ALARMS, NODES, POLLS, SAMPLES, SERVERS
-from gaugehouse.sources.landed import landed
 
 
 def server_health(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """One line per registered server: its monitored nodes, the last hour's samples and its open alarms."""
-    return health.server_health(*(landed(spark, data_dir, spec) for spec in (SERVERS, NODES, SAMPLES, ALARMS)), now)
+    return health.server_health(*(table(spark, data_dir, spec) for spec in (SERVERS, NODES, SAMPLES, ALARMS)), now)
 
 
 def stale_nodes(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """The monitored nodes of active servers that have sent no Good sample for an hour."""
-    return health.stale_nodes(*(landed(spark, data_dir, spec) for spec in (NODES, SERVERS, SAMPLES)), now)
+    return health.stale_nodes(*(table(spark, data_dir, spec) for spec in (NODES, SERVERS, SAMPLES)), now)
 
 
 def reading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pauses in which a monitored node missed several of its sampling intervals."""
-    return health.reading_gaps(landed(spark, data_dir, SAMPLES), landed(spark, data_dir, NODES))
+    return health.reading_gaps(table(spark, data_dir, SAMPLES), table(spark, data_dir, NODES))
 
 
 def quality_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each node's unbroken runs of rejected samples, and when it recovered."""
-    return health.quality_outages(landed(spark, data_dir, SAMPLES))
+    return health.quality_outages(table(spark, data_dir, SAMPLES))
 
 
 def type_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nodes whose samples arrive with another type than the registry declares."""
-    return health.type_drift(landed(spark, data_dir, NODES), landed(spark, data_dir, SAMPLES))
+    return health.type_drift(table(spark, data_dir, NODES), table(spark, data_dir, SAMPLES))
 
 
 def poll_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How completely each server answered its read requests, per day."""
-    return health.poll_completeness(landed(spark, data_dir, POLLS))
+    return health.poll_completeness(table(spark, data_dir, POLLS))
 
 
 def clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each server's clock is from the collector's, per day."""
-    return health.clock_offsets(landed(spark, data_dir, SAMPLES))
+    return health.clock_offsets(table(spark, data_dir, SAMPLES))
 
 
 def approx_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of how late samples reach the collector, per hour and across the fleet."""
-    return sketches.approx_delay_percentiles(landed(spark, data_dir, SAMPLES))
+    return sketches.approx_delay_percentiles(table(spark, data_dir, SAMPLES))

@@ -9,78 +9,77 @@ from gaugehouse.jobs import collect, ingest
 from gaugehouse.operators import constraints, numbering, samples
 from gaugehouse.operators.keyed import SERVER_NODE
 from gaugehouse.operators.samples import READING_COLUMNS, each_sample_once
-from gaugehouse.plans.context import AS_OF, scratch_store
+from gaugehouse.plans.context import AS_OF, scratch_store, table
 from gaugehouse.schemas import ALARMS, BROWSE_REFS, LIVE, NAMESPACES, NODES, OFFERED_READINGS, POLLS, SAMPLES, SERVERS
-from gaugehouse.sources.landed import landed
 
 
 def render_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text and the type tag under which each sample would be stored."""
-    rendered = samples.name_types(samples.render_values(landed(spark, data_dir, SAMPLES)))
+    rendered = samples.name_types(samples.render_values(table(spark, data_dir, SAMPLES)))
     return each_sample_once(rendered, "value", "data_type")
 
 
 def label_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The severity and status name of each sample, and whether it is good enough to store."""
-    return samples.label_quality(each_sample_once(landed(spark, data_dir, SAMPLES), "status_code")).drop("status_code")
+    return samples.label_quality(each_sample_once(table(spark, data_dir, SAMPLES), "status_code")).drop("status_code")
 
 
 def read_snapshot(spark: SparkSession, data_dir: str, at: datetime = datetime(2025, 1, 14, 18)) -> DataFrame:
     """The value and status that every monitored node had at a past moment."""
-    monitored = landed(spark, data_dir, NODES).where("is_monitored").select("id", *SERVER_NODE)
-    snapshot = samples.read_snapshot(landed(spark, data_dir, SAMPLES), monitored, at)
+    monitored = table(spark, data_dir, NODES).where("is_monitored").select("id", *SERVER_NODE)
+    snapshot = samples.read_snapshot(table(spark, data_dir, SAMPLES), monitored, at)
     return snapshot.select("id", *snapshot.drop("id", "is_array").columns)
 
 
 def collect_snapshot(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Run the collector over all servers, and give the readings that it stored."""
-    inputs = (landed(spark, data_dir, spec) for spec in (BROWSE_REFS, NAMESPACES, SAMPLES))
+    inputs = (table(spark, data_dir, spec) for spec in (BROWSE_REFS, NAMESPACES, SAMPLES))
     run = collect.collect_snapshot(scratch_store(spark, data_dir, LIVE), *inputs, now)
     return run.stored.select("id", *READING_COLUMNS)
 
 
 def collect_run_report(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Per server, what a collector run finds, requests, skips, fails to store and stores."""
-    inputs = (landed(spark, data_dir, spec) for spec in (BROWSE_REFS, NAMESPACES, SAMPLES))
+    inputs = (table(spark, data_dir, spec) for spec in (BROWSE_REFS, NAMESPACES, SAMPLES))
     return collect.collect_dry_run(scratch_store(spark, data_dir, LIVE, SERVERS), *inputs, now)
 
 
 def ingest_sample_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the whole sample log into the live table, and give the readings that this stored."""
-    load = ingest.ingest_sample_log(scratch_store(spark, data_dir, LIVE, NODES), landed(spark, data_dir, SAMPLES))
+    load = ingest.ingest_sample_log(scratch_store(spark, data_dir, LIVE, NODES), table(spark, data_dir, SAMPLES))
     return load.stored.select("sample_id", *READING_COLUMNS)
 
 
 def ingest_read_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load whole polls into a new live table, and give every answered request with its outcome."""
-    load = ingest.ingest_read_batches(scratch_store(spark, data_dir, NODES), landed(spark, data_dir, POLLS))
+    load = ingest.ingest_read_batches(scratch_store(spark, data_dir, NODES), table(spark, data_dir, POLLS))
     return load.outcomes.select("poll_id", "position", *READING_COLUMNS, "outcome")
 
 
 def append_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the offered readings one by one, and give each row's outcome and new id."""
-    load = ingest.append_readings(scratch_store(spark, data_dir, LIVE), landed(spark, data_dir, OFFERED_READINGS))
+    load = ingest.append_readings(scratch_store(spark, data_dir, LIVE), table(spark, data_dir, OFFERED_READINGS))
     return load.outcomes.select("row_id", "outcome", "id")
 
 
 def append_batches_atomic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the offered readings batch by batch, each wholly or not at all, and give each batch's outcome."""
-    return ingest.append_batches(scratch_store(spark, data_dir, LIVE), landed(spark, data_dir, OFFERED_READINGS))
+    return ingest.append_batches(scratch_store(spark, data_dir, LIVE), table(spark, data_dir, OFFERED_READINGS))
 
 
 def load_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the received alarms into an empty alarm table, and give each one's outcome."""
-    judged = ingest.load_alarms(scratch_store(spark, data_dir, SERVERS), landed(spark, data_dir, ALARMS))
+    judged = ingest.load_alarms(scratch_store(spark, data_dir, SERVERS), table(spark, data_dir, ALARMS))
     return judged.select("id", "outcome")
 
 
 def check_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every column rule of the live table that an offered reading breaks, without loading anything."""
-    return constraints.check_columns(landed(spark, data_dir, OFFERED_READINGS), LIVE, "row_id")
+    return constraints.check_columns(table(spark, data_dir, OFFERED_READINGS), LIVE, "row_id")
 
 
 def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consecutive ids for the offered readings in time order, continuing after the live table's highest."""
-    highest = landed(spark, data_dir, LIVE).agg(F.max("id")).first()[0] or 0
-    offers = landed(spark, data_dir, OFFERED_READINGS).select("row_id", "timestamp")
+    highest = table(spark, data_dir, LIVE).agg(F.max("id")).first()[0] or 0
+    offers = table(spark, data_dir, OFFERED_READINGS).select("row_id", "timestamp")
     return numbering.assign_ids(offers, [F.asc_nulls_last("timestamp"), "row_id"], highest).select("row_id", "id")

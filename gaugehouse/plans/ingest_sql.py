@@ -32,7 +32,7 @@ _REGISTERED_NAMES = """(
 _SAMPLE_FAULT = f"""CASE WHEN NOT {IS_GOOD} THEN 'not_good'
     WHEN node_id IS NULL OR {too_long(node_id=200, display_name=200)} THEN 'invalid' END"""
 
-_STORED_READING = """node_id[:200] AS node_id, display_name[:200] AS display_name, value, data_type, timestamp, quality"""
+_STORED_READING = "node_id[:200] AS node_id, display_name[:200] AS display_name, value, data_type, timestamp, quality"
 
 
 def _judged(offers: str, fault: str, order: str, existing: str = "live_data") -> str:

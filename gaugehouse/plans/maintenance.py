@@ -12,9 +12,8 @@ from gaugehouse.operators import constraints, retention
 from gaugehouse.operators.retention import DAYS_LIVE
 from gaugehouse.operators.rollups import with_mean
 from gaugehouse.operators.samples import READING_COLUMNS
-from gaugehouse.plans.context import AS_OF, scratch_store
+from gaugehouse.plans.context import AS_OF, scratch_store, table
 from gaugehouse.schemas import ALARMS, ARCHIVE, DAILY_ROLLUP, LIVE, NODES, SERVERS, STORED_TABLES
-from gaugehouse.sources.landed import landed
 from gaugehouse.sources.relational import Database, jdbc_transfer, private_database
 from gaugehouse.sources.scratch import checkpoint
 from gaugehouse.sources.store import Store
@@ -24,7 +23,7 @@ def setup_database(spark: SparkSession, data_dir: str, now: datetime = AS_OF) ->
     """Load the five tables into a new database, repeat its setup, and count the rows of its tables and views."""
     store, database = scratch_store(spark, data_dir), f"telemetry_{uuid4().hex}"
     for spec in STORED_TABLES:
-        store.table(spec).append(landed(spark, data_dir, spec))
+        store.table(spec).append(table(spark, data_dir, spec))
     for _ in range(2):
         setup.setup_database(store, database, now)
     return setup.count_objects(store, database)
@@ -32,7 +31,7 @@ def setup_database(spark: SparkSession, data_dir: str, now: datetime = AS_OF) ->
 
 def retention_preview(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Per day, the rows and bytes that the daily maintenance would delete, archive and keep."""
-    return retention.retention_preview(landed(spark, data_dir, LIVE), now)
+    return retention.retention_preview(table(spark, data_dir, LIVE), now)
 
 
 def clean_old_data(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
@@ -69,7 +68,7 @@ def archive_after_restart(spark: SparkSession, data_dir: str, now: datetime = AS
 def write_history_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the archive split by year, and describe each year as written."""
     store = scratch_store(spark, data_dir)
-    maintenance.write_history(store, landed(spark, data_dir, ARCHIVE))
+    maintenance.write_history(store, table(spark, data_dir, ARCHIVE))
     years = store.table(ARCHIVE).read().groupBy(F.year("archive_date").alias("archive_year"))
     return years.agg(
         *_rows_and_nodes(), F.min("archive_date").alias("first_date"), F.max("archive_date").alias("last_date")
@@ -79,7 +78,7 @@ def write_history_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_live_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the live table split by day and sorted by node and time, and describe each day as written."""
     store = scratch_store(spark, data_dir)
-    maintenance.write_clustered(store, landed(spark, data_dir, LIVE))
+    maintenance.write_clustered(store, table(spark, data_dir, LIVE))
     days = store.table(LIVE).read().groupBy(day_of("timestamp").alias("day"))
     return days.agg(*_rows_and_nodes(), F.min("timestamp").alias("oldest"), F.max("timestamp").alias("latest"))
 
@@ -87,20 +86,20 @@ def write_live_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_daily_rollup(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Summarise the archive per node and day, merge in the readings due for archiving, and give the summary."""
     store = scratch_store(spark, data_dir)
-    due, _ = retention.split_by_age(landed(spark, data_dir, LIVE), DAYS_LIVE, now)
-    maintenance.refresh_daily_rollup(store, landed(spark, data_dir, ARCHIVE), "archive")
+    due, _ = retention.split_by_age(table(spark, data_dir, LIVE), DAYS_LIVE, now)
+    maintenance.refresh_daily_rollup(store, table(spark, data_dir, ARCHIVE), "archive")
     maintenance.refresh_daily_rollup(store, due, f"due at {now.isoformat()}")
     return with_mean(store.table(DAILY_ROLLUP).read())
 
 
 def check_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored rows that name an unknown server or repeat a unique key."""
-    return constraints.check_keys(*(landed(spark, data_dir, spec) for spec in (SERVERS, NODES, ALARMS, LIVE)))
+    return constraints.check_keys(*(table(spark, data_dir, spec) for spec in (SERVERS, NODES, ALARMS, LIVE)))
 
 
 def database_round_trip(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Publish the live table to a relational database, by default an embedded one, and give it as read back."""
-    live = landed(spark, data_dir, LIVE)
+    live = table(spark, data_dir, LIVE)
     if database is not None:
         return jdbc_transfer(live, database, LIVE.name)
     with private_database(spark) as embedded:

@@ -8,34 +8,31 @@ from gaugehouse.models import anomalies, change_points, clusters, correlation, r
 from gaugehouse.models.alarm_risk import AlarmRisk
 from gaugehouse.models.forecast import Forecaster
 from gaugehouse.operators.series import measurements
-from gaugehouse.plans.address_space import resolved_references
-from gaugehouse.plans.context import AS_OF, scratch_store
-from gaugehouse.plans.readings import all_readings
+from gaugehouse.plans.context import AS_OF, all_readings, resolved_references, scratch_store, table
 from gaugehouse.schemas import ALARMS, ARCHIVE, LIVE, SAMPLES
-from gaugehouse.sources.landed import landed
 from gaugehouse.sources.scratch import checkpoint
 
 
 def sensor_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely each two sensors of a server move together, minute by minute."""
-    return correlation.sensor_correlation(landed(spark, data_dir, SAMPLES))
+    return correlation.sensor_correlation(table(spark, data_dir, SAMPLES))
 
 
 def sensor_drift_trends(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """A trend line for every sensor, which shows slow drift."""
-    return trends.sensor_drift_trends(landed(spark, data_dir, LIVE), now)
+    return trends.sensor_drift_trends(table(spark, data_dir, LIVE), now)
 
 
 def sensor_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and store each sensor's normal level and spread from the archive, and score the live readings."""
     baselines = scratch_store(spark, data_dir).table(anomalies.BASELINES)
-    baselines.replace(anomalies.learn_baselines(landed(spark, data_dir, ARCHIVE)))
-    return anomalies.score_readings(landed(spark, data_dir, LIVE), baselines.read())
+    baselines.replace(anomalies.learn_baselines(table(spark, data_dir, ARCHIVE)))
+    return anomalies.score_readings(table(spark, data_dir, LIVE), baselines.read())
 
 
 def forecast_next_reading(spark: SparkSession, data_dir: str, split: datetime = datetime(2025, 1, 8, 12)) -> DataFrame:
     """Train and store a forecast on the measurements before ``split``, and predict each one from then on."""
-    series = checkpoint(measurements(landed(spark, data_dir, LIVE)).drop("low", "high"))
+    series = checkpoint(measurements(table(spark, data_dir, LIVE)).drop("low", "high"))
     model = Forecaster(scratch_store(spark, data_dir))
     model.train(series, before=split)
     return model.predict(series, since=split)
@@ -43,7 +40,7 @@ def forecast_next_reading(spark: SparkSession, data_dir: str, split: datetime =
 
 def predict_alarms(spark: SparkSession, data_dir: str, split: datetime = datetime(2025, 1, 1)) -> DataFrame:
     """Train and store an alarm model on the data before ``split``, and give each later measurement its risk."""
-    live, alarms = landed(spark, data_dir, LIVE), landed(spark, data_dir, ALARMS)
+    live, alarms = table(spark, data_dir, LIVE), table(spark, data_dir, ALARMS)
     model = AlarmRisk(scratch_store(spark, data_dir))
     model.train(live, alarms, before=split)
     return model.score(live, alarms, since=split)
@@ -51,7 +48,7 @@ def predict_alarms(spark: SparkSession, data_dir: str, split: datetime = datetim
 
 def cluster_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sensors in four groups, by how often their samples are Good, empty and late."""
-    return clusters.cluster_sensors(landed(spark, data_dir, SAMPLES))
+    return clusters.cluster_sensors(table(spark, data_dir, SAMPLES))
 
 
 def sensor_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,5 +58,5 @@ def sensor_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alarm_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nodes most likely to have set off each alarm flood, with the evidence for each."""
-    alarms, live = landed(spark, data_dir, ALARMS), landed(spark, data_dir, LIVE)
+    alarms, live = table(spark, data_dir, ALARMS), table(spark, data_dir, LIVE)
     return root_causes.alarm_root_causes(alarms, live, resolved_references(spark, data_dir))

@@ -29,7 +29,8 @@ WITH past AS (SELECT node_id, try_cast(value AS DOUBLE) AS number FROM historica
     SELECT node_id, centre, list_sort(list(abs(number - centre)))[(count(*) + 1) // 2] AS spread
     FROM past JOIN centres USING (node_id) GROUP BY node_id, centre
 )
-SELECT id, node_id, try_cast(value AS DOUBLE) AS number, centre, spread, abs(number - centre) / nullif(spread, 0) AS score
+SELECT id, node_id, try_cast(value AS DOUBLE) AS number, centre, spread,
+    abs(number - centre) / nullif(spread, 0) AS score
 FROM live_data JOIN baselines USING (node_id) WHERE {IS_NUMBER}
 """
 
@@ -46,7 +47,8 @@ WHERE timestamp >= TIMESTAMP '2025-01-08 12:00:00'
 ALARM_LABELS = f"""
 SELECT id, node_id, timestamp, EXISTS (
     FROM alarm_log
-    WHERE active_state AND source_node = node_id AND event_time > timestamp AND event_time <= timestamp + INTERVAL 15 MINUTE
+    WHERE active_state AND source_node = node_id
+        AND event_time > timestamp AND event_time <= timestamp + INTERVAL 15 MINUTE
 ) AS label
 FROM {MEASUREMENTS} WHERE timestamp >= TIMESTAMP '2025-01-01'
 """

@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugehouse.operators import readings, sketches
 from gaugehouse.operators.samples import READING_COLUMNS
-from gaugehouse.plans.context import AS_OF
+from gaugehouse.plans.context import AS_OF, all_readings, table
 from gaugehouse.schemas import ARCHIVE, LIVE
-from gaugehouse.sources.landed import landed
 from gaugehouse.sources.scratch import scratch_folder
 from gaugehouse.sources.text import read_lines, write_lines
 
@@ -22,30 +21,24 @@ STANDING_LOOKUPS = {
 }
 
 
-def all_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of the live table and of the archive together."""
-    live, archived = (landed(spark, data_dir, spec).select(*READING_COLUMNS) for spec in (LIVE, ARCHIVE))
-    return live.unionByName(archived)
-
-
 def latest_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current value of every node."""
-    return readings.latest_values(landed(spark, data_dir, LIVE))
+    return readings.latest_values(table(spark, data_dir, LIVE))
 
 
 def recent_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten newest rows of the live table."""
-    return readings.recent_readings(landed(spark, data_dir, LIVE))
+    return readings.recent_readings(table(spark, data_dir, LIVE))
 
 
 def table_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and the time span of the live table."""
-    return readings.table_summary(landed(spark, data_dir, LIVE))
+    return readings.table_summary(table(spark, data_dir, LIVE))
 
 
 def top_producers(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Display names ranked by the readings that they stored in the last hour."""
-    return readings.top_producers(landed(spark, data_dir, LIVE), now)
+    return readings.top_producers(table(spark, data_dir, LIVE), now)
 
 
 def lookup_series(
@@ -56,25 +49,26 @@ def lookup_series(
     values: Mapping[str, str] = STANDING_LOOKUPS,
 ) -> DataFrame:
     """For each column in ``values``, the readings of a time range that have that value, newest first."""
-    live = landed(spark, data_dir, LIVE).select("id", *READING_COLUMNS)
+    live = table(spark, data_dir, LIVE).select("id", *READING_COLUMNS)
     return readings.lookup_many(live, start, end, {column: {column: value} for column, value in values.items()})
 
 
 def typed_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored value read back into a column of its own type."""
-    return readings.typed_values(landed(spark, data_dir, LIVE).select("id", "value", "data_type")).drop("value", "data_type")
+    stored = table(spark, data_dir, LIVE).select("id", "value", "data_type")
+    return readings.typed_values(stored).drop("value", "data_type")
 
 
 def export_report_lines(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write one readable line per reading to text files, and give the lines as read back."""
     target = target or scratch_folder(spark, "report")
-    write_lines(readings.report_lines(landed(spark, data_dir, LIVE)), target)
+    write_lines(readings.report_lines(table(spark, data_dir, LIVE)), target)
     return read_lines(spark, target)
 
 
 def series_across_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every node's whole series from the archive and the live table, with each reading once."""
-    return readings.series_across_archive(landed(spark, data_dir, LIVE), landed(spark, data_dir, ARCHIVE))
+    return readings.series_across_archive(table(spark, data_dir, LIVE), table(spark, data_dir, ARCHIVE))
 
 
 def approx_value_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

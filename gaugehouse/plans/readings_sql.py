@@ -35,16 +35,19 @@ FROM (
 TYPED_VALUES = r"""
 SELECT id,
     CASE WHEN data_type = 'Boolean' THEN CASE value WHEN 'True' THEN true WHEN 'False' THEN false END END AS v_bool,
-    CASE WHEN regexp_full_match(data_type, 'S?Byte|U?Int(16|32|64)|Integer') AND regexp_full_match(value, '-?[0-9]{1,20}')
+    CASE WHEN regexp_full_match(data_type, 'S?Byte|U?Int(16|32|64)|Integer')
+            AND regexp_full_match(value, '-?[0-9]{1,20}')
         THEN try_cast(value AS DECIMAL(20, 0)) END AS v_int,
     CASE WHEN data_type IN ('Single', 'Double') AND (
-            value IN ('NaN', 'Infinity', '-Infinity') OR regexp_full_match(value, '-?[0-9]+(\.[0-9]+)?(E[+-][0-9]{2,3})?')
+            value IN ('NaN', 'Infinity', '-Infinity')
+            OR regexp_full_match(value, '-?[0-9]+(\.[0-9]+)?(E[+-][0-9]{2,3})?')
         ) THEN coalesce(try_cast(value AS DOUBLE), if(value[1] = '-', '-Infinity', 'Infinity')::DOUBLE) END AS v_double,
     CASE WHEN data_type = 'DateTime' AND length(value) = 19 AND value >= '0001'
             AND strftime(try_cast(value AS TIMESTAMP), '%Y-%m-%dT%H:%M:%S') = value
         THEN try_cast(value AS TIMESTAMP) END AS v_time,
     CASE WHEN data_type IN ('String', 'Guid') THEN value END AS v_text,
-    v_bool IS NOT NULL OR v_int IS NOT NULL OR v_double IS NOT NULL OR v_time IS NOT NULL OR v_text IS NOT NULL AS parsed
+    v_bool IS NOT NULL OR v_int IS NOT NULL OR v_double IS NOT NULL OR v_time IS NOT NULL
+        OR v_text IS NOT NULL AS parsed
 FROM live_data
 """
 

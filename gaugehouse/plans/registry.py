@@ -8,29 +8,34 @@ from pyspark.sql import functions as F
 from gaugehouse.jobs import registry as jobs
 from gaugehouse.operators import registry
 from gaugehouse.operators.keyed import SERVER_NODE
-from gaugehouse.plans.address_space import resolved_references
-from gaugehouse.plans.context import AS_OF, scratch_store
-from gaugehouse.schemas import BROWSE_REFS, NAMESPACES, NODE_CHANGES, NODES, SERVER_OFFERS, SERVERS
-from gaugehouse.sources.landed import landed
+from gaugehouse.plans.context import AS_OF, resolved_references, scratch_store, table
+from gaugehouse.schemas import BROWSE_REFS, NAMESPACES, NODE_CHANGES, NODES, SAMPLES, SERVER_OFFERS, SERVERS
 
 
 def register_servers(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Add the offered servers whose endpoint is new, and give the whole registry afterwards."""
     store = scratch_store(spark, data_dir, SERVERS)
-    jobs.register_servers(store, landed(spark, data_dir, SERVER_OFFERS), now)
+    jobs.register_servers(store, table(spark, data_dir, SERVER_OFFERS), now)
+    return store.table(SERVERS).read()
+
+
+def refresh_server_status(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """Record when each server was last heard and whether it is still connected, and give the registry afterwards."""
+    store = scratch_store(spark, data_dir, SERVERS)
+    jobs.refresh_server_status(store, table(spark, data_dir, SAMPLES), now)
     return store.table(SERVERS).read()
 
 
 def update_nodes(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Merge the feed of edits into the node registry, and give every node's settings afterwards."""
     store = scratch_store(spark, data_dir, NODES)
-    jobs.update_nodes(store, landed(spark, data_dir, NODE_CHANGES), now)
+    jobs.update_nodes(store, table(spark, data_dir, NODE_CHANGES), now)
     return store.table(NODES).read().select("id", *SERVER_NODE, *registry.SETTINGS, "created_at", "updated_at")
 
 
 def sync_node_registry(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Bring all browsed nodes into the registry, and give each of its rows with what was done to it."""
-    refs, namespaces = landed(spark, data_dir, BROWSE_REFS), landed(spark, data_dir, NAMESPACES)
+    refs, namespaces = table(spark, data_dir, BROWSE_REFS), table(spark, data_dir, NAMESPACES)
     merged = jobs.sync_node_registry(scratch_store(spark, data_dir, NODES), refs, namespaces, now)
     old_id = F.when(F.col("action") != "inserted", F.col("id")).alias("old_id")
     settings = ("display_name", "node_class", "is_monitored", "sampling_interval", "created_at", "updated_at")
@@ -39,9 +44,9 @@ def sync_node_registry(spark: SparkSession, data_dir: str, now: datetime = AS_OF
 
 def split_node_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parts and the canonical spelling of every registered node id, with malformed ids flagged."""
-    return registry.normalize_node_ids(landed(spark, data_dir, NODES))
+    return registry.normalize_node_ids(table(spark, data_dir, NODES))
 
 
 def registry_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nodes that servers show but the registry lacks, and registered nodes that can no longer be reached."""
-    return registry.registry_drift(resolved_references(spark, data_dir), landed(spark, data_dir, NODES))
+    return registry.registry_drift(resolved_references(spark, data_dir), table(spark, data_dir, NODES))

@@ -7,7 +7,8 @@ from gaugehouse.plans.shared_sql import NOW, RESOLVED_REFS, too_long
 REGISTERED_SERVERS = f"""
 SELECT * EXCLUDE (id) FROM plant_servers
 UNION ALL
-SELECT server_name[:200], endpoint_url[:500], server_uri[:500], product_name[:200], NULL, {NOW}, is_active, 'Unknown', NULL
+SELECT server_name[:200], endpoint_url[:500], server_uri[:500], product_name[:200],
+    NULL, {NOW}, is_active, 'Unknown', NULL
 FROM server_offers
 WHERE server_name IS NOT NULL AND endpoint_url IS NOT NULL
     AND NOT {too_long(server_name=200, product_name=200, endpoint_url=500, server_uri=500)}
@@ -15,6 +16,17 @@ WHERE server_name IS NOT NULL AND endpoint_url IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY endpoint_url[:500] ORDER BY offer_id) = 1
 """
 
+REFRESH_SERVER_STATUS = f"""
+SELECT server.* REPLACE (
+    coalesce(heard, last_connected) AS last_connected,
+    CASE WHEN heard >= {NOW} - INTERVAL 60 SECOND THEN 'Connected' WHEN heard IS NOT NULL THEN 'Disconnected'
+        ELSE connection_status END AS connection_status
+)
+FROM plant_servers server
+LEFT JOIN (SELECT server_id, max(received_ts) AS heard FROM raw_samples WHERE received_ts <= {NOW} GROUP BY ALL)
+    ON server_id = id AND heard >= coalesce(last_connected, heard)
+"""
+
 UPDATE_NODES = f"""
 WITH winners AS (
     SELECT * FROM node_changes WHERE NOT {too_long(display_name=200)}

@@ -3,50 +3,55 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugehouse.operators import deadband, series
+from gaugehouse.plans.context import table
 from gaugehouse.schemas import LIVE
-from gaugehouse.sources.landed import landed
 
 
 def hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly first, last, lowest, highest and mean values, for dashboards."""
-    return series.hourly_rollup(landed(spark, data_dir, LIVE))
+    return series.hourly_rollup(table(spark, data_dir, LIVE))
 
 
 def time_weighted_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly means that weigh each value by how long it held, so that bursts of readings do not dominate."""
-    return series.time_weighted_average(landed(spark, data_dir, LIVE))
+    return series.time_weighted_average(table(spark, data_dir, LIVE))
 
 
 def rolling_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every measurement with the statistics of the ten minutes up to it."""
-    return series.rolling_statistics(landed(spark, data_dir, LIVE))
+    return series.rolling_statistics(table(spark, data_dir, LIVE))
 
 
 def resample_forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series on a ten-second grid, with values carried forward for up to a minute."""
-    return series.resample_forward_fill(landed(spark, data_dir, LIVE))
+    return series.resample_forward_fill(table(spark, data_dir, LIVE))
 
 
 def value_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches in which a node kept one value."""
-    return series.value_runs(landed(spark, data_dir, LIVE))
+    return series.value_runs(table(spark, data_dir, LIVE))
+
+
+def frozen_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches in which an analogue sensor gave one number at least 20 times over at least five minutes."""
+    return series.frozen_sensors(table(spark, data_dir, LIVE))
 
 
 def deadband_compression(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measurements worth keeping: those that moved by over 1 percent of their range since the last kept one."""
-    return deadband.deadband_compression(landed(spark, data_dir, LIVE))
+    return deadband.deadband_compression(table(spark, data_dir, LIVE))
 
 
 def counter_increase(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily production from running counters, allowing for resets."""
-    return series.counter_increase(landed(spark, data_dir, LIVE))
+    return series.counter_increase(table(spark, data_dir, LIVE))
 
 
 def on_time_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily running time and starts from on/off signals."""
-    return series.on_time_per_day(landed(spark, data_dir, LIVE))
+    return series.on_time_per_day(table(spark, data_dir, LIVE))
 
 
 def range_excursions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which a sensor stayed outside its normal range."""
-    return series.range_excursions(landed(spark, data_dir, LIVE))
+    return series.range_excursions(table(spark, data_dir, LIVE))

@@ -7,12 +7,14 @@ _SERIES = "(PARTITION BY node_id ORDER BY timestamp)"
 
 
 def _held(series: str, unit: str) -> str:
-    """Each reading of ``series`` with the ``period`` of one ``unit`` in which it holds, and its ``held`` microseconds."""
+    """Each reading with every ``period`` of one ``unit`` in which it holds, and its ``held`` microseconds there."""
     return f"""(
     SELECT *, epoch_us(least(held_until, period + INTERVAL 1 {unit})) - epoch_us(greatest(timestamp, period)) AS held
     FROM (
-        SELECT *, unnest([date_trunc('{unit}', timestamp), date_trunc('{unit}', timestamp) + INTERVAL 1 {unit}]) AS period
-        FROM (SELECT *, least(lead(timestamp) OVER {_SERIES}, timestamp + INTERVAL 10 MINUTE) AS held_until FROM {series})
+        SELECT *, date_trunc('{unit}', timestamp) + unnest([INTERVAL 0 {unit}, INTERVAL 1 {unit}]) AS period
+        FROM (
+            SELECT *, least(lead(timestamp) OVER {_SERIES}, timestamp + INTERVAL 10 MINUTE) AS held_until FROM {series}
+        )
     ) WHERE period < held_until
 )"""
 
@@ -53,6 +55,13 @@ FROM {numbered_runs("(FROM live_data WHERE timestamp IS NOT NULL)", "node_id", "
 GROUP BY node_id, run, value, data_type
 """
 
+FROZEN_SENSORS = f"""
+SELECT node_id, min(timestamp) AS frozen_since, max(timestamp) AS last_seen, number, count(*) AS readings,
+    lead(min(timestamp)) OVER (PARTITION BY node_id ORDER BY run) AS moved_at
+FROM {numbered_runs(MEASUREMENTS, "node_id", "timestamp", "number")}
+GROUP BY node_id, run, number QUALIFY readings >= 20 AND last_seen >= frozen_since + INTERVAL 5 MINUTE
+"""
+
 DEADBAND_COMPRESSION = f"""
 WITH series AS (
     SELECT node_id,
@@ -70,11 +79,12 @@ SELECT point.id AS id, node_id, point.timestamp AS timestamp, point.number AS nu
 COUNTER_INCREASE = f"""
 WITH counts AS (
     SELECT node_id, timestamp, try_cast(value AS HUGEINT) AS total FROM live_data
-    WHERE timestamp IS NOT NULL AND data_type IN ('UInt16', 'UInt32', 'UInt64') AND regexp_full_match(value, '[0-9]{{1,20}}')
+    WHERE timestamp IS NOT NULL AND data_type IN ('UInt16', 'UInt32', 'UInt64')
+        AND regexp_full_match(value, '[0-9]{{1,20}}')
     QUALIFY {_FIRST_STORED}
 )
-SELECT node_id, timestamp::DATE AS day, count(*) AS readings, sum(if(step < 0, total, step))::DECIMAL(38, 0) AS increase,
-    count(*) FILTER (step < 0) AS resets
+SELECT node_id, timestamp::DATE AS day, count(*) AS readings,
+    sum(if(step < 0, total, step))::DECIMAL(38, 0) AS increase, count(*) FILTER (step < 0) AS resets
 FROM (SELECT *, coalesce(total - lag(total) OVER {_SERIES}, 0) AS step FROM counts) GROUP BY ALL
 """
 

@@ -34,7 +34,8 @@ MEASUREMENTS = f"""(
 RESOLVED_REFS = """(
     SELECT server_id, parent_id, ordinal, display_name, node_class,
         CASE WHEN namespace_uri IS NULL THEN child_id
-            ELSE if(lowest = 0, '', 'ns=' || lowest || ';') || regexp_replace(child_id, '^ns=[0-9]+;', '') END AS node_id
+            ELSE if(lowest = 0, '', 'ns=' || lowest || ';') || regexp_replace(child_id, '^ns=[0-9]+;', '')
+        END AS node_id
     FROM (SELECT DISTINCT * FROM browse_refs)
     LEFT JOIN (SELECT server_id, namespace_uri, min(namespace_index) AS lowest FROM server_namespaces GROUP BY ALL)
         USING (server_id, namespace_uri)

@@ -3,12 +3,14 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gaugehouse.operators.registry import SETTINGS
+from gaugehouse.operators.samples import READING_COLUMNS
 from gaugehouse.plans.address_space import discover_variables
-from gaugehouse.plans.context import AS_OF, scratch_store
+from gaugehouse.plans.context import AS_OF, scratch_store, table
 from gaugehouse.schemas import ALARMS, LIVE, NODE_CHANGES, NODES, OFFERED_READINGS, SAMPLES, SERVERS
-from gaugehouse.sources.landed import landed, landing
+from gaugehouse.sources.landed import landing
 from gaugehouse.streaming import jobs
 from gaugehouse.streaming.sinks import UNTIL_CAUGHT_UP
 
@@ -20,6 +22,14 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.COLLECTED_READINGS.read(store)
 
 
+def stream_load_live(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load samples into the live table as they land, under all its rules, and give the readings that this added."""
+    store = scratch_store(spark, data_dir, LIVE, NODES)
+    highest_before = store.table(LIVE).highest_id
+    jobs.stream_load_live(store, landing(spark, data_dir, SAMPLES), UNTIL_CAUGHT_UP).awaitTermination()
+    return store.table(LIVE).read().where(F.col("id") > highest_before).select(*READING_COLUMNS)
+
+
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offered readings with only the first to arrive for each node and timestamp."""
     store = scratch_store(spark, data_dir)
@@ -44,7 +54,7 @@ def stream_top_producers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_active_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
     """A feed of the alarms that were open when they arrived, with their servers."""
-    store, servers = scratch_store(spark, data_dir), landed(spark, data_dir, SERVERS)
+    store, servers = scratch_store(spark, data_dir), table(spark, data_dir, SERVERS)
     jobs.stream_active_alarms(store, landing(spark, data_dir, ALARMS), servers, UNTIL_CAUGHT_UP).awaitTermination()
     return jobs.OPEN_ALARMS.read(store)
 

@@ -1,5 +1,6 @@
 """What the stream plans have stored once they have caught up, in DuckDB SQL."""
 
+from gaugehouse.plans.ingest_sql import INGEST_SAMPLE_LOG
 from gaugehouse.plans.readings_sql import LATEST_VALUES
 from gaugehouse.plans.registry_sql import UPDATE_NODES
 from gaugehouse.plans.shared_sql import DISCOVERED_VARIABLES, IS_GOOD, OPEN_ALARMS, SAMPLES, rendered
@@ -11,6 +12,9 @@ JOIN (SELECT DISTINCT server_id, node_id, display_name FROM {DISCOVERED_VARIABLE
 WHERE {IS_GOOD}
 """
 
+# This holds when all samples arrive together. Otherwise the first to arrive wins a key.
+STREAM_LOAD_LIVE = f"SELECT * EXCLUDE (sample_id) FROM ({INGEST_SAMPLE_LOG})"
+
 # Which copy of a key stays depends on the order of arrival, so only the keys are stated.
 UNIQUE_READING_KEYS = """
 SELECT node_id, timestamp FROM incoming_readings
@@ -22,7 +26,8 @@ STREAM_LATEST_VALUES = LATEST_VALUES
 STREAM_TOP_PRODUCERS = """
 SELECT window_start, display_name, count(*) AS record_count
 FROM (
-    SELECT display_name, time_bucket(INTERVAL 10 MINUTE, timestamp) - to_minutes(unnest(range(0, 60, 10))) AS window_start
+    SELECT display_name,
+        time_bucket(INTERVAL 10 MINUTE, timestamp) - to_minutes(unnest(range(0, 60, 10))) AS window_start
     FROM live_data WHERE timestamp IS NOT NULL
 ) GROUP BY ALL
 """

@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split the partitions of a hot join key even where that costs one more shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Remove a checkpoint once nothing refers to it any more, which matters to sessions that run for weeks.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Deduplication keeps one entry per key, which soon outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -29,3 +31,8 @@ def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether all tasks run in this session's own JVM, so that they share its disk and memory."""
     master = spark.sparkContext.master
     return master == "local" or master.startswith("local[")
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The size in bytes up to which the session allows a table to be broadcast."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

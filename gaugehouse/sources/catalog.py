@@ -21,7 +21,7 @@ VIEWS = {
         WHERE age = 1
     """,
     "active_alarms": """
-        SELECT alarm.*, server.server_name, server.endpoint_url
+        SELECT alarm.* EXCEPT (batch), server.server_name, server.endpoint_url
         FROM {database}.alarm_log AS alarm JOIN {database}.plant_servers AS server ON server.id = alarm.server_id
         WHERE alarm.active_state AND NOT alarm.acknowledged
         ORDER BY alarm.severity DESC NULLS FIRST, alarm.event_time DESC NULLS FIRST, alarm.id DESC
@@ -34,6 +34,7 @@ def ensure_tables(database: str, location: str, tables: list[Table]) -> None:
     spark, database = tables[0].spark, quoted(database)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_literal(location)}")
     for table in tables:
+        table.create()
         name, layout = f"{database}.{table.spec.name}", table.spec.layout
         partitions = "batch STRING" + (f", {layout.partition} {_PERIOD_TYPES[layout.period]}" if layout else "")
         spark.sql(

@@ -28,6 +28,9 @@ from gaugehouse.sources.files import Folder
 # The folder name under which Spark writes rows whose partition value is null.
 NULL_PERIOD = "__HIVE_DEFAULT_PARTITION__"
 
+# Names a set of rows that must be written only once: either a name, or a source with a number that only rises.
+Delivery = str | tuple[str, int] | None
+
 
 class ConcurrentChange(RuntimeError):
     """Another job changed the table after this one opened it. Nothing was changed; run the job again."""
@@ -37,7 +40,7 @@ class ConcurrentChange(RuntimeError):
 class _Listing:
     folders: list[str] = field(default_factory=list)
     highest_id: int | None = None
-    deliveries: list[str] = field(default_factory=list)
+    deliveries: dict[str, int] = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
 
 
@@ -54,6 +57,10 @@ class Table:
         if self._version:
             self._listing = _Listing(**json.loads(self._home.read_text(_listing_name(self._version))))
 
+    @property
+    def exists(self) -> bool:
+        return self._version > 0
+
     @property
     def highest_id(self) -> int:
         """The highest ``id`` that the table has ever held, or 0. New ids continue from it without a scan."""
@@ -64,8 +71,8 @@ class Table:
         """What jobs recorded along with their writes, to find their place again after a stop."""
         return self._listing.notes
 
-    def has_taken(self, delivery: str | None) -> bool:
-        return delivery in self._listing.deliveries
+    def has_taken(self, delivery: Delivery) -> bool:
+        return any(number <= self._listing.deliveries.get(source, -1) for source, number in _numbered(delivery).items())
 
     def folders(self, start: datetime | None = None, end: datetime | None = None) -> list[str]:
         """The folders that can hold rows from ``start`` up to, but not including, ``end``."""
@@ -80,6 +87,10 @@ class Table:
         periods = {row[0] or NULL_PERIOD for row in rows.select(self._period().cast("string")).distinct().collect()}
         return [folder for folder in self._listing.folders if self.period_of(folder) in {None, *periods}]
 
+    def undated_folders(self) -> list[str]:
+        """The folders that hold only rows without a time, and so are in no range of time."""
+        return [folder for folder in self._listing.folders if self.period_of(folder) == NULL_PERIOD]
+
     def adopted_folders(self) -> list[str]:
         return [folder for folder in self._listing.folders if not folder.startswith("batch=")]
 
@@ -112,18 +123,28 @@ class Table:
         """The rows from ``start`` up to, but not including, ``end``. Other days or years are not even listed."""
         return self.read(self.folders(start, end)).where(within(self.spec.layout.time, start, end))
 
-    def adopt(self, location: str) -> "Table":
-        """Count existing Parquet files as part of the table, without copying or ever changing them."""
+    def create(self) -> None:
+        """Make the table exist, empty, unless it does already. Any write does so as well."""
+        if not self.exists:
+            self._publish([], None, None, {})
+
+    def adopt(self, location: str) -> None:
+        """Count existing Parquet files as part of the table, once, without copying or ever changing them."""
         folder = Folder(self.spark, location).location
-        self._publish([*self._listing.folders, folder], self.read([folder]).agg(F.max("id")).first()[0], None, {})
-        return self
+        if not self.has_taken(folder):
+            highest_id = self.read([folder]).agg(F.max("id")).first()[0]
+            self._publish([*self._listing.folders, folder], highest_id, folder, {})
+
+    def start_from(self, other: "Table") -> None:
+        """Give a new table the present rows of another, without copying them, in order to try jobs out on it."""
+        self._publish([other.path_of(folder) for folder in other.folders()], other.highest_id, None, other.notes)
 
-    def append(self, rows: DataFrame, delivery: str | None = None, **notes) -> None:
+    def append(self, rows: DataFrame, delivery: Delivery = None, **notes) -> None:
         """Add rows. If they come as a named ``delivery`` that the table has taken before, nothing happens."""
         self.replace(rows, [], delivery, **notes)
 
     def replace(
-        self, rows: DataFrame, folders: Sequence[str] | None = None, delivery: str | None = None, **notes
+        self, rows: DataFrame, folders: Sequence[str] | None = None, delivery: Delivery = None, **notes
     ) -> None:
         """In one step, put ``rows`` in the place of some folders, by default of all, and record the ``notes``."""
         if self.has_taken(delivery):
@@ -154,11 +175,11 @@ class Table:
     def _written(self, batch: str) -> list[str]:
         return self._home.glob(f"{batch}/{self.spec.layout.partition}=*" if self.spec.layout else batch)
 
-    def _publish(self, folders: list[str], highest_id: int | None, delivery: str | None, notes: dict) -> None:
+    def _publish(self, folders: list[str], highest_id: int | None, delivery: Delivery, notes: dict) -> None:
         listing = _Listing(
             folders,
             max((known for known in (self._listing.highest_id, highest_id) if known is not None), default=None),
-            self._listing.deliveries + ([delivery] if delivery else []),
+            self._listing.deliveries | _numbered(delivery),
             self._listing.notes | notes,
         )
         try:
@@ -191,6 +212,12 @@ class Table:
         return (end is None or first_day < end) and (start is None or start - last_day < timedelta(days=1))
 
 
+def _numbered(delivery: Delivery) -> dict[str, int]:
+    if delivery is None:
+        return {}
+    return {delivery: 0} if isinstance(delivery, str) else dict([delivery])
+
+
 def _listing_name(version: int) -> str:
     return f"_listings/{version}.json"
 

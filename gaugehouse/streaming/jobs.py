@@ -12,16 +12,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gaugehouse.functions.clock import MINUTE, utc_now
+from gaugehouse.jobs.ingest import ingest_sample_log
+from gaugehouse.jobs.maintenance import compact
 from gaugehouse.operators.alarms import active_alarms
 from gaugehouse.operators.health import SESSION_TIMEOUT, server_sessions
 from gaugehouse.operators.readings import latest_values
 from gaugehouse.operators.registry import apply_updates, winning_changes
 from gaugehouse.operators.series import POLLING_INTERVAL
 from gaugehouse.schemas import BIGINT, LIVE, NODES, TEXT, TIME, Field
-from gaugehouse.sources.scratch import stage
+from gaugehouse.sources.scratch import checkpoint
 from gaugehouse.sources.store import Store
 from gaugehouse.streaming import transforms
-from gaugehouse.streaming.sinks import Feed, KeyedResult, for_each_update
+from gaugehouse.streaming.sinks import WRITES_PER_DAY, Feed, KeyedResult, for_each_batch
 
 COLLECTED_READINGS = Feed("collected_readings")
 UNIQUE_READINGS = Feed("unique_readings")
@@ -41,7 +43,12 @@ PRODUCER_WINDOWS = KeyedResult(
 SERVER_MINUTES = KeyedResult(
     "server_minutes",
     keys=(Field("server_id", BIGINT), Field("minute_start", TIME)),
-    values=(Field("good", BIGINT), Field("rejected", BIGINT), Field("first_received", TIME), Field("last_received", TIME)),
+    values=(
+        Field("good", BIGINT),
+        Field("rejected", BIGINT),
+        Field("first_received", TIME),
+        Field("last_received", TIME),
+    ),
     split_by_day_of="minute_start",
 )
 
@@ -57,6 +64,16 @@ def stream_ingest(
     return COLLECTED_READINGS.start(transforms.collected_readings(samples, variables, lateness), store, interval)
 
 
+def stream_load_live(store: Store, samples: DataFrame, interval: timedelta | None = MINUTE) -> StreamingQuery:
+    """Load samples into the live table itself as they land, under its limits and unique key, with a quarantine."""
+
+    def load(batch: DataFrame, number: int) -> None:
+        ingest_sample_log(store, batch, delivery=("sample stream", number))
+        compact(store, LIVE, WRITES_PER_DAY)
+
+    return for_each_batch(samples, load, store, "load_live", interval)
+
+
 def stream_dedup(
     store: Store, readings: DataFrame, interval: timedelta | None = POLLING_INTERVAL, lateness: timedelta | None = None
 ) -> StreamingQuery:
@@ -71,7 +88,9 @@ def stream_active_alarms(
     return OPEN_ALARMS.start(active_alarms(alarms, servers), store, interval)
 
 
-def stream_latest_values(store: Store, live: DataFrame, interval: timedelta | None = POLLING_INTERVAL) -> StreamingQuery:
+def stream_latest_values(
+    store: Store, live: DataFrame, interval: timedelta | None = POLLING_INTERVAL
+) -> StreamingQuery:
     """Keep `CURRENT_VALUES` up to date. There is no watermark, since a quiet node must keep its value for ever."""
     return CURRENT_VALUES.start(latest_values(live), store, interval)
 
@@ -108,9 +127,9 @@ def stream_node_updates(
     """
 
     def merge(winners: DataFrame, _: int) -> None:
-        winners = stage(winners)
+        winners = checkpoint(winners)
         if not winners.isEmpty():
             registry = store.table(NODES)
             registry.replace(apply_updates(registry.read(), winners, ("id",), clock()))
 
-    return for_each_update(winning_changes(changes), merge, store, "node_updates", interval)
+    return for_each_batch(winning_changes(changes), merge, store, "node_updates", interval)

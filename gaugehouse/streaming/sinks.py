@@ -15,6 +15,9 @@ from gaugehouse.sources.store import Store
 # As an interval, this means: take in what has landed so far, then stop.
 UNTIL_CAUGHT_UP = None
 
+# How many micro-batches may add to one day of a table before their folders are merged.
+WRITES_PER_DAY = 30
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -43,7 +46,7 @@ class KeyedResult:
     keys: tuple[Field, ...]
     values: tuple[Field, ...]
     split_by_day_of: str | None = None
-    merge_after: int = 30
+    merge_after: int = WRITES_PER_DAY
 
     @property
     def spec(self) -> TableSpec:
@@ -61,7 +64,7 @@ class KeyedResult:
             if crowded := table.crowded_folders(self.merge_after):
                 table.replace(self._newest(table.read(crowded)), crowded)
 
-        return for_each_update(aggregate, add, store, self.name, interval)
+        return for_each_batch(aggregate, add, store, self.name, interval)
 
     def read(self, store: Store) -> DataFrame:
         return self._newest(store.table(self.spec).read()).drop("micro_batch")
@@ -70,11 +73,11 @@ class KeyedResult:
         return last_per_key(rows, self.spec.unique, "micro_batch")
 
 
-def for_each_update(
-    aggregate: DataFrame, handle: Callable[[DataFrame, int], None], store: Store, name: str, interval: timedelta | None
+def for_each_batch(
+    rows: DataFrame, handle: Callable[[DataFrame, int], None], store: Store, name: str, interval: timedelta | None
 ) -> StreamingQuery:
-    """Pass the changed rows of each micro-batch to ``handle``, which must tolerate getting the last one again."""
-    return _writer(aggregate, store, name, interval).outputMode("update").foreachBatch(handle).start()
+    """Pass each micro-batch's new or changed rows to ``handle``, which must tolerate getting the last one again."""
+    return _writer(rows, store, name, interval).outputMode("update").foreachBatch(handle).start()
 
 
 def _writer(rows: DataFrame, store: Store, name: str, interval: timedelta | None) -> DataStreamWriter:

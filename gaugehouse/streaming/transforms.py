@@ -4,9 +4,11 @@ By default no row is ever too late, at the price of state that grows with the st
 ``lateness``, setting it bounds the state, and rows that trail the newest one by more than that are dropped.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import timedelta
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,14 +17,16 @@ from gaugehouse.functions.status import is_good
 from gaugehouse.operators.keyed import SERVER_NODE, all_present
 from gaugehouse.operators.samples import last_names, split_by_quality, to_live_rows
 from gaugehouse.schemas import LIVE
+from gaugehouse.session import broadcast_limit
 from gaugehouse.sources.scratch import stage
 
+_SALTS = 32
+
 
 def collected_readings(samples: DataFrame, variables: DataFrame, lateness: timedelta | None = None) -> DataFrame:
     """One reading per distinct Good sample of the discovered ``variables``, which are a table and not a stream."""
     good, _ = split_by_quality(samples)
-    # Staged, so that discovery is not run again for every micro-batch and the join is planned on its true size.
-    named = good.join(stage(last_names(variables, "position")), list(SERVER_NODE))
+    named = _join_table(good, last_names(variables, "position"), SERVER_NODE, spread_by="sample_id")
     readings = to_live_rows(named, "sample_id", "server_id")
     return _first_copies(readings, ["sample_id"], "timestamp", lateness).drop("_event_time")
 
@@ -62,9 +66,40 @@ def producer_windows(
     return _with_window_start(counts, "window_start")
 
 
+def _join_table(stream: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+    """Join a stream to a table that is computed once, and not for every micro-batch.
+
+    Spark does not adapt the plan of a stream that keeps state. So the table is measured here, and broadcast if it is
+    within the session's limit. Otherwise each key is salted, lest a hot one fill a single task.
+    """
+    table = stage(table)
+    size = table.agg(F.sum(F.octet_length(F.concat_ws("", *table.columns)) + 8 * len(table.columns))).first()[0] or 0
+    if size <= broadcast_limit(table.sparkSession):
+        return stream.join(F.broadcast(table), list(keys))
+    salted = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    spread = stream.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(_SALTS)))
+    return spread.join(salted, [*keys, "_salt"]).drop("_salt")
+
+
 def _first_copies(rows: DataFrame, keys: Sequence[str], time: str, lateness: timedelta | None) -> DataFrame:
     """Drop later rows with the same keys and time."""
-    return _with_event_time(rows, time, lateness).dropDuplicates([*keys, "_event_time"])
+    thinned = _without_nearby_copies(rows, [*keys, time])
+    return _with_event_time(thinned, time, lateness).dropDuplicates([*keys, "_event_time"])
+
+
+def _without_nearby_copies(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Drop the copies within each batch of rows that a task reads.
+
+    On a stream, Spark drops none before the shuffle, so a sender that is stuck repeating one row would fill a task.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = pa.table(batch.select(keys)).append_column("place", [np.arange(batch.num_rows)])
+            first = places.group_by(keys, use_threads=False).aggregate([("place", "min")])
+            yield batch.take(first["place_min"].to_numpy())
+
+    return rows.mapInArrow(thin, rows.schema)
 
 
 def _with_event_time(rows: DataFrame, time: str, lateness: timedelta | None) -> DataFrame:
