@@ -8,14 +8,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
-def run_sql(sql: str, data_dir: str, **results: DataFrame) -> pa.Table:
-    """Run SQL over the tables of a folder, and over any Spark ``results`` under their given names."""
+def run_sql(sql: str, data_dir: str, **results: pa.Table) -> pa.Table:
+    """Run SQL over the tables of a folder, and over any ``results`` under their given names."""
     with duckdb.connect() as database:
         for path in Path(data_dir).glob("*.parquet"):
             files = f"{path}/*.parquet" if path.is_dir() else path
             database.sql(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         for name, result in results.items():
-            database.register(name, result.toArrow())
+            database.register(name, result)
         return database.sql(sql).to_arrow_table()
 
 
