@@ -103,8 +103,8 @@ def _precision(number: Column, digits: int) -> Column:
 def _past_the_half(number: Column, digits: int) -> Column:
     """Move a number whose shortest form is an exact half a little away from zero.
 
-    Before Java 19 the formatter may start from a longer form that ends in 4999, and would round it down. It also
-    rounds large whole numbers twice, which can turn 448 into a half that is none.
+    Before Java 19 the formatter may start from a longer form that ends in 4999, which would be rounded down.
+    Large whole numbers are also rounded twice there, which can turn 448 into a half that is none.
     """
     longer = F.format_string(f"%.{digits}e", number)
     rounded_twice = F.substring(F.abs(number).try_cast("bigint").cast("string"), digits + 1, 2).eqNullSafe("44")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from gaugehouse.functions.clock import HOUR, moment
 from gaugehouse.functions.node_ids import ROOT
 from gaugehouse.jobs.ingest import NOT_GOOD, quality_gate
-from gaugehouse.jobs.loading import Load, offer_rows
+from gaugehouse.jobs.loading import Load, offer_rows, possible_rivals
 from gaugehouse.operators.constraints import CONFLICT, INVALID, STORED, enforce_unique, mark_invalid
 from gaugehouse.operators.discovery import DiscoveryLimits, discover_variables, resolve_node_ids
 from gaugehouse.operators.readings import recent_readings
@@ -54,8 +54,8 @@ def collect_dry_run(
 ) -> DataFrame:
     """The `ingest_report` that `collect_snapshot` would give, without changing the store."""
     requests = _read_variables(resolve_node_ids(refs, namespaces), samples, now, limits)
-    live = store.table(LIVE)
-    outcomes = enforce_unique(live.read(live.folders_beside(requests)), mark_invalid(requests, LIVE), LIVE, _REQUEST)
+    rivals = possible_rivals(store.table(LIVE), requests)
+    outcomes = enforce_unique(rivals, mark_invalid(requests, LIVE), LIVE, _REQUEST)
     return ingest_report(store.table(SERVERS).read(), refs, outcomes)
 
 

@@ -41,7 +41,9 @@ def cluster_sensors(samples: DataFrame, clusters: int = 4) -> DataFrame:
     if clusters < 2:
         return profiles.withColumn("cluster", F.lit(0))
 
-    until_stable = KMeans(k=clusters, tol=1e-12, maxIter=300, weightCol="count", predictionCol="cluster")
+    until_stable = KMeans(
+        k=clusters, initSteps=clusters, tol=1e-12, maxIter=300, weightCol="count", predictionCol="cluster"
+    )
     for seed in range(_STARTS):
         model = until_stable.setSeed(seed).fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == clusters:

@@ -17,6 +17,7 @@ from gaugehouse.functions.clock import MINUTE, floor_micros, micros
 from gaugehouse.functions.status import is_good
 from gaugehouse.functions.values import FLOAT_TAGS, TYPE_IDS
 from gaugehouse.operators.keyed import SERVER_NODE, join_lookup
+from gaugehouse.sources.scratch import checkpoint
 
 # Tasks receive these functions themselves, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -30,7 +31,7 @@ def sensor_correlation(samples: DataFrame, least_minutes: int = 10, sensors_per_
     It is null if either sensor did not vary in those minutes.
     """
     # A sensor has at most one row per minute here, however many samples it sent.
-    series = (
+    series = checkpoint(
         _minute_numbers(samples)
         .withColumn("minutes", F.count("*").over(Window.partitionBy(*SERVER_NODE)))
         .where(F.col("minutes") >= least_minutes)

@@ -11,6 +11,7 @@ from gaugehouse.operators.numbering import number_rows
 from gaugehouse.operators.series import NODE, measurements
 from gaugehouse.operators.slices import join_as_of, runs
 from gaugehouse.operators.spans import statistics_around, with_nearby_events
+from gaugehouse.sources.scratch import checkpoint
 
 CONDITION = ("server_id", "source_node", "condition_name")
 
@@ -139,8 +140,9 @@ def alarm_top_sources(alarms: DataFrame, count: int = 10) -> DataFrame:
     """Each server's ``count`` nodes with most raises, and their share of all its raises."""
     sources = raises(alarms).groupBy("server_id", "source_node").agg(F.count("*").alias("raises"))
     totals = sources.groupBy("server_id").agg(F.sum("raises").alias("total"))
-    position = F.row_number().over(Window.partitionBy("server_id").orderBy(F.desc("raises"), "source_node"))
-    top = sources.where(all_present("source_node")).withColumn("position", position).where(F.col("position") <= count)
+    is_unnamed = F.col("source_node").isNull()
+    position = F.row_number().over(Window.partitionBy("server_id").orderBy(is_unnamed, F.desc("raises"), "source_node"))
+    top = sources.withColumn("position", position).where((F.col("position") <= count) & ~is_unnamed)
     return top.join(totals, "server_id").select(
         "server_id", "position", "source_node", "raises", (F.col("raises") / F.col("total")).alias("share")
     )
@@ -167,7 +169,7 @@ def alarm_rollup(alarms: DataFrame) -> DataFrame:
 def alarm_followers(alarms: DataFrame, within: timedelta = MINUTE) -> DataFrame:
     """For two conditions, how many raises of the ``leader`` had the ``follower`` raised soon after on that server."""
     named = raises(alarms.where(all_present("condition_name"))).withColumnRenamed("event_time", "timestamp")
-    moments = named.groupBy("server_id", "timestamp", "condition_name").count()
+    moments = checkpoint(named.groupBy("server_id", "timestamp", "condition_name").count())
     leaders = moments.withColumnRenamed("condition_name", "leader")
     followers = moments.withColumnRenamed("condition_name", "follower")
     followed = (

@@ -20,7 +20,7 @@ def stamp_batches(offers: DataFrame) -> DataFrame:
     return join_lookup(offers.drop("timestamp"), stamps, _BATCH).select("batch_id", "row_id", *READING_COLUMNS)
 
 
-def judge_batches(stamped: DataFrame, existing: DataFrame) -> DataFrame:
+def decide_batches(stamped: DataFrame, existing: DataFrame) -> DataFrame:
     """Each batch's ``timestamp``, number of rows ``offered`` and ``outcome``, as if tried in ``batch_id`` order.
 
     A batch fails whole if a row is 'invalid', if it has a 'repeated_node', or on a 'conflict' with the table or
@@ -40,8 +40,8 @@ def judge_batches(stamped: DataFrame, existing: DataFrame) -> DataFrame:
     contenders = batches.where(F.col("outcome").isNull())
     beaten = _beaten_batches(rows.select(*_BATCH, *LIVE.unique).join(contenders, _BATCH, "left_semi"))
     outcome = F.coalesce("outcome", "loss", F.lit(STORED)).alias("outcome")
-    judged = batches.join(beaten.withColumn("loss", F.lit(CONFLICT)), _BATCH, "left")
-    return judged.select(*_BATCH, "timestamp", outcome, "offered")
+    decided = batches.join(beaten.withColumn("loss", F.lit(CONFLICT)), _BATCH, "left")
+    return decided.select(*_BATCH, "timestamp", outcome, "offered")
 
 
 def _beaten_batches(claims: DataFrame) -> DataFrame:

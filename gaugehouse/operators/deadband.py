@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugehouse.functions.clock import from_micros, micros
+from gaugehouse.operators.keyed import all_present
 from gaugehouse.operators.series import measurements
 from gaugehouse.operators.slices import with_slice
 
@@ -36,14 +37,15 @@ _ROWS_PER_BATCH = 10_000
 def deadband_compression(live: DataFrame, bands_per_range: float = 100) -> DataFrame:
     """The measurements to keep. The band is a sensor's normal range over ``bands_per_range``, or 0 if it has none."""
     band = F.greatest((F.col("high") - F.col("low")) / bands_per_range, F.lit(0.0))
-    in_slice = ["node_id", "slice"]
+    in_slice = ["node_id", "_slice"]
     points = with_slice(measurements(live), "timestamp").select(
-        "node_id", micros("_slice").alias("slice"), micros("timestamp").alias("at"), "id", "number", band.alias("band")
+        "node_id", "_slice", micros("timestamp").alias("at"), "id", "number", band.alias("band")
     )
-    points = points.repartition(*in_slice)
+    # The join below implies this filter. Stating it for both passes lets them share one shuffle.
+    points = points.where(all_present(*in_slice, "at")).repartition(*in_slice)
 
     entries = _scan(points, in_slice, _list_entries, "at bigint, number double, band double, last_kept double")
-    entered = _scan(entries.repartition("node_id"), ["node_id"], _choose_entries, "slice bigint, entered_at bigint")
+    entered = _scan(entries.repartition("node_id"), ["node_id"], _choose_entries, "_slice bigint, entered_at bigint")
     from_entry = points.join(entered, in_slice).where(F.col("at") >= F.col("entered_at")).select(*points.columns)
     kept = _scan(from_entry.repartition(*in_slice), in_slice, _thin, "at bigint, id bigint, number double")
     return kept.select("id", "node_id", from_micros("at").alias("timestamp"), "number")

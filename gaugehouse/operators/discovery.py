@@ -15,6 +15,7 @@ from gaugehouse.functions.node_ids import ROOT, in_namespace
 from gaugehouse.functions.values import UNKNOWN
 from gaugehouse.operators.keyed import SERVER_NODE, all_present, first_per_key, join_lookup
 from gaugehouse.operators.numbering import number_rows
+from gaugehouse.sources.scratch import stage
 
 VARIABLES = ("Variable",)
 
@@ -36,11 +37,15 @@ def resolve_node_ids(refs: DataFrame, namespaces: DataFrame) -> DataFrame:
     """
     keys = ("server_id", "namespace_uri")
     indexes = namespaces.groupBy(*keys).agg(F.min("namespace_index").alias("namespace_index"))
-    child = F.col("child_id")
-    node_id = F.when(F.col("namespace_uri").isNull(), child).otherwise(in_namespace(child, F.col("namespace_index")))
-    return join_lookup(refs.distinct(), indexes, keys).select(
-        "server_id", "parent_id", "ordinal", node_id.alias("node_id"), "display_name", "node_class"
-    )
+    child, has_uri = F.col("child_id"), F.col("namespace_uri").isNotNull()
+
+    def with_node_id(rows: DataFrame, node_id: Column) -> DataFrame:
+        return rows.select("server_id", "parent_id", "ordinal", node_id.alias("node_id"), "display_name", "node_class")
+
+    # Most references have no URI, and are spared the join.
+    by_uri = join_lookup(refs.where(has_uri).distinct(), indexes, keys)
+    resolved = with_node_id(by_uri, in_namespace(child, F.col("namespace_index")))
+    return with_node_id(refs.where(~has_uri).distinct(), child).unionByName(resolved)
 
 
 def resolved_only(refs: DataFrame) -> DataFrame:
@@ -105,9 +110,11 @@ def browse_to_depth(
 
     Each level follows only the best route to a node, so shared nodes and cycles cannot multiply the routes.
     """
-    refs = resolved_only(refs)
+    refs = stage(resolved_only(refs))
     levels = [browse_children(refs).withColumn("route", F.array("ordinal"))]
     while len(levels) < max_depth:
+        if len(levels) > 1:
+            levels[-1] = stage(levels[-1])
         reached = levels[-1].groupBy("server_id", F.col("node_id").alias("parent_id"))
         below = join_lookup(refs, reached.agg(F.min("route").alias("route")), ["server_id", "parent_id"], "inner")
         levels.append(below.withColumn("route", F.array_append("route", F.col("ordinal"))))

@@ -77,8 +77,8 @@ def reading_gaps(samples: DataFrame, nodes: DataFrame, tolerated_intervals: int
 
 def quality_outages(samples: DataFrame) -> DataFrame:
     """One row per unbroken run of a node's samples that are not Good, with the time at which it recovered."""
-    judged = each_sample_once(samples, *SERVER_NODE, "received_ts", "status_code").withColumn("is_good", is_good())
-    found = runs(judged, SERVER_NODE, ["received_ts", "sample_id"], ["is_good"], opening=["status_code"])
+    gated = each_sample_once(samples, *SERVER_NODE, "received_ts", "status_code").withColumn("is_good", is_good())
+    found = runs(gated, SERVER_NODE, ["received_ts", "sample_id"], ["is_good"], opening=["status_code"])
     return found.where(~F.col("is_good")).select(
         F.col("sample_id").alias("first_sample_id"),
         *SERVER_NODE,

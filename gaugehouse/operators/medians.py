@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugehouse.operators.keyed import join_lookup
+from gaugehouse.operators.keyed import all_present, join_lookup
 
 
 def exact_medians(
@@ -15,8 +15,9 @@ def exact_medians(
 
     Spark's own exact percentile gathers a whole group in one task's memory. Here a sketch first brackets the median
     with a few times its guaranteed error. A second pass merely counts what lies below the bracket, so that only the
-    distinct values inside it, about 6 / ``accuracy`` of the group, are put in order. Keys and values must not be null.
+    distinct values inside it, about 6 / ``accuracy`` of the group, are put in order. Rows with nulls are left out.
     """
+    rows = rows.where(all_present(*keys, column))
     margin = min(0.5, 3 / accuracy)
     number = F.col(column).cast("double")
     summary = rows.groupBy(*keys).agg(

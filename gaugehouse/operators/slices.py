@@ -11,7 +11,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugehouse.functions.clock import floor_time
+from gaugehouse.functions.clock import floor_micros, micros
 from gaugehouse.operators.keyed import all_present, join_lookup
 
 # The session setting for the width of a slice. Lower it if one slice of the busiest series is too much for a task.
@@ -20,9 +20,9 @@ _DEFAULT_SLICE_SECONDS = "600"
 
 
 def with_slice(rows: DataFrame, time: str) -> DataFrame:
-    """Add ``_slice``, the start of the slice that each row falls into."""
+    """Add ``_slice``, the start of the slice that each row falls into, in microseconds."""
     width = timedelta(seconds=float(rows.sparkSession.conf.get(SLICE_SECONDS, _DEFAULT_SLICE_SECONDS)))
-    return rows.withColumn("_slice", floor_time(time, width))
+    return rows.withColumn("_slice", floor_micros(micros(time), width))
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str], time: str, *columns: str) -> DataFrame:

@@ -37,13 +37,13 @@ WHERE is_monitored AND sampling_interval > 0
     AND epoch_us(gap_end) - epoch_us(gap_start) > sampling_interval::BIGINT * 3000
 """
 
-_JUDGED_SAMPLES = f"(SELECT *, {IS_GOOD} AS is_good FROM {SAMPLES})"
+_GATED_SAMPLES = f"(SELECT *, {IS_GOOD} AS is_good FROM {SAMPLES})"
 
 QUALITY_OUTAGES = f"""
 SELECT arg_min(sample_id, place) AS first_sample_id, server_id, node_id,
     first(status_code ORDER BY place) AS first_status, min(received_ts) AS started, count(*) AS samples,
     lead(min(received_ts)) OVER (PARTITION BY server_id, node_id ORDER BY run) AS recovered
-FROM {numbered_runs(_JUDGED_SAMPLES, "server_id, node_id", "received_ts, sample_id", "is_good")}
+FROM {numbered_runs(_GATED_SAMPLES, "server_id, node_id", "received_ts, sample_id", "is_good")}
 GROUP BY server_id, node_id, run, is_good QUALIFY NOT is_good
 """
 

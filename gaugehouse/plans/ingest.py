@@ -69,8 +69,8 @@ def append_batches_atomic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the received alarms into an empty alarm table, and give each one's outcome."""
-    judged = ingest.load_alarms(scratch_store(spark, data_dir, SERVERS), table(spark, data_dir, ALARMS))
-    return judged.select("id", "outcome")
+    decided = ingest.load_alarms(scratch_store(spark, data_dir, SERVERS), table(spark, data_dir, ALARMS))
+    return decided.select("id", "outcome")
 
 
 def check_columns(spark: SparkSession, data_dir: str) -> DataFrame:

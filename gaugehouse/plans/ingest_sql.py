@@ -35,7 +35,7 @@ _SAMPLE_FAULT = f"""CASE WHEN NOT {IS_GOOD} THEN 'not_good'
 _STORED_READING = "node_id[:200] AS node_id, display_name[:200] AS display_name, value, data_type, timestamp, quality"
 
 
-def _judged(offers: str, fault: str, order: str, existing: str = "live_data") -> str:
+def _decided(offers: str, fault: str, order: str, existing: str = "live_data") -> str:
     return f"""(
     SELECT *, CASE
         WHEN fault IS NOT NULL THEN fault
@@ -59,7 +59,7 @@ _ANSWERS = f"""(
     SELECT *, received_ts AS timestamp
     FROM {DISCOVERED_VARIABLES} LEFT JOIN {_latest_samples(NOW)} USING (server_id, node_id)
 )"""
-_REQUESTS = _judged(rendered(_ANSWERS), _SAMPLE_FAULT, "server_id, position")
+_REQUESTS = _decided(rendered(_ANSWERS), _SAMPLE_FAULT, "server_id, position")
 
 _NAMED_SAMPLES = f"""(
     SELECT *, coalesce(name, 'Unknown') AS display_name, received_ts AS timestamp
@@ -104,19 +104,19 @@ GROUP BY server_id
 """
 
 INGEST_SAMPLE_LOG = f"""
-SELECT sample_id, {_STORED_READING} FROM {_judged(rendered(_NAMED_SAMPLES), _SAMPLE_FAULT, "sample_id")}
+SELECT sample_id, {_STORED_READING} FROM {_decided(rendered(_NAMED_SAMPLES), _SAMPLE_FAULT, "sample_id")}
 WHERE outcome = 'stored'
 """
 
 INGEST_READ_BATCHES = f"""
 SELECT poll_id, position, node_id, display_name, value, data_type, timestamp, quality, outcome
-FROM {_judged(rendered(_NAMED_PAIRS), _SAMPLE_FAULT, "poll_id, position", existing="(FROM live_data LIMIT 0)")}
+FROM {_decided(rendered(_NAMED_PAIRS), _SAMPLE_FAULT, "poll_id, position", existing="(FROM live_data LIMIT 0)")}
 """
 
 _READING_FAULT = f"""CASE WHEN node_id IS NULL OR {too_long(**_LIMITS)}
     OR abs(min_value) >= 1000000000 OR abs(max_value) >= 1000000000 THEN 'invalid' END"""
 
-APPEND_OUTCOMES = f"SELECT row_id, outcome FROM {_judged('incoming_readings', _READING_FAULT, 'row_id')}"
+APPEND_OUTCOMES = f"SELECT row_id, outcome FROM {_decided('incoming_readings', _READING_FAULT, 'row_id')}"
 
 APPEND_BATCHES_ATOMIC = f"""
 WITH RECURSIVE batches AS (

@@ -37,7 +37,7 @@ class Layout:
     """One folder per ``period`` of the ``time`` column, named ``partition``, with files sorted by ``order``."""
 
     partition: str
-    period: Literal["day", "year"]
+    period: Literal["day", "month", "year"]
     time: str
     order: tuple[str, ...] = ()
 
@@ -253,5 +253,5 @@ DAILY_ROLLUP = TableSpec(
         Field("total", DOUBLE),
     ),
     unique=("node_id", "day"),
-    layout=Layout("year", "year", "day", order=("day", "node_id")),
+    layout=Layout("month", "month", "day", order=("day", "node_id")),
 )

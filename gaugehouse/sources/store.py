@@ -5,16 +5,16 @@ rows nor the new. So every write goes to a new folder, and a small numbered list
 up the table::
 
     live_data/batch=3f9c/day=2025-01-14/part-00000.parquet
-    live_data/_listings/7.json
+    live_data/_listings/0000000007.json
 
 Until its listing exists a write is invisible. Folders that a job leaves alone stay in the listing, so removing old
 days or adding new ones costs only those days. Nothing is ever deleted here; see `Table.unused_folders`.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from itertools import groupby
 from uuid import uuid4
 
@@ -25,6 +25,8 @@ from gaugehouse.functions.clock import day_of, within
 from gaugehouse.schemas import TableSpec
 from gaugehouse.sources.files import Folder
 
+# A period is named by this many leading characters of its dates, so names sort in time order.
+_PERIOD_LENGTHS = {"day": 10, "month": 7, "year": 4}
 # The folder name under which Spark writes rows whose partition value is null.
 NULL_PERIOD = "__HIVE_DEFAULT_PARTITION__"
 
@@ -38,6 +40,7 @@ class ConcurrentChange(RuntimeError):
 
 @dataclass(frozen=True)
 class _Listing:
+    number: int = 0
     folders: list[str] = field(default_factory=list)
     highest_id: int | None = None
     deliveries: dict[str, int] = field(default_factory=dict)
@@ -52,14 +55,12 @@ class Table:
         self.spec = spec
         self._home = Folder(spark, location)
         self.location = self._home.location
-        self._version = self._newest_version()
-        self._listing = _Listing()
-        if self._version:
-            self._listing = _Listing(**json.loads(self._home.read_text(_listing_name(self._version))))
+        newest = self._home.last("_listings/*.json")
+        self._listing = _Listing(**json.loads(self._home.read_text(newest))) if newest else _Listing()
 
     @property
     def exists(self) -> bool:
-        return self._version > 0
+        return self._listing.number > 0
 
     @property
     def highest_id(self) -> int:
@@ -78,14 +79,15 @@ class Table:
         """The folders that can hold rows from ``start`` up to, but not including, ``end``."""
         if start is None and end is None:
             return list(self._listing.folders)
-        return [folder for folder in self._listing.folders if self._overlaps(self.period_of(folder), start, end)]
+        first = self._period_name(start or datetime.min)
+        last = "" if end == datetime.min else self._period_name((end or datetime.max) - timedelta.resolution)
+        periods = {folder: self.period_of(folder) for folder in self._listing.folders}
+        return [folder for folder, period in periods.items() if period is None or first <= period <= last]
 
-    def folders_beside(self, rows: DataFrame) -> list[str]:
-        """The folders that can hold rows of the same days, or years, as ``rows``."""
-        if all(self.period_of(folder) is None for folder in self._listing.folders):
-            return self.folders()
-        periods = {row[0] or NULL_PERIOD for row in rows.select(self._period().cast("string")).distinct().collect()}
-        return [folder for folder in self._listing.folders if self.period_of(folder) in {None, *periods}]
+    def folders_on(self, days: Iterable[date | None]) -> list[str]:
+        """The folders that can hold rows of any of these days, where None stands for rows without a time."""
+        periods = {None, *(self._period_name(day) if day else NULL_PERIOD for day in days)}
+        return [folder for folder in self._listing.folders if self.period_of(folder) in periods]
 
     def undated_folders(self) -> list[str]:
         """The folders that hold only rows without a time, and so are in no range of time."""
@@ -106,7 +108,7 @@ class Table:
         return [self.path_of(folder) for folder in self._written("batch=*") if folder not in current]
 
     def period_of(self, folder: str) -> str | None:
-        """The day or year that a folder holds, or None if it may hold any."""
+        """The period that a folder holds, or None if it may hold any."""
         is_split = self.spec.layout and folder.startswith("batch=")
         return folder.rpartition("=")[2] if is_split else None
 
@@ -120,7 +122,7 @@ class Table:
         return (reader.schema(self.spec.schema) if self.spec.fields or not paths else reader).parquet(*paths)
 
     def read_between(self, start: datetime | None, end: datetime | None) -> DataFrame:
-        """The rows from ``start`` up to, but not including, ``end``. Other days or years are not even listed."""
+        """The rows from ``start`` up to, but not including, ``end``. Other periods are not even listed."""
         return self.read(self.folders(start, end)).where(within(self.spec.layout.time, start, end))
 
     def create(self) -> None:
@@ -177,39 +179,23 @@ class Table:
 
     def _publish(self, folders: list[str], highest_id: int | None, delivery: Delivery, notes: dict) -> None:
         listing = _Listing(
+            self._listing.number + 1,
             folders,
             max((known for known in (self._listing.highest_id, highest_id) if known is not None), default=None),
             self._listing.deliveries | _numbered(delivery),
             self._listing.notes | notes,
         )
         try:
-            self._home.create_text(_listing_name(self._version + 1), json.dumps(asdict(listing), indent=1))
+            self._home.create_text(f"_listings/{listing.number:010}.json", json.dumps(asdict(listing), indent=1))
         except FileExistsError as error:
             raise ConcurrentChange(self.location) from error
-        self._version, self._listing = self._version + 1, listing
-
-    def _newest_version(self) -> int:
-        """Listings are numbered without gaps, so a few probes find the last one however many there are."""
-        version, step = 0, 1
-        while step:
-            if self._home.exists(_listing_name(version + step)):
-                version, step = version + step, step * 2
-            else:
-                step //= 2
-        return version
+        self._listing = listing
 
     def _period(self) -> Column:
-        day = day_of(self.spec.layout.time)
-        return day if self.spec.layout.period == "day" else F.year(day)
+        return F.substring(day_of(self.spec.layout.time).cast("string"), 1, _PERIOD_LENGTHS[self.spec.layout.period])
 
-    def _overlaps(self, period: str | None, start: datetime | None, end: datetime | None) -> bool:
-        if period in (None, NULL_PERIOD):
-            return period is None
-        if self.spec.layout.period == "day":
-            first_day = last_day = datetime.fromisoformat(period)
-        else:
-            first_day, last_day = datetime(int(period), 1, 1), datetime(int(period), 12, 31)
-        return (end is None or first_day < end) and (start is None or start - last_day < timedelta(days=1))
+    def _period_name(self, time: date) -> str:
+        return time.isoformat()[: _PERIOD_LENGTHS[self.spec.layout.period]]
 
 
 def _numbered(delivery: Delivery) -> dict[str, int]:
@@ -218,10 +204,6 @@ def _numbered(delivery: Delivery) -> dict[str, int]:
     return {delivery: 0} if isinstance(delivery, str) else dict([delivery])
 
 
-def _listing_name(version: int) -> str:
-    return f"_listings/{version}.json"
-
-
 @dataclass(frozen=True)
 class Store:
     """The folder under which one site keeps its tables, quarantines, models and stream checkpoints."""

@@ -13,7 +13,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gaugehouse.functions.clock import MINUTE, utc_now
 from gaugehouse.jobs.ingest import ingest_sample_log
-from gaugehouse.jobs.maintenance import compact
 from gaugehouse.operators.alarms import active_alarms
 from gaugehouse.operators.health import SESSION_TIMEOUT, server_sessions
 from gaugehouse.operators.readings import latest_values
@@ -23,7 +22,7 @@ from gaugehouse.schemas import BIGINT, LIVE, NODES, TEXT, TIME, Field
 from gaugehouse.sources.scratch import checkpoint
 from gaugehouse.sources.store import Store
 from gaugehouse.streaming import transforms
-from gaugehouse.streaming.sinks import WRITES_PER_DAY, Feed, KeyedResult, for_each_batch
+from gaugehouse.streaming.sinks import Feed, KeyedResult, for_each_batch
 
 COLLECTED_READINGS = Feed("collected_readings")
 UNIQUE_READINGS = Feed("unique_readings")
@@ -65,11 +64,13 @@ def stream_ingest(
 
 
 def stream_load_live(store: Store, samples: DataFrame, interval: timedelta | None = MINUTE) -> StreamingQuery:
-    """Load samples into the live table itself as they land, under its limits and unique key, with a quarantine."""
+    """Load samples into the live table itself as they land, under its limits and unique key, with a quarantine.
+
+    Every micro-batch adds a folder to the table, so compact it daily.
+    """
 
     def load(batch: DataFrame, number: int) -> None:
         ingest_sample_log(store, batch, delivery=("sample stream", number))
-        compact(store, LIVE, WRITES_PER_DAY)
 
     return for_each_batch(samples, load, store, "load_live", interval)
 

@@ -47,7 +47,7 @@ def test_a_site_is_imported_fed_maintained_and_queried(spark, store, run, small_
     assert read_lines(spark, str(tmp_path / "lines")).count() == live.count()
     with private_database(spark) as database:
         run("publish", "plant_servers", "--url", database.url)
-        assert_same_rows(read_table(spark, database, "plant_servers"), store.table(SERVERS).read())
+        assert_same_rows(read_table(spark, database, "plant_servers", SERVERS.schema), store.table(SERVERS).read())
 
 
 def test_streams_can_be_run_until_they_have_caught_up(store, run, small_fleet):

@@ -1,6 +1,7 @@
 import pytest
 
 from gaugehouse.jobs import collect, ingest
+from gaugehouse.jobs.loading import possible_rivals
 from gaugehouse.operators.discovery import DiscoveryLimits
 from gaugehouse.operators.readings import recent_readings
 from gaugehouse.plans.context import scratch_store
@@ -63,6 +64,14 @@ def test_a_bad_reading_is_quarantined_with_its_reasons_and_stops_no_other(spark,
     assert [tuple(reason) for reason in reasons] == [("node_id", "not_null"), ("quality", "too_long")]
 
 
+@pytest.mark.parametrize("broadcast_times, rivals", [(0, [2, 3, 4, 5]), (1, [2, 4, 5]), (3, [2, 4])])
+def test_only_the_busy_days_of_a_delivery_are_compared_in_full(spark, store, broadcast_times, rivals):
+    times = [None, at(days=-20), at(days=-9), at(days=-9, hours=1), NOW, at(hours=1)]
+    store.table(LIVE).append(frame(spark, LIVE, [reading(number, time) for number, time in enumerate(times)]))
+    offers = frame(spark, OFFERED_READINGS, [offer(1, None), offer(2, at(days=-9)), offer(3, NOW), offer(4, NOW)])
+    assert values(possible_rivals(store.table(LIVE), offers, broadcast_times), "id") == rivals
+
+
 def test_the_clock_fills_a_timestamp_that_is_left_out(spark, store):
     ingest.append_readings(store, frame(spark, OFFERED_READINGS, [offer(1, None)]).drop("timestamp"), now=NOW)
     assert values(store.table(LIVE).read(), "timestamp") == [NOW]
