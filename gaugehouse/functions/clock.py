@@ -62,6 +62,10 @@ def day_of(time: Column | str) -> Column:
     return _column(time).cast("date")
 
 
+def iso_date(time: Column | str) -> Column:
+    return day_of(time).cast("string")
+
+
 def iso_seconds(time: Column | str) -> Column:
     """A time as ``2024-12-31T07:32:54``, with the fraction dropped."""
     return F.translate(F.substring_index(_column(time).cast("string"), ".", 1), " ", "T")

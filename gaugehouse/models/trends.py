@@ -12,18 +12,25 @@ from gaugehouse.operators.series import measurements
 def sensor_drift_trends(
     live: DataFrame, now: datetime, least_readings: int = 10, least_span: timedelta = DAY
 ) -> DataFrame:
-    """The least-squares ``slope_per_day`` of every sensor with enough measurements, and the line's ``level_now``."""
-    days_from_now = elapsed(moment(now), "timestamp") / span(DAY)
+    """The least-squares ``slope_per_day`` of every sensor with enough measurements, and the line's ``level_now``.
+
+    A sensor that never varied has a slope of exactly 0, whatever the rounding in the fit.
+    """
     fits = (
         measurements(live)
-        .withColumn("days", days_from_now)
+        .withColumn("days", elapsed(moment(now), "timestamp") / span(DAY))
         .groupBy("node_id")
         .agg(
             F.count("*").alias("readings"),
             (F.max("timestamp") - F.min("timestamp")).alias("span"),
-            # Both are updated around running means, which gives a constant sensor a slope of exactly 0.
-            F.regr_slope("number", "days").alias("slope_per_day"),
-            F.regr_intercept("number", "days").alias("level_now"),
+            F.when(F.min("number") == F.max("number"), F.min("number")).alias("constant"),
+            F.regr_slope("number", "days").alias("slope"),
+            F.regr_intercept("number", "days").alias("intercept"),
         )
     )
-    return fits.where((F.col("readings") >= least_readings) & (F.col("span") >= F.lit(least_span))).drop("span")
+    return fits.where((F.col("readings") >= least_readings) & (F.col("span") >= F.lit(least_span))).select(
+        "node_id",
+        "readings",
+        F.when(F.col("constant").isNull(), F.col("slope")).otherwise(0.0).alias("slope_per_day"),
+        F.coalesce("constant", "intercept").alias("level_now"),
+    )

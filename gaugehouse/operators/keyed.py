@@ -30,9 +30,10 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
     Lookups grow with the fleet, so none is broadcast by force: Spark measures it and broadcasts it if it is small.
     Otherwise Spark splits the partitions of a hot key over many tasks, but only when both sides arrive through a
-    shuffle of their own. A lookup that was just grouped by the same keys would not, hence the rebalance.
+    shuffle of their own. A lookup that was just grouped by the same keys would not, so it is first dealt out by
+    another hash.
     """
-    return rows.join(lookup.hint("rebalance"), list(keys), how)
+    return rows.join(lookup.repartition(F.xxhash64(*keys)), list(keys), how)
 
 
 def all_present(*columns: str) -> Column:

@@ -14,14 +14,14 @@ days or adding new ones costs only those days. Nothing is ever deleted here; see
 import json
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 from itertools import groupby
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from gaugehouse.functions.clock import day_of, within
+from gaugehouse.functions.clock import iso_date, within
 from gaugehouse.schemas import TableSpec
 from gaugehouse.sources.files import Folder
 
@@ -84,8 +84,8 @@ class Table:
         periods = {folder: self.period_of(folder) for folder in self._listing.folders}
         return [folder for folder, period in periods.items() if period is None or first <= period <= last]
 
-    def folders_on(self, days: Iterable[date | None]) -> list[str]:
-        """The folders that can hold rows of any of these days, where None stands for rows without a time."""
+    def folders_on(self, days: Iterable[str | None]) -> list[str]:
+        """The folders that can hold rows of any of these ISO dates, where None stands for rows without a time."""
         periods = {None, *(self._period_name(day) if day else NULL_PERIOD for day in days)}
         return [folder for folder in self._listing.folders if self.period_of(folder) in periods]
 
@@ -192,10 +192,10 @@ class Table:
         self._listing = listing
 
     def _period(self) -> Column:
-        return F.substring(day_of(self.spec.layout.time).cast("string"), 1, _PERIOD_LENGTHS[self.spec.layout.period])
+        return F.substring(iso_date(self.spec.layout.time), 1, _PERIOD_LENGTHS[self.spec.layout.period])
 
-    def _period_name(self, time: date) -> str:
-        return time.isoformat()[: _PERIOD_LENGTHS[self.spec.layout.period]]
+    def _period_name(self, time: datetime | str) -> str:
+        return str(time)[: _PERIOD_LENGTHS[self.spec.layout.period]]
 
 
 def _numbered(delivery: Delivery) -> dict[str, int]:

@@ -92,6 +92,8 @@ class _Fleet(random.Random):
         ]
 
     def time(self, landmarks=LANDMARKS) -> datetime:
+        if self.random() < 0.004:
+            return self.choice([datetime(1, 1, 2), datetime(9999, 12, 30)])
         offset = timedelta(minutes=self.randint(-12, 12), seconds=self.choice([0, 0, 0, 10, 35]))
         return self.choice(landmarks) + offset + timedelta(microseconds=self.choice([0, 0, 0, 0, 1, -1]))
 

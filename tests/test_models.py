@@ -102,7 +102,8 @@ def test_correlation_survives_huge_tiny_and_constant_numbers(spark):
     ]
 
 
-def test_a_constant_sensor_has_a_slope_of_exactly_zero(spark):
+def test_a_constant_sensor_has_a_slope_of_exactly_zero(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
     live = frame(spark, LIVE, [reading(step, at(minutes=-77 * step), "0.1") for step in range(50)]).repartition(7)
     assert values(sensor_drift_trends(live, NOW), "slope_per_day", "level_now") == [(0.0, 0.1)]
 
