@@ -14,25 +14,22 @@ All three passes stream through sorted rows; none holds a series in memory.
 import math
 import sys
 from bisect import insort
-from collections.abc import Callable, Iterable, Iterator
-from itertools import groupby, islice
+from collections.abc import Iterable, Iterator
 from operator import itemgetter
 
-import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugehouse.functions.clock import from_micros, micros
 from gaugehouse.operators.keyed import all_present
+from gaugehouse.operators.scans import scan_groups
 from gaugehouse.operators.series import measurements
 from gaugehouse.operators.slices import with_slice
 
 # Tasks receive these functions themselves, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_ROWS_PER_BATCH = 10_000
-
 
 def deadband_compression(live: DataFrame, bands_per_range: float = 100) -> DataFrame:
     """The measurements to keep. The band is a sensor's normal range over ``bands_per_range``, or 0 if it has none."""
@@ -44,33 +41,17 @@ def deadband_compression(live: DataFrame, bands_per_range: float = 100) -> DataF
     # The join below implies this filter. Stating it for both passes lets them share one shuffle.
     points = points.where(all_present(*in_slice, "at")).repartition(*in_slice)
 
-    entries = _scan(points, in_slice, _list_entries, "at bigint, number double, band double, last_kept double")
-    entered = _scan(entries.repartition("node_id"), ["node_id"], _choose_entries, "_slice bigint, entered_at bigint")
+    entries = scan_groups(points, in_slice, ["at"], _list_entries, "at long, number double, band double, last double")
+    by_series = entries.repartition("node_id")
+    entered = scan_groups(by_series, ["node_id"], ["at"], _choose_entries, "_slice long, entered_at long")
     from_entry = points.join(entered, in_slice).where(F.col("at") >= F.col("entered_at")).select(*points.columns)
-    kept = _scan(from_entry.repartition(*in_slice), in_slice, _thin, "at bigint, id bigint, number double")
+    kept = scan_groups(from_entry.repartition(*in_slice), in_slice, ["at"], _thin, "at long, id long, number double")
     return kept.select("id", "node_id", from_micros("at").alias("timestamp"), "number")
 
 
-def _scan(rows: DataFrame, keys: list[str], step: Callable[[Iterable], Iterable], yields: str) -> DataFrame:
-    """Run ``step`` over each group's rows in time order. ``rows`` starts with, and is partitioned by, ``keys``."""
-    width = len(keys)
-
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        records = (record for batch in batches for record in zip(*(batch[name].tolist() for name in batch)))
-        results = (
-            (*key, *result)
-            for key, group in groupby(records, key=itemgetter(slice(width)))
-            for result in step(map(itemgetter(slice(width, None)), group))
-        )
-        while chunk := list(islice(results, _ROWS_PER_BATCH)):
-            yield pd.DataFrame(chunk)
-
-    key_types = ", ".join(f"{name} {sql_type}" for name, sql_type in rows.dtypes[:width])
-    return rows.sortWithinPartitions(*keys, "at").mapInPandas(scan, f"{key_types}, {yields}")
-
-
 def _list_entries(points: Iterable[tuple]) -> Iterator[tuple]:
-    # An earlier value has passed all points so far only if it lies between floor and ceiling.
+    """Thin a slice from all its entries at once. Courses that keep the same point are one course from then on."""
+    # A value from before the slice can still be the last kept one only if it lies between floor and ceiling.
     floor, ceiling = -math.inf, math.inf
     seen_with_band = {}
     # The possible courses of the thinning, sorted by their last kept number, each with the entries that lead to it.
@@ -82,9 +63,11 @@ def _list_entries(points: Iterable[tuple]) -> Iterator[tuple]:
                 smaller, keeping = sorted((keeping, courses.pop(end)[1]), key=len)
                 keeping.extend(smaller)
         if floor <= ceiling:
+            # A point between two earlier ones of its band cannot be the first to leave that band.
             lowest, highest = seen_with_band.get(band, (math.inf, -math.inf))
             if not lowest <= number <= highest:
                 seen_with_band[band] = min(lowest, number), max(highest, number)
+                # Widened a little, so that rounding can only ever add an entry and never lose one.
                 reach = band + 4 * math.ulp(abs(number) + band)
                 floor, ceiling = max(floor, number - reach), min(ceiling, number + reach)
                 keeping.append((at, number, band))

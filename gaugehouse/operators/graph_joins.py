@@ -1,64 +1,73 @@
-"""The hierarchy questions for servers of any size, by repeated joins. See `hierarchy`.
+"""The hierarchy questions for servers of any size, by joins. See `hierarchy`.
 
-Every step is staged in the shared folder, which keeps plans short and limits the loss of an executor to that step.
+Everything that a loop builds on is staged in the shared folder, which keeps plans short and limits the loss of an
+executor to one step.
 """
 
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugehouse.functions.node_ids import ROOT
 from gaugehouse.operators.keyed import SERVER_NODE, first_per_key, join_lookup
 from gaugehouse.sources.scratch import stage
 
+EDGE = ("server_id", "parent_id", "node_id")
+
 _SERVER_PARENT = ["server_id", "parent_id"]
 _SERVER_NODE = list(SERVER_NODE)
-_EDGE = ["server_id", "parent_id", "node_id"]
+# Trimming is far cheaper than labelling, so it is repeated as long as it leaves no more than this share of the edges.
+_WORTH_TRIMMING = 0.8
 
 
-def paths(edges: DataFrame) -> DataFrame:
-    """One level per step. A node's ``route`` is the ordinals that lead to it; the least route wins."""
-    edges = edges.where(F.col("node_id") != ROOT)
-    found = edges.where(F.col("parent_id") == ROOT).select(
-        *_EDGE, F.array("ordinal").alias("route"), F.col("display_name").alias("path")
-    )
-    level = reached = stage(first_per_key(found, SERVER_NODE, "route"))
-    while not level.isEmpty():
-        found = edges.join(_as_parents(level.drop("parent_id")), _SERVER_PARENT).select(
-            *_EDGE,
-            F.array_append("route", F.col("ordinal")).alias("route"),
-            F.concat_ws("/", "path", "display_name").alias("path"),
-        )
-        level = stage(first_per_key(found, SERVER_NODE, "route").join(reached, _SERVER_NODE, "left_anti"))
-        reached = reached.unionByName(level)
-    return reached.select(*SERVER_NODE, F.size("route").alias("depth"), "parent_id", "path")
+class Step(NamedTuple):
+    """The rows that one step could answer, and the smaller graph that holds all the other answers."""
 
+    answers: DataFrame | None = None
+    rest: DataFrame | None = None
 
-def loops(edges: DataFrame) -> DataFrame:
-    """Find strongly connected groups by giving each node the least label above it and the least label below it.
 
-    A node that has the same label both ways is in one group with that label's owner, and is done. An edge whose
-    ends differ in either label lies on no loop and is dropped. What remains is labelled again.
+def next_level(edges: DataFrame) -> Step:
+    """Give their paths to the nodes that are one edge ``from_root``, and merge these nodes into the root.
+
+    Their own edges then start from the root, and carry the whole ``path`` of names and ``route`` of ordinals so far.
     """
-    self_loops = edges.where(F.col("parent_id") == F.col("node_id"))
-    members = [self_loops.select(*SERVER_NODE, F.lit(None).cast("string").alias("owner"))]
-    remaining = _without_loose_ends(edges.where(F.col("parent_id") != F.col("node_id")).select(*_EDGE).distinct())
-    while not remaining.isEmpty():
-        labels = _least_labels(remaining)
-        alike = stage(
-            remaining.join(labels, _SERVER_NODE).join(_as_parents(labels), [*_SERVER_PARENT, "above", "below"])
+    level = stage(first_per_key(edges.where("from_root"), SERVER_NODE, "route"))
+    if level.isEmpty():
+        return Step()
+    above = _as_parents(level.select(*SERVER_NODE, F.struct("route", "path").alias("above")))
+    rest = (
+        edges.join(level, _SERVER_NODE, "left_anti")
+        .join(above, _SERVER_PARENT, "left")
+        .select(
+            *EDGE,
+            F.coalesce(F.concat("above.route", "route"), "route").alias("route"),
+            F.concat_ws("/", "above.path", "path").alias("path"),
+            F.col("above").isNotNull().alias("from_root"),
         )
-        is_done = F.col("above") == F.col("below")
-        members.append(alike.where(is_done).select(*SERVER_NODE, F.col("above").alias("owner")))
-        remaining = _without_loose_ends(alike.where(~is_done).select(*_EDGE))
+    )
+    return Step(level.select(*SERVER_NODE, F.size("route").alias("depth"), "parent_id", "path"), rest)
 
-    owned = reduce(DataFrame.unionByName, members).groupBy(*SERVER_NODE)
-    owned = owned.agg(F.coalesce(F.max("owner"), F.col("node_id")).alias("owner"))
-    groups = owned.groupBy("server_id", "owner").agg(
+
+def next_loops(edges: DataFrame) -> Step:
+    """Find some strongly connected groups, by giving each node the least label above it and the least below it.
+
+    A node that has the same label both ways is in one group with that label's owner, and is done. An edge whose
+    ends differ in either label lies on no loop and is dropped.
+    """
+    inner = _without_loose_ends(edges)
+    if inner.count() <= _WORTH_TRIMMING * edges.count():
+        return Step(rest=inner)
+    labels = _least_labels(inner)
+    alike = stage(inner.join(labels, _SERVER_NODE).join(_as_parents(labels), [*_SERVER_PARENT, "above", "below"]))
+    is_done = F.col("above") == F.col("below")
+
+    members = alike.where(is_done).select(*SERVER_NODE, "above").distinct()
+    groups = members.groupBy("server_id", "above").agg(
         F.min("node_id").alias("group_id"), F.count("*").alias("group_size")
     )
-    return join_lookup(owned, groups, ["server_id", "owner"], "inner").select(*SERVER_NODE, "group_id", "group_size")
+    return Step(join_lookup(members, groups, ["server_id", "above"]).drop("above"), alike.where(~is_done).select(*EDGE))
 
 
 def _without_loose_ends(edges: DataFrame) -> DataFrame:
@@ -97,27 +106,29 @@ def _least_labels(edges: DataFrame) -> DataFrame:
     )
 
 
-def subtrees(edges: DataFrame) -> DataFrame:
-    """Merge each loop into one unit, find every unit's descendants, and add up their counts.
+def subtrees(edges: DataFrame, loops: DataFrame) -> DataFrame:
+    """Merge nodes that are always reached together into units, find each unit's descendants, and add up their counts.
 
-    Merging keeps the members of a loop from being paired with each other, so the work is that of nodes times depth.
+    A loop is one unit, which keeps its members from being paired with each other. A leaf with a single parent, as
+    most nodes are, joins that parent's unit. The work is then that of the remaining units times their depth.
     """
-    as_child = edges.select(*SERVER_NODE, "samples", F.lit(False).alias("is_parent"))
-    as_parent = edges.select("server_id", "parent_id", F.lit(0), F.lit(True))
-    nodes = stage(
-        as_child.union(as_parent)
+    as_child = edges.select(*SERVER_NODE, "parent_id", "samples")
+    as_parent = edges.select("server_id", F.col("parent_id").alias("node_id"), F.lit(True).alias("is_parent"))
+    is_plain_leaf = F.max("is_parent").isNull() & (F.min("parent_id") == F.max("parent_id"))
+    nodes = (
+        as_child.unionByName(as_parent, allowMissingColumns=True)
         .groupBy(*SERVER_NODE)
-        .agg(F.max("samples").alias("samples"), F.max("is_parent").alias("is_parent"))
-        .join(loops(edges), _SERVER_NODE, "left")
-        .select(
-            *SERVER_NODE,
-            "is_parent",
-            F.coalesce("group_id", "node_id").alias("unit"),
+        .agg(
+            F.max("is_parent").alias("is_parent"),
+            F.when(is_plain_leaf, F.min("parent_id")).otherwise(F.col("node_id")).alias("holder"),
             F.lit(1).alias("descendants"),
-            (F.col("samples") > 0).cast("int").alias("reporting"),
-            "samples",
+            (F.max("samples") > 0).eqNullSafe(True).cast("int").alias("reporting"),
+            F.coalesce(F.max("samples"), F.lit(0)).alias("samples"),
         )
+        .join(loops.withColumnRenamed("node_id", "holder"), ["server_id", "holder"], "left")
     )
+    nodes = stage(nodes.withColumn("unit", F.coalesce("group_id", "holder")))
+
     units = nodes.select(*SERVER_NODE, "unit")
     links = (
         edges.join(units, _SERVER_NODE)
@@ -139,13 +150,11 @@ def subtrees(edges: DataFrame) -> DataFrame:
 
 
 def _descendants(starts: DataFrame, links: DataFrame) -> DataFrame:
-    """Pair each start's ``unit`` with every ``node_id`` that the links lead to from there, itself included."""
-    fresh = reached = stage(starts)
-    while not fresh.isEmpty():
-        stepped = _as_parents(fresh).join(links, _SERVER_PARENT).select(*starts.columns).distinct()
-        fresh = stage(stepped.join(reached, starts.columns, "left_anti"))
-        reached = reached.unionByName(fresh)
-    return reached
+    """Pair each start's ``unit`` with itself and every ``node_id`` that the links, which never loop, lead to."""
+    levels = [stage(starts)]
+    while not levels[-1].isEmpty():
+        levels.append(stage(_as_parents(levels[-1]).join(links, _SERVER_PARENT).select(*starts.columns).distinct()))
+    return reduce(DataFrame.union, levels).distinct()
 
 
 def _as_parents(nodes: DataFrame) -> DataFrame:

@@ -1,52 +1,55 @@
-"""The hierarchy questions for one server that has been found small enough for a task. See `hierarchy`."""
+"""The hierarchy questions for one server that has been found small enough for a task. See `hierarchy`.
+
+An edge is a tuple of the parent, the child, and the further columns that the question selects.
+"""
 
 import sys
-from collections import defaultdict, deque
+from collections import Counter, defaultdict, deque
 from collections.abc import Iterable, Iterator
 
-import pandas as pd
 from pyspark import cloudpickle
 
-from gaugehouse.functions.node_ids import ROOT
-
 # Tasks receive these functions themselves, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def paths(server: tuple, edges: pd.DataFrame) -> pd.DataFrame:
+def paths(edges: Iterable[tuple]) -> Iterator[tuple]:
     """Breadth first and in browse order, so the first chain to reach a node is the one to report."""
-    ordered = sorted(zip(edges.ordinal, edges.parent_id, edges.node_id, edges.display_name))
-    children = _adjacency((parent, (child, name)) for _, parent, child, name in ordered)
-    rows, seen, queue = [], {ROOT}, deque([(ROOT, 0, "")])
+    children, queue, seen = defaultdict(list), deque(), set()
+    for parent, node, route, path, from_root in sorted(edges, key=lambda edge: tuple(edge[2])):
+        if from_root:
+            queue.append((node, len(route), parent, path))
+        else:
+            children[parent].append((node, path))
     while queue:
-        parent, depth, prefix = queue.popleft()
-        for child, name in children[parent]:
-            if child not in seen:
-                seen.add(child)
-                rows.append((*server, child, depth + 1, parent, prefix + name))
-                queue.append((child, depth + 1, f"{prefix}{name}/"))
-    return pd.DataFrame(rows)
+        node, depth, parent, path = queue.popleft()
+        if node not in seen:
+            seen.add(node)
+            yield node, depth, parent, path
+            queue.extend((child, depth + 1, node, f"{path}/{name}") for child, name in children[node])
 
 
-def loops(server: tuple, edges: pd.DataFrame) -> pd.DataFrame:
-    pairs = set(zip(edges.parent_id, edges.node_id))
-    looping = [sorted(group) for group in _strong_groups(pairs) if len(group) > 1 or (group[0], group[0]) in pairs]
-    return pd.DataFrame([(*server, node, group[0], len(group)) for group in looping for node in group])
+def loops(edges: Iterable[tuple]) -> Iterator[tuple]:
+    pairs = set(edges)
+    for group in _strong_groups(pairs):
+        least = min(group)
+        if len(group) > 1 or (least, least) in pairs:
+            yield from ((node, least, len(group)) for node in group)
 
 
-def subtrees(server: tuple, edges: pd.DataFrame) -> pd.DataFrame:
+def subtrees(edges: Iterable[tuple]) -> Iterator[tuple]:
     """Nodes of one loop reach the same nodes, so each loop is walked from only one of them."""
-    pairs = set(zip(edges.parent_id, edges.node_id))
+    pairs, samples = set(), Counter()
+    for parent, node, count in edges:
+        pairs.add((parent, node))
+        samples[node] = count
     children = _adjacency(pairs)
-    samples = defaultdict(int, zip(edges.node_id, edges.samples))
-    rows = []
     for group in _strong_groups(pairs):
         if children[group[0]]:
             counts = [samples[node] for node in _finish_order(group[0], children, set())]
             reporting, total = len(counts) - counts.count(0), sum(counts)
             for node in group:
-                rows.append((*server, node, len(counts) - 1, reporting - (samples[node] > 0), total - samples[node]))
-    return pd.DataFrame(rows)
+                yield node, len(counts) - 1, reporting - (samples[node] > 0), total - samples[node]
 
 
 def _strong_groups(pairs: set[tuple[str, str]]) -> Iterator[list[str]]:

@@ -1,22 +1,25 @@
 """Questions about whole address spaces, to any depth: paths, loops and totals per subtree.
 
 References never cross servers, and most servers have only a few thousand. So each server is counted first. One
-within ``task_limit`` references is walked inside a single task, which settles the whole fleet in one shuffle. Any
-larger server is worked out by repeated joins across the cluster. Both ways give the same rows.
+within ``task_limit`` references is walked inside a single task, which settles most of a fleet in one shuffle. A larger
+one is worked down by joins across the cluster, step by step, until what is left of it is small enough too.
 
-All functions take references as `resolve_node_ids` returns them.
+All functions take references as `resolve_node_ids` returns them. Results never depend on ``task_limit``.
 """
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugehouse.functions.node_ids import ROOT
 from gaugehouse.operators import graph_joins, graph_walks
 from gaugehouse.operators.discovery import name_or_unknown, resolved_only
 from gaugehouse.operators.keyed import SERVER_NODE, join_lookup
 from gaugehouse.operators.samples import each_sample_once
-from gaugehouse.sources.scratch import checkpoint, stage
+from gaugehouse.operators.scans import GroupStep, scan_groups
+from gaugehouse.sources.scratch import stage
 
 TASK_LIMIT = 20_000
 
@@ -26,33 +29,54 @@ def address_space_paths(refs: DataFrame, task_limit: int = TASK_LIMIT) -> DataFr
 
     They follow the node's shortest chain of references, and among equally short ones the first in browse order.
     """
-    edges = resolved_only(refs).select("server_id", "parent_id", "node_id", "ordinal", name_or_unknown())
-    schema = "server_id bigint, node_id string, depth int, parent_id string, path string"
-    return _by_server_size(edges, task_limit, graph_walks.paths, graph_joins.paths, schema)
+    edges = refs.where(F.col("node_id") != ROOT).select(
+        *graph_joins.EDGE,
+        F.array("ordinal").alias("route"),
+        name_or_unknown().alias("path"),
+        (F.col("parent_id") == ROOT).alias("from_root"),
+    )
+    schema = "node_id string, depth int, parent_id string, path string"
+    return _solve(edges, task_limit, graph_walks.paths, graph_joins.next_level, schema)
 
 
 def reference_cycles(refs: DataFrame, task_limit: int = TASK_LIMIT) -> DataFrame:
     """Every node that can reach itself. Nodes that reach each other form a group, named after its least node id."""
-    edges = resolved_only(refs).select("server_id", "parent_id", "node_id")
-    schema = "server_id bigint, node_id string, group_id string, group_size bigint"
-    return _by_server_size(edges, task_limit, graph_walks.loops, graph_joins.loops, schema)
+    edges = resolved_only(refs).select(*graph_joins.EDGE)
+    schema = "node_id string, group_id string, group_size bigint"
+    return _solve(edges, task_limit, graph_walks.loops, graph_joins.next_loops, schema)
 
 
 def subtree_reading_counts(refs: DataFrame, samples: DataFrame, task_limit: int = TASK_LIMIT) -> DataFrame:
     """Per parent, its distinct ``descendants``, how many of them are ``reporting``, and their ``samples``."""
     counts = each_sample_once(samples, *SERVER_NODE).groupBy(*SERVER_NODE).agg(F.count("*").alias("samples"))
-    edges = join_lookup(resolved_only(refs).select("server_id", "parent_id", "node_id"), counts, SERVER_NODE)
-    schema = "server_id bigint, parent_id string, descendants bigint, reporting bigint, samples bigint"
-    return _by_server_size(edges.fillna(0, ["samples"]), task_limit, graph_walks.subtrees, graph_joins.subtrees, schema)
+    counted = join_lookup(resolved_only(refs), counts, SERVER_NODE).fillna(0, ["samples"])
+    edges = counted.select(*graph_joins.EDGE, "samples")
 
+    def all_at_once(large: DataFrame) -> graph_joins.Step:
+        return graph_joins.Step(answers=graph_joins.subtrees(large, reference_cycles(large, task_limit)))
 
-def _by_server_size(
-    edges: DataFrame, task_limit: int, walk: Callable, by_joins: Callable[[DataFrame], DataFrame], schema: str
+    schema = "parent_id string, descendants bigint, reporting bigint, samples bigint"
+    return _solve(edges, task_limit, graph_walks.subtrees, all_at_once, schema)
+
+
+def _solve(
+    edges: DataFrame, task_limit: int, walk: GroupStep, step: Callable[[DataFrame], graph_joins.Step], schema: str
 ) -> DataFrame:
-    edges = checkpoint(edges)
-    large = edges.groupBy("server_id").count().where(F.col("count") > task_limit).select("server_id")
-    if large.isEmpty():
-        return edges.groupBy("server_id").applyInPandas(walk, schema)
-    large = stage(large)
-    walked = edges.join(large, "server_id", "left_anti").groupBy("server_id").applyInPandas(walk, schema)
-    return walked.unionByName(by_joins(stage(edges.join(large, "server_id", "left_semi"))))
+    """Walk the small servers, take a step on the large ones, and repeat with what is left of those."""
+
+    def walked(small: DataFrame) -> DataFrame:
+        return scan_groups(small.repartition("server_id"), ["server_id"], [], walk, schema)
+
+    parts = []
+    while edges is not None:
+        edges = stage(edges)
+        large = edges.groupBy("server_id").count().where(F.col("count") > task_limit)
+        if large.isEmpty():
+            parts.append(walked(edges))
+            break
+        large = stage(large)
+        parts.append(walked(edges.join(large, "server_id", "left_anti")))
+        answers, edges = step(edges.join(large, "server_id", "left_semi"))
+        if answers is not None:
+            parts.append(answers)
+    return reduce(DataFrame.unionByName, parts)

@@ -4,8 +4,6 @@ The catalog's tables are external and hold no data of their own. Each current fo
 their partitions, so they have the extra partition column ``batch``, and the day or year where the table has one.
 """
 
-from collections.abc import Iterable
-
 from gaugehouse.sources.store import NULL_PERIOD, Table
 
 _PERIOD_TYPES = {"day": "DATE", "year": "INT"}
@@ -52,19 +50,17 @@ def _point_at_current_folders(name: str, table: Table) -> None:
     listed = {row[0] for row in table.spark.sql(f"SHOW PARTITIONS {name}").collect()}
     current = set(table.folders())
     if replaced := listed - current:
-        table.spark.sql(f"ALTER TABLE {name} DROP {', '.join(_partitions(replaced))}")
+        table.spark.sql(f"ALTER TABLE {name} DROP {', '.join(map(_partition, replaced))}")
     if added := current - listed:
-        table.spark.sql(f"ALTER TABLE {name} ADD {' '.join(_partitions(added))}")
+        located = (f"{_partition(folder)} LOCATION {_literal(table.path_of(folder))}" for folder in added)
+        table.spark.sql(f"ALTER TABLE {name} ADD {' '.join(located)}")
 
 
-def _partitions(folders: Iterable[str]) -> list[str]:
-    """Folders such as ``batch=3f9c/day=2025-01-14`` as partition clauses."""
-    clauses = []
-    for folder in sorted(folders):
-        pairs = (part.split("=") for part in folder.split("/"))
-        values = (f"{column} = {'null' if value == NULL_PERIOD else _literal(value)}" for column, value in pairs)
-        clauses.append(f"PARTITION ({', '.join(values)})")
-    return clauses
+def _partition(folder: str) -> str:
+    """A folder such as ``batch=3f9c/day=2025-01-14`` as a partition clause."""
+    pairs = (part.split("=") for part in folder.split("/"))
+    values = (f"{column} = {'null' if value == NULL_PERIOD else _literal(value)}" for column, value in pairs)
+    return f"PARTITION ({', '.join(values)})"
 
 
 def quoted(identifier: str) -> str:

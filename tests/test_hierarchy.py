@@ -26,24 +26,24 @@ def refs(spark, awkward_fleet):
     return resolved_references(spark, awkward_fleet)
 
 
-@pytest.fixture(scope="module")
-def smallest_server(refs):
-    """As the task limit, this leaves one server to be walked and has the others joined."""
-    return min(values(refs.dropna(subset="node_id").groupBy("server_id").count(), "count"))
+@pytest.fixture(scope="module", params=["only joins", "joins, then walks"])
+def low_limit(refs, request):
+    smallest_server = min(values(refs.dropna(subset="node_id").groupBy("server_id").count(), "count"))
+    return 0 if request.param == "only joins" else smallest_server
 
 
-def test_paths_by_joins(refs, smallest_server, awkward_fleet):
-    found = hierarchy.address_space_paths(refs, smallest_server)
+def test_paths_by_joins(refs, low_limit, awkward_fleet):
+    found = hierarchy.address_space_paths(refs, low_limit)
     assert_matches_sql(found, address_space_sql.ADDRESS_SPACE_PATHS, awkward_fleet)
 
 
-def test_cycles_by_joins(refs, smallest_server, awkward_fleet):
-    found = hierarchy.reference_cycles(refs, smallest_server)
+def test_cycles_by_joins(refs, low_limit, awkward_fleet):
+    found = hierarchy.reference_cycles(refs, low_limit)
     assert_matches_sql(found, address_space_sql.REFERENCE_CYCLES, awkward_fleet)
 
 
-def test_subtrees_by_joins(spark, refs, smallest_server, awkward_fleet):
-    found = hierarchy.subtree_reading_counts(refs, table(spark, awkward_fleet, SAMPLES), smallest_server)
+def test_subtrees_by_joins(spark, refs, low_limit, awkward_fleet):
+    found = hierarchy.subtree_reading_counts(refs, table(spark, awkward_fleet, SAMPLES), low_limit)
     assert_matches_sql(found, address_space_sql.SUBTREE_READING_COUNTS, awkward_fleet)
 
 
