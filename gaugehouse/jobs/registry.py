@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gaugehouse.functions.clock import moment
 from gaugehouse.functions.node_ids import node_id_parts
-from gaugehouse.jobs.loading import Load, offer_rows
+from gaugehouse.jobs.loading import Load, identify, offer_rows
 from gaugehouse.operators.constraints import INVALID, apply_defaults, cut_padding, mark_invalid, with_reasons
 from gaugehouse.operators.discovery import resolve_node_ids
 from gaugehouse.operators.health import SESSION_TIMEOUT
@@ -16,7 +16,7 @@ from gaugehouse.operators.numbering import assign_ids
 from gaugehouse.operators.registry import apply_updates, browsed_nodes, winning_changes
 from gaugehouse.schemas import NODES, SERVERS
 from gaugehouse.sources.scratch import checkpoint
-from gaugehouse.sources.store import Delivery, Store
+from gaugehouse.sources.store import Store, Table
 
 
 def register_servers(store: Store, offers: DataFrame, now: datetime, ids_above: int | None = None) -> Load:
@@ -25,7 +25,7 @@ def register_servers(store: Store, offers: DataFrame, now: datetime, ids_above:
     return offer_rows(servers, quarantine, offers, ["offer_id"], now=now, ids_above=ids_above)
 
 
-def update_nodes(store: Store, changes: DataFrame, now: datetime, delivery: Delivery = None) -> DataFrame:
+def update_nodes(store: Store, changes: DataFrame, now: datetime) -> DataFrame:
     """Give each node the settings of its latest valid change, and stamp it with ``now``.
 
     Changes that are 'invalid' or name an 'unknown_id' are quarantined, and returned with that ``outcome``.
@@ -33,7 +33,7 @@ def update_nodes(store: Store, changes: DataFrame, now: datetime, delivery: Deli
     registry = store.table(NODES)
     nodes = registry.read()
     known = nodes.select(F.col("id").alias("registry_id"), F.lit(True).alias("is_known"))
-    refused = (
+    refused = checkpoint(
         mark_invalid(changes, NODES)
         .join(known, "registry_id", "left")
         .withColumn("outcome", F.coalesce("outcome", F.when(F.col("is_known").isNull(), "unknown_id")))
@@ -42,8 +42,8 @@ def update_nodes(store: Store, changes: DataFrame, now: datetime, delivery: Deli
         .distinct()
         .transform(with_reasons, NODES)
     )
-    store.quarantine("node_changes").append(refused, delivery)
-    registry.replace(apply_updates(nodes, winning_changes(changes), ("id",), now), delivery=delivery)
+    _report(store.quarantine("node_changes"), refused)
+    registry.replace(apply_updates(nodes, winning_changes(changes), ("id",), now))
     return refused
 
 
@@ -69,7 +69,7 @@ def sync_node_registry(store: Store, refs: DataFrame, namespaces: DataFrame, now
     inserted = apply_defaults(assign_ids(new, SERVER_NODE, registry.highest_id), NODES, now)
     merged = present.unionByName(inserted.withColumn("action", F.lit("inserted")))
 
-    store.quarantine("browsed_nodes").append(with_reasons(browsed.where(all_present("outcome")), NODES))
+    _report(store.quarantine("browsed_nodes"), with_reasons(browsed.where(all_present("outcome")), NODES))
     registry.replace(merged)
     return merged
 
@@ -92,3 +92,8 @@ def refresh_server_status(
         "connection_status": F.when(is_news, status).otherwise(F.col("connection_status")),
     }
     registry.replace(registry.read().join(heard, "id", "left").withColumns(refreshed))
+
+
+def _report(quarantine: Table, refused: DataFrame) -> None:
+    """Quarantine rows, unless the last run refused exactly the same."""
+    quarantine.append(refused, identify(refused, quarantine))

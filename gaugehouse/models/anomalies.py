@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugehouse.operators.keyed import join_lookup
 from gaugehouse.operators.medians import exact_medians
 from gaugehouse.operators.series import NODE, numbers
 from gaugehouse.schemas import DOUBLE, TEXT, Field, TableSpec
@@ -18,7 +19,8 @@ def learn_baselines(readings: DataFrame, least_readings: int = 20) -> DataFrame:
     values = numbers(readings).select("node_id", "number")
     medians = exact_medians(values, NODE, "number").where(F.col("size") >= least_readings)
     centres = stage(medians.select("node_id", F.col("median").alias("centre")))
-    distances = values.join(centres, "node_id").withColumn("distance", F.abs(F.col("number") - F.col("centre")))
+    distance = F.abs(F.col("number") - F.col("centre"))
+    distances = join_lookup(values, centres, NODE, "inner").withColumn("distance", distance)
     spreads = exact_medians(distances, NODE, "distance", F.first("centre").alias("centre"))
     return spreads.select("node_id", "centre", F.col("median").alias("spread"))
 

@@ -4,14 +4,14 @@ Readings are first reduced to one level (the median) and one noise (half the int
 removes spikes and leaves even the busiest sensor a series bounded by the calendar. Hours without readings are
 skipped. A change lies between two hours if
 
-* the few hours after it all lie to one side of the few hours before it,
-* the step is large compared with the scatter among those hours, which a steady drift never is, and
-* the old state had lasted, and the new one lasts, for most of a longer stretch, as far as there is data.
+* the means of the hours on either side differ by much more than chance and their scatter explain,
+* a step fits these hours better than a sloping line does, which tells it from drift, and
+* the old state had lasted, and the new one lasts, over a much longer stretch, as far as there is data.
 
 The readings of those two hours then settle the moment to the second.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gaugehouse.functions.clock import HOUR, SECOND, floor_time
@@ -19,24 +19,28 @@ from gaugehouse.operators.keyed import all_present
 from gaugehouse.operators.series import numbers
 from gaugehouse.sources.scratch import stage
 
-# The least step that counts, in standard deviations of the hours around it.
-_LEVEL_STRENGTH = 5.0
-_NOISE_STRENGTH = 3.0
-# Noise must also double or halve, and is measured only in hours with enough readings.
-_NOISE_RATIO = 2.0
+# A step needs this many hours on either side, this many of their standard deviations, and this t-value.
+_LEAST_HOURS = 4
+_STRENGTH = 1.5
+_T_VALUE = 6.5
+# The least step as a share of the larger side. Noise must double or halve; a level need only exceed rounding.
+_NOISE_STEP = 0.5
+_LEVEL_STEP = 1e-9
+# Noise is measured only in hours with enough readings.
 _NOISE_READINGS = 8
 
 _CHANGE = ("node_id", "kind", "hour")
 
 
-def sensor_change_points(readings: DataFrame, near_hours: int = 5, lasting_hours: int = 48) -> DataFrame:
+def sensor_change_points(readings: DataFrame, near_hours: int = 24, lasting_hours: int = 168) -> DataFrame:
     """One row per change: its ``kind`` ('level' or 'noise'), ``changed_at``, and that measure before and after.
 
     ``strength`` is the step in standard deviations, and null where the hours around it do not scatter at all.
     """
     values = numbers(readings).where(all_present("timestamp")).select("node_id", "timestamp", "number")
     values = values.withColumn("hour", floor_time("timestamp", HOUR))
-    changes = stage(_changes_between_hours(_hourly_measures(values), near_hours, lasting_hours))
+    hours = _without_lone_outliers(_hourly_measures(values))
+    changes = stage(_changes_between_hours(hours, near_hours, lasting_hours))
     return changes.join(_moments(changes, values), list(_CHANGE)).select(
         "node_id", "changed_at", "kind", "before", "after", "strength"
     )
@@ -54,42 +58,63 @@ def _hourly_measures(values: DataFrame) -> DataFrame:
     )
 
 
-def _changes_between_hours(hours: DataFrame, near: int, lasting: int) -> DataFrame:
-    series = Window.partitionBy("node_id", "kind").orderBy("hour")
+def _without_lone_outliers(hours: DataFrame) -> DataFrame:
+    """Hold each hour between the second lowest and second highest around it, for hours that are a single spike."""
+    around = F.col("around")
+    held = F.least(F.greatest("measure", around[1]), F.element_at(around, -2))
+    return (
+        hours.withColumn("around", F.sort_array(F.collect_list("measure").over(_series().rowsBetween(-10, 10))))
+        .withColumn("measure", F.when(F.size(around) > 2, held).otherwise(F.col("measure")))
+        .drop("around")
+    )
+
+
+def _compare_sides(hours: DataFrame, near: int, lasting: int) -> DataFrame:
+    """Describe, for the start of each hour, the hours before it and the hours from it on."""
+    series = _series()
     earlier, later = series.rowsBetween(-near, -1), series.rowsBetween(0, near - 1)
-    before, after, gap = F.col("before"), F.col("after"), F.col("gap")
     this_hour = F.struct("hour", "level")
-    compared = hours.withColumns(
+    return hours.withColumn("place", F.row_number().over(series)).withColumns(
         {
-            "hours_compared": F.count("*").over(earlier) + F.count("*").over(later),
+            "n_before": F.count("*").over(earlier),
+            "n_after": F.count("*").over(later),
             "before": F.avg("measure").over(earlier),
             "after": F.avg("measure").over(later),
-            "scatter": F.sqrt((F.var_samp("measure").over(earlier) + F.var_samp("measure").over(later)) / 2),
-            "gap": F.greatest(
-                F.min("measure").over(later) - F.max("measure").over(earlier),
-                F.min("measure").over(earlier) - F.max("measure").over(later),
-            ),
-            "long_before": F.collect_list("measure").over(series.rowsBetween(-lasting, -1)),
-            "long_after": F.collect_list("measure").over(series.rowsBetween(0, lasting - 1)),
+            "step_error": F.regr_syy("measure", "place").over(earlier) + F.regr_syy("measure", "place").over(later),
+            "slope": F.regr_slope("measure", "place").over(series.rowsBetween(-near, near - 1)),
+            "long_before": F.avg("measure").over(series.rowsBetween(-lasting, -1)),
+            "long_after": F.avg("measure").over(series.rowsBetween(0, lasting - 1)),
             "adjoining": F.array(F.lag(this_hour).over(series), this_hour),
         }
-    ).withColumn("strength", F.try_divide(F.abs(after - before), F.col("scatter")))
-
-    def is_strong(least: float) -> Column:
-        return F.abs(after - before) >= least * F.col("scatter")
+    )
 
-    def mostly_nearer(hours: str, own: Column, other: Column) -> Column:
-        return 2 * F.size(F.filter(hours, lambda hour: F.abs(hour - own) < F.abs(hour - other))) > F.size(hours)
 
-    is_large = F.when(F.col("kind") == "level", is_strong(_LEVEL_STRENGTH)).otherwise(
-        is_strong(_NOISE_STRENGTH) & (F.greatest(before, after) >= _NOISE_RATIO * F.least(before, after))
+def _changes_between_hours(hours: DataFrame, near: int, lasting: int) -> DataFrame:
+    before, after = F.col("before"), F.col("after")
+    step, count = F.abs(after - before), F.col("n_before") + F.col("n_after")
+    variance = F.try_divide("step_error", count - 2)
+    # The squared error that a step saves over one flat level, and that a sloping line saves.
+    step_gain = step * step * F.col("n_before") * F.col("n_after") / count
+    line_gain = F.pow("slope", 2) * count * (count * count - 1) / 12
+
+    least_share = F.when(F.col("kind") == "noise", _NOISE_STEP).otherwise(_LEVEL_STEP)
+    is_large = (step > least_share * F.greatest(F.abs(before), F.abs(after))) & (step * step >= _STRENGTH**2 * variance)
+    is_certain = (F.least("n_before", "n_after") >= _LEAST_HOURS) & (step_gain >= _T_VALUE**2 * variance)
+    had_lasted = F.abs(F.col("long_before") - before) < F.abs(F.col("long_before") - after)
+    lasts = F.abs(F.col("long_after") - after) < F.abs(F.col("long_after") - before)
+
+    is_change = is_large & is_certain & (step_gain > line_gain) & had_lasted & lasts
+    evidence = F.when(is_change, F.struct(step_gain.alias("gain"), "hour"))
+    return (
+        _compare_sides(hours, near, lasting)
+        .withColumn("is_clearest", evidence == F.max(evidence).over(_series().rowsBetween(1 - near, near - 1)))
+        .where("is_clearest")
+        .select(*_CHANGE, "before", "after", F.try_divide(step, F.sqrt(variance)).alias("strength"), "adjoining")
     )
-    lasts = mostly_nearer("long_before", before, after) & mostly_nearer("long_after", after, before)
-    clear_gap = F.when((F.col("hours_compared") == 2 * near) & (gap > 0) & is_large & lasts, F.struct("gap", "hour"))
-    # An hour that the change cuts in two lies between the states, so both its ends may qualify.
-    is_widest = clear_gap == F.max(clear_gap).over(series.rowsBetween(1 - near, near - 1))
-    changes = compared.withColumn("is_widest", is_widest).where("is_widest")
-    return changes.select(*_CHANGE, "before", "after", "strength", "adjoining")
+
+
+def _series() -> WindowSpec:
+    return Window.partitionBy("node_id", "kind").orderBy("hour")
 
 
 def _moments(changes: DataFrame, values: DataFrame) -> DataFrame:

@@ -29,11 +29,11 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     """Join rows to a ``lookup`` that has one row per key.
 
     Lookups grow with the fleet, so none is broadcast by force: Spark measures it and broadcasts it if it is small.
-    Otherwise Spark splits the partitions of a hot key over many tasks, but only when both sides arrive through a
-    shuffle of their own. A lookup that was just grouped by the same keys would not, so it is first dealt out by
-    another hash.
+    Otherwise Spark splits a hot key over many tasks, but only if the join shares its partitioning with no step before
+    or after it, such as a grouping by the same keys. Joining on the hash of the keys as well rules that out.
     """
-    return rows.join(lookup.repartition(F.xxhash64(*keys)), list(keys), how)
+    left, right = (side.withColumn("_key_hash", F.hash(*keys)) for side in (rows, lookup))
+    return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
 
 def all_present(*columns: str) -> Column:

@@ -12,10 +12,11 @@ days or adding new ones costs only those days. Nothing is ever deleted here; see
 """
 
 import json
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import datetime, timedelta
-from itertools import groupby
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -30,8 +31,12 @@ _PERIOD_LENGTHS = {"day": 10, "month": 7, "year": 4}
 # The folder name under which Spark writes rows whose partition value is null.
 NULL_PERIOD = "__HIVE_DEFAULT_PARTITION__"
 
-# Names a set of rows that must be written only once: either a name, or a source with a number that only rises.
-Delivery = str | tuple[str, int] | None
+
+class Delivery(NamedTuple):
+    """A set of rows that must be written only once. Of each ``name``, a table remembers the last ``mark`` it took."""
+
+    name: str
+    mark: str = ""
 
 
 class ConcurrentChange(RuntimeError):
@@ -43,7 +48,7 @@ class _Listing:
     number: int = 0
     folders: list[str] = field(default_factory=list)
     highest_id: int | None = None
-    deliveries: dict[str, int] = field(default_factory=dict)
+    deliveries: dict[str, str] = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
 
 
@@ -73,7 +78,7 @@ class Table:
         return self._listing.notes
 
     def has_taken(self, delivery: Delivery) -> bool:
-        return any(number <= self._listing.deliveries.get(source, -1) for source, number in _numbered(delivery).items())
+        return self._listing.deliveries.get(delivery.name) == delivery.mark
 
     def folders(self, start: datetime | None = None, end: datetime | None = None) -> list[str]:
         """The folders that can hold rows from ``start`` up to, but not including, ``end``."""
@@ -98,9 +103,8 @@ class Table:
 
     def crowded_folders(self, limit: int) -> list[str]:
         """The folders of every period that has been written to more than ``limit`` times."""
-        by_period = sorted((self.period_of(folder) or "", folder) for folder in self._listing.folders)
-        groups = ([folder for _, folder in group] for _, group in groupby(by_period, key=lambda pair: pair[0]))
-        return [folder for group in groups if len(group) > limit for folder in group]
+        writes = Counter(map(self.period_of, self._listing.folders))
+        return [folder for folder in self._listing.folders if writes[self.period_of(folder)] > limit]
 
     def unused_folders(self) -> list[str]:
         """Paths of replaced data and of stopped writes. They can be removed while no job is running."""
@@ -128,34 +132,34 @@ class Table:
     def create(self) -> None:
         """Make the table exist, empty, unless it does already. Any write does so as well."""
         if not self.exists:
-            self._publish([], None, None, {})
+            self._publish([])
 
     def adopt(self, location: str) -> None:
         """Count existing Parquet files as part of the table, once, without copying or ever changing them."""
         folder = Folder(self.spark, location).location
-        if not self.has_taken(folder):
+        if not self.has_taken(Delivery(folder)):
             highest_id = self.read([folder]).agg(F.max("id")).first()[0]
-            self._publish([*self._listing.folders, folder], highest_id, folder, {})
+            self._publish([*self._listing.folders, folder], highest_id, Delivery(folder))
 
     def start_from(self, other: "Table") -> None:
         """Give a new table the present rows of another, without copying them, in order to try jobs out on it."""
-        self._publish([other.path_of(folder) for folder in other.folders()], other.highest_id, None, other.notes)
+        self._publish([other.path_of(folder) for folder in other.folders()], other.highest_id, **other.notes)
 
-    def append(self, rows: DataFrame, delivery: Delivery = None, **notes) -> None:
-        """Add rows. If they come as a named ``delivery`` that the table has taken before, nothing happens."""
+    def append(self, rows: DataFrame, delivery: Delivery | None = None, **notes) -> None:
+        """Add rows. If they come as a ``delivery`` that the table has taken before, nothing happens."""
         self.replace(rows, [], delivery, **notes)
 
     def replace(
-        self, rows: DataFrame, folders: Sequence[str] | None = None, delivery: Delivery = None, **notes
+        self, rows: DataFrame, folders: Sequence[str] | None = None, delivery: Delivery | None = None, **notes
     ) -> None:
         """In one step, put ``rows`` in the place of some folders, by default of all, and record the ``notes``."""
-        if self.has_taken(delivery):
+        if delivery and self.has_taken(delivery):
             return
         replaced = set(self._listing.folders if folders is None else folders)
         batch = f"batch={uuid4().hex}"
         highest_id = self._write(rows, self.path_of(batch))
         kept = [folder for folder in self._listing.folders if folder not in replaced]
-        self._publish(kept + self._written(batch), highest_id, delivery, notes)
+        self._publish(kept + self._written(batch), highest_id, delivery, **notes)
 
     def _write(self, rows: DataFrame, path: str) -> int | None:
         """Write rows in the table's schema and layout, and return their highest id."""
@@ -177,12 +181,14 @@ class Table:
     def _written(self, batch: str) -> list[str]:
         return self._home.glob(f"{batch}/{self.spec.layout.partition}=*" if self.spec.layout else batch)
 
-    def _publish(self, folders: list[str], highest_id: int | None, delivery: Delivery, notes: dict) -> None:
+    def _publish(
+        self, folders: list[str], highest_id: int | None = None, delivery: Delivery | None = None, **notes
+    ) -> None:
         listing = _Listing(
             self._listing.number + 1,
             folders,
             max((known for known in (self._listing.highest_id, highest_id) if known is not None), default=None),
-            self._listing.deliveries | _numbered(delivery),
+            self._listing.deliveries | ({delivery.name: delivery.mark} if delivery else {}),
             self._listing.notes | notes,
         )
         try:
@@ -198,12 +204,6 @@ class Table:
         return str(time)[: _PERIOD_LENGTHS[self.spec.layout.period]]
 
 
-def _numbered(delivery: Delivery) -> dict[str, int]:
-    if delivery is None:
-        return {}
-    return {delivery: 0} if isinstance(delivery, str) else dict([delivery])
-
-
 @dataclass(frozen=True)
 class Store:
     """The folder under which one site keeps its tables, quarantines, models and stream checkpoints."""

@@ -69,8 +69,8 @@ def stream_load_live(store: Store, samples: DataFrame, interval: timedelta | Non
     Every micro-batch adds a folder to the table, so compact it daily.
     """
 
-    def load(batch: DataFrame, number: int) -> None:
-        ingest_sample_log(store, batch, delivery=("sample stream", number))
+    def load(batch: DataFrame, _: int) -> None:
+        ingest_sample_log(store, batch)
 
     return for_each_batch(samples, load, store, "load_live", interval)
 

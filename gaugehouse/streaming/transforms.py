@@ -26,7 +26,7 @@ _SALTS = 32
 def collected_readings(samples: DataFrame, variables: DataFrame, lateness: timedelta | None = None) -> DataFrame:
     """One reading per distinct Good sample of the discovered ``variables``, which are a table and not a stream."""
     good, _ = split_by_quality(samples)
-    named = _join_table(good, last_names(variables, "position"), SERVER_NODE, spread_by="sample_id")
+    named = _join_table(good, last_names(variables, "position"), SERVER_NODE, row_id="sample_id")
     readings = to_live_rows(named, "sample_id", "server_id")
     return _first_copies(readings, ["sample_id"], "timestamp", lateness).drop("_event_time")
 
@@ -66,7 +66,7 @@ def producer_windows(
     return _with_window_start(counts, "window_start")
 
 
-def _join_table(stream: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+def _join_table(stream: DataFrame, table: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
     """Join a stream to a table that is computed once, and not for every micro-batch.
 
     Spark does not adapt the plan of a stream that keeps state. So the table is measured here, and broadcast if it is
@@ -77,7 +77,7 @@ def _join_table(stream: DataFrame, table: DataFrame, keys: Sequence[str], spread
     if size <= broadcast_limit(table.sparkSession):
         return stream.join(F.broadcast(table), list(keys))
     salted = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    spread = stream.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(_SALTS)))
+    spread = _without_nearby_copies(stream, [row_id]).withColumn("_salt", F.pmod(F.hash(row_id), F.lit(_SALTS)))
     return spread.join(salted, [*keys, "_salt"]).drop("_salt")
 
 

@@ -39,6 +39,8 @@ def test_every_sample_is_stored_or_quarantined_and_a_second_run_adds_no_reading(
     assert new_ids[0] > before.highest_id and len(set(new_ids)) == len(new_ids)
 
     ingest.ingest_sample_log(store, samples)
+    assert store.quarantine("samples").read().count() == quarantined.count()
+    ingest.ingest_sample_log(store, samples.where("server_id = 1"))
     assert_same_rows(store.table(LIVE).read(), before.read().unionByName(stored.select(*LIVE.columns)))
 
 
@@ -77,13 +79,13 @@ def test_the_clock_fills_a_timestamp_that_is_left_out(spark, store):
     assert values(store.table(LIVE).read(), "timestamp") == [NOW]
 
 
-@pytest.mark.parametrize("write", [1, 2])
-def test_a_named_delivery_lands_once_wherever_the_job_stops(spark, store, write):
+@pytest.mark.parametrize("write, delivery", [(1, "monday"), (2, "monday"), (2, None)])
+def test_a_delivery_lands_once_wherever_the_job_stops(spark, store, write, delivery):
     offers = frame(spark, OFFERED_READINGS, [offer(1, None), offer(2, NOW), offer(3, NOW)])
     with stopped_at_write(write):
-        ingest.append_readings(store, offers, delivery="monday")
+        ingest.append_readings(store, offers, delivery=delivery)
     for _ in range(2):
-        ingest.append_readings(store, offers, delivery="monday")
+        ingest.append_readings(store, offers, delivery=delivery)
     assert values(store.table(LIVE).read(), "timestamp") == [None, NOW]
     assert values(store.quarantine("readings").read(), "row_id") == [3]
 

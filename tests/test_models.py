@@ -1,5 +1,6 @@
 import math
 import random
+from collections import Counter
 from datetime import datetime, timedelta
 
 import numpy as np
@@ -131,6 +132,24 @@ def test_lasting_changes_are_found_but_not_spikes_drift_cycles_or_excursions(spa
     assert abs(noise.changed_at - at(minutes=change)) <= timedelta(minutes=15)
 
 
+def test_planted_changes_are_found_in_most_sensors_and_none_in_steady_ones(spark):
+    sensors, readings, change = 50, 2000, 1003
+    sensor, step = F.floor(F.col("id") / readings), F.col("id") % readings
+    planted = F.element_at(F.lit(["nothing", "level", "noise"]), (sensor % 3 + 1).cast("int"))
+    shift = F.when((planted == "level") & (step >= change), 2).otherwise(0)
+    noise = F.when((planted == "noise") & (step >= change), 4).otherwise(1)
+    live = spark.range(3 * sensors * readings, numPartitions=4).select(
+        F.concat_ws(" ", planted, sensor).alias("node_id"),
+        (moment(NOW) + F.lit(timedelta(minutes=6)) * step).alias("timestamp"),
+        (100 + shift + noise * F.randn(1)).cast("decimal(9,3)").cast("string").alias("value"),
+        F.lit("Double").alias("data_type"),
+    )
+    found = sensor_change_points(live).collect()
+    assert all(row.node_id.startswith(row.kind) for row in found)
+    on_time = Counter(row.kind for row in found if abs(row.changed_at - at(minutes=6 * change)) <= timedelta(hours=3))
+    assert on_time["level"] == sensors and on_time["noise"] >= 0.9 * sensors
+
+
 def test_the_root_cause_is_the_early_upstream_node_whose_sensor_ran_away(spark):
     parts = [f"part {number}" for number in range(11)]
     refs = [ref(ROOT, 1, "office", "Object"), ref("office", 1, "door"), ref(ROOT, 2, "press", "Object")]

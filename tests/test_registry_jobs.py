@@ -39,6 +39,7 @@ def test_an_edit_that_changes_nothing_still_stamps_its_node(spark, store):
     for _ in range(2):
         refused = registry.update_nodes(store, frame(spark, NODE_CHANGES, changes * 2), NOW)
         assert values(refused, "change_id", "outcome") == [(2, "invalid"), (3, "unknown_id")]
+        assert values(store.quarantine("node_changes").read(), "change_id") == [2, 3]
         assert_same_rows(store.table(NODES).read(), frame(spark, NODES, [nodes[0] | {"updated_at": NOW}, nodes[1]]))
 
 

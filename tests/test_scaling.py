@@ -61,13 +61,14 @@ def test_a_hot_key_is_split_when_its_lookup_is_too_large_to_broadcast(spark, con
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
     )
     rows = spark.range(ROWS).withColumn("key", F.when(F.col("id") % 10 == 0, F.col("id") % 1000).otherwise(0))
     joined = join_lookup(rows, rows.groupBy("key").count(), ["key"])
-    assert "SortMergeJoin(skew=true)" in executed_plan(joined.agg(F.sum(F.col("id") * F.col("count"))))
+    assert "SortMergeJoin(skew=true)" in executed_plan(joined.groupBy("key").agg(F.sum(F.col("id") * F.col("count"))))
 
 
 @pytest.mark.parametrize(

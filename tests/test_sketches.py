@@ -52,7 +52,7 @@ def assert_reporting_nodes(estimates, rows) -> None:
     assert {row.day: row.readings for row in found} == {day: len(group) for day, group in nodes.items()}
     for row in found:
         for estimate, days in ((row.nodes_day, 1), (row.nodes_30d, 30)):
-            exact = len(set().union(*(nodes.get(row.day - timedelta(days=back), ()) for back in range(days))))
+            exact = len(set().union(*(group for day, group in nodes.items() if 0 <= (row.day - day).days < days)))
             assert abs(estimate - exact) <= 0.03 * exact
 
 

@@ -12,7 +12,7 @@ from gaugehouse.jobs.maintenance import compact, write_clustered, write_history
 from gaugehouse.schemas import ARCHIVE, LIVE
 from gaugehouse.sources.landed import landed
 from gaugehouse.sources.scratch import scratch_folder
-from gaugehouse.sources.store import ConcurrentChange
+from gaugehouse.sources.store import ConcurrentChange, Delivery
 from tests.comparing import assert_same_rows
 from tests.rows import NOW, at, frame, reading, values
 
@@ -73,9 +73,10 @@ def test_of_two_jobs_that_change_a_table_at_once_the_second_fails(spark, store):
 
 
 def test_a_delivery_is_taken_once(spark, store):
-    for number, delivery in enumerate(["monday", ("feed", 0), ("feed", 1), "monday", ("feed", 0), ("feed", 1)]):
+    monday, first, second = Delivery("monday"), Delivery("feed", "first"), Delivery("feed", "second")
+    for number, delivery in enumerate([monday, first, first, second, monday, second]):
         store.table(LIVE).append(frame(spark, LIVE, [reading(number, NOW)]), delivery)
-    assert values(store.table(LIVE).read(), "id") == [0, 1, 2]
+    assert values(store.table(LIVE).read(), "id") == [0, 1, 3]
 
 
 def test_compacting_merges_only_crowded_days_and_adopted_files(spark, store, tmp_path):
