@@ -139,7 +139,10 @@ def _stream(store: Store, args: Arguments) -> None:
         options["variables"] = discover_variables(refs)
     if start is streams.stream_active_alarms:
         options["servers"] = store.table(schemas.SERVERS).read()
-    start(store, landing(store.spark, args.landing, spec), **options).awaitTermination()
+    if args.follow_ingest and spec is not schemas.LIVE:
+        raise SystemExit(f"The job {args.job} does not read live rows, so it cannot --follow-ingest.")
+    rows = streams.follow_ingest(store) if args.follow_ingest else landing(store.spark, args.landing, spec)
+    start(store, rows, **options).awaitTermination()
 
 
 _STREAMS = {
@@ -218,6 +221,7 @@ _OPTIONS = {
         "help": "take in what has landed, then stop",
     },
     "--lateness": {"type": _seconds, "help": "drop rows that are this many seconds late, to bound the state"},
+    "--follow-ingest": {"action": "store_true", "help": "read what the ingest stream collects, not landed files"},
     "--start": {"type": datetime.fromisoformat},
     "--end": {"type": datetime.fromisoformat},
     "--match": {"action": "append", "default": [], "metavar": "COLUMN=VALUE"},
@@ -237,7 +241,7 @@ _COMMANDS = {
     "archive": (_archive, "--now", "--days-live"),
     "maintain": (_maintain, "--now", "--days-to-keep", "--days-live"),
     "compact": (_compact, "tables"),
-    "stream": (_stream, "job", "--landing", "--interval", "--once", "--lateness"),
+    "stream": (_stream, "job", "--landing", "--interval", "--once", "--lateness", "--follow-ingest"),
     "query": (_query, "name", "--now", "--output"),
     "lookup": (_lookup, "--start", "--end", "--match", "--output"),
     "export": (_export, "target"),

@@ -14,8 +14,8 @@ _VALUE_ACCURACY = 1000
 _DELAY_SKETCH_SIZE = 8192
 # Counts are exact up to 2^15 nodes; beyond that their standard error is 0.55 percent.
 _NODE_SKETCH_BITS = 15
-# Counts are off by at most 0.04 percent of all rows.
-_NAMES_TRACKED = 10_000
+# A count is off by under 0.4 percent of the rows of the rare names in its sketch, so about 0.005 percent of all rows.
+_NAME_SKETCHES = 64
 
 
 def approx_value_percentiles(readings: DataFrame) -> DataFrame:
@@ -74,14 +74,18 @@ def approx_reporting_nodes(readings: DataFrame) -> DataFrame:
 
 
 def approx_top_producers(readings: DataFrame, share: float = 0.005) -> DataFrame:
-    """The display names with at least ``share`` of all named readings, and perhaps some with slightly less."""
+    """The display names with at least ``share`` of all named readings, and perhaps some with slightly less.
+
+    Names are dealt to several sketches by their hash, so that no single task has to merge the sketches of all others.
+    """
     threshold = 0.9 * share
     wanted = int(1 / threshold) + 1
-    tracked = max(_NAMES_TRACKED, 40 * wanted)
-    heaviest = F.call_function("approx_top_k", F.col("display_name"), F.lit(wanted), F.lit(tracked))
+    heaviest = F.call_function("approx_top_k", F.col("display_name"), F.lit(wanted), F.lit(2 * wanted))
     return (
         readings.where(all_present("display_name"))
-        .agg(heaviest.alias("heaviest"), F.count("*").alias("total_records"))
+        .groupBy(F.pmod(F.hash("display_name"), F.lit(_NAME_SKETCHES)))
+        .agg(heaviest.alias("heaviest"), F.count("*").alias("rows"))
+        .agg(F.flatten(F.collect_list("heaviest")).alias("heaviest"), F.sum("rows").alias("total_records"))
         .select(F.inline("heaviest").alias("display_name", "record_count"), "total_records")
         .where(F.col("record_count") >= threshold * F.col("total_records"))
     )

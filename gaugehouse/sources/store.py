@@ -166,6 +166,9 @@ class Table:
         layout = self.spec.layout
         if self.spec.fields:
             rows = rows.select(*(F.col(column.name).cast(column.type) for column in self.spec.fields))
+        else:
+            # Refused rows are a few from every task, and would otherwise make as many tiny files.
+            rows = rows.hint("rebalance")
         if layout:
             rows = rows.withColumn(layout.partition, self._period())
             order = (layout.partition, *layout.order)

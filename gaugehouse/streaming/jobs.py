@@ -63,6 +63,12 @@ def stream_ingest(
     return COLLECTED_READINGS.start(transforms.collected_readings(samples, variables, lateness), store, interval)
 
 
+def follow_ingest(store: Store) -> DataFrame:
+    """What `stream_ingest` collects, as a stream of live rows that have the ids of their samples."""
+    collected = COLLECTED_READINGS.follow(store, LIVE.schema.add("sample_id", BIGINT))
+    return collected.withColumn("id", F.col("sample_id")).select(*LIVE.columns)
+
+
 def stream_load_live(store: Store, samples: DataFrame, interval: timedelta | None = MINUTE) -> StreamingQuery:
     """Load samples into the live table itself as they land, under its limits and unique key, with a quarantine.
 

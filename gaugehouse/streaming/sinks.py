@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from gaugehouse.operators.keyed import last_per_key
 from gaugehouse.schemas import BIGINT, Field, Layout, TableSpec
@@ -23,12 +24,18 @@ class Feed:
     name: str
 
     def start(self, rows: DataFrame, store: Store, interval: timedelta | None) -> StreamingQuery:
-        return _writer(rows, store, self.name, interval).format("parquet").start(f"{store.location}/{self.name}")
+        return _writer(rows, store, self.name, interval).format("parquet").start(self._location(store))
 
-    def read(self, store: Store, schema=None) -> DataFrame:
-        """The rows so far. A ``schema`` is needed only while there may be none."""
-        reader = store.spark.read if schema is None else store.spark.read.schema(schema)
-        return reader.parquet(f"{store.location}/{self.name}")
+    def read(self, store: Store) -> DataFrame:
+        """The rows so far, once the first micro-batch is done."""
+        return store.spark.read.parquet(self._location(store))
+
+    def follow(self, store: Store, schema: StructType) -> DataFrame:
+        """The rows as a stream, for a further job. Columns that the feed lacks are null."""
+        return store.spark.readStream.schema(schema).parquet(self._location(store))
+
+    def _location(self, store: Store) -> str:
+        return f"{store.location}/{self.name}"
 
 
 @dataclass(frozen=True)

@@ -1,13 +1,14 @@
 """A day in the life of a site, through the command line."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from gaugehouse.cli import main
 from gaugehouse.operators.readings import latest_values
 from gaugehouse.schemas import ARCHIVE, LIVE, SERVERS
 from gaugehouse.sources.relational import private_database, read_table
 from gaugehouse.sources.text import read_lines
-from gaugehouse.streaming.jobs import COLLECTED_READINGS, OPEN_ALARMS
+from gaugehouse.streaming.jobs import COLLECTED_READINGS, CURRENT_VALUES, OPEN_ALARMS
 from tests.comparing import assert_same_rows
 from tests.rows import NOW
 
@@ -55,5 +56,8 @@ def test_streams_can_be_run_until_they_have_caught_up(store, run, small_fleet):
     run("stream", "ingest", "--landing", small_fleet, "--once", "--lateness", 3600)
     run("stream", "active-alarms", "--landing", small_fleet, "--once")
     assert not COLLECTED_READINGS.read(store).isEmpty() and not OPEN_ALARMS.read(store).isEmpty()
+    run("stream", "latest-values", "--follow-ingest", "--once")
+    newest = COLLECTED_READINGS.read(store).groupBy("node_id").agg(F.max("timestamp").alias("timestamp"))
+    assert_same_rows(CURRENT_VALUES.read(store).select("node_id", "timestamp"), newest)
     with pytest.raises(SystemExit, match="takes no --lateness"):
         run("stream", "latest-values", "--lateness", 60)
