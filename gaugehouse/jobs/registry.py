@@ -13,7 +13,7 @@ from gaugehouse.operators.discovery import resolve_node_ids
 from gaugehouse.operators.health import SESSION_TIMEOUT
 from gaugehouse.operators.keyed import SERVER_NODE, all_present
 from gaugehouse.operators.numbering import assign_ids
-from gaugehouse.operators.registry import apply_updates, browsed_nodes, winning_changes
+from gaugehouse.operators.registry import apply_updates, browsed_nodes, stamped, winning_changes
 from gaugehouse.schemas import NODES, SERVERS
 from gaugehouse.sources.scratch import checkpoint
 from gaugehouse.sources.store import Store, Table
@@ -43,7 +43,7 @@ def update_nodes(store: Store, changes: DataFrame, now: datetime) -> DataFrame:
         .transform(with_reasons, NODES)
     )
     _report(store.quarantine("node_changes"), refused)
-    registry.replace(apply_updates(nodes, winning_changes(changes), ("id",), now))
+    registry.replace(apply_updates(nodes, stamped(winning_changes(changes), now)))
     return refused
 
 
@@ -61,7 +61,7 @@ def sync_node_registry(store: Store, refs: DataFrame, namespaces: DataFrame, now
     browsed = checkpoint(checked.withColumn("outcome", F.coalesce("outcome", F.when(is_too_long, INVALID))))
     fitting = cut_padding(browsed.where(F.col("outcome").isNull()).drop("outcome"), NODES)
 
-    present = apply_updates(nodes, fitting, SERVER_NODE, now).select(
+    present = apply_updates(nodes, stamped(fitting, now), SERVER_NODE).select(
         *NODES.columns, F.when(F.col("is_updated"), "updated").otherwise("kept").alias("action")
     )
     new = fitting.join(nodes.select(*SERVER_NODE).distinct(), list(SERVER_NODE), "left_anti")

@@ -1,5 +1,6 @@
 """Edits to the node registry, and checks of it against what servers really show."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -23,17 +24,18 @@ def winning_changes(changes: DataFrame) -> DataFrame:
     return last_per_key(edits, ["id"], "changed_at", "change_id").select("id", *SETTINGS)
 
 
-def apply_updates(nodes: DataFrame, updates: DataFrame, keys: tuple[str, ...], now: datetime) -> DataFrame:
-    """Give nodes the other columns of the update with their ``keys``, nulls included, and add ``is_updated``.
+def stamped(updates: DataFrame, now: datetime) -> DataFrame:
+    """Every update sets ``updated_at`` to the clock, even if it changes no other value."""
+    return updates.withColumn("updated_at", moment(now))
 
-    Every node that has an update is stamped with ``now``, even if none of its values differs.
-    """
+
+def apply_updates(nodes: DataFrame, updates: DataFrame, keys: Sequence[str] = ("id",)) -> DataFrame:
+    """Give nodes the other columns of the update with their ``keys``, nulls included, and add ``is_updated``."""
     changed = [column for column in updates.columns if column not in keys]
     joined = join_lookup(nodes, updates.select(*keys, F.struct(*changed).alias("_update")), keys)
     is_updated = F.col("_update").isNotNull()
-    values = {column: F.col(f"_update.{column}") for column in changed} | {"updated_at": moment(now)}
-    updated = joined.withColumns({name: F.when(is_updated, new).otherwise(F.col(name)) for name, new in values.items()})
-    return updated.select(*nodes.columns, is_updated.alias("is_updated"))
+    values = {name: F.when(is_updated, F.col(f"_update.{name}")).otherwise(F.col(name)) for name in changed}
+    return joined.withColumns(values).select(*nodes.columns, is_updated.alias("is_updated"))
 
 
 def browsed_nodes(refs: DataFrame) -> DataFrame:

@@ -77,4 +77,4 @@ def stream_node_updates(spark: SparkSession, data_dir: str, now: datetime = AS_O
     """Every node's settings after a stream of edits that come late and repeatedly."""
     store, changes = scratch_store(spark, data_dir, NODES), landing(spark, data_dir, NODE_CHANGES)
     jobs.stream_node_updates(store, changes, UNTIL_CAUGHT_UP, clock=lambda: now).awaitTermination()
-    return store.table(NODES).read().select("id", *SETTINGS, "updated_at")
+    return jobs.current_registry(store).select("id", *SETTINGS, "updated_at")

@@ -132,7 +132,10 @@ class Table:
     def create(self) -> None:
         """Make the table exist, empty, unless it does already. Any write does so as well."""
         if not self.exists:
-            self._publish([])
+            self.clear()
+
+    def clear(self) -> None:
+        self._publish([])
 
     def adopt(self, location: str) -> None:
         """Count existing Parquet files as part of the table, once, without copying or ever changing them."""

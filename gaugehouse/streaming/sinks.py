@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -62,13 +63,13 @@ class KeyedResult:
         )
 
     def start(self, aggregate: DataFrame, store: Store, interval: timedelta | None) -> StreamingQuery:
-        def add(changed: DataFrame, number: int) -> None:
-            table = store.table(self.spec)
-            table.append(changed.withColumn("micro_batch", F.lit(number)))
-            if crowded := table.crowded_folders(self.merge_after):
-                table.replace(self._newest(table.read(crowded)), crowded)
+        return for_each_batch(aggregate, partial(self.add, store), store, self.name, interval)
 
-        return for_each_batch(aggregate, add, store, self.name, interval)
+    def add(self, store: Store, changed: DataFrame, micro_batch: int) -> None:
+        table = store.table(self.spec)
+        table.append(changed.withColumn("micro_batch", F.lit(micro_batch)))
+        if crowded := table.crowded_folders(self.merge_after):
+            table.replace(self._newest(table.read(crowded)), crowded)
 
     def read(self, store: Store) -> DataFrame:
         return self._newest(store.table(self.spec).read()).drop("micro_batch")

@@ -91,11 +91,15 @@ def test_metrics_and_sessions_resume(store, awkward_fleet, in_two_runs):
     assert_matches_sql(jobs.current_sessions(store), streams_sql.STREAM_SERVER_SESSIONS, awkward_fleet)
 
 
-def test_node_updates_resume(store, awkward_fleet, in_two_runs):
+@pytest.mark.parametrize("rewritten_rows", [1000, 10])
+def test_node_updates_resume(store, awkward_fleet, in_two_runs, rewritten_rows):
+    def start(changes):
+        return jobs.stream_node_updates(store, changes, UNTIL_CAUGHT_UP, lambda: NOW, rewritten_rows)
+
     store.table(NODES).adopt(landed_path(awkward_fleet, NODES))
-    in_two_runs(NODE_CHANGES, lambda changes: jobs.stream_node_updates(store, changes, UNTIL_CAUGHT_UP, lambda: NOW))
-    settings = store.table(NODES).read().select("id", *SETTINGS, "updated_at")
-    assert_matches_sql(settings, streams_sql.STREAM_NODE_UPDATES, awkward_fleet)
+    in_two_runs(NODE_CHANGES, start)
+    registry = store.table(NODES).read() if rewritten_rows == 1000 else jobs.current_registry(store)
+    assert_matches_sql(registry.select("id", *SETTINGS, "updated_at"), streams_sql.STREAM_NODE_UPDATES, awkward_fleet)
 
 
 def test_loading_the_live_table_resumes_between_its_two_writes(store, deliver):
