@@ -5,8 +5,8 @@ sensor's whole series to one task. It is done exactly, and in parallel, in three
 
 1. Each slice lists its *entries*: the few measurements that could be its first kept one, whatever came before,
    each with the last value that the slice would then keep.
-2. Each series goes through its entries alone, and learns at which of them every slice is really entered.
-3. Each slice is thinned from that entry on.
+2. Each series goes through its entries alone, and learns the last kept value before every slice.
+3. Each slice is thinned, starting from that value.
 
 All three passes stream through sorted rows; none holds a series in memory.
 """
@@ -15,6 +15,7 @@ import math
 import sys
 from bisect import insort
 from collections.abc import Iterable, Iterator
+from itertools import groupby
 from operator import itemgetter
 
 from pyspark import cloudpickle
@@ -22,7 +23,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugehouse.functions.clock import from_micros, micros
-from gaugehouse.operators.keyed import all_present
 from gaugehouse.operators.scans import scan_groups
 from gaugehouse.operators.series import measurements
 from gaugehouse.operators.slices import with_slice
@@ -38,14 +38,12 @@ def deadband_compression(live: DataFrame, bands_per_range: float = 100) -> DataF
     points = with_slice(measurements(live), "timestamp").select(
         "node_id", "_slice", micros("timestamp").alias("at"), "id", "number", band.alias("band")
     )
-    # The join below implies this filter. Stating it for both passes lets them share one shuffle.
-    points = points.where(all_present(*in_slice, "at")).repartition(*in_slice)
-
     entries = scan_groups(points, in_slice, ["at"], _list_entries, "at long, number double, band double, last double")
-    by_series = entries.repartition("node_id")
-    entered = scan_groups(by_series, ["node_id"], ["at"], _choose_entries, "_slice long, entered_at long")
-    from_entry = points.join(entered, in_slice).where(F.col("at") >= F.col("entered_at")).select(*points.columns)
-    kept = scan_groups(from_entry.repartition(*in_slice), in_slice, ["at"], _thin, "at long, id long, number double")
+    inherited = scan_groups(entries, ["node_id"], ["at"], _inherit, "_slice long, number double")
+
+    # What a slice inherits goes in just ahead of its own points.
+    ahead = inherited.withColumns({"at": F.col("_slice") - 1, "id": F.lit(0), "band": F.lit(0.0)})
+    kept = scan_groups(points.unionByName(ahead), in_slice, ["at"], _thin, "at long, id long, number double")
     return kept.select("id", "node_id", from_micros("at").alias("timestamp"), "number")
 
 
@@ -76,16 +74,15 @@ def _list_entries(points: Iterable[tuple]) -> Iterator[tuple]:
     return ((*entry, last_kept) for last_kept, entries in courses for entry in entries)
 
 
-def _choose_entries(entries: Iterable[tuple]) -> Iterator[tuple]:
-    last, entered = math.inf, None
-    for slice_start, at, number, band, last_kept in entries:
-        if slice_start != entered and abs(number - last) > band:
-            last, entered = last_kept, slice_start
-            yield slice_start, at
+def _inherit(entries: Iterable[tuple]) -> Iterator[tuple]:
+    last = math.inf
+    for slice_start, candidates in groupby(entries, key=itemgetter(0)):
+        yield slice_start, last
+        last = next((last_kept for _, _, number, band, last_kept in candidates if abs(number - last) > band), last)
 
 
-def _thin(points: Iterable[tuple]) -> Iterator[tuple]:
-    last = math.inf
+def _thin(points: Iterator[tuple]) -> Iterator[tuple]:
+    _, _, last, _ = next(points)
     for at, reading_id, number, band in points:
         if abs(number - last) > band:
             last = number

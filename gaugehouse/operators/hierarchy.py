@@ -65,7 +65,7 @@ def _solve(
     """Walk the small servers, take a step on the large ones, and repeat with what is left of those."""
 
     def walked(small: DataFrame) -> DataFrame:
-        return scan_groups(small.repartition("server_id"), ["server_id"], [], walk, schema)
+        return scan_groups(small, ["server_id"], [], walk, schema)
 
     parts = []
     while edges is not None:

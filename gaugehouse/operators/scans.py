@@ -6,8 +6,9 @@ from operator import itemgetter
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-GroupStep = Callable[[Iterable[tuple]], Iterable[tuple]]
+GroupStep = Callable[[Iterator[tuple]], Iterable[tuple]]
 
 _ROWS_PER_BATCH = 10_000
 
@@ -15,10 +16,12 @@ _ROWS_PER_BATCH = 10_000
 def scan_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], step: GroupStep, yields: str) -> DataFrame:
     """Stream each group's other columns, in ``order``, through ``step``, which gives rows of the schema ``yields``.
 
-    ``rows`` must be partitioned by ``keys`` and hold no nulls. Unlike ``applyInPandas``, this never has to hold a whole
-    group, and many small groups share one Arrow batch.
+    ``rows`` must hold no nulls. Unlike ``applyInPandas``, this never has to hold a whole group, and many small groups
+    share one Arrow batch.
     """
-    ordered = rows.select(*keys, *rows.drop(*keys).columns).sortWithinPartitions(*keys, *order)
+    # After a join on the keys, Spark would skip a shuffle by the keys themselves, and might yet split that join.
+    grouped = rows.select(*keys, *rows.drop(*keys).columns).repartition(F.xxhash64(*keys))
+    ordered = grouped.sortWithinPartitions(*keys, *order)
     key_of, rest_of = itemgetter(slice(len(keys))), itemgetter(slice(len(keys), None))
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

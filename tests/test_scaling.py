@@ -11,12 +11,19 @@ from gaugehouse.functions.clock import moment
 from gaugehouse.operators import series
 from gaugehouse.operators.keyed import join_lookup
 from gaugehouse.operators.numbering import assign_ids, number_rows
+from gaugehouse.operators.scans import scan_groups
 from gaugehouse.operators.slices import with_previous
 from gaugehouse.plans import health, readings
 from tests.rows import NOW, values
 
 ROWS = 120_000
 NO_MERGED_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.shuffle.partitions": 32}
+JOINS_AS_AT_SCALE = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+}
 
 
 def executed_plan(result) -> str:
@@ -58,19 +65,20 @@ def test_the_newest_rows_are_picked_before_the_shuffle(spark, small_fleet):
 
 
 def test_a_hot_key_is_split_when_its_lookup_is_too_large_to_broadcast(spark, configure):
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-        }
-    )
+    configure(JOINS_AS_AT_SCALE)
     rows = spark.range(ROWS).withColumn("key", F.when(F.col("id") % 10 == 0, F.col("id") % 1000).otherwise(0))
     joined = join_lookup(rows, rows.groupBy("key").count(), ["key"])
     assert "SortMergeJoin(skew=true)" in executed_plan(joined.groupBy("key").agg(F.sum(F.col("id") * F.col("count"))))
 
 
+def test_a_scan_sees_each_group_whole_even_after_a_join_that_was_split(spark, configure):
+    configure(JOINS_AS_AT_SCALE)
+    rows = spark.range(ROWS).withColumn("key", F.when(F.col("id") % 10 == 0, F.col("id") % 1000).otherwise(0))
+    small_groups = rows.join(spark.range(1).toDF("key"), "key", "left_anti").repartition("key")
+    sizes = scan_groups(small_groups, ["key"], [], lambda group: [(len(list(group)),)], "size long")
+    assert sorted(map(tuple, sizes.collect())) == [(key, ROWS // 1000) for key in range(10, 1000, 10)]
+
+
 @pytest.mark.parametrize(
     "operation",
     [
