@@ -1,17 +1,30 @@
 """All-or-nothing batches of readings: which of them the live table can take."""
 
+import sys
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
+
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugehouse.functions.clock import micros
 from gaugehouse.operators.constraints import CONFLICT, INVALID, STORED, cut_padding, is_valid
 from gaugehouse.operators.keyed import join_lookup
 from gaugehouse.operators.samples import READING_COLUMNS
+from gaugehouse.operators.scans import TASK_LIMIT, Step, solve_groups
 from gaugehouse.schemas import LIVE
 from gaugehouse.sources.scratch import checkpoint, stage
 
+# Tasks receive these functions themselves, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 REPEATED_NODE = "repeated_node"
 
 _BATCH = ["batch_id"]
+_CLAIM = ("at", "batch_id", "node_id")
+_CLAIMED_KEY = ("at", "node_id")
 
 
 def stamp_batches(offers: DataFrame) -> DataFrame:
@@ -20,7 +33,7 @@ def stamp_batches(offers: DataFrame) -> DataFrame:
     return join_lookup(offers.drop("timestamp"), stamps, _BATCH).select("batch_id", "row_id", *READING_COLUMNS)
 
 
-def decide_batches(stamped: DataFrame, existing: DataFrame) -> DataFrame:
+def decide_batches(stamped: DataFrame, existing: DataFrame, task_limit: int = TASK_LIMIT) -> DataFrame:
     """Each batch's ``timestamp``, number of rows ``offered`` and ``outcome``, as if tried in ``batch_id`` order.
 
     A batch fails whole if a row is 'invalid', if it has a 'repeated_node', or on a 'conflict' with the table or
@@ -37,27 +50,36 @@ def decide_batches(stamped: DataFrame, existing: DataFrame) -> DataFrame:
         .groupBy(*_BATCH, "timestamp")
         .agg(F.sum("rows").alias("offered"), on_its_own.alias("outcome"))
     )
-    contenders = batches.where(F.col("outcome").isNull())
-    beaten = _beaten_batches(rows.select(*_BATCH, *LIVE.unique).join(contenders, _BATCH, "left_semi"))
+    contending = rows.join(batches.where(F.col("outcome").isNull()), _BATCH, "left_semi")
+    # Only batches of one time can be rivals, and only over the nodes that they share.
+    rivalries = _contested(contending.select(micros("timestamp").alias("at"), "batch_id", "node_id"))
+    beaten = solve_groups(rivalries, "at", task_limit, _try_in_order, _let_leaders_win, "batch_id long")
+
     outcome = F.coalesce("outcome", "loss", F.lit(STORED)).alias("outcome")
     decided = batches.join(beaten.withColumn("loss", F.lit(CONFLICT)), _BATCH, "left")
     return decided.select(*_BATCH, "timestamp", outcome, "offered")
 
 
-def _beaten_batches(claims: DataFrame) -> DataFrame:
-    """The batches that lose a key to an earlier stored batch.
+def _contested(claims: DataFrame) -> DataFrame:
+    shared = claims.groupBy(*_CLAIMED_KEY).count().where(F.col("count") > 1)
+    return join_lookup(claims, shared, _CLAIMED_KEY, "left_semi").select(*_CLAIM)
 
-    A beaten batch frees its other keys for later ones, so this takes steps. In each, the batches that come first
-    on all their keys are stored and beat their rivals. Only keys that are still contested go into the next.
-    """
-    beaten = claims.select(*_BATCH).limit(0)
-    while True:
-        rivals = claims.groupBy(*LIVE.unique).agg(F.min("batch_id").alias("leader"), F.count("*").alias("rivals"))
-        contested = stage(join_lookup(claims, rivals.where(F.col("rivals") > 1), LIVE.unique, "inner"))
-        if contested.isEmpty():
-            return beaten
-        behind = contested.where(F.col("batch_id") != F.col("leader"))
-        waiting_leaders = behind.select(F.col("batch_id").alias("leader")).distinct()
-        losers = stage(join_lookup(behind, waiting_leaders, ["leader"], "left_anti").select(*_BATCH).distinct())
-        beaten = beaten.union(losers)
-        claims = contested.select(*claims.columns).join(losers, _BATCH, "left_anti")
+
+def _try_in_order(claims: Iterator[tuple]) -> Iterator[tuple]:
+    """The batches of one time that lose a node to an earlier stored batch."""
+    taken = set()
+    for batch_id, own_claims in groupby(sorted(claims), key=itemgetter(0)):
+        nodes = {node for _, node in own_claims}
+        if taken.isdisjoint(nodes):
+            taken |= nodes
+        else:
+            yield (batch_id,)
+
+
+def _let_leaders_win(claims: DataFrame) -> Step:
+    """The batches that come first on all their keys beat their rivals, which frees those rivals' other keys."""
+    leaders = claims.groupBy(*_CLAIMED_KEY).agg(F.min("batch_id").alias("leader"))
+    behind = join_lookup(claims, leaders, _CLAIMED_KEY).where(F.col("batch_id") != F.col("leader"))
+    waiting = behind.select(F.col("batch_id").alias("leader")).distinct()
+    beaten = stage(join_lookup(behind, waiting, ["leader"], "left_anti").select("at", "batch_id").distinct())
+    return Step(beaten, _contested(claims.join(beaten, _BATCH, "left_anti")))

@@ -5,12 +5,12 @@ executor to one step.
 """
 
 from functools import reduce
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugehouse.operators.keyed import SERVER_NODE, first_per_key, join_lookup
+from gaugehouse.operators.scans import Step
 from gaugehouse.sources.scratch import stage
 
 EDGE = ("server_id", "parent_id", "node_id")
@@ -21,13 +21,6 @@ _SERVER_NODE = list(SERVER_NODE)
 _WORTH_TRIMMING = 0.8
 
 
-class Step(NamedTuple):
-    """The rows that one step could answer, and the smaller graph that holds all the other answers."""
-
-    answers: DataFrame | None = None
-    rest: DataFrame | None = None
-
-
 def next_level(edges: DataFrame) -> Step:
     """Give their paths to the nodes that are one edge ``from_root``, and merge these nodes into the root.
 

@@ -7,9 +7,6 @@ one is worked down by joins across the cluster, step by step, until what is left
 All functions take references as `resolve_node_ids` returns them. Results never depend on ``task_limit``.
 """
 
-from collections.abc import Callable
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,10 +15,7 @@ from gaugehouse.operators import graph_joins, graph_walks
 from gaugehouse.operators.discovery import name_or_unknown, resolved_only
 from gaugehouse.operators.keyed import SERVER_NODE, join_lookup
 from gaugehouse.operators.samples import each_sample_once
-from gaugehouse.operators.scans import GroupStep, scan_groups
-from gaugehouse.sources.scratch import stage
-
-TASK_LIMIT = 20_000
+from gaugehouse.operators.scans import TASK_LIMIT, Step, solve_groups
 
 
 def address_space_paths(refs: DataFrame, task_limit: int = TASK_LIMIT) -> DataFrame:
@@ -36,14 +30,14 @@ def address_space_paths(refs: DataFrame, task_limit: int = TASK_LIMIT) -> DataFr
         (F.col("parent_id") == ROOT).alias("from_root"),
     )
     schema = "node_id string, depth int, parent_id string, path string"
-    return _solve(edges, task_limit, graph_walks.paths, graph_joins.next_level, schema)
+    return solve_groups(edges, "server_id", task_limit, graph_walks.paths, graph_joins.next_level, schema)
 
 
 def reference_cycles(refs: DataFrame, task_limit: int = TASK_LIMIT) -> DataFrame:
     """Every node that can reach itself. Nodes that reach each other form a group, named after its least node id."""
     edges = resolved_only(refs).select(*graph_joins.EDGE)
     schema = "node_id string, group_id string, group_size bigint"
-    return _solve(edges, task_limit, graph_walks.loops, graph_joins.next_loops, schema)
+    return solve_groups(edges, "server_id", task_limit, graph_walks.loops, graph_joins.next_loops, schema)
 
 
 def subtree_reading_counts(refs: DataFrame, samples: DataFrame, task_limit: int = TASK_LIMIT) -> DataFrame:
@@ -52,31 +46,8 @@ def subtree_reading_counts(refs: DataFrame, samples: DataFrame, task_limit: int
     counted = join_lookup(resolved_only(refs), counts, SERVER_NODE).fillna(0, ["samples"])
     edges = counted.select(*graph_joins.EDGE, "samples")
 
-    def all_at_once(large: DataFrame) -> graph_joins.Step:
-        return graph_joins.Step(answers=graph_joins.subtrees(large, reference_cycles(large, task_limit)))
+    def all_at_once(large: DataFrame) -> Step:
+        return Step(answers=graph_joins.subtrees(large, reference_cycles(large, task_limit)))
 
     schema = "parent_id string, descendants bigint, reporting bigint, samples bigint"
-    return _solve(edges, task_limit, graph_walks.subtrees, all_at_once, schema)
-
-
-def _solve(
-    edges: DataFrame, task_limit: int, walk: GroupStep, step: Callable[[DataFrame], graph_joins.Step], schema: str
-) -> DataFrame:
-    """Walk the small servers, take a step on the large ones, and repeat with what is left of those."""
-
-    def walked(small: DataFrame) -> DataFrame:
-        return scan_groups(small, ["server_id"], [], walk, schema)
-
-    parts = []
-    while edges is not None:
-        edges = stage(edges)
-        large = edges.groupBy("server_id").count().where(F.col("count") > task_limit)
-        if large.isEmpty():
-            parts.append(walked(edges))
-            break
-        large = stage(large)
-        parts.append(walked(edges.join(large, "server_id", "left_anti")))
-        answers, edges = step(edges.join(large, "server_id", "left_semi"))
-        if answers is not None:
-            parts.append(answers)
-    return reduce(DataFrame.unionByName, parts)
+    return solve_groups(edges, "server_id", task_limit, graph_walks.subtrees, all_at_once, schema)

@@ -1,34 +1,70 @@
-"""Running a Python function over the rows of each group, for the few steps that no Spark expression can state."""
+"""Running a Python function over the rows of each group, for the few things that no Spark expression can state."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import reduce
 from itertools import groupby, islice
 from operator import itemgetter
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-GroupStep = Callable[[Iterator[tuple]], Iterable[tuple]]
+from gaugehouse.sources.scratch import stage
+
+Walk = Callable[[Iterator[tuple]], Iterable[tuple]]
+
+# The most rows that a group may have to be held by one task.
+TASK_LIMIT = 20_000
 
 _ROWS_PER_BATCH = 10_000
 
 
-def scan_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], step: GroupStep, yields: str) -> DataFrame:
-    """Stream each group's other columns, in ``order``, through ``step``, which gives rows of the schema ``yields``.
+class Step(NamedTuple):
+    """What one step of joins could answer, and the fewer rows that hold all the other answers."""
+
+    answers: DataFrame | None = None
+    rest: DataFrame | None = None
+
+
+def scan_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], walk: Walk, yields: str) -> DataFrame:
+    """Stream each group's other columns, in ``order``, through ``walk``, which gives rows of the schema ``yields``.
 
     ``rows`` must hold no nulls. Unlike ``applyInPandas``, this never has to hold a whole group, and many small groups
     share one Arrow batch.
     """
     # After a join on the keys, Spark would skip a shuffle by the keys themselves, and might yet split that join.
     grouped = rows.select(*keys, *rows.drop(*keys).columns).repartition(F.xxhash64(*keys))
-    ordered = grouped.sortWithinPartitions(*keys, *order)
     key_of, rest_of = itemgetter(slice(len(keys))), itemgetter(slice(len(keys), None))
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         records = (record for batch in batches for record in zip(*(batch[name].tolist() for name in batch)))
-        results = ((*key, *result) for key, group in groupby(records, key_of) for result in step(map(rest_of, group)))
+        results = ((*key, *result) for key, group in groupby(records, key_of) for result in walk(map(rest_of, group)))
         while chunk := list(islice(results, _ROWS_PER_BATCH)):
             yield pd.DataFrame(chunk)
 
-    key_types = ", ".join(f"{name} {sql_type}" for name, sql_type in ordered.dtypes[: len(keys)])
-    return ordered.mapInPandas(scan, f"{key_types}, {yields}")
+    key_types = ", ".join(f"{name} {sql_type}" for name, sql_type in grouped.dtypes[: len(keys)])
+    return grouped.sortWithinPartitions(*keys, *order).mapInPandas(scan, f"{key_types}, {yields}")
+
+
+def solve_groups(
+    rows: DataFrame, key: str, task_limit: int, walk: Walk, step: Callable[[DataFrame], Step], yields: str
+) -> DataFrame:
+    """Answer a question about whole groups, of any size, that joins can only answer by repetition.
+
+    The groups are counted. Those within ``task_limit`` go through `scan_groups`, which takes a single shuffle. The
+    others take one ``step`` across the cluster, and what is left of them is counted again.
+    """
+    parts = []
+    while rows is not None:
+        rows = stage(rows)
+        large = rows.groupBy(key).count().where(F.col("count") > task_limit)
+        if large.isEmpty():
+            parts.append(scan_groups(rows, [key], [], walk, yields))
+            break
+        large = stage(large)
+        parts.append(scan_groups(rows.join(large, key, "left_anti"), [key], [], walk, yields))
+        answers, rows = step(rows.join(large, key, "left_semi"))
+        if answers is not None:
+            parts.append(answers)
+    return reduce(DataFrame.unionByName, parts)

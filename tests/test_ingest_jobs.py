@@ -2,8 +2,10 @@ import pytest
 
 from gaugehouse.jobs import collect, ingest
 from gaugehouse.jobs.loading import possible_rivals
+from gaugehouse.operators.batches import decide_batches, stamp_batches
 from gaugehouse.operators.discovery import DiscoveryLimits
 from gaugehouse.operators.readings import recent_readings
+from gaugehouse.operators.scans import TASK_LIMIT
 from gaugehouse.plans.context import scratch_store
 from gaugehouse.schemas import ALARMS, BROWSE_REFS, LIVE, NAMESPACES, NODES, OFFERED_READINGS, POLLS, SAMPLES, SERVERS
 from gaugehouse.sources.landed import landed
@@ -107,6 +109,13 @@ def test_a_batch_is_stored_or_quarantined_whole_and_a_failed_one_blocks_no_other
     assert values(store.quarantine("batches").read(), "batch_id") == [2, 2, 4, 4, 6, 6, 7, 7, 8, 8]
 
 
+@pytest.mark.parametrize("batches, task_limit", [(3000, TASK_LIMIT), (6, 0), (9, 8)])
+def test_every_other_batch_of_a_chain_of_rivals_is_stored(spark, batches, task_limit):
+    offers = [offer(row, None, f"i={(row + 1) // 2}", batch_id=row // 2) for row in range(2 * batches)]
+    decided = decide_batches(stamp_batches(frame(spark, OFFERED_READINGS, offers)), frame(spark, LIVE, []), task_limit)
+    assert values(decided.where("outcome = 'stored'"), "batch_id") == list(range(0, batches, 2))
+
+
 def test_overlapping_alarm_deliveries_store_nothing_twice(spark, store):
     store.table(SERVERS).append(frame(spark, SERVERS, [server(1)]))
     rows = [alarm(1, NOW, alarm_type="t" * 100 + " "), alarm(2, NOW, server_id=9), alarm(3, None, server_id=None)]
