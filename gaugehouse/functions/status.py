@@ -38,5 +38,6 @@ def severity() -> Column:
 
 def status_name(names: Mapping[int, str] = STATUS_NAMES) -> Column:
     """The status by name. A code that ``names`` does not list goes by its severity."""
-    code = F.shiftright("status_code", 16).bitwiseAND(0xFFFF)
-    return F.coalesce(*(F.when(code == number, name) for number, name in names.items()), severity())
+    code = F.shiftright("status_code", 16).bitwiseAND(0xFFFF).cast("int")
+    by_code = F.create_map(*(F.lit(part) for entry in names.items() for part in entry)).cast("map<int,string>")
+    return F.coalesce(F.try_element_at(by_code, code), severity())

@@ -64,49 +64,55 @@ def value_text() -> Column:
     """A sample's value as stored text. Arrays keep only their type, as in ``System.Int32[]``."""
     type_id = F.col("type_id")
     is_array = has_known_type() & (F.col("is_array") | (type_id == TYPE_IDS["Byte[]"]))
+    # One branch serves both float types. With two, the generated code grows too large for the JVM to compile.
+    digits = F.when(type_id == TYPE_IDS["Single"], SINGLE_DIGITS).otherwise(DOUBLE_DIGITS)
     typed = (
         F.when(type_id.isNull(), NO_VALUE)
         .when(is_array, F.concat(F.lit("System."), type_name()))
         .when(type_id == TYPE_IDS["Boolean"], F.when(F.col("v_bool"), "True").when(~F.col("v_bool"), "False"))
         .when(type_id.between(TYPE_IDS["SByte"], TYPE_IDS["UInt64"]), F.col("v_int").cast("string"))
-        .when(type_id == TYPE_IDS["Single"], number_text(F.col("v_double"), SINGLE_DIGITS))
-        .when(type_id == TYPE_IDS["Double"], number_text(F.col("v_double"), DOUBLE_DIGITS))
+        .when(type_id.between(TYPE_IDS["Single"], TYPE_IDS["Double"]), number_text(F.col("v_double"), digits))
         .when(type_id == TYPE_IDS["DateTime"], iso_seconds("v_time"))
     )
     return F.coalesce(typed, F.col("v_text"), F.lit(NO_VALUE))
 
 
-def number_text(number: Column, digits: int) -> Column:
+def number_text(number: Column, digits: Column) -> Column:
     """A double with at most ``digits`` significant digits: ``100``, ``0.3``, ``1.5E-05``, ``2E+15``, ``NaN``.
 
     The number's shortest decimal form is rounded, halves away from zero. Most sensor values are short enough to
     need no rounding, and those skip the formatter, which costs far more than a cast.
     """
     plain = number.cast("string")
+    is_whole = (F.abs(number) < F.pow(10.0, digits)) & (number == F.rint(number))
     is_short = ~plain.contains("E") & (F.length(plain) <= digits + 1)
-    formatted = F.printf(F.format_string("%%.%dG", _precision(number, digits)), _past_the_half(number, digits))
+    formatted = _formatted(_past_the_half(number, digits), _precision(number, digits), "G")
     return (
         F.when(number.isNull() | F.isnan(number) | (F.abs(number) == float("inf")), plain)
-        .when((F.abs(number) < 10.0**digits) & (number == F.rint(number)), number.try_cast("bigint").cast("string"))
+        .when(is_whole, number.try_cast("bigint").cast("string"))
         .when(is_short, plain)
         .otherwise(F.regexp_replace(formatted, r"(?:\.|(\.[0-9]*[1-9]))0*(?=E|$)", "$1"))
     )
 
 
-def _precision(number: Column, digits: int) -> Column:
+def _formatted(number: Column, precision: Column, conversion: str) -> Column:
+    return F.printf(F.concat(F.lit("%."), precision.cast("string"), F.lit(conversion)), number)
+
+
+def _precision(number: Column, digits: Column) -> Column:
     """The tiniest doubles hold fewer than ``digits`` digits, and Java may print one more than they hold."""
     one_fewer = F.instr(F.abs(number).cast("string"), "E") - 3
-    is_enough = F.printf(F.format_string("%%.%dG", one_fewer), number).try_cast("double") == number
-    return F.least(F.when(F.abs(number) < sys.float_info.min, F.when(is_enough, one_fewer)), F.lit(digits))
+    is_enough = _formatted(number, one_fewer, "G").try_cast("double") == number
+    return F.least(F.when(F.abs(number) < sys.float_info.min, F.when(is_enough, one_fewer)), digits)
 
 
-def _past_the_half(number: Column, digits: int) -> Column:
+def _past_the_half(number: Column, digits: Column) -> Column:
     """Move a number whose shortest form is an exact half a little away from zero.
 
     Before Java 19 the formatter may start from a longer form that ends in 4999, which would be rounded down.
     Large whole numbers are also rounded twice there, which can turn 448 into a half that is none.
     """
-    longer = F.format_string(f"%.{digits}e", number)
+    longer = _formatted(number, digits, "e")
     rounded_twice = F.substring(F.abs(number).try_cast("bigint").cast("string"), digits + 1, 2).eqNullSafe("44")
     is_half = longer.contains("5e") & (longer.try_cast("double") == number) & ~rounded_twice
     moved = F.replace(longer, F.lit("5e"), F.lit("8e")).try_cast("double")

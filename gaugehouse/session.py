@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split the partitions of a hot join key even where that costs one more shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM only interprets longer methods, which is slower than not fusing operators into one at all.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Remove a checkpoint once nothing refers to it any more, which matters to sessions that run for weeks.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Deduplication keeps one entry per key, which soon outgrows the heap.

@@ -75,7 +75,7 @@ def test_numbers_are_rounded_from_their_shortest_form(spark):
     ]
     numbers += [5e-324, 8e-323, 2e23, 1.7976931348623157e308, 1.797693134862315e308]
     rows = frame(spark, SAMPLES, [{"v_double": number} for number in numbers])
-    found = rows.select(number_text(F.col("v_double"), 7), number_text(F.col("v_double"), 15)).collect()
+    found = rows.select(*(number_text(F.col("v_double"), F.lit(digits)) for digits in (7, 15))).collect()
     assert [tuple(row) for row in found] == [(expected(number, 7), expected(number, 15)) for number in numbers]
 
 
