@@ -1,6 +1,6 @@
 """Picking and joining by key when one key may hold a large share of all rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], *order: Column | str) ->
     return _pick(rows, keys, F.max_by, order)
 
 
-def _pick(rows: DataFrame, keys: Sequence[str], choose, order: Sequence[Column | str]) -> DataFrame:
+def _pick(rows: DataFrame, keys: Sequence[str], choose: Callable, order: Sequence[Column | str]) -> DataFrame:
     others = [column for column in rows.columns if column not in keys]
     picked = rows.groupBy(*keys).agg(choose(F.struct(*others), F.struct(*order)).alias("_picked"))
     return picked.select(*(column if column in keys else f"_picked.{column}" for column in rows.columns))

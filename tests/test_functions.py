@@ -16,6 +16,7 @@ from tests.rows import NOW, frame, reading, sample, values
 
 
 def test_clock_arithmetic_ignores_the_session_zone_and_works_in_any_year(spark):
+    assert spark.conf.get("spark.sql.session.timeZone") == "America/New_York"
     skipped_by_daylight_saving = datetime(2024, 3, 10, 2, 30, 0, 1)
     times = [datetime(1601, 1, 1, 0, 0, 1, 1), datetime(1969, 12, 31, 23, 59, 59, 999999), skipped_by_daylight_saving]
     rows = frame(spark, LIVE, [reading(number, time) for number, time in enumerate(times)])

@@ -11,9 +11,12 @@ from gaugehouse.functions.clock import moment
 from gaugehouse.operators import series
 from gaugehouse.operators.keyed import join_lookup
 from gaugehouse.operators.numbering import assign_ids, number_rows
+from gaugehouse.operators.samples import to_live_rows
 from gaugehouse.operators.scans import scan_groups
 from gaugehouse.operators.slices import with_previous
 from gaugehouse.plans import health, readings
+from gaugehouse.schemas import SAMPLES
+from gaugehouse.sources.landed import landed
 from tests.rows import NOW, values
 
 ROWS = 120_000
@@ -64,6 +67,13 @@ def test_the_newest_rows_are_picked_before_the_shuffle(spark, small_fleet):
     assert "TakeOrderedAndProject" in executed_plan(readings.recent_readings(spark, small_fleet))
 
 
+def test_rendering_stays_small_enough_for_the_jvm_to_compile(spark, small_fleet, capsys):
+    named = landed(spark, small_fleet, SAMPLES).withColumn("display_name", F.col("node_id"))
+    to_live_rows(named).explain("codegen")
+    (size,) = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert int(size) < 8000
+
+
 def test_a_hot_key_is_split_when_its_lookup_is_too_large_to_broadcast(spark, configure):
     configure(JOINS_AS_AT_SCALE)
     rows = spark.range(ROWS).withColumn("key", F.when(F.col("id") % 10 == 0, F.col("id") % 1000).otherwise(0))
@@ -100,6 +110,15 @@ def test_numbering_is_spread_over_many_tasks_even_if_all_rows_tie_at_first(confi
     assert numbered.where(F.col("number") == ROWS - F.col("id")).count() == ROWS
 
 
+def test_numbers_stay_the_same_when_all_shuffle_output_is_lost(spark, configure):
+    configure(NO_MERGED_PARTITIONS)
+    numbered = number_rows(spark.range(5000).repartition(7), [F.xxhash64("id")], "number")
+    before = numbered.collect()
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert numbered.orderBy("number").collect() == before
+
+
 @given(st.lists(st.integers(-(2**63), 2**63 - 1), unique=True), st.integers(1, 9))
 def test_ids_do_not_depend_on_how_the_rows_are_split(spark, keys, partitions):
     rows = spark.range(1).select(F.explode(F.lit(keys).cast("array<bigint>")).alias("key")).repartition(partitions)
