@@ -20,7 +20,8 @@ SUSPECT_WORDS = ("ads", "adult", "bets", "betting", "casino", "pills", "poker",
 
 # Suffixes are hashed into this many slots, which bounds the table of their statistics and so its broadcast.
 _SUFFIX_SLOTS = 1 << 20
-# A suffix's block rate starts from the overall rate, with the weight of this many URLs.
+# A suffix's block rate starts from the overall rate, with the weight of this many URLs. A rarer suffix gets no
+# statistics at all, since they would tell the trees an example's own label.
 _PRIOR_URLS = 20
 _TRAINING_ROWS_PER_TASK = 50_000
 
@@ -96,7 +97,8 @@ def train_url_model(
     size, block_rate = rows.agg(F.count("*"), F.coalesce(F.avg("label"), F.lit(0.0))).first()
     slots = rows.select(F.explode(_suffix_slots(F.col("url"))).alias("slot"), "label")
     smoothed = (F.sum("label") + _PRIOR_URLS * block_rate) / (F.count("*") + _PRIOR_URLS)
-    suffixes = stage(slots.groupBy("slot").agg(smoothed.alias("rate"), (F.count("*") / max(size, 1)).alias("share")))
+    common = slots.groupBy("slot").agg(smoothed.alias("rate"), F.count("*").alias("urls")).where(f"urls >= {_PRIOR_URLS}")
+    suffixes = stage(common.select("slot", "rate", (F.col("urls") / size).alias("share")))
     if block_rate in (0, 1):
         return UrlModel(suffixes, block_rate, None)
 
