@@ -50,6 +50,13 @@ _NUMBER = 5.0
 _SEPARATORS = " ._*-"
 _LETTER = r"[^\W\d_]"
 _GLYPH = r"(?:[^\W_]|[!$+@|€])"
+_SPACED = rf"{_GLYPH}(?:[{_SEPARATORS}]{_GLYPH}(?![^\W_])){{2,}}+"
+_SIGN = rf"[0-9$@€]|[!+|._*-]{_LETTER}|({_LETTER})\1"
+_MARKED = rf"(?={_LETTER}*?(?:{_SIGN})){_GLYPH}++(?:[._*-]{_GLYPH}++)*+"
+# Three or more single characters in a row, or a word with a sign of disguise in it.
+_SUSPECT = re.compile(rf"(?<![\w!$+@|€])(?:{_SPACED}|{_MARKED})")
+# A word of letters is ordinary spelling, double letters and all, if each of its grams has this share of the corpus.
+_ORDINARY_SHARE = 1e-6
 _LONGEST_CACHED_SPAN = 40
 _COUNTED_CHARS = 1 << 21
 
@@ -106,7 +113,6 @@ class Decoder:
             written: sorted({*meant, *(one for one in alphabet if unicodedata.normalize("NFD", one)[0] in meant)})
             for written, meant in LOOKALIKES.items()
         }
-        self._suspect = _suspect_spans([one for one in alphabet if 1000 * self._counts[one * 2] < self._counts[one]])
         self._cost = lru_cache(1 << 16)(self._surprise)
         self._decode_short = lru_cache(1 << 16)(self._decode)
 
@@ -116,7 +122,7 @@ class Decoder:
         def decode(found: re.Match) -> str:
             return (self._decode_short if len(found[0]) <= _LONGEST_CACHED_SPAN else self._decode)(found[0])
 
-        return self._suspect.sub(decode, (text or "").lower())
+        return _SUSPECT.sub(decode, (text or "").lower())
 
     def _surprise(self, gram: str) -> float:
         """The cost of a gram's last character after the others. Shorter histories fill in for rare ones."""
@@ -125,6 +131,10 @@ class Decoder:
             chance = (self._counts[gram[start:]] + 4 * chance) / (self._counts[gram[start:-1]] + 4)
         return -math.log(chance)
 
+    def _is_ordinary(self, span: str) -> bool:
+        padded, least = f" {span} ", _ORDINARY_SHARE * self._counts[""]
+        return all(self._counts[padded[start : start + ORDER]] > least for start in range(len(padded) - ORDER + 1))
+
     def _arcs(self, written: str, before: str, spaced: bool) -> list[tuple[str, float]]:
         """What a character may stand for: a letter, the end of a word or nothing, each with its cost."""
         if written.isalpha():
@@ -139,7 +149,7 @@ class Decoder:
 
     def _decode(self, span: str) -> str:
         """Viterbi search. A state is the last characters read, and holds the cheapest path to it as a linked list."""
-        if not any(map(str.isalpha, span)):
+        if self._is_ordinary(span) or not any(map(str.isalpha, span)):
             return span
         spaced = len(span) > 4 and all(between in _SEPARATORS for between in span[1::2])
         states = {" ": (0.0, None)}
@@ -162,15 +172,6 @@ class Decoder:
         return "".join(reversed(letters)).strip()
 
 
-def _suspect_spans(rarely_doubled: list[str]) -> re.Pattern:
-    """Matches three or more single characters in a row, and words with a sign of disguise in them."""
-    stretched = "|".join([rf"({_LETTER})\1\1", *(2 * re.escape(letter) for letter in rarely_doubled if letter < "ɐ")])
-    spaced = rf"{_GLYPH}(?:[{_SEPARATORS}]{_GLYPH}(?![^\W_])){{2,}}+"
-    sign = rf"[0-9$@€]|[!+|._*-]{_LETTER}|{stretched}"
-    disguised = rf"(?={_LETTER}*?(?:{sign})){_GLYPH}++(?:[._*-]{_GLYPH}++)*+"
-    return re.compile(rf"(?<![\w!$+@|€])(?:{spaced}|{disguised})")
-
-
 def _pack_grams(text: str, simplified: np.ndarray) -> np.ndarray:
     """Each gram of a text as the integer that its four UTF-16 code units make."""
     units = simplified[np.frombuffer(f" {text.lower()} ".encode("utf-16-le"), "<u2")]

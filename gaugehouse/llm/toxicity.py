@@ -1,7 +1,7 @@
 """Toxicity scoring on deobfuscated text.
 
 The model is a logistic regression over cues: words and beginnings of words that toxic documents use far more than
-others. A document scores as its worst passage, so abuse is not diluted by the clean text around it.
+others. A document scores as its worst passage, so abuse is not lost in any amount of clean text around it.
 """
 
 import math
@@ -12,7 +12,7 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import CountVectorizerModel, Interaction
 from pyspark.ml.linalg import Matrices
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,15 +66,16 @@ def train_toxicity_model(
         return ToxicityModel(grams, {}, math.log((n_toxic + 1) / (n_clean + 1)))
 
     balance = F.when(F.col("label") == 1, 1 / n_toxic).otherwise(1 / n_clean).alias("balance")
-    passages = examples.select("label", balance, _worst_passage(F.col("text"), dict.fromkeys(cues, 1.0)).alias("worst"))
-    found = stage(passages.select("label", "balance", "worst.cues"))
+    worst = _worst_passage(F.col("text"), dict.fromkeys(cues, 1.0))["cues"].alias("cues")
+    found = stage(examples.select("label", balance, worst, _emphasis(F.col("text")).alias("emphasis")))
     # In one partition and one order, the bounded sample gives the same sums, and so the same model, in every run.
-    in_order = found.coalesce(1).sortWithinPartitions("label", "cues")
-    counted = CountVectorizerModel.from_vocabulary(cues, "cues", "features").transform(in_order)
+    in_order = found.coalesce(1).sortWithinPartitions(*found.columns)
+    counted = CountVectorizerModel.from_vocabulary(cues, "cues", "counts").transform(in_order)
+    features = Interaction(inputCols=["counts", "emphasis"], outputCol="features").transform(counted)
     never_negative = Matrices.dense(1, len(cues), [0.0] * len(cues))
     fitted = LogisticRegression(
         weightCol="balance", regParam=0.001, standardization=False, maxIter=40, lowerBoundsOnCoefficients=never_negative
-    ).fit(counted)
+    ).fit(features)
     weights = {cue: float(weight) for cue, weight in zip(cues, fitted.coefficients.toArray()) if weight > 0}
     return ToxicityModel(grams, weights, fitted.intercept)
 
@@ -86,7 +87,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
     score, like any text without a cue. Each row is judged alone, and no rows give none.
     """
     judged = with_fields(docs, _worst_passage(restore_text(F.col(text), model.grams), model.weights))
-    return judged.withColumn("score", 1 / (1 + F.exp(-model.bias - F.col("score"))))
+    return judged.withColumn("score", 1 / (1 + F.exp(-model.bias - F.col("score") * _emphasis(F.col(text)))))
+
+
+def _emphasis(text: Column) -> Column:
+    """How much a cue counts: more in a remark than in a long text, where it turns up by chance more easily."""
+    passages = F.coalesce(F.length(text), F.lit(0)) / _PASSAGE_CHARS
+    return F.least(F.greatest(passages, F.lit(0.1)), F.lit(4.0)) ** -0.25
 
 
 def _find_cues(examples: DataFrame, n_toxic: int) -> list[str]:
