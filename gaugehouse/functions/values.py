@@ -41,6 +41,14 @@ NO_VALUE = "null"
 SINGLE_DIGITS = 7
 DOUBLE_DIGITS = 15
 
+# The doubles just above a power of two lie twice as far apart as those below. So for a few such powers the shortest
+# form ends in a half although the nearest form of that length, which is the one that Java finds, ends in 4.
+_HIDDEN_HALVES = [
+    power
+    for power in (2.0**exponent for exponent in range(sys.float_info.min_exp, sys.float_info.max_exp))
+    if repr(power) == f"{power:.{DOUBLE_DIGITS}e}".replace("4e", "5e") != f"{power:.{DOUBLE_DIGITS}e}"
+]
+
 # The forms of stored text.
 _INTEGER = r"-?[0-9]{1,20}"
 _COUNT = r"[0-9]{1,20}"
@@ -117,7 +125,8 @@ def _past_the_half(number: Column, digits: Column) -> Column:
     is_half = longer.contains("5e") & (longer.try_cast("double") == number) & ~rounded_twice
     moved = F.replace(longer, F.lit("5e"), F.lit("8e")).try_cast("double")
     finite = F.signum(number) * F.least(F.abs(moved), F.lit(sys.float_info.max))
-    return F.when(is_half, finite).otherwise(number)
+    next_double = number * (1 + sys.float_info.epsilon)
+    return F.when(is_half, finite).when(F.abs(number).isin(_HIDDEN_HALVES), next_double).otherwise(number)
 
 
 def typed_columns() -> dict[str, Column]:

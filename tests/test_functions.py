@@ -74,6 +74,7 @@ def test_numbers_are_rounded_from_their_shortest_form(spark):
         float(f"{draw.randrange(10 ** (digits - 1), 10**digits)}5e{draw.randint(-20, 10)}")
         for digits in (7, 15) * 5000
     ]
+    numbers += [sign * 2.0**power for power in range(-1074, 1024) for sign in (1, -1)]
     numbers += [5e-324, 8e-323, 2e23, 1.7976931348623157e308, 1.797693134862315e308]
     rows = frame(spark, SAMPLES, [{"v_double": number} for number in numbers])
     found = rows.select(*(number_text(F.col("v_double"), F.lit(digits)) for digits in (7, 15))).collect()
