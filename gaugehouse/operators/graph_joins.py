@@ -4,43 +4,77 @@ Everything that a loop builds on is staged in the shared folder, which keeps pla
 executor to one step.
 """
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugehouse.operators.keyed import SERVER_NODE, first_per_key, join_lookup
+from gaugehouse.functions.node_ids import ROOT
+from gaugehouse.operators.keyed import SERVER_NODE, all_present, first_per_key, join_lookup
 from gaugehouse.operators.scans import Step
 from gaugehouse.sources.scratch import stage
 
 EDGE = ("server_id", "parent_id", "node_id")
+# A chain of references from ``top`` to a node: its length, last parent and names, and its ordinals as ``route``.
+HOP = ("server_id", "top", "node_id", "depth", "parent_id", "path", "route")
 
+_PATH = ("server_id", "node_id", "depth", "parent_id", "path")
+_COUNTS = ("descendants", "reporting", "samples")
 _SERVER_PARENT = ["server_id", "parent_id"]
 _SERVER_NODE = list(SERVER_NODE)
+_VIA = ["server_id", "via"]
 # Trimming is far cheaper than labelling, so it is repeated as long as it leaves no more than this share of the edges.
 _WORTH_TRIMMING = 0.8
 
 
-def next_level(edges: DataFrame) -> Step:
-    """Give their paths to the nodes that are one edge ``from_root``, and merge these nodes into the root.
+def paths(hops: DataFrame, search: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Contract the chains of nodes that have one parent, and leave only the shared nodes to ``search`` for.
 
-    Their own edges then start from the root, and carry the whole ``path`` of names and ``route`` of ordinals so far.
+    Every hop is lengthened upwards until it starts at the root or at a shared node. Each step joins it to the hop that
+    ends at its top, which doubles its length. Routes keep only their ordinals at forks, where alone they can differ.
     """
-    level = stage(first_per_key(edges.where("from_root"), SERVER_NODE, "route"))
-    if level.isEmpty():
-        return Step()
-    above = _as_parents(level.select(*SERVER_NODE, F.struct("route", "path").alias("above")))
-    rest = (
-        edges.join(level, _SERVER_NODE, "left_anti")
-        .join(above, _SERVER_PARENT, "left")
-        .select(
-            *EDGE,
-            F.coalesce(F.concat("above.route", "route"), "route").alias("route"),
-            F.concat_ws("/", "above.path", "path").alias("path"),
-            F.col("above").isNotNull().alias("from_root"),
-        )
-    )
-    return Step(level.select(*SERVER_NODE, F.size("route").alias("depth"), "parent_id", "path"), rest)
+    hops = stage(first_per_key(hops, EDGE, "route"))
+    parents = hops.groupBy(*SERVER_NODE).agg((F.count("*") > 1).alias("is_shared"))
+    forks = hops.groupBy(*_SERVER_PARENT).agg((F.count("*") > 1).alias("is_fork"))
+    tops = forks.join(_as_parents(parents).withColumnRenamed("is_shared", "from_shared"), _SERVER_PARENT, "left")
+    marks = {"route": F.slice("route", 1, F.col("is_fork").cast("int")), "is_open": F.col("from_shared").eqNullSafe(False)}
+    step = join_lookup(join_lookup(hops, parents, SERVER_NODE), tops, _SERVER_PARENT).withColumns(marks)
+
+    finished = []
+    while True:
+        step = stage(step.select(*HOP, "is_shared", "is_open"))
+        finished.append(step.where(~F.col("is_open")))
+        # If no hop was finished, the open ones run in circles that the root does not lead to.
+        if step.select("is_open").distinct().count() < 2:
+            break
+        known = reduce(DataFrame.union, finished[:-1], step).where(~F.col("is_shared"))
+        step = _continue(known, step.where("is_open"), "top", "is_open")
+
+    contracted = reduce(DataFrame.union, finished)
+    shared = stage(search(contracted.where("is_shared").select(*HOP)))
+    plain = contracted.where(~F.col("is_shared")).drop("route")
+    return shared.union(plain.where(F.col("top") == ROOT).select(*_PATH)).union(_continue(shared, plain).select(*_PATH))
+
+
+def shortest_paths(hops: DataFrame) -> Step:
+    """Go on from only those nodes to which the last step found a better chain, until there is none."""
+    found = [stage(first_per_key(hops.where(F.col("top") == ROOT), SERVER_NODE, "depth", "route"))]
+    while not found[-1].isEmpty():
+        known = reduce(DataFrame.union, found).select(*SERVER_NODE, "depth", "route", F.lit(False).alias("is_new"))
+        rivals = _continue(found[-1], hops).withColumn("is_new", F.lit(True)).unionByName(known, True)
+        found.append(stage(first_per_key(rivals, SERVER_NODE, "depth", "route", "is_new").where("is_new").select(*HOP)))
+    return Step(first_per_key(reduce(DataFrame.union, found), SERVER_NODE, "depth", "route").select(*_PATH))
+
+
+def _continue(above: DataFrame, hops: DataFrame, *inherited: str) -> DataFrame:
+    """Put before each hop the row of ``above`` that ends at its top, from which it also takes the ``inherited``."""
+    ends = above.select("server_id", F.col("node_id").alias("top"), F.struct("*").alias("above"))
+    longer = {"depth": F.col("above.depth") + F.col("depth"), "path": F.concat_ws("/", "above.path", "path")}
+    if "route" in hops.columns:
+        longer["route"] = F.concat("above.route", "route")
+    longer |= {column: F.col("above")[column] for column in inherited}
+    return join_lookup(hops, ends, ["server_id", "top"], "inner").withColumns(longer).select(*hops.columns)
 
 
 def next_loops(edges: DataFrame) -> Step:
@@ -100,10 +134,11 @@ def _least_labels(edges: DataFrame) -> DataFrame:
 
 
 def subtrees(edges: DataFrame, loops: DataFrame) -> DataFrame:
-    """Merge nodes that are always reached together into units, find each unit's descendants, and add up their counts.
+    """Merge nodes that are always reached together into units, and add up the counts below each unit.
 
     A loop is one unit, which keeps its members from being paired with each other. A leaf with a single parent, as
-    most nodes are, joins that parent's unit. The work is then that of the remaining units times their depth.
+    most nodes are, joins that parent's unit. A unit's tree is itself and the trees of the children that are its
+    alone. Its total is that tree plus those of the shared units below it, with which alone it is paired.
     """
     as_child = edges.select(*SERVER_NODE, "parent_id", "samples")
     as_parent = edges.select("server_id", F.col("parent_id").alias("node_id"), F.lit(True).alias("is_parent"))
@@ -129,25 +164,44 @@ def subtrees(edges: DataFrame, loops: DataFrame) -> DataFrame:
         .select("server_id", F.col("parent_unit").alias("parent_id"), F.col("unit").alias("node_id"))
         .where(F.col("parent_id") != F.col("node_id"))
     )
-    tops = nodes.where("is_parent").select("server_id", "unit", F.col("unit").alias("node_id"))
-    below = _descendants(tops.distinct(), stage(links.distinct()))
-
-    counts = ("descendants", "reporting", "samples")
-    sums = [F.sum(name).alias(name) for name in counts]
+    sums = [F.sum(name).alias(name) for name in _COUNTS]
     per_unit = nodes.groupBy("server_id", F.col("unit").alias("node_id")).agg(*sums)
-    totals = join_lookup(below, per_unit, SERVER_NODE).groupBy("server_id", "unit").agg(F.struct(*sums).alias("total"))
-    without_itself = [(F.col(f"total.{name}") - F.col(name)).alias(name) for name in counts]
+    trees, exits = _sum_trees(per_unit, stage(links.distinct()))
+    shared_trees = join_lookup(_closure(exits), trees, SERVER_NODE).select("server_id", "parent_id", *_COUNTS)
+    by_unit = trees.union(shared_trees).groupBy("server_id", F.col("node_id").alias("unit"))
+    totals = by_unit.agg(F.struct(*sums).alias("total"))
+    without_itself = [(F.col(f"total.{name}") - F.col(name)).alias(name) for name in _COUNTS]
     return join_lookup(nodes.where("is_parent"), totals, ["server_id", "unit"]).select(
         "server_id", F.col("node_id").alias("parent_id"), *without_itself
     )
 
 
-def _descendants(starts: DataFrame, links: DataFrame) -> DataFrame:
-    """Pair each start's ``unit`` with itself and every ``node_id`` that the links, which never loop, lead to."""
-    levels = [stage(starts)]
-    while not levels[-1].isEmpty():
-        levels.append(stage(_as_parents(levels[-1]).join(links, _SERVER_PARENT).select(*starts.columns).distinct()))
-    return reduce(DataFrame.union, levels).distinct()
+def _sum_trees(units: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The counts of each unit's tree, and an edge from the unit to each shared one that its tree refers to.
+
+    In step k, every unit hands what it has gathered to its ancestor 2^k levels up, as long as it has only one.
+    """
+    parents = stage(links.groupBy(*SERVER_NODE).agg(F.when(F.count("*") == 1, F.min("parent_id")).alias("up")))
+    to_shared = join_lookup(links, parents.where(F.col("up").isNull()), SERVER_NODE, "left_semi")
+    exits = to_shared.select("server_id", F.col("parent_id").alias("node_id"), F.col("node_id").alias("exit"))
+    gathered, ancestors = stage(units.unionByName(exits, allowMissingColumns=True)), parents.where(all_present("up"))
+    while not ancestors.isEmpty():
+        handed = join_lookup(gathered, ancestors, SERVER_NODE, "inner").select("server_id", "up", *gathered.columns[2:])
+        merged = gathered.union(handed).groupBy(*SERVER_NODE, "exit").agg(*(F.sum(name).alias(name) for name in _COUNTS))
+        gathered = stage(merged)
+        further = join_lookup(ancestors, ancestors.toDF("server_id", "up", "further"), ["server_id", "up"], "inner")
+        ancestors = stage(further.select(*SERVER_NODE, F.col("further").alias("up")))
+    trees = gathered.where(F.col("exit").isNull()).select(*SERVER_NODE, *_COUNTS)
+    return trees, gathered.where(all_present("exit")).select(*SERVER_NODE, "exit").toDF(*EDGE)
+
+
+def _closure(edges: DataFrame) -> DataFrame:
+    """An edge from each parent to every node that the edges lead it to. Each pair is found and followed once."""
+    found = [edges]
+    while not found[-1].isEmpty():
+        via = found[-1].toDF("server_id", "parent_id", "via").join(edges.toDF("server_id", "via", "node_id"), _VIA)
+        found.append(stage(via.select(*EDGE).subtract(reduce(DataFrame.union, found))))
+    return reduce(DataFrame.union, found)
 
 
 def _as_parents(nodes: DataFrame) -> DataFrame:

@@ -4,29 +4,32 @@ An edge is a tuple of the parent, the child, and the further columns that the qu
 """
 
 import sys
-from collections import Counter, defaultdict, deque
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
+from heapq import heappop, heappush
 
+import numpy as np
 from pyspark import cloudpickle
 
+from gaugehouse.functions.node_ids import ROOT
+
 # Tasks receive these functions themselves, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def paths(edges: Iterable[tuple]) -> Iterator[tuple]:
-    """Breadth first and in browse order, so the first chain to reach a node is the one to report."""
-    children, queue, seen = defaultdict(list), deque(), set()
-    for parent, node, route, path, from_root in sorted(edges, key=lambda edge: tuple(edge[2])):
-        if from_root:
-            queue.append((node, len(route), parent, path))
-        else:
-            children[parent].append((node, path))
+def paths(hops: Iterable[tuple]) -> Iterator[tuple]:
+    """Shortest first and then in browse order, so the first chain of `graph_joins.HOP` rows to reach a node counts."""
+    onward, queue, seen = defaultdict(list), [], set()
+    for top, node, depth, parent, path, route in hops:
+        (queue if top == ROOT else onward[top]).append((depth, route.tolist(), node, parent, path))
+    queue.sort()
     while queue:
-        node, depth, parent, path = queue.popleft()
+        depth, route, node, parent, path = heappop(queue)
         if node not in seen:
             seen.add(node)
             yield node, depth, parent, path
-            queue.extend((child, depth + 1, node, f"{path}/{name}") for child, name in children[node])
+            for length, turns, below, last_parent, names in onward[node]:
+                heappush(queue, (depth + length, route + turns, below, last_parent, f"{path}/{names}"))
 
 
 def loops(edges: Iterable[tuple]) -> Iterator[tuple]:
@@ -38,22 +41,38 @@ def loops(edges: Iterable[tuple]) -> Iterator[tuple]:
 
 
 def subtrees(edges: Iterable[tuple]) -> Iterator[tuple]:
-    """Nodes of one loop reach the same nodes, so each loop is walked from only one of them."""
+    """Add up from the bottom, with each loop as one unit.
+
+    A unit with one parent is counted into that parent's tree. The trees of shared units are counted once for each
+    unit above them, which knows them as a set of bits.
+    """
     pairs, samples = set(), Counter()
     for parent, node, count in edges:
         pairs.add((parent, node))
         samples[node] = count
-    children = _adjacency(pairs)
-    for group in _strong_groups(pairs):
-        if children[group[0]]:
-            counts = [samples[node] for node in _finish_order(group[0], children, set())]
-            reporting, total = len(counts) - counts.count(0), sum(counts)
-            for node in group:
-                yield node, len(counts) - 1, reporting - (samples[node] > 0), total - samples[node]
+    units = list(_strong_groups(pairs))
+    unit_of = {node: unit for unit, nodes in enumerate(units) for node in nodes}
+    links = {(unit_of[parent], unit_of[node]) for parent, node in pairs if unit_of[parent] != unit_of[node]}
+    shared = np.array([unit for unit, parents in Counter(child for _, child in links).items() if parents > 1], int)
+    bit_of = {unit: 1 << place for place, unit in enumerate(shared.tolist())}
+
+    children, reached = _adjacency(links), [0] * len(units)
+    trees = np.zeros((len(units), 3), np.int64)
+    np.add.at(trees, list(unit_of.values()), [(1, samples[node] > 0, samples[node]) for node in unit_of])
+    parents = {parent for parent, _ in pairs}
+    for unit in sorted({unit_of[parent] for parent in parents}, reverse=True):
+        for child in children[unit]:
+            reached[unit] |= reached[child] | bit_of.get(child, 0)
+        trees[unit] += trees[[child for child in children[unit] if child not in bit_of]].sum(axis=0)
+        bits = np.frombuffer(reached[unit].to_bytes(len(shared) // 8 + 1, "little"), np.uint8)
+        below = shared[np.flatnonzero(np.unpackbits(bits, bitorder="little"))]
+        nodes, reporting, total = (trees[unit] + trees[below].sum(axis=0)).tolist()
+        for node in units[unit]:
+            yield node, nodes - 1, reporting - (samples[node] > 0), total - samples[node]
 
 
 def _strong_groups(pairs: set[tuple[str, str]]) -> Iterator[list[str]]:
-    """The strongly connected components, by Kosaraju's two searches."""
+    """The strongly connected components, each before those below it, by Kosaraju's two searches."""
     children, parents = _adjacency(pairs), _adjacency((child, parent) for parent, child in pairs)
     visited, assigned = set(), set()
     finished = [node for start, _ in pairs for node in _finish_order(start, children, visited)]

@@ -2,11 +2,14 @@
 
 References never cross servers, and most servers have only a few thousand. So each server is counted first. One
 within ``task_limit`` references is walked inside a single task, which settles most of a fleet in one shuffle. A larger
-one is worked down by joins across the cluster, step by step, until what is left of it is small enough too.
+one is worked down by joins across the cluster, until what is left of it is small enough too. Their number grows with
+the logarithm of its depth, and with the most nodes of several parents that lie on one chain.
 
 All functions take references as `resolve_node_ids` returns them. Results never depend on ``task_limit``.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,14 +26,14 @@ def address_space_paths(refs: DataFrame, task_limit: int = TASK_LIMIT) -> DataFr
 
     They follow the node's shortest chain of references, and among equally short ones the first in browse order.
     """
-    edges = refs.where(F.col("node_id") != ROOT).select(
-        *graph_joins.EDGE,
-        F.array("ordinal").alias("route"),
-        name_or_unknown().alias("path"),
-        (F.col("parent_id") == ROOT).alias("from_root"),
-    )
-    schema = "node_id string, depth int, parent_id string, path string"
-    return solve_groups(edges, "server_id", task_limit, graph_walks.paths, graph_joins.next_level, schema)
+    single = {"top": F.col("parent_id"), "depth": F.lit(1), "path": name_or_unknown(), "route": F.array("ordinal")}
+    hops = refs.where(F.col("node_id") != ROOT).withColumns(single).select(*graph_joins.HOP)
+
+    def search(some: DataFrame, step: Callable[[DataFrame], Step] = graph_joins.shortest_paths) -> DataFrame:
+        schema = "node_id string, depth int, parent_id string, path string"
+        return solve_groups(some, "server_id", task_limit, graph_walks.paths, step, schema)
+
+    return search(hops, lambda large: Step(answers=graph_joins.paths(large, search)))
 
 
 def reference_cycles(refs: DataFrame, task_limit: int = TASK_LIMIT) -> DataFrame:

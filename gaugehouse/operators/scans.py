@@ -17,7 +17,7 @@ Walk = Callable[[Iterator[tuple]], Iterable[tuple]]
 # The most rows that a group may have to be held by one task.
 TASK_LIMIT = 20_000
 
-_ROWS_PER_BATCH = 10_000
+_ROWS_PER_BATCH = 1_000
 
 
 class Step(NamedTuple):

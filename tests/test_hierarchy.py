@@ -1,6 +1,9 @@
 """Small servers are walked in a task and large ones are joined. Both ways must give the same rows."""
 
+import random
+
 import pytest
+from pyspark.sql import functions as F
 
 from gaugehouse.functions.node_ids import ROOT
 from gaugehouse.operators import hierarchy
@@ -8,7 +11,7 @@ from gaugehouse.operators.discovery import resolve_node_ids
 from gaugehouse.plans import address_space_sql
 from gaugehouse.plans.context import resolved_references, table
 from gaugehouse.schemas import BROWSE_REFS, NAMESPACES, SAMPLES
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.rows import NOW, frame, ref, sample, values
 
 
@@ -62,3 +65,22 @@ def test_depth_is_not_limited(spark):
     assert values(totals, "parent_id", "descendants", "samples")[:3] == [
         *((ROOT, 3000, 1), ("n0000", 2999, 0), ("n0001", 2999, 1))
     ]
+
+
+@pytest.mark.parametrize("length, task_limit", [(15_000, hierarchy.TASK_LIMIT), (250, 100)])
+def test_the_totals_of_a_long_chain_are_added_up_and_not_searched_for(spark, length, task_limit):
+    refs = graph(spark, ring("n", length + 1)[:-1])
+    totals = hierarchy.subtree_reading_counts(refs, frame(spark, SAMPLES, [sample(1, NOW, "n0009")]), task_limit)
+    expected = [(f"n{place:04}", length - place, int(place < 9)) for place in range(length)]
+    assert values(totals, "parent_id", "descendants", "samples") == sorted(expected)
+
+
+def test_long_chains_between_shared_nodes_are_contracted_without_changing_a_path(spark):
+    draw, chain = random.Random(2), ring("n", 2000)
+    shortcuts = [(draw.choice(chain)[0], draw.choice(chain)[0]) for _ in range(12)]
+    twins = [("n0005", "twin"), ("twin", "n0007"), ("n0005", "n0006")]
+    edges = [(ROOT, "n0000"), *chain, *shortcuts, *twins, *ring("cut off", 5), ("cut off0001", "n1000")]
+    refs = graph(spark, draw.sample(edges, len(edges)))
+    by_joins = hierarchy.address_space_paths(refs, 100)
+    assert_same_rows(by_joins, hierarchy.address_space_paths(refs))
+    assert by_joins.count() == 2001 and by_joins.agg(F.max("depth")).first()[0] > 200
