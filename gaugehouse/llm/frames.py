@@ -2,13 +2,23 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 
 # A bitmap has at most this many 64-bit words, which bounds its broadcast.
 _BITMAP_WORDS = 1 << 21
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session pass rows to Python 2 MB at a time, unless it has a setting of its own.
+
+    By default a batch is a whole partition of long texts, and every idle worker keeps the memory that this took.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "2m")
 
 
 def word_count(text: Column) -> Column:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from gaugehouse.llm.arrays import in_chunks, list_array
 from gaugehouse.llm.bags import bag_min_hashes, shingle_bags, similarities, similarity
 from gaugehouse.llm.components import connected_components, relabel, spanning_links
-from gaugehouse.llm.frames import attach, digest, split_by_bitmap, unused_names
+from gaugehouse.llm.frames import attach, digest, split_by_bitmap, unused_names, use_small_batches
 from gaugehouse.operators.keyed import join_lookup
 from gaugehouse.sources.scratch import stage
 
@@ -78,6 +78,7 @@ def _text_digest(text: str) -> Column:
 
 def _classify_texts(docs: DataFrame, likeness: Likeness, doc_id: str, text: str) -> DataFrame:
     """``digest, class_id, class_size, holds_first`` for each distinct text."""
+    use_small_batches(docs.sparkSession)
     rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"), _text_digest(text).alias("digest"))
     signed = rows.select("id", "digest", _signature(F.col("text"), likeness).alias("signature"))
     size = likeness.band_size
