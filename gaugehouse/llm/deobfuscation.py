@@ -89,7 +89,7 @@ def count_character_grams(docs: DataFrame, max_grams: int = 200_000, text: str =
 
 
 def restore_text(text: Column, grams: Mapping[str, int]) -> Column:
-    """The text in lower case, with each disguised word replaced by its likeliest spelling. Null gives the empty text."""
+    """The text in lower case, with each disguised word replaced by its likeliest spelling. Null counts as empty."""
 
     @F.arrow_udf("string")
     def restore(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

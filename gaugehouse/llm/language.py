@@ -70,7 +70,12 @@ class LanguageNetwork:
 
 
 def train_language_network(
-    labelled: DataFrame, max_examples: int = 8_000, steps: int = 600, seed: int = 0, text: str = "text", lang: str = "lang"
+    labelled: DataFrame,
+    max_examples: int = 8_000,
+    steps: int = 600,
+    seed: int = 0,
+    text: str = "text",
+    lang: str = "lang",
 ) -> LanguageNetwork:
     """Fit the network on an excerpt from each of at most ``max_examples`` rows, about as many per language.
 

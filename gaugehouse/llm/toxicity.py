@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugehouse.llm.deobfuscation import count_character_grams, restore_text
-from gaugehouse.llm.frames import bounded_sample, with_fields
+from gaugehouse.llm.frames import bounded_sample, use_small_batches, with_fields
 from gaugehouse.sources.scratch import stage
 
 _PASSAGE_CHARS = 1500
@@ -54,6 +54,7 @@ def train_toxicity_model(
     no document. Equal texts count once, as toxic if any of their labels says so. Without examples of both classes
     there are no cues, and every text scores the smoothed share of toxic examples.
     """
+    use_small_batches(docs.sparkSession)
     grams = count_character_grams(docs, text=text)
     known = labels.select(F.col(doc_id).alias("id"), F.col(toxic).cast("boolean").cast("int").alias("label")).dropna()
     chosen = bounded_sample(known, F.struct("id", "label"), max_examples, F.col("label"))

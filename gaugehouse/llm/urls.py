@@ -45,7 +45,8 @@ class UrlModel:
 
 def url_host(url: Column) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z in lower case; else empty."""
-    return F.translate(F.regexp_extract(F.coalesce(url, F.lit("")), "://([^/?#]*)", 1), ascii_uppercase, ascii_lowercase)
+    written = F.regexp_extract(F.coalesce(url, F.lit("")), "://([^/?#]*)", 1)
+    return F.translate(written, ascii_uppercase, ascii_lowercase)
 
 
 def url_path(url: Column) -> Column:
@@ -97,8 +98,8 @@ def train_url_model(
     size, block_rate = rows.agg(F.count("*"), F.coalesce(F.avg("label"), F.lit(0.0))).first()
     slots = rows.select(F.explode(_suffix_slots(F.col("url"))).alias("slot"), "label")
     smoothed = (F.sum("label") + _PRIOR_URLS * block_rate) / (F.count("*") + _PRIOR_URLS)
-    common = slots.groupBy("slot").agg(smoothed.alias("rate"), F.count("*").alias("urls")).where(f"urls >= {_PRIOR_URLS}")
-    suffixes = stage(common.select("slot", "rate", (F.col("urls") / size).alias("share")))
+    counted = slots.groupBy("slot").agg(smoothed.alias("rate"), F.count("*").alias("urls"))
+    suffixes = stage(counted.where(F.col("urls") >= _PRIOR_URLS).withColumn("share", F.col("urls") / size))
     if block_rate in (0, 1):
         return UrlModel(suffixes, block_rate, None)
 
@@ -172,7 +173,8 @@ def _suffix_slots(url: Column) -> Column:
 
 
 def _with_features(rows: DataFrame, url: str, suffixes: DataFrame, block_rate: float, name: str) -> DataFrame:
-    whole, host, path, slots, *found = unused_names(rows, "url", "host", "path", "slots", "tld", "domain", "site", "file")
+    whole, host, path, slots = unused_names(rows, "url", "host", "path", "slots")
+    found = unused_names(rows, "tld", "domain", "site", "extension")
     address = F.coalesce(F.col(url), F.lit(""))
     parts = address.alias(whole), url_host(address).alias(host), url_path(address).alias(path)
     rows = with_fields(rows, F.struct(*parts, _suffix_slots(address).alias(slots)))

@@ -14,6 +14,7 @@ from tests.llm.corpus import documents, prose, rows_of, with_clashes
 
 # Pieces whose tokens depend on what stands beside them.
 FRAGMENTS = ("a", "the", " ", "\n", "'", "s", "'ll", "!", "0", "é", "語", "😀", "\u00a0", "<|endoftext|>", "<|", "=")
+RUNS = st.tuples(st.lists(st.sampled_from(FRAGMENTS), min_size=1), st.integers(1, 150))
 
 
 @pytest.fixture(scope="module")
@@ -36,7 +37,7 @@ def test_the_corpus_is_encoded_as_the_library_does_and_decodes_to_itself(spark,
 
 
 @settings(max_examples=300)
-@given(st.lists(st.tuples(st.lists(st.sampled_from(FRAGMENTS), min_size=1), st.integers(1, 150)), min_size=1), st.integers(23, 700))
+@given(st.lists(RUNS, min_size=1), st.integers(23, 700))
 def test_leaves_cut_anywhere_join_to_the_encoding_of_the_whole(vocabulary, library, runs, size):
     text = "".join("".join(fragments) * times for fragments, times in runs)
     leaves = [vocabulary.encode(text[start : start + size]) for start in range(0, len(text), size)]

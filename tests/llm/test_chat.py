@@ -64,7 +64,9 @@ def test_a_shuffled_log_folds_into_its_final_messages(spark):
     random.Random(0).shuffle(log)
     (row,) = format_conversations(with_clashes(spark.createDataFrame(log, EVENTS))).collect()
     assert row.text == (
-        "<|im_start|>user\nHello<|im_end|>\n<|im_start|>assistant\nHaHa<|im_end|>\n<|im_start|>assistant\nBye<|im_end|>\n"
+        "<|im_start|>user\nHello<|im_end|>\n"
+        "<|im_start|>assistant\nHaHa<|im_end|>\n"
+        "<|im_start|>assistant\nBye<|im_end|>\n"
     )
     assert [row.text[start:end] for start, end in row.loss_spans] == ["HaHa", "Bye"]
 

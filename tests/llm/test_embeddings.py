@@ -36,15 +36,17 @@ def test_pairs_right_at_the_threshold_are_found_among_many_lists_and_none_below_
     random = np.random.default_rng(0)
     bases = unit_vectors(random.normal(size=(2000, 64)))
     crowd = turned(np.repeat(bases[-1:], 700, axis=0), 0.999, random)
-    values = np.concatenate([bases, turned(bases[:1000], 0.9501, random), turned(bases[1000:1900], 0.9499, random), crowd])
+    above, below = turned(bases[:1000], 0.9501, random), turned(bases[1000:1900], 0.9499, random)
+    values = np.concatenate([bases, 9 * above, below / 7, crowd])
     search = Search(list_size=16, tile_values=64 * 200)
-    rows = rows_of(near_duplicate_vectors(vectors(spark, values * random.uniform(0.1, 9, (len(values), 1))), search), "vec_id")
+    rows = rows_of(near_duplicate_vectors(vectors(spark, values), search), "vec_id")
 
     n_links, links = np.array([row["n_links"] for row in rows]), plain_links(values)
     assert (n_links <= links.sum(axis=1)).all() and n_links[:1000].mean() >= 0.95
     assert n_links[:1000].tolist() == n_links[2000:3000].tolist() and set(n_links[-700:]) == {700}
     firsts = np.where(n_links > 0, (links | np.eye(len(links), dtype=bool)).argmax(axis=1), np.arange(len(links)))
-    assert [(row["component_id"], row["kept"]) for row in rows] == [(first, first == own) for own, first in enumerate(firsts)]
+    assert [row["component_id"] for row in rows] == firsts.tolist()
+    assert all(row["kept"] == (row["vec_id"] == row["component_id"]) for row in rows)
 
 
 def test_odd_vectors_link_with_nothing_and_chains_are_followed(spark):

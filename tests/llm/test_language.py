@@ -21,7 +21,7 @@ def test_held_out_documents_are_identified(spark, fleet):
 def test_odd_rows_are_judged_by_their_whole_text(spark):
     examples = [{"lang": "latin", "text": prose(seed)} for seed in range(300)]
     examples += [{"lang": "greek", "text": prose(seed).translate(GREEK)} for seed in range(10)]
-    examples += [{"lang": None, "text": "unlabelled"}, {"lang": "digits", "text": "123"}, {"lang": "null", "text": None}]
+    examples += [{"lang": None, "text": "unlabelled"}, {"lang": "digits", "text": "123"}, {"lang": "no text"}]
     network = train_language_network(with_clashes(documents(spark, examples)), max_examples=100, steps=100)
     assert network.languages == ["greek", "latin"]
 

@@ -1,7 +1,6 @@
 from collections import Counter, defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from gaugehouse.llm.mixing import allot_targets, cyclic_weights, fixed_weights, mix_sources, plan_mix
 from gaugehouse.llm.queries import corpus_table, source_mix
@@ -39,9 +38,9 @@ def test_what_a_full_source_cannot_take_is_shared_again(spark, scale, expected):
 
 
 def test_a_deep_tree_keeps_every_chance_and_the_sum_however_the_rows_are_split(spark):
-    size = F.lit([1, 4, 30])[(F.col("id") % 3).cast("int")]
-    docs = spark.range(9000).select(F.col("id").alias("doc_id"), F.lit("hot").alias("source"), F.repeat(F.lit("w "), size).alias("text"))
-    first, second = (rows_of(plan_mix(docs.repartition(parts), cyclic_weights([1]), 1.3, fan_in=24)) for parts in (1, 7))
+    docs = spark.range(9000).selectExpr("id doc_id", "'hot' source", "repeat('w ', array(1, 4, 30)[id % 3]) text")
+    plans = (plan_mix(docs.repartition(parts), cyclic_weights([1]), 1.3, fan_in=24) for parts in (1, 7))
+    first, second = map(rows_of, plans)
     assert first == second
     assert abs(sum(row["size"] * row["copies"] for row in first) - 1.3 * 35 * 3000) < 30
     for words in (1, 4, 30):
@@ -54,8 +53,8 @@ def test_the_mix_repeats_odd_rows_as_planned(spark):
     rows = [None, "", {"source": None, "text": prose(1, 200_000)}, {"source": "unwanted", "text": "x"}, twice, twice]
     docs = with_clashes(documents(spark, [*rows, {"doc_id": None, "source": "b", "text": "three"}]))
     weigh = fixed_weights({None: 1, "b": 1, "web": 1})
-    plan = rows_of(plan_mix(docs, weigh, scale=5.0))
-    assert [(row["size"], row["copies"]) for row in plan] == [(0, 0), (0, 0), (200_000, 2), (1, 0), (2, 2), (2, 2), (1, 2)]
+    plan = [(row["size"], row["copies"]) for row in rows_of(plan_mix(docs, weigh, scale=5.0))]
+    assert plan == [(0, 0), (0, 0), (200_000, 2), (1, 0), (2, 2), (2, 2), (1, 2)]
     mixed = mix_sources(docs, weigh, scale=5.0)
     assert mixed.columns == docs.columns
     assert [row["doc_id"] for row in rows_of(mixed)] == [2, 2, 7, 7, 7, 7, None, None]

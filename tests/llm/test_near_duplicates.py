@@ -29,7 +29,8 @@ def plain_classes(texts: list[str | None]) -> list[int]:
     bags = [Counter({hash(shingle): count for shingle, count in plain_bag(text).items()}) for text in texts]
     sizes, classes = [bag.total() for bag in bags], list(range(len(texts)))
     for a, b in combinations(range(len(texts)), 2):
-        if classes[a] != classes[b] and 0.8 <= sizes[a] / sizes[b] <= 1.25 and plain_similarity(bags[a], bags[b]) >= 0.8:
+        may_link = classes[a] != classes[b] and 0.8 <= sizes[a] / sizes[b] <= 1.25
+        if may_link and plain_similarity(bags[a], bags[b]) >= 0.8:
             low, high = sorted((classes[a], classes[b]))
             classes = [low if label == high else label for label in classes]
     return classes
@@ -70,7 +71,8 @@ def test_one_row_of_each_odd_class_stays(spark):
         [long, "Preface. " + long],
         [long[:600_000] + prose(4, 90_000)],
     ]
-    rows = [{"doc_id": 10 * group + copy, "text": text} for group, texts in enumerate(classes) for copy, text in enumerate(texts)]
+    numbered = (enumerate(texts, start=10 * group) for group, texts in enumerate(classes))
+    rows = [{"doc_id": doc_id, "text": text} for texts in numbered for doc_id, text in texts]
     rows += [rows[0], rows[5], {"doc_id": None, "text": "too short"}, *[{"doc_id": None, "text": "nameless"}] * 2]
     docs = with_clashes(documents(spark, rows))
     kept = drop_near_duplicates(docs)
@@ -88,7 +90,8 @@ def test_no_rows_give_no_classes(spark):
 )
 def test_signatures_agree_as_often_as_the_weights_overlap(one, other):
     shingles = np.random.default_rng(0).integers(2**63, size=(60, len(one))).astype(np.uint64)
-    sides = [[Bag(row[weights > 0], weights[weights > 0]) for row in shingles] for weights in map(np.array, (one, other))]
+    one, other = np.array(one), np.array(other)
+    sides = [[Bag(row[weights > 0], weights[weights > 0]) for row in shingles] for weights in (one, other)]
     agreement = np.mean(bag_min_hashes(sides[0], 125) == bag_min_hashes(sides[1], 125))
     assert agreement == pytest.approx(np.minimum(one, other).sum() / np.maximum(one, other).sum(), abs=0.02)
 

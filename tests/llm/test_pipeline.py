@@ -8,7 +8,7 @@ from tests.llm.corpus import documents, prose, rows_of, with_clashes
 
 def test_each_stage_takes_effect_on_what_the_last_one_kept(spark):
     bodies = [prose(number, 150) for number in range(30)]
-    rows = [{"text": f"{body}\nA footer of the site.", "source": "ab"[number % 2]} for number, body in enumerate(bodies)]
+    rows = [{"text": f"{body}\nA footer.", "source": "ab"[number % 2]} for number, body in enumerate(bodies)]
     rows += [
         {"text": f"{bodies[0]} Indeed.\nsign in", "source": None, "lang": None},
         *[{"doc_id": None, "text": bodies[1], "source": "c"}] * 2,

@@ -22,7 +22,8 @@ def model(spark):
     for number in range(300):
         said = words(number, 60) + chance.sample(INSULTS, 2) * (number % 4 == 0)
         texts.append(" ".join(chance.sample(said, len(said))))
-    labels = [(number, int(number % 4 == 0)) for number in range(300)] + [(None, 1), (1, None), (0, 1), (999, 1), (300, 0)]
+    labels = [(number, int(number % 4 == 0)) for number in range(300)]
+    labels += [(None, 1), (1, None), (0, 1), (999, 1), (300, 0)]
     docs = with_clashes(documents(spark, [*texts, None, ""]))
     return train_toxicity_model(docs, with_clashes(spark.createDataFrame(labels, LABELS)))
 

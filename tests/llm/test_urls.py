@@ -58,7 +58,8 @@ def labelled(spark):
         )
         plain = f"https://{site}.{chance.choice(['com', 'net', 'world'])}/{'/'.join(steps)}"
         rows.append((number, spam[number % 3] if number % 2 else plain, bool(number % 2)))
-    return spark.createDataFrame([*rows, (-1, None, True), (-2, "x", None)], "page_id long, url string, blocked boolean")
+    rows += [(-1, None, True), (-2, "x", None)]
+    return spark.createDataFrame(rows, "page_id long, url string, blocked boolean")
 
 
 @pytest.fixture(scope="module")
@@ -95,7 +96,8 @@ def test_of_equally_long_rules_the_longer_host_wins_and_then_the_block(spark):
 
 @pytest.mark.parametrize("condition, verdict", [("false", ALLOW), ("blocked", BLOCK)])
 def test_without_two_classes_every_url_gets_the_same_verdict(spark, labelled, condition, verdict):
-    assert filter_urls(pages(spark, ["s://a.b/"]), train_url_model(labelled.where(condition))).first().verdict == verdict
+    model = train_url_model(labelled.where(condition))
+    assert filter_urls(pages(spark, ["s://a.b/"]), model).first().verdict == verdict
 
 
 def test_entropy_is_that_of_the_characters(spark):
