@@ -51,7 +51,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is written to the shared scratch folder and read again."""
+    """Apply all stages to the folder's documents. Each result is written to the shared folder and read again."""
     docs = corpus_table(spark, sf_dir, "documents")
     for _, apply_stage in STAGES:
         docs = stage(apply_stage(spark, docs, sf_dir))
