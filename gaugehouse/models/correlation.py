@@ -1,8 +1,8 @@
 """Which sensors of a server move together.
 
-Joining a server's minutes to themselves would make one row per pair of sensors and minute. Instead its sensors are
-dealt into blocks of bounded size. One task takes two blocks as a matrix of minutes by sensors, and gives out only
-the finished pairs that have enough minutes in common. A large server is thus spread over many tasks.
+Joining a server's minutes to themselves would make one row per pair of sensors and minute. Instead the sensors of
+each day are dealt into blocks of bounded size, in the order in which they start. One task takes two blocks that overlap
+in time as a matrix of sensors by minutes, and gives out the moments of each pair. These are then merged over the days.
 """
 
 import sys
@@ -10,19 +10,26 @@ import sys
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugehouse.functions.clock import MINUTE, floor_micros, micros
+from gaugehouse.functions.clock import DAY, MINUTE, floor_micros, micros
 from gaugehouse.functions.status import is_good
 from gaugehouse.functions.values import FLOAT_TAGS, TYPE_IDS
 from gaugehouse.operators.keyed import SERVER_NODE, join_lookup
-from gaugehouse.sources.scratch import checkpoint
+from gaugehouse.sources.scratch import stage
 
 # Tasks receive these functions themselves, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_PAIRS = "server_id bigint, node_a string, node_b string, minutes bigint, correlation double"
+_DAY = ["server_id", "day"]
+_PAIR = ["server_id", "node_a", "node_b"]
+# For each side of a pair: its least number, its mean above that, and its squared deviations, in units of 2^exponent.
+_SIDE = "exponent_{0} int, least_{0} double, mean_{0} double, squares_{0} double"
+_MOMENTS = (
+    "server_id bigint, node_a string, node_b string, minutes bigint, products double, "
+    f"{_SIDE.format('a')}, {_SIDE.format('b')}"
+)
 
 
 def sensor_correlation(samples: DataFrame, least_minutes: int = 10, sensors_per_block: int = 256) -> DataFrame:
@@ -30,31 +37,60 @@ def sensor_correlation(samples: DataFrame, least_minutes: int = 10, sensors_per_
 
     It is null if either sensor did not vary in those minutes.
     """
-    # A sensor has at most one row per minute here, however many samples it sent.
-    series = checkpoint(
+
+    def measure(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        return _pair_moments(key[0], key[2] == key[3], rows, least_minutes)
+
+    tiles = deal_to_tiles(samples, least_minutes, sensors_per_block).groupBy(*_DAY, "left", "right")
+    return _merge_days(tiles.applyInPandas(measure, _MOMENTS)).where(F.col("minutes") >= least_minutes)
+
+
+def deal_to_tiles(samples: DataFrame, least_minutes: int, sensors_per_block: int) -> DataFrame:
+    """Each sensor's day, once for each pair of blocks (``left``, ``right``) in which it may meet others."""
+    points = F.collect_list(F.struct("minute", "number"))
+    days = stage(
         _minute_numbers(samples)
-        .withColumn("minutes", F.count("*").over(Window.partitionBy(*SERVER_NODE)))
+        .groupBy(*SERVER_NODE, floor_micros("minute", DAY).alias("day"))
+        .agg(points.alias("points"), F.min("minute").alias("first"), F.max("minute").alias("last"))
+        .withColumn("minutes", F.sum(F.size("points")).over(Window.partitionBy(*SERVER_NODE)))
         .where(F.col("minutes") >= least_minutes)
     )
-    sizes = series.groupBy("server_id").agg(F.count_distinct("node_id").alias("sensors")).where(F.col("sensors") > 1)
-    blocks = F.ceil(F.col("sensors") / sensors_per_block)
-    dealt = (
-        join_lookup(series, sizes, ["server_id"], "inner")
-        .withColumn("block", F.pmod(F.xxhash64("node_id"), blocks))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .select(
-            "server_id",
-            F.least("block", "partner").alias("left"),
-            F.greatest("block", "partner").alias("right"),
-            *("block", "node_id", "minute", "number"),
+    # A day has only so many minutes in which to start, which bounds this window and the lists below.
+    starts = days.groupBy(*_DAY, "first").agg(F.count("*").alias("sensors"), F.max("last").alias("last"))
+    ranked = starts.withColumn("end", F.sum("sensors").over(Window.partitionBy(*_DAY).orderBy("first")))
+    ranked = ranked.withColumn("start", F.col("end") - F.col("sensors"))
+    blocks = F.sequence(F.floor(F.col("start") / sensors_per_block), F.floor((F.col("end") - 1) / sensors_per_block))
+    everyone = F.collect_list(F.struct("first", "last", blocks.alias("blocks"))).over(Window.partitionBy(*_DAY))
+    overlapping = F.filter("everyone", lambda other: (other.first <= F.col("last")) & (other.last >= F.col("first")))
+    partners = F.array_distinct(F.flatten(overlapping["blocks"])).alias("partners")
+    layouts = ranked.withColumn("everyone", everyone).select(*_DAY, "first", "start", "sensors", partners)
+
+    block = F.floor((F.col("start") + F.pmod(F.xxhash64("node_id"), F.col("sensors"))) / sensors_per_block)
+    dealt = join_lookup(days, layouts, [*_DAY, "first"]).withColumns({"block": block, "partner": F.explode("partners")})
+    sides = F.least("block", "partner").alias("left"), F.greatest("block", "partner").alias("right")
+    elsewhere = (F.col("minutes") - F.size("points")).alias("elsewhere")
+    return dealt.select(*_DAY, *sides, "block", "node_id", elsewhere, "points.minute", "points.number")
+
+
+def _merge_days(moments: DataFrame) -> DataFrame:
+    """Bring a pair's days to one scale, and add the spread between their means to that within them."""
+    pair, minutes = Window.partitionBy(*_PAIR), F.col("minutes")
+    for side in "ab":
+        exponent, least, mean, scale = (F.col(f"{name}_{side}") for name in ("exponent", "least", "mean", "scale"))
+        moments = (
+            moments.withColumn(f"scale_{side}", F.pow(2.0, exponent - F.max(exponent).over(pair)))
+            .withColumn(f"mean_{side}", least * scale - F.min(least * scale).over(pair) + mean * scale)
+            .withColumn(f"mean_{side}", mean - F.sum(minutes * mean).over(pair) / F.sum(minutes).over(pair))
         )
-    )
 
-    def correlate(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        return _correlate_blocks(*key, rows, least_minutes)
+    def total(within: str, one: str, other: str) -> Column:
+        between = minutes * F.col(f"mean_{one}") * F.col(f"mean_{other}")
+        return F.sum(F.col(within) * F.col(f"scale_{one}") * F.col(f"scale_{other}") + between)
 
-    tile = ("server_id", "left", "right")
-    return dealt.repartition(*tile).groupBy(*tile).applyInPandas(correlate, _PAIRS)
+    spread = F.sqrt(total("squares_a", "a", "a") * total("squares_b", "b", "b"))
+    ratio = F.try_divide(total("products", "a", "b"), spread)
+    correlation = F.when(F.abs(ratio) > 1, F.signum(ratio)).otherwise(ratio)
+    return moments.groupBy(*_PAIR).agg(F.sum(minutes).alias("minutes"), correlation.alias("correlation"))
 
 
 def _minute_numbers(samples: DataFrame) -> DataFrame:
@@ -67,39 +103,38 @@ def _minute_numbers(samples: DataFrame) -> DataFrame:
     )
 
 
-def _correlate_blocks(server_id: int, left: int, right: int, rows: pd.DataFrame, least_minutes: int) -> pd.DataFrame:
-    names, first_rows, sensor = np.unique(rows.node_id.to_numpy(), return_index=True, return_inverse=True)
-    minutes, minute = np.unique(rows.minute.to_numpy(), return_inverse=True)
-    block = rows.block.to_numpy()[first_rows]
+def _pair_moments(server_id: int, is_one_block: bool, rows: pd.DataFrame, least_minutes: int) -> pd.DataFrame:
+    """The moments of a tile's pairs, except those that even all their minutes ``elsewhere`` could not make enough."""
+    rows = rows.sort_values("node_id")
+    names, block, elsewhere = (rows[column].to_numpy() for column in ("node_id", "block", "elsewhere"))
+    minutes, minute = np.unique(np.concatenate(rows.minute.tolist()), return_inverse=True)
     numbers = np.full((len(names), len(minutes)), np.nan)
-    numbers[sensor, minute] = rows.number.to_numpy()
+    numbers[np.repeat(np.arange(len(names)), rows.minute.map(len)), minute] = np.concatenate(rows.number.tolist())
     present = ~np.isnan(numbers)
 
-    common = present.astype(float) @ present.T.astype(float)
-    is_due = np.triu(common >= least_minutes, 1) & ((block[:, None] != block) | (left == right))
+    common = (present.astype(float) @ present.T.astype(float)).astype(int)
+    may_suffice = (common > 0) & (common + np.minimum.outer(elsewhere, elsewhere) >= least_minutes)
+    is_due = np.triu(may_suffice, 1) & ((block[:, None] != block) | is_one_block)
     pairs = []
     for first in np.flatnonzero(is_due.any(axis=1)):
         partners = np.flatnonzero(is_due[first])
-        correlations = _pearson(numbers[first, present[first]], numbers[np.ix_(partners, present[first])])
-        for second, correlation in zip(partners, correlations):
-            pairs.append((server_id, names[first], names[second], int(common[first, second]), correlation))
+        others = numbers[np.ix_(partners, present[first])]
+        own = np.where(np.isnan(others), np.nan, numbers[first, present[first]])
+        (x, *of_x), (y, *of_y) = _deviations(own), _deviations(others)
+        columns = names[partners], common[first, partners], (x * y).sum(axis=1), *of_x, *of_y
+        pairs.extend((server_id, names[first], *pair) for pair in zip(*columns))
     return pd.DataFrame(pairs)
 
 
-def _pearson(series: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """Correlate ``series`` with each row of ``others`` where that row is not NaN. No variation gives NaN."""
-    with np.errstate(invalid="ignore"):
-        x, y = _deviations(np.where(np.isnan(others), np.nan, series)), _deviations(others)
-        return np.clip((x * y).sum(axis=1) / np.sqrt((x * x).sum(axis=1) * (y * y).sum(axis=1)), -1, 1)
-
-
-def _deviations(rows: np.ndarray) -> np.ndarray:
-    """Each row less its mean, and 0 where it is NaN.
+def _deviations(rows: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each row less its mean and 0 where it is NaN, followed by the figures of its side.
 
     A row is first scaled by a power of two, so that squares cannot overflow, and shifted by its least value, so that
     a constant row gives exact zeros.
     """
-    _, exponents = np.frexp(np.nanmax(np.abs(rows), axis=1, keepdims=True))
-    scaled = np.ldexp(rows, -exponents)
-    shifted = scaled - np.nanmin(scaled, axis=1, keepdims=True)
-    return np.nan_to_num(shifted - np.nanmean(shifted, axis=1, keepdims=True))
+    _, exponents = np.frexp(np.maximum(np.nanmax(np.abs(rows), axis=1), np.finfo(float).smallest_subnormal))
+    scaled = np.ldexp(rows, -exponents[:, None])
+    least = np.nanmin(scaled, axis=1)
+    means = np.nanmean(scaled - least[:, None], axis=1)
+    deviations = np.nan_to_num(scaled - least[:, None] - means[:, None])
+    return deviations, exponents, least, means, (deviations * deviations).sum(axis=1)

@@ -11,13 +11,14 @@ The ``score`` is their weighted sum. It tells an engineer where to look first, a
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugehouse.functions.clock import MINUTE, elapsed, floor_time, span
 from gaugehouse.operators.alarms import FLOOD_SLOT, alarm_floods, raises
 from gaugehouse.operators.hierarchy import address_space_paths
 from gaugehouse.operators.keyed import SERVER_NODE, all_present, join_lookup
+from gaugehouse.operators.numbering import number_rows
 from gaugehouse.operators.series import NODE, measurements
 from gaugehouse.operators.sketches import approx_value_percentiles
 from gaugehouse.operators.spans import statistics_around
@@ -29,9 +30,9 @@ _FLOOD = ["server_id", "flood_start"]
 
 
 def alarm_root_causes(
-    alarms: DataFrame, live: DataFrame, refs: DataFrame, count: int = 5, lookback: timedelta = 5 * MINUTE
+    alarms: DataFrame, live: DataFrame, refs: DataFrame, lookback: timedelta = 5 * MINUTE
 ) -> DataFrame:
-    """The ``count`` strongest suspects of every flood, by ``position``. ``refs`` are resolved browse references."""
+    """Every suspect of every flood, the strongest in ``position`` 1. ``refs`` are resolved browse references."""
     suspects = stage(_suspects(alarms))
     floods = suspects.groupBy(*_FLOOD).agg(F.min("timestamp").alias("onset"), F.count("*").alias("suspects"))
     evidence = (
@@ -43,10 +44,9 @@ def alarm_root_causes(
         .fillna(0.0, list(EVIDENCE_WEIGHTS))
         .withColumn("score", sum(F.col(name) * weight for name, weight in EVIDENCE_WEIGHTS.items()))
     )
-    position = F.row_number().over(Window.partitionBy(*_FLOOD).orderBy(F.desc("score"), "timestamp", "node_id"))
     return (
-        evidence.withColumn("position", position)
-        .where(F.col("position") <= count)
+        number_rows(evidence, [F.desc("score"), "timestamp", "node_id"], "position", within=_FLOOD)
+        .withColumn("position", F.col("position").cast("int"))
         .withColumnsRenamed({"node_id": "source_node", "timestamp": "first_raise"})
         .select(*_FLOOD, "flood_end", "position", "source_node", "first_raise", "raises", *EVIDENCE_WEIGHTS, "score")
     )

@@ -3,87 +3,158 @@
 Each decision depends on the one before, so no window function can express this, and a plain scan would give a
 sensor's whole series to one task. It is done exactly, and in parallel, in three passes over slices of time:
 
-1. Each slice lists its *entries*: the few measurements that could be its first kept one, whatever came before,
-   each with the last value that the slice would then keep.
-2. Each series goes through its entries alone, and learns the last kept value before every slice.
-3. Each slice is thinned, starting from that value.
+1. Each slice lists its *entries*: the measurements that could be its first kept one, given the range of all earlier
+   values, each with the last value that the slice would then keep. A series that stays inside its band has none.
+2. Each series takes one step per slice, in which it finds the entry that applies by binary search.
+3. Each slice that has such an entry is thinned from there.
 
-All three passes stream through sorted rows; none holds a series in memory.
+The first and the last pass work on many slices at once, as arrays.
 """
 
 import math
 import sys
-from bisect import insort
-from collections.abc import Iterable, Iterator
-from itertools import groupby
-from operator import itemgetter
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugehouse.functions.clock import from_micros, micros
 from gaugehouse.operators.scans import scan_groups
 from gaugehouse.operators.series import measurements
 from gaugehouse.operators.slices import with_slice
+from gaugehouse.sources.scratch import stage
 
 # Tasks receive these functions themselves, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_SLICE = ["node_id", "_slice"]
+_POINTS_AT_ONCE = 1 << 17
+
 
 def deadband_compression(live: DataFrame, bands_per_range: float = 100) -> DataFrame:
     """The measurements to keep. The band is a sensor's normal range over ``bands_per_range``, or 0 if it has none."""
-    band = F.greatest((F.col("high") - F.col("low")) / bands_per_range, F.lit(0.0))
-    in_slice = ["node_id", "_slice"]
-    points = with_slice(measurements(live), "timestamp").select(
-        "node_id", "_slice", micros("timestamp").alias("at"), "id", "number", band.alias("band")
-    )
-    entries = scan_groups(points, in_slice, ["at"], _list_entries, "at long, number double, band double, last double")
-    inherited = scan_groups(entries, ["node_id"], ["at"], _inherit, "_slice long, number double")
-
-    # What a slice inherits goes in just ahead of its own points.
-    ahead = inherited.withColumns({"at": F.col("_slice") - 1, "id": F.lit(0), "band": F.lit(0.0)})
-    kept = scan_groups(points.unionByName(ahead), in_slice, ["at"], _thin, "at long, id long, number double")
-    return kept.select("id", "node_id", from_micros("at").alias("timestamp"), "number")
-
-
-def _list_entries(points: Iterable[tuple]) -> Iterator[tuple]:
-    """Thin a slice from all its entries at once. Courses that keep the same point are one course from then on."""
-    # A value from before the slice can still be the last kept one only if it lies between floor and ceiling.
-    floor, ceiling = -math.inf, math.inf
-    seen_with_band = {}
-    # The possible courses of the thinning, sorted by their last kept number, each with the entries that lead to it.
-    courses = []
-    for at, _, number, band in points:
-        keeping = []
-        for end in (0, -1):
-            while courses and abs(number - courses[end][0]) > band:
-                smaller, keeping = sorted((keeping, courses.pop(end)[1]), key=len)
-                keeping.extend(smaller)
-        if floor <= ceiling:
-            # A point between two earlier ones of its band cannot be the first to leave that band.
-            lowest, highest = seen_with_band.get(band, (math.inf, -math.inf))
-            if not lowest <= number <= highest:
-                seen_with_band[band] = min(lowest, number), max(highest, number)
-                # Widened a little, so that rounding can only ever add an entry and never lose one.
-                reach = band + 4 * math.ulp(abs(number) + band)
-                floor, ceiling = max(floor, number - reach), min(ceiling, number + reach)
-                keeping.append((at, number, band))
-        if keeping:
-            insort(courses, (number, keeping), key=itemgetter(0))
-    return ((*entry, last_kept) for last_kept, entries in courses for entry in entries)
-
-
-def _inherit(entries: Iterable[tuple]) -> Iterator[tuple]:
-    last = math.inf
-    for slice_start, candidates in groupby(entries, key=itemgetter(0)):
-        yield slice_start, last
-        last = next((last_kept for _, _, number, band, last_kept in candidates if abs(number - last) > band), last)
 
+    @F.arrow_udf("array<bigint>")
+    def thin(numbers: pa.Array, bands: pa.Array, starts: pa.Array) -> pa.Array:
+        return _in_runs(_thin, numbers, bands, starts)
+
+    slices = stage(slice_measurements(live, bands_per_range))
+    starts = scan_groups(list_entries(slices), ["node_id"], ["_slice"], _choose_entries, "_slice long, start long")
+    thinned = slices.join(starts, _SLICE).withColumn("places", thin("points.number", "points.band", "start"))
+    kept = thinned.select("node_id", F.inline(F.transform("places", lambda place: F.col("points")[place])))
+    return kept.select("id", "node_id", "timestamp", "number")
 
-def _thin(points: Iterator[tuple]) -> Iterator[tuple]:
-    _, _, last, _ = next(points)
-    for at, reading_id, number, band in points:
-        if abs(number - last) > band:
-            last = number
-            yield at, reading_id, number
+
+def slice_measurements(live: DataFrame, bands_per_range: float) -> DataFrame:
+    """One row per node and slice, with its ``points`` in time order and their ``lowest`` and ``highest`` number."""
+    band = F.greatest((F.col("high") - F.col("low")) / bands_per_range, F.lit(0.0))
+    points = F.sort_array(F.collect_list(F.struct("timestamp", "id", "number", band.alias("band"))))
+    slices = with_slice(measurements(live), "timestamp").repartition(*_SLICE).groupBy(*_SLICE)
+    return slices.agg(points.alias("points"), F.min("number").alias("lowest"), F.max("number").alias("highest"))
+
+
+def list_entries(slices: DataFrame) -> DataFrame:
+    """Each slice's entries, in time order: their ``places`` in it and the ``exits`` that they lead to.
+
+    The entry that applies is the first whose range from ``floors`` to ``ceilings`` excludes the last kept value.
+    """
+
+    @F.arrow_udf("places array<bigint>, exits array<double>, floors array<double>, ceilings array<double>")
+    def entries(numbers: pa.Array, bands: pa.Array, least: pa.Array, most: pa.Array) -> pa.Array:
+        return _in_runs(_find_entries, numbers, bands, least, most)
+
+    # Before its first slice, a series counts as having kept infinity, from which any number has moved far enough.
+    earlier = Window.partitionBy("node_id").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    least, most = (F.coalesce(bound.over(earlier), F.lit(math.inf)) for bound in (F.min("lowest"), F.max("highest")))
+    bounded = slices.join(slices.select(*_SLICE, least.alias("least"), most.alias("most")), _SLICE)
+    listed = bounded.select(*_SLICE, entries("points.number", "points.band", "least", "most").alias("entries"))
+    return listed.select(*_SLICE, "entries.*")
+
+
+class _Points:
+    """The points of some slices, one after another."""
+
+    def __init__(self, numbers: pa.Array, bands: pa.Array):
+        sizes = numbers.value_lengths().to_numpy()
+        self.offsets = np.append(0, np.cumsum(sizes))
+        self.slice = np.repeat(np.arange(len(sizes)), sizes)
+        self.place = np.arange(len(self.slice)) - self.offsets[self.slice]
+        self.numbers = numbers.flatten().to_numpy()
+        self.floors, self.ceilings = (_band_edge(self.numbers, bands.flatten().to_numpy(), side) for side in (-1, 1))
+
+    def next_kept(self) -> np.ndarray:
+        """For each point, the next one of its slice that is kept if it is kept itself. The last leads to itself."""
+        spans = [(1, self.floors, self.ceilings)]
+        while 2 * spans[-1][0] <= self.place.max():
+            size, floors, ceilings = spans[-1]
+            twice = np.maximum(floors, np.roll(floors, -size)), np.minimum(ceilings, np.roll(ceilings, -size))
+            spans.append((2 * size, *twice))
+        own, ends = np.arange(len(self.numbers)), self.offsets[self.slice + 1]
+        following = own + 1
+        for size, floors, ceilings in reversed(spans):
+            first = np.minimum(following, own[-1])
+            stays_inside = (floors[first] <= self.numbers) & (self.numbers <= ceilings[first])
+            following += size * (stays_inside & (following + size <= ends))
+        return np.where(following < ends, following, own)
+
+    def by_slice(self, values: np.ndarray, chosen: np.ndarray) -> pa.ListArray:
+        return pa.ListArray.from_arrays(np.append(0, np.cumsum(chosen))[self.offsets], values[chosen])
+
+
+def _find_entries(numbers: pa.Array, bands: pa.Array, least: pa.Array, most: pa.Array) -> pa.Array:
+    points = _Points(numbers, bands)
+    least, most = (bound.to_numpy()[points.slice] for bound in (least, most))
+    floors = np.maximum(least, pd.Series(points.floors).groupby(points.slice).cummax().to_numpy())
+    ceilings = np.minimum(most, pd.Series(points.ceilings).groupby(points.slice).cummin().to_numpy())
+    floor_before = np.where(points.place == 0, least, np.roll(floors, 1))
+    ceiling_before = np.where(points.place == 0, most, np.roll(ceilings, 1))
+    is_entry = (floor_before <= ceiling_before) & ((floors > floor_before) | (ceilings < ceiling_before))
+
+    last_kept = points.next_kept()
+    while not np.array_equal(further := last_kept[last_kept], last_kept):
+        last_kept = further
+    columns = {"places": points.place, "exits": points.numbers[last_kept], "floors": floors, "ceilings": ceilings}
+    return pa.StructArray.from_arrays([points.by_slice(values, is_entry) for values in columns.values()], list(columns))
+
+
+def _choose_entries(slices: Iterable[tuple]) -> Iterator[tuple]:
+    last = math.inf
+    for start, places, exits, floors, ceilings in slices:
+        first = bisect_left(range(len(places)), True, key=lambda entry: not floors[entry] <= last <= ceilings[entry])
+        if first < len(places):
+            last = exits[first]
+            yield start, places[first]
+
+
+def _thin(numbers: pa.Array, bands: pa.Array, starts: pa.Array) -> pa.Array:
+    points = _Points(numbers, bands)
+    is_kept, jump = points.place == starts.to_numpy()[points.slice], points.next_kept()
+    for _ in range(int(points.place.max()).bit_length()):
+        is_kept[jump[is_kept]] = True
+        jump = jump[jump]
+    return points.by_slice(points.place, is_kept)
+
+
+def _band_edge(numbers: np.ndarray, bands: np.ndarray, side: int) -> np.ndarray:
+    """The furthest value on one side of each number that is within its band. Bisection makes this exact in doubles."""
+    slack = 4 * np.spacing(np.abs(numbers) + bands)
+    inside, outside = numbers + side * np.maximum(bands - slack, 0), numbers + side * (bands + slack)
+    unsure = np.flatnonzero(bands)
+    while len(unsure):
+        middle = (inside[unsure] + outside[unsure]) / 2
+        is_between = (middle != inside[unsure]) & (middle != outside[unsure])
+        unsure, middle = unsure[is_between], middle[is_between]
+        fits = np.abs(numbers[unsure] - middle) <= bands[unsure]
+        inside[unsure[fits]], outside[unsure[~fits]] = middle[fits], middle[~fits]
+    return inside
+
+
+def _in_runs(function: Callable[..., pa.Array], numbers: pa.Array, *others: pa.Array) -> pa.Array:
+    """Apply ``function`` to runs of whole slices, so that its working memory does not grow with the batch."""
+    starts = np.flatnonzero(np.diff(np.cumsum(numbers.value_lengths()) // _POINTS_AT_ONCE, prepend=-1)).tolist()
+    runs = map(slice, starts, [*starts[1:], len(numbers)])
+    return pa.concat_arrays([function(*(column[run] for column in (numbers, *others))) for run in runs])

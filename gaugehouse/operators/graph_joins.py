@@ -7,7 +7,7 @@ executor to one step.
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugehouse.functions.node_ids import ROOT
@@ -38,8 +38,11 @@ def paths(hops: DataFrame, search: Callable[[DataFrame], DataFrame]) -> DataFram
     parents = hops.groupBy(*SERVER_NODE).agg((F.count("*") > 1).alias("is_shared"))
     forks = hops.groupBy(*_SERVER_PARENT).agg((F.count("*") > 1).alias("is_fork"))
     tops = forks.join(_as_parents(parents).withColumnRenamed("is_shared", "from_shared"), _SERVER_PARENT, "left")
-    marks = {"route": F.slice("route", 1, F.col("is_fork").cast("int")), "is_open": F.col("from_shared").eqNullSafe(False)}
-    step = join_lookup(join_lookup(hops, parents, SERVER_NODE), tops, _SERVER_PARENT).withColumns(marks)
+    step = (
+        join_lookup(join_lookup(hops, parents, SERVER_NODE), tops, _SERVER_PARENT)
+        .withColumn("route", F.when(F.col("is_fork"), F.col("route")).otherwise(F.array()))
+        .withColumn("is_open", F.col("from_shared").eqNullSafe(False))
+    )
 
     finished = []
     while True:
@@ -164,12 +167,11 @@ def subtrees(edges: DataFrame, loops: DataFrame) -> DataFrame:
         .select("server_id", F.col("parent_unit").alias("parent_id"), F.col("unit").alias("node_id"))
         .where(F.col("parent_id") != F.col("node_id"))
     )
-    sums = [F.sum(name).alias(name) for name in _COUNTS]
-    per_unit = nodes.groupBy("server_id", F.col("unit").alias("node_id")).agg(*sums)
+    per_unit = nodes.groupBy("server_id", F.col("unit").alias("node_id")).agg(*_sums())
     trees, exits = _sum_trees(per_unit, stage(links.distinct()))
     shared_trees = join_lookup(_closure(exits), trees, SERVER_NODE).select("server_id", "parent_id", *_COUNTS)
     by_unit = trees.union(shared_trees).groupBy("server_id", F.col("node_id").alias("unit"))
-    totals = by_unit.agg(F.struct(*sums).alias("total"))
+    totals = by_unit.agg(F.struct(*_sums()).alias("total"))
     without_itself = [(F.col(f"total.{name}") - F.col(name)).alias(name) for name in _COUNTS]
     return join_lookup(nodes.where("is_parent"), totals, ["server_id", "unit"]).select(
         "server_id", F.col("node_id").alias("parent_id"), *without_itself
@@ -187,8 +189,7 @@ def _sum_trees(units: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame
     gathered, ancestors = stage(units.unionByName(exits, allowMissingColumns=True)), parents.where(all_present("up"))
     while not ancestors.isEmpty():
         handed = join_lookup(gathered, ancestors, SERVER_NODE, "inner").select("server_id", "up", *gathered.columns[2:])
-        merged = gathered.union(handed).groupBy(*SERVER_NODE, "exit").agg(*(F.sum(name).alias(name) for name in _COUNTS))
-        gathered = stage(merged)
+        gathered = stage(gathered.union(handed).groupBy(*SERVER_NODE, "exit").agg(*_sums()))
         further = join_lookup(ancestors, ancestors.toDF("server_id", "up", "further"), ["server_id", "up"], "inner")
         ancestors = stage(further.select(*SERVER_NODE, F.col("further").alias("up")))
     trees = gathered.where(F.col("exit").isNull()).select(*SERVER_NODE, *_COUNTS)
@@ -204,5 +205,9 @@ def _closure(edges: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, found)
 
 
+def _sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in _COUNTS]
+
+
 def _as_parents(nodes: DataFrame) -> DataFrame:
     return nodes.withColumnRenamed("node_id", "parent_id")

@@ -57,6 +57,6 @@ def sensor_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alarm_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five nodes most likely to have set off each alarm flood, with the evidence for each."""
+    """The nodes of each alarm flood, ranked by how likely they set it off, with the evidence for each."""
     alarms, live = table(spark, data_dir, ALARMS), table(spark, data_dir, LIVE)
     return root_causes.alarm_root_causes(alarms, live, resolved_references(spark, data_dir))

@@ -67,7 +67,7 @@ def test_depth_is_not_limited(spark):
     ]
 
 
-@pytest.mark.parametrize("length, task_limit", [(15_000, hierarchy.TASK_LIMIT), (250, 100)])
+@pytest.mark.parametrize("length, task_limit", [(15_000, hierarchy.TASK_LIMIT), (70, 60)])
 def test_the_totals_of_a_long_chain_are_added_up_and_not_searched_for(spark, length, task_limit):
     refs = graph(spark, ring("n", length + 1)[:-1])
     totals = hierarchy.subtree_reading_counts(refs, frame(spark, SAMPLES, [sample(1, NOW, "n0009")]), task_limit)

@@ -12,7 +12,7 @@ from gaugehouse.functions.node_ids import ROOT
 from gaugehouse.models.alarm_risk import AlarmRisk
 from gaugehouse.models.change_points import sensor_change_points
 from gaugehouse.models.clusters import SHARES, cluster_sensors
-from gaugehouse.models.correlation import sensor_correlation
+from gaugehouse.models.correlation import deal_to_tiles, sensor_correlation
 from gaugehouse.models.forecast import Forecaster
 from gaugehouse.models.root_causes import alarm_root_causes
 from gaugehouse.models.trends import sensor_drift_trends
@@ -91,12 +91,29 @@ def test_correlations_do_not_depend_on_the_size_of_blocks(spark, fleet):
     assert_matches_sql(found, models_sql.SENSOR_CORRELATION, fleet)
 
 
-def test_correlation_survives_huge_tiny_and_constant_numbers(spark):
+def test_thousands_of_sensors_meet_only_those_that_report_at_the_same_time(spark):
+    sensor, step = F.floor(F.col("id") / 10), F.col("id") % 10
+    columns = {name: F.lit(value) for name, value in sample(0, None).items()} | {
+        "sample_id": F.col("id"),
+        "is_array": F.lit(False),
+        "node_id": sensor.cast("string"),
+        "received_ts": moment(NOW) + F.make_dt_interval(mins=(F.floor(sensor / 2) * 3 + step).cast("int")),
+        "v_double": 1e9 + step * (sensor % 2 - 0.5),
+    }
+    samples = spark.range(30_000).withColumns(columns)
+    tiles = deal_to_tiles(samples, 10, 64).groupBy("day", "left", "right").count()
+    copies, largest = tiles.agg(F.sum("count"), F.max("count")).first()
+    assert copies < 1.5 * 3000 and largest < 2 * 64
+    assert values(sensor_correlation(samples, sensors_per_block=64), "correlation") == [pytest.approx(-1)] * 1500
+
+
+@pytest.mark.parametrize("minutes_apart", [1, 700])
+def test_correlation_survives_huge_tiny_and_constant_numbers(spark, minutes_apart):
     shapes = {"huge": 1e300, "tiny": -1e-300, "zero": 0.0}
     rows = [
-        sample(minute, at(minutes=minute), node, v_double=factor * minute)
+        sample(step, at(minutes=step * minutes_apart), node, v_double=factor * step)
         for node, factor in shapes.items()
-        for minute in range(10)
+        for step in range(10)
     ]
     assert values(sensor_correlation(frame(spark, SAMPLES, rows)), "node_a", "node_b", "correlation") == [
         *(("huge", "tiny", pytest.approx(-1)), ("huge", "zero", None), ("tiny", "zero", None))
@@ -163,7 +180,7 @@ def test_the_root_cause_is_the_early_upstream_node_whose_sensor_ran_away(spark):
         for number, (node, minute, value) in enumerate(usual)
     ]
     browsed = resolve_node_ids(frame(spark, BROWSE_REFS, refs), frame(spark, NAMESPACES, []))
-    ranked = alarm_root_causes(frame(spark, ALARMS, log), frame(spark, LIVE, live), browsed, count=13)
+    ranked = alarm_root_causes(frame(spark, ALARMS, log), frame(spark, LIVE, live), browsed)
     oil, *others = ranked.orderBy("position").collect()
     assert (oil.source_node, oil.flood_start, oil.reach) == ("oil", NOW, pytest.approx(11 / 12))
     (door,) = (row for row in others if row.source_node == "door")
