@@ -30,7 +30,7 @@ _STORED = {spec.name: spec for spec in schemas.STORED_TABLES}
 
 
 def _setup(store: Store, args: Arguments) -> None:
-    """Create the tables, views and default servers, or bring the catalog up to date with the store."""
+    """Create the tables, views and default servers. The catalog then follows every write to the store."""
     setup.setup_database(store, args.database, args.now)
     _show(setup.count_objects(store, args.database))
 
@@ -90,7 +90,7 @@ _LOADS: dict[str, tuple[schemas.TableSpec, Callable[[Store, DataFrame, Arguments
     ),
     "node-changes": (
         schemas.NODE_CHANGES,
-        lambda store, rows, args: registry.update_nodes(store, rows, args.now, args.delivery),
+        lambda store, rows, args: registry.update_nodes(store, rows, args.now),
     ),
 }
 
@@ -102,6 +102,17 @@ def _sync(store: Store, args: Arguments) -> None:
     _show(registry.sync_node_registry(store, refs, namespaces, args.now).groupBy("action").count())
 
 
+def _backfill(store: Store, args: Arguments) -> None:
+    """Fill the namespaces and browse names that live readings lack from the node registry."""
+    print(f"filled {maintenance.backfill_live_metadata(store).count()}")
+
+
+def _history(store: Store, args: Arguments) -> None:
+    """Store every version of each node's settings, from the whole log of changes."""
+    registry.record_settings_history(store, *_inputs(store, args, schemas.NODE_CHANGES))
+    _show(store.table(schemas.NODE_HISTORY).read())
+
+
 def _clean(store: Store, args: Arguments) -> None:
     """Delete old live readings."""
     print(f"deleted {maintenance.clean_old_data(store, args.now, args.days_to_keep)}")
@@ -121,7 +132,7 @@ def _maintain(store: Store, args: Arguments) -> None:
 def _compact(store: Store, args: Arguments) -> None:
     """Merge the many small writes of tables, and list the folders that they no longer use."""
     for name in args.tables:
-        maintenance.compact(store, _STORED[name])
+        maintenance.compact(store, _STORED[name], args.file_bytes)
         for path in store.table(_STORED[name]).unused_folders():
             print(path)
 
@@ -177,7 +188,7 @@ def _export(store: Store, args: Arguments) -> None:
 
 def _publish(store: Store, args: Arguments) -> None:
     """Copy the rows of tables that a relational database lacks into it."""
-    database = Database(args.url, json.loads(args.properties.read_text()) if args.properties else {})
+    database = Database(args.url, json.loads(args.properties.read_text()) if args.properties else {}, args.connections)
     for name in args.tables:
         publish_table(store.table(_STORED[name]).read(), database, name)
 
@@ -212,6 +223,7 @@ _OPTIONS = {
     "--max-nodes": {"type": int, "default": DiscoveryLimits.nodes},
     "--days-to-keep": {"type": int, "default": DAYS_TO_KEEP},
     "--days-live": {"type": int, "default": DAYS_LIVE},
+    "--file-bytes": {"type": int, "default": maintenance.FILE_BYTES, "help": "the size of file to aim at"},
     "--interval": {"type": _seconds, "default": argparse.SUPPRESS, "help": "seconds between looks for new files"},
     "--once": {
         "dest": "interval",
@@ -228,6 +240,7 @@ _OPTIONS = {
     "--output": {"help": "write the whole result to this new Parquet folder, instead of showing its first rows"},
     "--url": {"required": True, "help": "the JDBC address"},
     "--properties": {"type": Path, "help": "a JSON file of JDBC options, such as the user and the password"},
+    "--connections": {"type": int, "default": Database.connections, "help": "shares of a table, one transaction each"},
 }
 
 _COMMANDS = {
@@ -237,15 +250,17 @@ _COMMANDS = {
     "collect": (_collect, "--landing", "--now", "--max-roots", "--max-children", "--max-nodes"),
     "load": (_load, "kind", "--landing", "--now", "--delivery"),
     "sync": (_sync, "--landing", "--now"),
+    "backfill": (_backfill,),
+    "history": (_history, "--landing"),
     "clean": (_clean, "--now", "--days-to-keep"),
     "archive": (_archive, "--now", "--days-live"),
     "maintain": (_maintain, "--now", "--days-to-keep", "--days-live"),
-    "compact": (_compact, "tables"),
+    "compact": (_compact, "tables", "--file-bytes"),
     "stream": (_stream, "job", "--landing", "--interval", "--once", "--lateness", "--follow-ingest"),
     "query": (_query, "name", "--now", "--output"),
     "lookup": (_lookup, "--start", "--end", "--match", "--output"),
     "export": (_export, "target"),
-    "publish": (_publish, "tables", "--url", "--properties"),
+    "publish": (_publish, "tables", "--url", "--properties", "--connections"),
 }
 
 

@@ -15,7 +15,7 @@ from gaugehouse.operators.discovery import DiscoveryLimits, discover_variables,
 from gaugehouse.operators.readings import recent_readings
 from gaugehouse.operators.samples import read_snapshot, to_live_rows
 from gaugehouse.schemas import LIVE, SERVERS
-from gaugehouse.sources.scratch import checkpoint
+from gaugehouse.sources.scratch import stage
 from gaugehouse.sources.store import Store, Table
 
 _REQUEST = ("server_id", "position")
@@ -53,7 +53,7 @@ def collect_dry_run(
     limits: DiscoveryLimits = DiscoveryLimits(),
 ) -> DataFrame:
     """The `ingest_report` that `collect_snapshot` would give, without changing the store."""
-    requests = _read_variables(resolve_node_ids(refs, namespaces), samples, now, limits)
+    requests = stage(_read_variables(resolve_node_ids(refs, namespaces), samples, now, limits))
     rivals = possible_rivals(store.table(LIVE), requests)
     outcomes = enforce_unique(rivals, mark_invalid(requests, LIVE), LIVE, _REQUEST)
     return ingest_report(store.table(SERVERS).read(), refs, outcomes)
@@ -79,8 +79,8 @@ def ingest_report(servers: DataFrame, refs: DataFrame, outcomes: DataFrame) -> D
 
 
 def _read_variables(refs: DataFrame, samples: DataFrame, now: datetime, limits: DiscoveryLimits) -> DataFrame:
-    answers = read_snapshot(samples, discover_variables(refs, limits), now)
-    return checkpoint(to_live_rows(answers, *_REQUEST, quality_gate()))
+    answers = read_snapshot(samples, stage(discover_variables(refs, limits)), now)
+    return to_live_rows(answers, *_REQUEST, quality_gate())
 
 
 def _newest_rows(live: Table, now: datetime) -> list[Row]:

@@ -13,9 +13,9 @@ from gaugehouse.operators.discovery import resolve_node_ids
 from gaugehouse.operators.health import SESSION_TIMEOUT
 from gaugehouse.operators.keyed import SERVER_NODE, all_present
 from gaugehouse.operators.numbering import assign_ids
-from gaugehouse.operators.registry import apply_updates, browsed_nodes, stamped, winning_changes
-from gaugehouse.schemas import NODES, SERVERS
-from gaugehouse.sources.scratch import checkpoint
+from gaugehouse.operators.registry import apply_updates, browsed_nodes, settings_history, stamped, winning_changes
+from gaugehouse.schemas import NODE_HISTORY, NODES, SERVERS
+from gaugehouse.sources.scratch import checkpoint, stage
 from gaugehouse.sources.store import Store, Table
 
 
@@ -43,10 +43,26 @@ def update_nodes(store: Store, changes: DataFrame, now: datetime) -> DataFrame:
         .transform(with_reasons, NODES)
     )
     _report(store.quarantine("node_changes"), refused)
-    registry.replace(apply_updates(nodes, stamped(winning_changes(changes), now)))
+    registry.rewrite(apply_updates(nodes, stamped(winning_changes(changes), now)), registry.folders())
     return refused
 
 
+def merge_node_edits(store: Store, winners: DataFrame, now: datetime) -> None:
+    """Apply `winning_changes` by rewriting only the buckets of the registry that they touch.
+
+    The same edits twice in a row are applied once, so that a replay cannot undo what was changed in between.
+    """
+    registry, winners = store.table(NODES), stage(winners)
+    delivery = identify(winners, registry)
+    if not registry.has_taken(delivery) and (folders := registry.folders_holding(winners)):
+        registry.rewrite(apply_updates(registry.read(folders), stamped(winners, now)), folders, delivery)
+
+
+def record_settings_history(store: Store, changes: DataFrame) -> None:
+    """Store every version of each node's settings that the whole log of ``changes`` shows."""
+    store.table(NODE_HISTORY).replace(settings_history(changes, store.table(NODES).read()))
+
+
 def sync_node_registry(store: Store, refs: DataFrame, namespaces: DataFrame, now: datetime) -> DataFrame:
     """Bring every browsed node into the registry, and return the registry with each row's ``action``.
 

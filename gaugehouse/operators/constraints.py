@@ -13,7 +13,8 @@ from pyspark.sql.types import DecimalType
 
 from gaugehouse.functions.clock import moment
 from gaugehouse.operators.keyed import all_present, join_lookup
-from gaugehouse.schemas import ALARMS, CLOCK, LIVE, NODES, TableSpec
+from gaugehouse.schemas import ALARMS, CLOCK, LIVE, NODES, Field, TableSpec
+from gaugehouse.sources.scratch import stage
 
 # What becomes of a row that is offered to a table.
 STORED = "stored"
@@ -35,7 +36,11 @@ def apply_defaults(rows: DataFrame, spec: TableSpec, now: datetime) -> DataFrame
 def cut_padding(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Cut text to its limit. For valid rows, this removes nothing but trailing spaces."""
     limited = [field for field in spec.fields if field.length and field.name in rows.columns]
-    return rows.withColumns({field.name: F.substring(field.name, 1, field.length) for field in limited})
+    return rows.withColumns({field.name: _as_stored(field) for field in limited})
+
+
+def _as_stored(field: Field) -> Column:
+    return F.substring(field.name, 1, field.length) if field.length else F.col(field.name)
 
 
 def is_valid(rows: DataFrame, spec: TableSpec) -> Column:
@@ -92,23 +97,30 @@ def enforce_unique(existing: DataFrame, offers: DataFrame, spec: TableSpec, orde
     The first writer wins: an existing row beats any offer, and an offer beats those after it in ``order``, which
     must identify an offer. A key that holds a null never conflicts. Keys compare as they would be stored.
 
-    Winners are found by aggregation and joined back by ``order``, so a key with any number of copies costs a task
-    no more than one row from each other task.
+    The contested keys and their winners are found by aggregation, so a key with any number of copies costs a task no
+    more than one row from each other task. They are few as a rule, and then the offers themselves are not shuffled.
     """
     keys = list(spec.unique)
+    stored_keys = {f"_{key}": _as_stored(spec.field(key)) for key in keys}
     competes = F.col("outcome").isNull() & all_present(*keys)
-    claims = cut_padding(offers.where(competes).select(*keys, F.struct(*order).alias("_offer")), spec)
-    holders = existing.where(all_present(*keys)).select(*keys, F.lit(True).alias("_is_held"))
-    first = F.struct(F.min(f"_offer.{order[0]}").alias(order[0])) if len(order) == 1 else F.min("_offer")
-    winners = (
+    offer = F.col(*order) if len(order) == 1 else F.struct(*order)
+    keyed = offers.withColumns(stored_keys)
+    claims = keyed.where(competes).select(*stored_keys, offer.alias("_offer"))
+    holders = existing.where(all_present(*keys)).select(*keys).toDF(*stored_keys)
+    is_free = F.count("_offer") == F.count("*")
+    contested = (
         claims.unionByName(holders, allowMissingColumns=True)
-        .groupBy(*keys)
-        .agg(first.alias("_offer"), F.max("_is_held").alias("_is_held"))
-        .where(F.col("_is_held").isNull())
-        .select("_offer.*", F.lit(True).alias("_wins"))
+        .groupBy(*stored_keys)
+        .agg(
+            F.when(is_free, F.min("_offer")).alias("_winner"),
+            ((F.count("_offer") > 0) & (F.count("*") > 1)).alias("_is_contested"),
+        )
+        .where("_is_contested")
     )
-    settled = F.when(competes & F.col("_wins").isNull(), CONFLICT).otherwise(F.coalesce("outcome", F.lit(STORED)))
-    return offers.join(winners, list(order), "left").withColumn("outcome", settled).select(*offers.columns)
+    loses = F.col("_is_contested") & ~offer.eqNullSafe(F.col("_winner"))
+    settled = F.coalesce("outcome", F.when(loses, CONFLICT).otherwise(STORED))
+    judged = join_lookup(keyed, stage(contested), list(stored_keys))
+    return judged.withColumn("outcome", settled).select(*offers.columns)
 
 
 def with_first_id(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

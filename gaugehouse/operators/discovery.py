@@ -74,9 +74,9 @@ def root_children(refs: DataFrame) -> DataFrame:
     return numbered.select("server_id", F.col("position").cast("int"), "node_id", "display_name", "node_class")
 
 
-def first_children(refs: DataFrame, count: int) -> DataFrame:
+def first_children(refs: DataFrame, count: int, parent: str = "parent_id") -> DataFrame:
     """The first ``count`` references of each parent. Spark applies such a limit before the shuffle as well."""
-    slot = F.row_number().over(Window.partitionBy("server_id", "parent_id").orderBy("ordinal"))
+    slot = F.row_number().over(Window.partitionBy("server_id", parent).orderBy("ordinal"))
     return refs.withColumn("_slot", slot).where(F.col("_slot") <= count).drop("_slot")
 
 
@@ -95,8 +95,8 @@ def discover_variables(refs: DataFrame, limits: DiscoveryLimits = DiscoveryLimit
     equipment = first_children(browse_children(refs), limits.roots).select(
         "server_id", F.col("node_id").alias("parent_id"), F.col("ordinal").alias("root_ordinal")
     )
-    children = resolved_only(first_children(refs, limits.children))
-    candidates = filter_node_class(children).join(equipment, ["server_id", "parent_id"])
+    children = first_children(refs.join(equipment, ["server_id", "parent_id"]), limits.children, "root_ordinal")
+    candidates = filter_node_class(resolved_only(children))
     last_name = F.max_by(name_or_unknown(), "position").over(Window.partitionBy(*SERVER_NODE))
     return cap_nodes(candidates, limits.nodes, "root_ordinal", "ordinal").select(
         "server_id", "position", "node_id", last_name.alias("display_name")

@@ -1,15 +1,15 @@
 """Row numbers and surrogate ids over a whole table, without passing it through one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from gaugehouse.operators.keyed import join_lookup
-from gaugehouse.sources.scratch import checkpoint
+from gaugehouse.sources.scratch import checkpoint, stage
 
-# Reusing the gaps of a source's ids may spend at most this many new ids per row.
-_MAX_IDS_PER_ROW = 16
+# Spark's increasing ids hold a row's place within its partition below this power of two.
+_PLACES_PER_PARTITION = 1 << 33
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, within: Sequence[str] = ()) -> DataFrame:
@@ -41,13 +41,17 @@ def assign_ids(rows: DataFrame, order: Sequence[Column | str], above: int) -> Da
     return number_rows(rows, order, "_number").withColumn("id", F.col("_number") + above).drop("_number")
 
 
-def assign_rising_ids(rows: DataFrame, order: Sequence[str], above: int) -> DataFrame:
-    """Like `assign_ids`, but the ids may have gaps.
+def stage_with_rising_ids(
+    rows: DataFrame, order: Sequence[str], watch: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
+    """Stage rows with an ``id`` that starts at 1 and rises in ``order``. Gaps are allowed, which saves a pass.
 
-    Rows that are identified by one fairly dense integer just have it shifted, which needs no sort at all.
+    The rows are sorted into ranges of about equal size, and each range gets as many ids as the longest needs.
+    ``watch`` may observe the rows as they are written.
     """
-    if len(order) == 1:
-        low, high, size = rows.agg(F.min(*order), F.max(*order), F.count("*")).first()
-        if isinstance(low, int) and high - low < size * _MAX_IDS_PER_ROW:
-            return rows.withColumn("id", F.col(*order).cast("bigint") - low + (above + 1))
-    return assign_ids(rows, order, above)
+    in_order = watch(rows.repartitionByRange(*order).sortWithinPartitions(*order))
+    places = {"_range": F.spark_partition_id(), "id": F.monotonically_increasing_id() % _PLACES_PER_PARTITION + 1}
+    written = Observation()
+    staged = stage(in_order.withColumns(places).observe(written, F.max("id").alias("longest")))
+    range_start = F.col("_range").cast("bigint") * (written.get["longest"] or 0)
+    return staged.withColumn("id", range_start + F.col("id")).drop("_range")

@@ -12,9 +12,14 @@ from gaugehouse.operators.constraints import cut_padding, is_valid
 from gaugehouse.operators.discovery import resolved_only
 from gaugehouse.operators.hierarchy import address_space_paths
 from gaugehouse.operators.keyed import SERVER_NODE, first_per_key, join_lookup, last_per_key
-from gaugehouse.schemas import NODES
+from gaugehouse.operators.numbering import number_rows
+from gaugehouse.operators.slices import with_next, with_previous
+from gaugehouse.schemas import LIVE, NODES
+from gaugehouse.sources.scratch import stage
 
 SETTINGS = ("display_name", "description", "is_monitored", "sampling_interval")
+# What a stored reading can say about its node, but the collector leaves out.
+METADATA = ("namespace_uri", "browse_name")
 
 
 def winning_changes(changes: DataFrame) -> DataFrame:
@@ -38,6 +43,37 @@ def apply_updates(nodes: DataFrame, updates: DataFrame, keys: Sequence[str] = ("
     return joined.withColumns(values).select(*nodes.columns, is_updated.alias("is_updated"))
 
 
+def settings_history(changes: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each ``version`` of each registered node's settings, from ``valid_from`` up to the next, ``valid_to``.
+
+    A version is a run of valid changes with equal settings. Of changes made at the same time, the last by id counts.
+    """
+    node = ["registry_id"]
+    valid = cut_padding(changes.where(is_valid(changes, NODES)), NODES)
+    edits = valid.select(*node, F.col("changed_at").alias("valid_from"), "change_id", F.struct(*SETTINGS).alias("now"))
+    compared = with_previous(last_per_key(edits, [*node, "valid_from"], "change_id"), node, "valid_from", "now")
+    starts = stage(compared.where(~F.col("now").eqNullSafe(F.col("previous.now"))).select(*node, "valid_from", "now.*"))
+    periods = with_next(starts, node, "valid_from").select(*starts.columns, F.col("next.valid_from").alias("valid_to"))
+    registered = join_lookup(periods, nodes.select(F.col("id").alias("registry_id"), *SERVER_NODE), node, "inner")
+    return number_rows(registered, ["valid_from"], "version", within=node)
+
+
+def unambiguous_metadata(nodes: DataFrame) -> DataFrame:
+    """Per ``node_id``, each of its `METADATA` on which all servers agree, if the live table has room for it."""
+    only_values = (F.when(F.min(column) == F.max(column), F.min(column)).alias(column) for column in METADATA)
+    agreed = nodes.groupBy("node_id").agg(*only_values)
+    fitting = {column: F.when(is_valid(agreed.select(column), LIVE), F.col(column)) for column in METADATA}
+    return cut_padding(agreed.withColumns(fitting), LIVE).dropna("all", subset=METADATA)
+
+
+def fill_metadata(live: DataFrame, known: DataFrame) -> DataFrame:
+    """Fill null `METADATA` from `unambiguous_metadata`, and add the number of columns that were ``filled``."""
+    joined = join_lookup(live, known.select("node_id", F.struct(*METADATA).alias("_known")), ["node_id"])
+    filled = sum((F.isnull(column) & F.isnotnull(f"_known.{column}")).cast("int") for column in METADATA)
+    values = {column: F.coalesce(column, f"_known.{column}") for column in METADATA}
+    return joined.withColumn("filled", filled).withColumns(values).select(*live.columns, "filled")
+
+
 def browsed_nodes(refs: DataFrame) -> DataFrame:
     """Each browsed node once, with the name and class that it has under its first parent."""
     first = first_per_key(resolved_only(refs), SERVER_NODE, "parent_id", "ordinal")

@@ -62,7 +62,8 @@ def read_snapshot(samples: DataFrame, nodes: DataFrame, at: datetime) -> DataFra
     """Add to each of ``nodes`` its latest sample received by ``at``, of any status; nulls if there is none."""
     received = samples.where(F.col("received_ts") <= moment(at))
     narrow = received.select(*SERVER_NODE, "sample_id", "received_ts", *VALUE_COLUMNS)
-    return join_lookup(nodes, last_per_key(narrow, SERVER_NODE, "received_ts", "sample_id"), SERVER_NODE)
+    requested = join_lookup(narrow, nodes.select(*SERVER_NODE), SERVER_NODE, "left_semi")
+    return join_lookup(nodes, last_per_key(requested, SERVER_NODE, "received_ts", "sample_id"), SERVER_NODE)
 
 
 def pair_results(polls: DataFrame) -> DataFrame:

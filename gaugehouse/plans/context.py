@@ -15,10 +15,15 @@ from gaugehouse.sources.store import Store
 AS_OF = datetime(2025, 1, 15, 12)
 
 
-def table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
-    """A table of the store in ``data_dir``, or else the files that have landed there under its name."""
+def table(
+    spark: SparkSession, data_dir: str, spec: TableSpec, start: datetime | None = None, end: datetime | None = None
+) -> DataFrame:
+    """A table of the store in ``data_dir``, or else the files that have landed there under its name.
+
+    A plan that needs only the rows from ``start`` to ``end`` is spared the stored periods that have none of them.
+    """
     stored = Store(spark, data_dir).table(spec)
-    return stored.read() if stored.exists else landed(spark, data_dir, spec)
+    return stored.read(stored.folders(start, end)) if stored.exists else landed(spark, data_dir, spec)
 
 
 def scratch_store(spark: SparkSession, data_dir: str, *tables: TableSpec) -> Store:

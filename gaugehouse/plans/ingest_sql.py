@@ -118,6 +118,18 @@ _READING_FAULT = f"""CASE WHEN node_id IS NULL OR {too_long(**_LIMITS)}
 
 APPEND_OUTCOMES = f"SELECT row_id, outcome FROM {_decided('incoming_readings', _READING_FAULT, 'row_id')}"
 
+
+def with_appended(live: str, offers: str) -> str:
+    """A live table after readings were offered to it. Their new ids rise, but need not be those that the job gives."""
+    cut = ", ".join(f"{column}[:{limit}] AS {column}" for column, limit in _LIMITS.items())
+    return f"""
+    FROM {live} UNION ALL BY NAME
+    SELECT (SELECT coalesce(max(id), 0) FROM {live}) + row_number() OVER (ORDER BY row_id) AS id,
+        value, timestamp, server_timestamp, {cut}
+    FROM {_decided(offers, _READING_FAULT, "row_id", live)} WHERE outcome = 'stored'
+"""
+
+
 APPEND_BATCHES_ATOMIC = f"""
 WITH RECURSIVE batches AS (
     SELECT batch_id, min(sent_ts) AS stamp, count(*) AS offered, list(node_id[:200]) AS nodes,

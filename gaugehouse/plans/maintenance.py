@@ -6,16 +6,16 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugehouse.functions.clock import day_of
-from gaugehouse.jobs import maintenance, setup
+from gaugehouse.functions.clock import HOUR, day_of
+from gaugehouse.jobs import ingest, maintenance, setup
 from gaugehouse.operators import constraints, retention
 from gaugehouse.operators.retention import DAYS_LIVE
 from gaugehouse.operators.rollups import with_mean
 from gaugehouse.operators.samples import READING_COLUMNS
 from gaugehouse.plans.context import AS_OF, scratch_store, table
-from gaugehouse.schemas import ALARMS, ARCHIVE, DAILY_ROLLUP, LIVE, NODES, SERVERS, STORED_TABLES
+from gaugehouse.schemas import ALARMS, ARCHIVE, DAILY_ROLLUP, LIVE, NODES, OFFERED_READINGS, SERVERS, STORED_TABLES
 from gaugehouse.sources.relational import Database, jdbc_transfer, private_database
-from gaugehouse.sources.scratch import checkpoint
+from gaugehouse.sources.scratch import checkpoint, stage
 from gaugehouse.sources.store import Store
 
 
@@ -29,6 +29,27 @@ def setup_database(spark: SparkSession, data_dir: str, now: datetime = AS_OF) ->
     return setup.count_objects(store, database)
 
 
+def views_after_writes(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """What a dashboard sees in both views 'before' and 'after' a day's readings, alarms and cleanup, with one setup."""
+    store, database = scratch_store(spark, data_dir), f"telemetry_{uuid4().hex}"
+    for spec in (SERVERS, NODES, LIVE, ARCHIVE):
+        store.table(spec).append(table(spark, data_dir, spec))
+    setup.setup_database(store, database, now)
+
+    def read_views(moment: str) -> DataFrame:
+        def read(view: str, *columns: str) -> DataFrame:
+            return spark.table(f"{database}.{view}").selectExpr(f"'{moment}' stage", f"'{view}' view_name", *columns)
+
+        alarms = read("active_alarms", "id AS alarm_id", "server_name")
+        return read("latest_values", "*").unionByName(alarms, allowMissingColumns=True)
+
+    before = stage(read_views("before"))
+    ingest.append_readings(store, table(spark, data_dir, OFFERED_READINGS), now)
+    ingest.load_alarms(store, table(spark, data_dir, ALARMS), now)
+    maintenance.clean_old_data(store, now)
+    return before.union(read_views("after"))
+
+
 def retention_preview(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Per day, the rows and bytes that the daily maintenance would delete, archive and keep."""
     return retention.retention_preview(table(spark, data_dir, LIVE), now)
@@ -53,9 +74,32 @@ def daily_maintenance(spark: SparkSession, data_dir: str, now: datetime = AS_OF)
     """Clean up and then archive, and give every remaining reading with the place where it now lies."""
     store = scratch_store(spark, data_dir, LIVE, ARCHIVE)
     maintenance.daily_maintenance(store, now)
+    return _readings_by_place(store).drop("id")
+
+
+def maintenance_during_appends(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """A drill for a site that never pauses: clean up and archive while readings arrive, and give both tables.
+
+    The offers that were sent in a morning land in the middle of the cleanup, and the others in that of the archiving.
+    """
+    store, offers = scratch_store(spark, data_dir, LIVE, ARCHIVE), table(spark, data_dir, OFFERED_READINGS)
+    in_the_morning = day_of(F.col("sent_ts") + F.lit(12 * HOUR)) == day_of("sent_ts")
+    complete_cleanup = maintenance.prepare_cleanup(store, now)
+    ingest.append_readings(store, offers.where(in_the_morning), now)
+    complete_cleanup()
+    maintenance.copy_to_archive(store, now)
+    ingest.append_readings(store, offers.where(~in_the_morning), now)
+    maintenance.drop_archived(store)
     return _readings_by_place(store)
 
 
+def backfill_live_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill missing namespaces and browse names from the registry, and give the live table with what was ``filled``."""
+    store = scratch_store(spark, data_dir, LIVE, NODES)
+    changed = maintenance.backfill_live_metadata(store)
+    return store.table(LIVE).read().join(changed, "id", "left").fillna(0, ["filled"])
+
+
 def archive_after_restart(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """A recovery drill: break off archiving between its two writes, run it twice more, and count both tables."""
     store = scratch_store(spark, data_dir, LIVE, ARCHIVE)
@@ -108,7 +152,7 @@ def database_round_trip(spark: SparkSession, data_dir: str, database: Database |
 
 def _readings_by_place(store: Store) -> DataFrame:
     live, archived = (
-        store.table(spec).read().select(F.lit(place).alias("place"), *READING_COLUMNS, "server_timestamp")
+        store.table(spec).read().select(F.lit(place).alias("place"), "id", *READING_COLUMNS, "server_timestamp")
         for place, spec in (("live", LIVE), ("archive", ARCHIVE))
     )
     return live.unionByName(archived)

@@ -1,6 +1,7 @@
 """The results of the maintenance plans, in DuckDB SQL."""
 
-from gaugehouse.plans.shared_sql import IS_NUMBER, NOW, OPEN_ALARMS
+from gaugehouse.plans.ingest_sql import LOAD_ALARMS, with_appended
+from gaugehouse.plans.shared_sql import IS_NUMBER, NOW, OPEN_ALARMS, too_long
 
 _IS_DELETED = f"coalesce(timestamp < {NOW} - INTERVAL 30 DAY, false)"
 _IS_ARCHIVED = f"coalesce(timestamp < {NOW} - INTERVAL 7 DAY, false)"
@@ -26,12 +27,52 @@ SELECT timestamp::DATE AS day,
 FROM live_data GROUP BY ALL
 """
 
-CLEAN_OLD_DATA = f"""
-SELECT * FROM live_data WHERE NOT {_IS_DELETED}
+
+def _cleaned(live: str, is_deleted: str = _IS_DELETED) -> str:
+    return f"""
+SELECT * FROM {live} WHERE NOT ({is_deleted})
 UNION ALL BY NAME
 SELECT coalesce(highest, 0) + 1 AS id, 'system' AS node_id, 'data_cleanup' AS display_name, deleted::VARCHAR AS value,
     'Integer' AS data_type, {NOW} AS timestamp, 'Good' AS quality
-FROM (SELECT max(id) AS highest, count(*) FILTER ({_IS_DELETED}) AS deleted FROM live_data)
+FROM (SELECT max(id) AS highest, count(*) FILTER ({is_deleted}) AS deleted FROM {live})
+"""
+
+
+CLEAN_OLD_DATA = _cleaned("live_data")
+
+VIEWS_AFTER_WRITES = f"""
+WITH appended AS ({with_appended("live_data", "incoming_readings")})
+SELECT stage, 'latest_values' AS view_name, {_READING}
+FROM (SELECT 'before' AS stage, * FROM live_data UNION ALL SELECT 'after', * FROM ({_cleaned("appended")}))
+QUALIFY row_number() OVER (PARTITION BY stage, node_id ORDER BY timestamp DESC NULLS FIRST, id DESC) = 1
+UNION ALL BY NAME
+SELECT 'after' AS stage, 'active_alarms' AS view_name, id AS alarm_id, server_name
+FROM {OPEN_ALARMS} JOIN ({LOAD_ALARMS}) USING (id) WHERE outcome = 'stored'
+"""
+
+# New ids need only be distinct, so ids are left out.
+READINGS_AFTER_BUSY_MAINTENANCE = f"""
+WITH morning AS ({with_appended("live_data", "(FROM incoming_readings WHERE hour(sent_ts) < 12)")}),
+cleaned AS ({_cleaned("morning", f"{_IS_DELETED} AND id IN (SELECT id FROM live_data)")}),
+afternoon AS ({with_appended("cleaned", "(FROM incoming_readings WHERE hour(sent_ts) >= 12)")})
+SELECT if({_IS_ARCHIVED} AND id IN (SELECT id FROM cleaned), 'archive', 'live') AS place, {_READING} FROM afternoon
+UNION ALL
+SELECT 'archive', {_READING} FROM historical_data
+"""
+
+BACKFILL_LIVE_METADATA = f"""
+WITH agreed AS (
+    SELECT node_id, if(count(DISTINCT namespace_uri) = 1, min(namespace_uri), NULL) AS uri,
+        if(count(DISTINCT browse_name) = 1, min(browse_name), NULL) AS name
+    FROM node_registry GROUP BY node_id
+), fitting AS (
+    SELECT node_id, if({too_long(uri=500)}, NULL, uri[:500]) AS uri, if({too_long(name=200)}, NULL, name[:200]) AS name
+    FROM agreed
+)
+SELECT live.* REPLACE (coalesce(namespace_uri, uri) AS namespace_uri, coalesce(browse_name, name) AS browse_name),
+    (live.namespace_uri IS NULL AND uri IS NOT NULL)::INT + (live.browse_name IS NULL AND name IS NOT NULL)::INT
+        AS filled
+FROM live_data live LEFT JOIN fitting USING (node_id)
 """
 
 # New ids need only be distinct, so ids are left out.

@@ -5,6 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gaugehouse.functions.clock import HOUR
 from gaugehouse.operators import readings, sketches
 from gaugehouse.operators.samples import READING_COLUMNS
 from gaugehouse.plans.context import AS_OF, all_readings, table
@@ -38,7 +39,7 @@ def table_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_producers(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Display names ranked by the readings that they stored in the last hour."""
-    return readings.top_producers(table(spark, data_dir, LIVE), now)
+    return readings.top_producers(table(spark, data_dir, LIVE, start=now - HOUR), now, HOUR)
 
 
 def lookup_series(
@@ -49,7 +50,7 @@ def lookup_series(
     values: Mapping[str, str] = STANDING_LOOKUPS,
 ) -> DataFrame:
     """For each column in ``values``, the readings of a time range that have that value, newest first."""
-    live = table(spark, data_dir, LIVE).select("id", *READING_COLUMNS)
+    live = table(spark, data_dir, LIVE, start, end).select("id", *READING_COLUMNS)
     return readings.lookup_many(live, start, end, {column: {column: value} for column, value in values.items()})
 
 

@@ -9,7 +9,16 @@ from gaugehouse.jobs import registry as jobs
 from gaugehouse.operators import registry
 from gaugehouse.operators.keyed import SERVER_NODE
 from gaugehouse.plans.context import AS_OF, resolved_references, scratch_store, table
-from gaugehouse.schemas import BROWSE_REFS, NAMESPACES, NODE_CHANGES, NODES, SAMPLES, SERVER_OFFERS, SERVERS
+from gaugehouse.schemas import (
+    BROWSE_REFS,
+    NAMESPACES,
+    NODE_CHANGES,
+    NODE_HISTORY,
+    NODES,
+    SAMPLES,
+    SERVER_OFFERS,
+    SERVERS,
+)
 
 
 def register_servers(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
@@ -33,6 +42,13 @@ def update_nodes(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> D
     return store.table(NODES).read().select("id", *SERVER_NODE, *registry.SETTINGS, "created_at", "updated_at")
 
 
+def node_settings_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store what registry updates overwrite, and give each version of each node's settings with when it held."""
+    store = scratch_store(spark, data_dir, NODES)
+    jobs.record_settings_history(store, table(spark, data_dir, NODE_CHANGES))
+    return store.table(NODE_HISTORY).read()
+
+
 def sync_node_registry(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Bring all browsed nodes into the registry, and give each of its rows with what was done to it."""
     refs, namespaces = table(spark, data_dir, BROWSE_REFS), table(spark, data_dir, NAMESPACES)

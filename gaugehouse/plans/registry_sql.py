@@ -1,7 +1,7 @@
 """The results of the registry plans, in DuckDB SQL."""
 
 from gaugehouse.plans.address_space_sql import ADDRESS_SPACE_PATHS
-from gaugehouse.plans.shared_sql import NOW, RESOLVED_REFS, too_long
+from gaugehouse.plans.shared_sql import NOW, RESOLVED_REFS, numbered_runs, too_long
 
 # New ids need only rise, so they are left out.
 REGISTERED_SERVERS = f"""
@@ -40,6 +40,22 @@ SELECT id, server_id, node_id, winners.display_name[:200], winners.description,
 FROM node_registry JOIN winners ON registry_id = id
 """
 
+NODE_SETTINGS_HISTORY = f"""
+WITH counted AS (
+    SELECT registry_id, changed_at, display_name[:200] AS name, description, is_monitored, sampling_interval
+    FROM node_changes WHERE NOT {too_long(display_name=200)}
+    QUALIFY row_number() OVER (PARTITION BY registry_id, changed_at ORDER BY change_id DESC) = 1
+), versions AS (
+    SELECT registry_id, run::BIGINT AS version, name, description, is_monitored, sampling_interval,
+        min(changed_at) AS valid_from
+    FROM {numbered_runs("counted", "registry_id", "changed_at", "name, description, is_monitored, sampling_interval")}
+    GROUP BY ALL
+)
+SELECT registry_id, version, server_id, node_id, name AS display_name, versions.description, versions.is_monitored,
+    versions.sampling_interval, valid_from, lead(valid_from) OVER (PARTITION BY id ORDER BY version) AS valid_to
+FROM versions JOIN node_registry ON id = registry_id
+"""
+
 SYNC_NODE_REGISTRY = f"""
 WITH browsed AS (
     SELECT * FROM (

@@ -34,11 +34,14 @@ class Field:
 
 @dataclass(frozen=True)
 class Layout:
-    """One folder per ``period`` of the ``time`` column, named ``partition``, with files sorted by ``order``."""
+    """One folder per ``period`` of a ``column``, named ``partition``, with files sorted by ``order``.
+
+    A period is a span of time, or else a bucket of ids.
+    """
 
     partition: str
-    period: Literal["day", "month", "year"]
-    time: str
+    period: Literal["day", "month", "year", "bucket"]
+    column: str
     order: tuple[str, ...] = ()
 
 
@@ -145,6 +148,7 @@ NODES = TableSpec(
         Field("updated_at", TIME, default=CLOCK),
     ),
     unique=("server_id", "node_id"),
+    layout=Layout("bucket", "bucket", "id"),
 )
 ALARMS = TableSpec(
     "alarm_log",
@@ -255,3 +259,15 @@ DAILY_ROLLUP = TableSpec(
     unique=("node_id", "day"),
     layout=Layout("month", "month", "day", order=("day", "node_id")),
 )
+NODE_HISTORY = TableSpec(
+    "node_settings_history",
+    (
+        Field("registry_id", BIGINT),
+        Field("version", BIGINT),
+        *map(NODES.field, ("server_id", "node_id", "display_name", "description", "is_monitored", "sampling_interval")),
+        Field("valid_from", TIME),
+        Field("valid_to", TIME),
+    ),
+    unique=("registry_id", "version"),
+    layout=Layout("bucket", "bucket", "registry_id"),
+)

@@ -1,12 +1,16 @@
 """A store's tables as a catalog database, for SQL clients and dashboards.
 
-The catalog's tables are external and hold no data of their own. Each current folder of a stored table is one of
-their partitions, so they have the extra partition column ``batch``, and the day or year where the table has one.
+Each current folder of a stored table is a partition of an external table in the companion database ``<name>_files``.
+The database itself shows these under the tables' own names and in their own columns, through views that name the
+folders. So a write shows all at once, and SQL clients cannot write past the rules that the jobs keep.
 """
 
-from gaugehouse.sources.store import NULL_PERIOD, Table
+import hashlib
+import re
+from typing import TYPE_CHECKING
 
-_PERIOD_TYPES = {"day": "DATE", "year": "INT"}
+if TYPE_CHECKING:
+    from gaugehouse.sources.store import Table
 
 # The current value of every node, and the open alarms of registered servers.
 VIEWS = {
@@ -19,53 +23,77 @@ VIEWS = {
         WHERE age = 1
     """,
     "active_alarms": """
-        SELECT alarm.* EXCEPT (batch), server.server_name, server.endpoint_url
+        SELECT alarm.*, server.server_name, server.endpoint_url
         FROM {database}.alarm_log AS alarm JOIN {database}.plant_servers AS server ON server.id = alarm.server_id
         WHERE alarm.active_state AND NOT alarm.acknowledged
         ORDER BY alarm.severity DESC NULLS FIRST, alarm.event_time DESC NULLS FIRST, alarm.id DESC
     """,
 }
 
+_KEY_LENGTH = 16
 
-def ensure_tables(database: str, location: str, tables: list[Table]) -> None:
-    """Create the database and its tables where absent, point them at the current data, and replace the views."""
-    spark, database = tables[0].spark, quoted(database)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_literal(location)}")
+
+def ensure_tables(database: str, location: str, tables: list["Table"]) -> None:
+    """Create the database and its tables where absent, and replace the views. From then on, every write shows there."""
+    spark = tables[0].spark
+    for name in (database, f"{database}_files"):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name)} LOCATION {_literal(f'{location}/catalog/{name}')}")
     for table in tables:
-        table.create()
-        name, layout = f"{database}.{table.spec.name}", table.spec.layout
-        partitions = "batch STRING" + (f", {layout.partition} {_PERIOD_TYPES[layout.period]}" if layout else "")
+        shown, files = _names(database, table)
+        period = f"{table.spec.layout.partition} STRING, " if table.spec.layout else ""
+        home = _literal(f"{location}/catalog/{database}_files/{table.spec.name}")
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({table.spec.schema.toDDL()}) USING parquet "
-            f"PARTITIONED BY ({partitions}) LOCATION {_literal(table.location)}"
+            f"CREATE TABLE IF NOT EXISTS {files} ({table.spec.schema.toDDL()}) USING parquet "
+            f"PARTITIONED BY ({period}folder STRING) LOCATION {home}"
         )
-        _point_at_current_folders(name, table)
+        spark.sql(f"CREATE VIEW IF NOT EXISTS {shown} AS {_current_rows(files, table)}")
+        table.show_in(database)
     for view, query in VIEWS.items():
-        spark.sql(f"CREATE OR REPLACE VIEW {database}.{view} AS {query.format(database=database)}")
-
+        spark.sql(f"CREATE OR REPLACE VIEW {quoted(database)}.{view} AS {query.format(database=quoted(database))}")
 
-def _point_at_current_folders(name: str, table: Table) -> None:
-    if table.adopted_folders():
-        raise ValueError(f"{table.spec.name} still reads adopted files. Compact it before adding it to a catalog.")
-    listed = {row[0] for row in table.spark.sql(f"SHOW PARTITIONS {name}").collect()}
-    current = set(table.folders())
-    if replaced := listed - current:
-        table.spark.sql(f"ALTER TABLE {name} DROP {', '.join(map(_partition, replaced))}")
-    if added := current - listed:
-        located = (f"{_partition(folder)} LOCATION {_literal(table.path_of(folder))}" for folder in added)
-        table.spark.sql(f"ALTER TABLE {name} ADD {' '.join(located)}")
 
-
-def _partition(folder: str) -> str:
-    """A folder such as ``batch=3f9c/day=2025-01-14`` as a partition clause."""
-    pairs = (part.split("=") for part in folder.split("/"))
-    values = (f"{column} = {'null' if value == NULL_PERIOD else _literal(value)}" for column, value in pairs)
-    return f"PARTITION ({', '.join(values)})"
+def show_current_folders(database: str, table: "Table") -> None:
+    """Bring a database up to date with a table, unless this session's catalog does not know it."""
+    spark, (shown, files) = table.spark, _names(database, table)
+    if not spark.catalog.tableExists(shown):
+        return
+    listed = {row[0] for row in spark.sql(f"SHOW PARTITIONS {files}").collect()}
+    current = {_partition_name(table, folder): table.path_of(folder) for folder in table.folders()}
+    if added := current.keys() - listed:
+        located = (f"{_partition(name)} LOCATION {_literal(current[name])}" for name in added)
+        spark.sql(f"ALTER TABLE {files} ADD IF NOT EXISTS {' '.join(located)}")
+    spark.sql(f"ALTER VIEW {shown} AS {_current_rows(files, table)}")
+    if replaced := [name for name in listed - current.keys() if re.search(f"folder=[0-9a-f]{{{_KEY_LENGTH}}}$", name)]:
+        spark.sql(f"ALTER TABLE {files} DROP IF EXISTS {', '.join(map(_partition, replaced))}")
 
 
 def quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
 
 
+def _names(database: str, table: "Table") -> list[str]:
+    return [f"{quoted(name)}.{table.spec.name}" for name in (database, f"{database}_files")]
+
+
+def _current_rows(files: str, table: "Table") -> str:
+    keys = ", ".join(_literal(_folder_key(folder)) for folder in table.folders()) or "NULL"
+    return f"SELECT {', '.join(map(quoted, table.spec.columns))} FROM {files} WHERE folder IN ({keys})"
+
+
+def _folder_key(folder: str) -> str:
+    return hashlib.sha256(folder.encode()).hexdigest()[:_KEY_LENGTH]
+
+
+def _partition_name(table: "Table", folder: str) -> str:
+    """A name such as ``day=2025-01-14/folder=3f9c``."""
+    period = re.sub("^_.*", "none", table.period_of(folder) or "any")
+    return (f"{table.spec.layout.partition}={period}/" if table.spec.layout else "") + f"folder={_folder_key(folder)}"
+
+
+def _partition(name: str) -> str:
+    pairs = (part.split("=") for part in name.split("/"))
+    return f"PARTITION ({', '.join(f'{column} = {_literal(value)}' for column, value in pairs)})"
+
+
 def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

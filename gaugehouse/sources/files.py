@@ -16,12 +16,11 @@ class Folder:
 
     def glob(self, pattern: str) -> list[str]:
         """The entries that match, in the order of their names."""
-        return [self._name(match) for match in self._matches(pattern)]
+        matches = self._system.globStatus(self._path(self._root, pattern)) or []
+        return [match.getPath().toString().removeprefix(f"{self.location}/") for match in matches]
 
-    def last(self, pattern: str) -> str | None:
-        """The last entry of `glob`, without fetching the others."""
-        matches = self._matches(pattern)
-        return self._name(matches[-1]) if matches else None
+    def exists(self, name: str) -> bool:
+        return self._system.exists(self._path(self._root, name))
 
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._path(self._root, name))
@@ -38,12 +37,5 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        final = self._path(self._root, name)
-        if self._system.exists(final) or not self._system.rename(draft, final):
-            raise FileExistsError(f"{self.location}/{name}")
-
-    def _matches(self, pattern: str):
-        return self._system.globStatus(self._path(self._root, pattern)) or []
-
-    def _name(self, match) -> str:
-        return match.getPath().toString().removeprefix(f"{self.location}/")
+        if self.exists(name) or not self._system.rename(draft, self._path(self._root, name)):
+            raise (FileExistsError if self.exists(name) else OSError)(f"{self.location}/{name}")

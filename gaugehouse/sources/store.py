@@ -8,13 +8,15 @@ up the table::
     live_data/_listings/0000000007.json
 
 Until its listing exists a write is invisible. Folders that a job leaves alone stay in the listing, so removing old
-days or adding new ones costs only those days. Nothing is ever deleted here; see `Table.unused_folders`.
+days or adding new ones costs only those days, and jobs that work on different folders do not disturb each other.
+Nothing is ever deleted here; see `Table.unused_folders`.
 """
 
 import json
 from collections import Counter
-from collections.abc import Iterable, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Container, Iterable, Sequence
+from contextlib import suppress
+from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime, timedelta
 from typing import NamedTuple
 from uuid import uuid4
@@ -24,10 +26,13 @@ from pyspark.sql import functions as F
 
 from gaugehouse.functions.clock import iso_date, within
 from gaugehouse.schemas import TableSpec
+from gaugehouse.sources.catalog import show_current_folders
 from gaugehouse.sources.files import Folder
 
 # A period is named by this many leading characters of its dates, so names sort in time order.
 _PERIOD_LENGTHS = {"day": 10, "month": 7, "year": 4}
+# Runs of about a million consecutive ids are dealt out in turn to this many buckets.
+_BUCKET_BITS, _BUCKETS = 20, 1024
 # The folder name under which Spark writes rows whose partition value is null.
 NULL_PERIOD = "__HIVE_DEFAULT_PARTITION__"
 
@@ -39,8 +44,19 @@ class Delivery(NamedTuple):
     mark: str = ""
 
 
+class Written(NamedTuple):
+    """Folders that are complete, but not yet part of their table."""
+
+    folders: Sequence[str]
+    highest_id: int | None = None
+
+
 class ConcurrentChange(RuntimeError):
-    """Another job changed the table after this one opened it. Nothing was changed; run the job again."""
+    """Another job changed the same part of the table first. Nothing was changed; run the job again."""
+
+
+class ConcurrentAddition(ConcurrentChange):
+    """Another job has added rows too, which might have the same ids or keys."""
 
 
 @dataclass(frozen=True)
@@ -50,18 +66,19 @@ class _Listing:
     highest_id: int | None = None
     deliveries: dict[str, str] = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
+    additions: int = 0
+    databases: list[str] = field(default_factory=list)
 
 
 class Table:
-    """A stored table as it was when opened, plus the changes made through this object. Absent means empty."""
+    """A stored table as it was when opened, or when last changed through this object. Absent means empty."""
 
     def __init__(self, spark: SparkSession, location: str, spec: TableSpec):
         self.spark = spark
         self.spec = spec
         self._home = Folder(spark, location)
         self.location = self._home.location
-        newest = self._home.last("_listings/*.json")
-        self._listing = _Listing(**json.loads(self._home.read_text(newest))) if newest else _Listing()
+        self._listing = self._newest_after(_Listing())
 
     @property
     def exists(self) -> bool:
@@ -91,7 +108,14 @@ class Table:
 
     def folders_on(self, days: Iterable[str | None]) -> list[str]:
         """The folders that can hold rows of any of these ISO dates, where None stands for rows without a time."""
-        periods = {None, *(self._period_name(day) if day else NULL_PERIOD for day in days)}
+        return self.folders_of({None, *(self._period_name(day) if day else NULL_PERIOD for day in days)})
+
+    def folders_holding(self, rows: DataFrame) -> list[str]:
+        """The folders that can hold any of these rows, of which only the layout's column is read."""
+        periods = {row[0] for row in rows.select(self.period()).distinct().collect()}
+        return self.folders_of({None, *periods}) if periods else []
+
+    def folders_of(self, periods: Container[str | None]) -> list[str]:
         return [folder for folder in self._listing.folders if self.period_of(folder) in periods]
 
     def undated_folders(self) -> list[str]:
@@ -113,8 +137,18 @@ class Table:
 
     def period_of(self, folder: str) -> str | None:
         """The period that a folder holds, or None if it may hold any."""
-        is_split = self.spec.layout and folder.startswith("batch=")
-        return folder.rpartition("=")[2] if is_split else None
+        return folder.rpartition("=")[2] if folder.startswith("batch=") and "/" in folder else None
+
+    def period(self) -> Column:
+        """The period that a row belongs to, as `period_of` names it."""
+        layout = self.spec.layout
+        if layout is None:
+            return F.lit(None).cast("string")
+        if layout.period == "bucket":
+            name = F.pmod(F.shiftright(layout.column, _BUCKET_BITS), F.lit(_BUCKETS)).cast("string")
+        else:
+            name = F.substring(iso_date(layout.column), 1, _PERIOD_LENGTHS[layout.period])
+        return F.coalesce(name, F.lit(NULL_PERIOD))
 
     def path_of(self, folder: str) -> str:
         return f"{self.location}/{folder}" if folder.startswith("batch=") else folder
@@ -127,26 +161,22 @@ class Table:
 
     def read_between(self, start: datetime | None, end: datetime | None) -> DataFrame:
         """The rows from ``start`` up to, but not including, ``end``. Other periods are not even listed."""
-        return self.read(self.folders(start, end)).where(within(self.spec.layout.time, start, end))
-
-    def create(self) -> None:
-        """Make the table exist, empty, unless it does already. Any write does so as well."""
-        if not self.exists:
-            self.clear()
+        return self.read(self.folders(start, end)).where(within(self.spec.layout.column, start, end))
 
-    def clear(self) -> None:
-        self._publish([])
+    def show_in(self, database: str) -> None:
+        """Keep the table's entry in a catalog database current, now and at every later change."""
+        self._publish(lambda newest: replace(newest, databases=sorted({database, *newest.databases})))
 
     def adopt(self, location: str) -> None:
         """Count existing Parquet files as part of the table, once, without copying or ever changing them."""
         folder = Folder(self.spark, location).location
         if not self.has_taken(Delivery(folder)):
-            highest_id = self.read([folder]).agg(F.max("id")).first()[0]
-            self._publish([*self._listing.folders, folder], highest_id, Delivery(folder))
+            highest = self.read([folder]).select("id").orderBy(F.desc("id")).first()
+            self.commit(Written([folder], highest.id if highest else None), delivery=Delivery(folder))
 
     def start_from(self, other: "Table") -> None:
         """Give a new table the present rows of another, without copying them, in order to try jobs out on it."""
-        self._publish([other.path_of(folder) for folder in other.folders()], other.highest_id, **other.notes)
+        self.commit(Written([other.path_of(folder) for folder in other.folders()], other.highest_id), **other.notes)
 
     def append(self, rows: DataFrame, delivery: Delivery | None = None, **notes) -> None:
         """Add rows. If they come as a ``delivery`` that the table has taken before, nothing happens."""
@@ -156,55 +186,124 @@ class Table:
         self, rows: DataFrame, folders: Sequence[str] | None = None, delivery: Delivery | None = None, **notes
     ) -> None:
         """In one step, put ``rows`` in the place of some folders, by default of all, and record the ``notes``."""
-        if delivery and self.has_taken(delivery):
-            return
-        replaced = set(self._listing.folders if folders is None else folders)
-        batch = f"batch={uuid4().hex}"
-        highest_id = self._write(rows, self.path_of(batch))
-        kept = [folder for folder in self._listing.folders if folder not in replaced]
-        self._publish(kept + self._written(batch), highest_id, delivery, **notes)
-
-    def _write(self, rows: DataFrame, path: str) -> int | None:
-        """Write rows in the table's schema and layout, and return their highest id."""
-        layout = self.spec.layout
+        if not (delivery and self.has_taken(delivery)):
+            replaced = self.folders() if folders is None else folders
+            self.commit(self.write(rows), replaced=replaced, delivery=delivery, **notes)
+
+    def rewrite(self, rows: DataFrame, folders: Sequence[str], delivery: Delivery | None = None, **notes) -> None:
+        """Like `replace`, for rows that all come from these folders. Others may add rows in the meantime."""
+        self.commit(self.write(rows), replaced=folders, delivery=delivery, adds_rows=False, **notes)
+
+    def insert(self, rows: DataFrame, *beside: Written, above: int | None = None, keyed: bool = True, **change) -> int:
+        """Add rows whose ids count from 1, and return the number by which these were raised to make them new.
+
+        They are raised past the table's highest id, and past ``above``. If another job adds rows first, these are
+        written again under new ids, unless they are ``keyed`` and that job took one of their unique keys. The rest of
+        the ``change`` is as in `commit`.
+        """
+        while True:
+            shift, known = self.highest_id if above is None else max(self.highest_id, above), set(self.folders())
+            try:
+                self.commit(self.write(rows.withColumn("id", F.col("id") + shift)), *beside, **change)
+                return shift
+            except ConcurrentAddition:
+                added = self.read([folder for folder in self.folders() if folder not in known])
+                if keyed and not rows.join(added, list(self.spec.unique), "left_semi").isEmpty():
+                    raise
+
+    def write(self, rows: DataFrame, files: int | None = None) -> Written:
+        """Write rows in the table's schema and layout, for a later `commit`. Rows that have no ids are given new ones.
+
+        Spark chooses the number of ``files``, unless it is given. 1 means one for each period.
+        """
+        layout, has_ids = self.spec.layout, "id" in self.spec.columns
+        needs_ids = has_ids and "id" not in rows.columns
         if self.spec.fields:
-            rows = rows.select(*(F.col(column.name).cast(column.type) for column in self.spec.fields))
-        else:
+            given = (column for column in self.spec.fields if not (needs_ids and column.name == "id"))
+            rows = rows.selectExpr(*(f"CAST({one.name} AS {one.type.simpleString()}) AS {one.name}" for one in given))
+        rows = self._arrange(rows, files)
+        if needs_ids:
+            rows = rows.select((F.monotonically_increasing_id() + (self.highest_id + 1)).alias("id"), "*")
+        written, batch = Observation() if has_ids else None, f"batch={uuid4().hex}"
+        if written:
+            rows = rows.observe(written, F.max("id").alias("highest_id"))
+        rows.write.parquet(self.path_of(batch), partitionBy=layout and layout.partition)
+        return Written(self._written(batch), written and written.get["highest_id"])
+
+    def commit(
+        self,
+        *written: Written,
+        replaced: Sequence[str] = (),
+        delivery: Delivery | None = None,
+        adds_rows: bool = True,
+        **notes,
+    ) -> None:
+        """In one step, put written folders in the place of the ``replaced`` ones, and record the ``notes``.
+
+        What other jobs have committed since the table was opened stays. It is in the way only if they replaced one of
+        the same folders or set one of the same notes, or if they added rows and this change ``adds_rows`` too.
+        """
+        opened, gone = self._listing, set(replaced)
+
+        def change(newest: _Listing) -> _Listing:
+            if gone - set(newest.folders) or any(newest.notes.get(name) != opened.notes.get(name) for name in notes):
+                raise ConcurrentChange(self.location)
+            if adds_rows and newest.additions != opened.additions:
+                raise ConcurrentAddition(self.location)
+            ids = [known.highest_id for known in (newest, *written) if known.highest_id is not None]
+            return replace(
+                newest,
+                folders=[folder for known in (newest, *written) for folder in known.folders if folder not in gone],
+                highest_id=max(ids, default=None),
+                deliveries=newest.deliveries | ({delivery.name: delivery.mark} if delivery else {}),
+                notes=newest.notes | notes,
+                additions=newest.additions + adds_rows,
+            )
+
+        self._publish(change)
+
+    def _arrange(self, rows: DataFrame, files: int | None) -> DataFrame:
+        layout = self.spec.layout
+        if layout is None:
+            if files:
+                return rows.repartition(files)
             # Refused rows are a few from every task, and would otherwise make as many tiny files.
-            rows = rows.hint("rebalance")
-        if layout:
-            rows = rows.withColumn(layout.partition, self._period())
-            order = (layout.partition, *layout.order)
+            return rows if self.spec.fields else rows.hint("rebalance")
+        rows = rows.withColumn(layout.partition, self.period())
+        order = (layout.partition, *(layout.order or self.spec.columns[:1]))
+        if files:
+            rows = rows.repartition(layout.partition) if files == 1 else rows.repartitionByRange(files, *order)
+        else:
             # Both kinds of shuffle spread a busy day, or a busy node, over as many tasks as it needs.
             rows = rows.repartitionByRange(*order) if layout.order else rows.hint("rebalance", layout.partition)
-            rows = rows.sortWithinPartitions(*order)
-        written = Observation() if "id" in self.spec.columns else None
-        if written:
-            rows = rows.observe(written, F.max("id").alias("highest_id"))
-        rows.write.parquet(path, partitionBy=layout and layout.partition)
-        return written and written.get["highest_id"]
+        return rows.sortWithinPartitions(*order)
 
     def _written(self, batch: str) -> list[str]:
         return self._home.glob(f"{batch}/{self.spec.layout.partition}=*" if self.spec.layout else batch)
 
-    def _publish(
-        self, folders: list[str], highest_id: int | None = None, delivery: Delivery | None = None, **notes
-    ) -> None:
-        listing = _Listing(
-            self._listing.number + 1,
-            folders,
-            max((known for known in (self._listing.highest_id, highest_id) if known is not None), default=None),
-            self._listing.deliveries | ({delivery.name: delivery.mark} if delivery else {}),
-            self._listing.notes | notes,
-        )
-        try:
-            self._home.create_text(f"_listings/{listing.number:010}.json", json.dumps(asdict(listing), indent=1))
-        except FileExistsError as error:
-            raise ConcurrentChange(self.location) from error
-        self._listing = listing
-
-    def _period(self) -> Column:
-        return F.substring(iso_date(self.spec.layout.time), 1, _PERIOD_LENGTHS[self.spec.layout.period])
+    def _publish(self, change: Callable[[_Listing], _Listing]) -> None:
+        while True:
+            self._listing = self._newest_after(self._listing)
+            listing = replace(change(self._listing), number=self._listing.number + 1)
+            with suppress(FileExistsError):
+                self._home.create_text(_listing_name(listing.number), json.dumps(asdict(listing), indent=1))
+                break
+        self._listing, shown = listing, None
+        # A slower job must not leave its older folders in the catalog, so each looks again when it is done.
+        while self._listing.databases and shown is not self._listing:
+            shown = self._listing
+            for database in shown.databases:
+                show_current_folders(database, self)
+            self._listing = self._newest_after(shown)
+
+    def _newest_after(self, known: _Listing) -> _Listing:
+        """Listings are numbered without gaps, so doubling and halving steps find the last, however many there are."""
+        number, step = known.number, 1
+        while self._home.exists(_listing_name(number + step)):
+            number, step = number + step, 2 * step
+        while step := step // 2:
+            number += step * self._home.exists(_listing_name(number + step))
+        return known if number == known.number else _Listing(**json.loads(self._home.read_text(_listing_name(number))))
 
     def _period_name(self, time: datetime | str) -> str:
         return str(time)[: _PERIOD_LENGTHS[self.spec.layout.period]]
@@ -224,3 +323,7 @@ class Store:
     def quarantine(self, job: str) -> Table:
         """The rows that a job has refused, each as it was offered and with its ``outcome``."""
         return self.table(TableSpec(f"quarantine/{job}"))
+
+
+def _listing_name(number: int) -> str:
+    return f"_listings/{number:010}.json"

@@ -13,12 +13,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gaugehouse.functions.clock import MINUTE, utc_now
 from gaugehouse.jobs.ingest import ingest_sample_log
+from gaugehouse.jobs.registry import merge_node_edits
 from gaugehouse.operators.alarms import active_alarms
 from gaugehouse.operators.health import SESSION_TIMEOUT, server_sessions
 from gaugehouse.operators.readings import latest_values
-from gaugehouse.operators.registry import SETTINGS, apply_updates, stamped, winning_changes
+from gaugehouse.operators.registry import winning_changes
 from gaugehouse.operators.series import POLLING_INTERVAL
-from gaugehouse.schemas import BIGINT, LIVE, NODES, TEXT, TIME, Field
+from gaugehouse.schemas import BIGINT, LIVE, TEXT, TIME, Field
 from gaugehouse.sources.store import Store
 from gaugehouse.streaming import transforms
 from gaugehouse.streaming.sinks import Feed, KeyedResult, for_each_batch
@@ -32,9 +33,6 @@ CURRENT_VALUES = KeyedResult(
     keys=(LIVE.field("node_id"),),
     values=tuple(map(LIVE.field, ("display_name", "value", "data_type", "timestamp", "quality", "server_timestamp"))),
 )
-RECENT_NODE_EDITS = KeyedResult(
-    "recent_node_edits", keys=(NODES.field("id"),), values=tuple(map(NODES.field, (*SETTINGS, "updated_at")))
-)
 PRODUCER_WINDOWS = KeyedResult(
     "producer_windows",
     keys=(Field("window_start", TIME), Field("display_name", TEXT)),
@@ -74,6 +72,7 @@ def follow_ingest(store: Store) -> DataFrame:
 def stream_load_live(store: Store, samples: DataFrame, interval: timedelta | None = MINUTE) -> StreamingQuery:
     """Load samples into the live table itself as they land, under its limits and unique key, with a quarantine.
 
+    Each sample is stored or quarantined once, even if it is delivered again or its micro-batch is replayed.
     Every micro-batch adds a folder to the table, so compact it daily.
     """
 
@@ -128,35 +127,14 @@ def current_sessions(store: Store, timeout: timedelta = SESSION_TIMEOUT) -> Data
 
 
 def stream_node_updates(
-    store: Store,
-    changes: DataFrame,
-    interval: timedelta | None = MINUTE,
-    clock: Callable[[], datetime] = utc_now,
-    rewritten_rows: int = 10_000_000,
+    store: Store, changes: DataFrame, interval: timedelta | None = MINUTE, clock: Callable[[], datetime] = utc_now
 ) -> StreamingQuery:
-    """Merge edits into the `current_registry` as they land.
+    """Merge edits into the node registry as they land. Each micro-batch rewrites the buckets of ids that it touches.
 
-    The stream's state is each node's latest edit, so an older one that comes late never overwrites it. A micro-batch
-    stores the nodes that it changed, and a registry of fewer than ``rewritten_rows`` is rewritten with them at once.
-    A larger one is rewritten correspondingly less often, or whenever `merge_recent_edits` is called.
+    The stream's state is each node's latest edit, so an older one that comes late never overwrites it.
     """
 
-    def merge(winners: DataFrame, micro_batch: int) -> None:
-        RECENT_NODE_EDITS.add(store, stamped(winners, clock()), micro_batch)
-        if micro_batch % (store.table(NODES).read().count() // rewritten_rows + 1) == 0:
-            merge_recent_edits(store)
+    def merge(winners: DataFrame, _: int) -> None:
+        merge_node_edits(store, winners, clock())
 
     return for_each_batch(winning_changes(changes), merge, store, "node_updates", interval)
-
-
-def current_registry(store: Store) -> DataFrame:
-    """The node registry with all edits that `stream_node_updates` has taken in."""
-    return apply_updates(store.table(NODES).read(), RECENT_NODE_EDITS.read(store)).select(*NODES.columns)
-
-
-def merge_recent_edits(store: Store) -> None:
-    """Write the `current_registry` to the registry's own table, where batch jobs and SQL clients see it."""
-    # Opened first, so that clearing it fails if an edit has arrived in the meantime.
-    recent = store.table(RECENT_NODE_EDITS.spec)
-    store.table(NODES).replace(current_registry(store))
-    recent.clear()

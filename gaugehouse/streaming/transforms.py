@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from gaugehouse.functions.clock import HOUR, MINUTE, from_micros, micros, span
 from gaugehouse.functions.status import is_good
 from gaugehouse.operators.keyed import SERVER_NODE, all_present
-from gaugehouse.operators.samples import last_names, split_by_quality, to_live_rows
+from gaugehouse.operators.samples import VALUE_COLUMNS, last_names, split_by_quality, to_live_rows
 from gaugehouse.schemas import LIVE
 from gaugehouse.session import broadcast_limit
 from gaugehouse.sources.scratch import stage
@@ -26,9 +26,9 @@ _SALTS = 32
 def collected_readings(samples: DataFrame, variables: DataFrame, lateness: timedelta | None = None) -> DataFrame:
     """One reading per distinct Good sample of the discovered ``variables``, which are a table and not a stream."""
     good, _ = split_by_quality(samples)
-    named = _join_table(good, last_names(variables, "position"), SERVER_NODE, row_id="sample_id")
-    readings = to_live_rows(named, "sample_id", "server_id")
-    return _first_copies(readings, ["sample_id"], "timestamp", lateness).drop("_event_time")
+    narrow = good.select("sample_id", *SERVER_NODE, "received_ts", *VALUE_COLUMNS)
+    named = _join_table(narrow, last_names(variables, "position"), SERVER_NODE, row_id="sample_id")
+    return to_live_rows(_first_copies(named, ["sample_id"], "received_ts", lateness), "sample_id", "server_id")
 
 
 def unique_readings(readings: DataFrame, lateness: timedelta | None = None) -> DataFrame:

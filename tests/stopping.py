@@ -1,5 +1,6 @@
-"""Stopping a job at a chosen point, as a crash would."""
+"""Stopping a job at a chosen point, as a crash would, or letting another job get in before it."""
 
+from collections.abc import Callable
 from contextlib import contextmanager
 from itertools import count
 from unittest.mock import patch
@@ -21,3 +22,18 @@ def stopped_at_write(number: int):
 
     with patch.object(Folder, "create_text", create_or_stop), pytest.raises(Exception, match="stopped by the test"):
         yield
+
+
+@contextmanager
+def overtaken_at_write(number: int, other_job: Callable[[], object]):
+    """Run ``other_job`` to its end just before the job inside lists the files of its ``number``-th table write."""
+    writes, create_text = count(1), Folder.create_text
+
+    def create_late(folder: Folder, name: str, text: str) -> None:
+        if next(writes) == number:
+            other_job()
+        create_text(folder, name, text)
+
+    with patch.object(Folder, "create_text", create_late):
+        yield
+    assert next(writes) > number

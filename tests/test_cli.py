@@ -4,11 +4,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaugehouse.cli import main
+from gaugehouse.functions.clock import moment
 from gaugehouse.operators.readings import latest_values
-from gaugehouse.schemas import ARCHIVE, LIVE, SERVERS
+from gaugehouse.schemas import ARCHIVE, LIVE, NODES, SERVERS
+from gaugehouse.sources.landed import landed_path
 from gaugehouse.sources.relational import private_database, read_table
 from gaugehouse.sources.text import read_lines
-from gaugehouse.streaming.jobs import COLLECTED_READINGS, CURRENT_VALUES, OPEN_ALARMS
+from gaugehouse.streaming import jobs as streams
 from tests.comparing import assert_same_rows
 from tests.rows import NOW
 
@@ -31,6 +33,7 @@ def test_a_site_is_imported_fed_maintained_and_queried(spark, store, run, small_
     assert "stored" in run("load", "readings", *landing, "--delivery", "monday")
     assert "stored" not in run("load", "readings", *landing, "--delivery", "monday")
     assert "inserted" in run("sync", *landing, *clock)
+    assert "filled" in run("backfill") and "valid_from" in run("history", *landing)
 
     rows_before = store.table(LIVE).read().count()
     run("query", "daily_maintenance", *clock, "--output", tmp_path / "trial")
@@ -47,17 +50,40 @@ def test_a_site_is_imported_fed_maintained_and_queried(spark, store, run, small_
     run("export", tmp_path / "lines")
     assert read_lines(spark, str(tmp_path / "lines")).count() == live.count()
     with private_database(spark) as database:
-        run("publish", "plant_servers", "--url", database.url)
+        run("publish", "plant_servers", "--url", database.url, "--connections", 2)
         assert_same_rows(read_table(spark, database, "plant_servers", SERVERS.schema), store.table(SERVERS).read())
 
 
-def test_streams_can_be_run_until_they_have_caught_up(store, run, small_fleet):
-    run("import", "plant_servers", "--landing", small_fleet)
+@pytest.mark.parametrize("kind", ["samples", "polls", "readings", "batches", "alarms", "servers", "node-changes"])
+def test_every_kind_of_row_can_be_loaded(run, small_fleet, kind):
+    assert ("unknown_id" if kind == "node-changes" else "stored") in run("load", kind, "--landing", small_fleet)
+
+
+STREAM_RESULTS = {
+    "ingest": streams.COLLECTED_READINGS.read,
+    "load-live": lambda store: store.table(LIVE).read(),
+    "metrics": streams.SERVER_MINUTES.read,
+    "dedup": streams.UNIQUE_READINGS.read,
+    "latest-values": streams.CURRENT_VALUES.read,
+    "top-producers": streams.PRODUCER_WINDOWS.read,
+    "active-alarms": streams.OPEN_ALARMS.read,
+    "node-updates": lambda store: store.table(NODES).read().where(F.col("updated_at") > moment(NOW)),
+}
+
+
+@pytest.mark.parametrize("job", STREAM_RESULTS)
+def test_every_stream_can_be_run_until_it_has_caught_up(store, run, small_fleet, job):
+    for spec in (SERVERS, NODES):
+        store.table(spec).adopt(landed_path(small_fleet, spec))
+    run("stream", job, "--landing", small_fleet, "--once")
+    assert not STREAM_RESULTS[job](store).isEmpty()
+
+
+def test_a_stream_can_follow_the_ingest_stream(store, run, small_fleet):
     run("stream", "ingest", "--landing", small_fleet, "--once", "--lateness", 3600)
-    run("stream", "active-alarms", "--landing", small_fleet, "--once")
-    assert not COLLECTED_READINGS.read(store).isEmpty() and not OPEN_ALARMS.read(store).isEmpty()
     run("stream", "latest-values", "--follow-ingest", "--once")
-    newest = COLLECTED_READINGS.read(store).groupBy("node_id").agg(F.max("timestamp").alias("timestamp"))
-    assert_same_rows(CURRENT_VALUES.read(store).select("node_id", "timestamp"), newest)
+    newest = streams.COLLECTED_READINGS.read(store).groupBy("node_id").agg(F.max("timestamp").alias("timestamp"))
+    assert not newest.isEmpty()
+    assert_same_rows(streams.CURRENT_VALUES.read(store).select("node_id", "timestamp"), newest)
     with pytest.raises(SystemExit, match="takes no --lateness"):
         run("stream", "latest-values", "--lateness", 60)

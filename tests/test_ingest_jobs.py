@@ -1,16 +1,27 @@
 import pytest
 
-from gaugehouse.jobs import collect, ingest
+from gaugehouse.jobs import collect, ingest, registry
 from gaugehouse.jobs.loading import possible_rivals
 from gaugehouse.operators.batches import decide_batches, stamp_batches
 from gaugehouse.operators.discovery import DiscoveryLimits
 from gaugehouse.operators.readings import recent_readings
 from gaugehouse.operators.scans import TASK_LIMIT
 from gaugehouse.plans.context import scratch_store
-from gaugehouse.schemas import ALARMS, BROWSE_REFS, LIVE, NAMESPACES, NODES, OFFERED_READINGS, POLLS, SAMPLES, SERVERS
+from gaugehouse.schemas import (
+    ALARMS,
+    BROWSE_REFS,
+    LIVE,
+    NAMESPACES,
+    NODES,
+    OFFERED_READINGS,
+    POLLS,
+    SAMPLES,
+    SERVER_OFFERS,
+    SERVERS,
+)
 from gaugehouse.sources.landed import landed
 from tests.comparing import assert_same_rows
-from tests.rows import NOW, alarm, at, frame, offer, reading, server, values
+from tests.rows import NOW, alarm, at, frame, offer, reading, sample, server, values
 from tests.stopping import stopped_at_write
 
 
@@ -41,11 +52,36 @@ def test_every_sample_is_stored_or_quarantined_and_a_second_run_adds_no_reading(
     assert new_ids[0] > before.highest_id and len(set(new_ids)) == len(new_ids)
 
     ingest.ingest_sample_log(store, samples)
-    assert store.quarantine("samples").read().count() == quarantined.count()
     ingest.ingest_sample_log(store, samples.where("server_id = 1"))
+    assert store.quarantine("samples").read().count() == quarantined.count()
     assert_same_rows(store.table(LIVE).read(), before.read().unionByName(stored.select(*LIVE.columns)))
 
 
+@pytest.mark.parametrize("write", [1, 2, 3])
+def test_each_sample_of_a_growing_log_is_decided_once_wherever_a_load_stopped(spark, store, write):
+    log = [sample(1, NOW), sample(2, NOW), sample(3, at(days=-1), status_code=None), sample(4, at(seconds=1))]
+    with stopped_at_write(write):
+        ingest.ingest_sample_log(store, frame(spark, SAMPLES, log[:3]))
+    ingest.ingest_sample_log(store, frame(spark, SAMPLES, log))
+    assert values(store.table(LIVE).read(), "timestamp") == [NOW, at(seconds=1)]
+    assert values(store.quarantine("samples").read(), "sample_id", "outcome") == [(2, "conflict"), (3, "not_good")]
+
+
+@pytest.mark.parametrize("load", [lambda *given: ingest.append_readings(*given).outcomes, ingest.append_batches])
+def test_a_corrected_delivery_is_stored_and_a_repeated_one_is_reported(spark, store, load):
+    misplaced, corrected = offer(1, NOW, None, display_name="i=7"), offer(1, NOW, "i=7")
+    runs = (load(store, frame(spark, OFFERED_READINGS, [row])) for row in (misplaced, corrected, corrected))
+    assert [values(run, "outcome") for run in runs] == [["invalid"], ["stored"], ["repeated"]]
+    assert values(store.table(LIVE).read(), "node_id") == ["i=7"]
+
+
+def test_a_corrected_server_offer_is_stored(spark, store):
+    for column in ("server_uri", "endpoint_url"):
+        offers = frame(spark, SERVER_OFFERS, [{"offer_id": 1, "server_name": "Works", column: "tcp://7.example"}])
+        registry.register_servers(store, offers, NOW)
+    assert values(store.table(SERVERS).read(), "endpoint_url") == ["tcp://7.example"]
+
+
 def test_the_pairs_of_polls_go_to_the_table_or_the_quarantine(spark, store, awkward_fleet):
     outcomes = ingest.ingest_read_batches(store, landed(spark, awkward_fleet, POLLS)).outcomes
     assert values(store.table(LIVE).read(), "id") == values(outcomes.where("outcome = 'stored'"), "id")
@@ -61,19 +97,24 @@ def test_a_bad_reading_is_quarantined_with_its_reasons_and_stops_no_other(spark,
 
     outcomes = [row[1:] for row in values(load.outcomes, "row_id", "outcome", "id")]
     assert outcomes == [
-        *(("stored", 71), ("conflict", None), ("stored", 72), ("invalid", None), ("conflict", None), ("stored", 73))
+        *(("stored", 71), ("conflict", None), ("stored", 73), ("invalid", None), ("conflict", None), ("stored", 76))
     ]
     assert values(store.table(LIVE).read(), "id", "node_id")[:2] == [(70, "i=1"), (71, "x" * 200)]
     reasons = store.quarantine("readings").read().where("row_id = 5").first().reasons
     assert [tuple(reason) for reason in reasons] == [("node_id", "not_null"), ("quality", "too_long")]
 
 
-@pytest.mark.parametrize("broadcast_times, rivals", [(0, [2, 3, 4, 5]), (1, [2, 4, 5]), (3, [2, 4])])
-def test_only_the_busy_days_of_a_delivery_are_compared_in_full(spark, store, broadcast_times, rivals):
-    times = [None, at(days=-20), at(days=-9), at(days=-9, hours=1), NOW, at(hours=1)]
+@pytest.mark.parametrize("broadcast_times, rivals", [(0, [2, 3, 4, 5]), (2, [2, 4, 5]), (5, [2, 4])])
+def test_only_the_busy_times_of_a_delivery_are_compared_in_full(spark, configure, store, broadcast_times, rivals):
+    configure({"spark.sql.maxMetadataStringLength": 1000})
+    times = [None, at(days=-20), at(days=-9), at(days=-9, hours=1), NOW, at(hours=1), at(hours=-1), at(hours=3)]
     store.table(LIVE).append(frame(spark, LIVE, [reading(number, time) for number, time in enumerate(times)]))
-    offers = frame(spark, OFFERED_READINGS, [offer(1, None), offer(2, at(days=-9)), offer(3, NOW), offer(4, NOW)])
-    assert values(possible_rivals(store.table(LIVE), offers, broadcast_times), "id") == rivals
+    offered = [None, at(days=-9), at(days=-9, hours=2), NOW, NOW, at(hours=2)]
+    offers = frame(spark, OFFERED_READINGS, [offer(*numbered) for numbered in enumerate(offered)])
+    found = possible_rivals(store.table(LIVE), offers, broadcast_times)
+    assert values(found, "id") == rivals
+    pushed = "GreaterThanOrEqual(timestamp,2025-01-15T12:00)", "LessThanOrEqual(timestamp,2025-01-15T14:00)"
+    assert all(bound in found._jdf.queryExecution().executedPlan().toString() for bound in pushed)
 
 
 def test_the_clock_fills_a_timestamp_that_is_left_out(spark, store):

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from gaugehouse.functions.clock import moment
 from gaugehouse.operators import series
+from gaugehouse.operators.deadband import deadband_compression, list_entries, slice_measurements
 from gaugehouse.operators.keyed import join_lookup
-from gaugehouse.operators.numbering import assign_ids, number_rows
+from gaugehouse.operators.numbering import assign_ids, number_rows, stage_with_rising_ids
 from gaugehouse.operators.samples import to_live_rows
 from gaugehouse.operators.scans import scan_groups
 from gaugehouse.operators.slices import with_previous
@@ -103,6 +104,19 @@ def test_one_sensor_is_spread_over_many_tasks(configure, one_sensor, operation):
     assert largest_share(operation(one_sensor)) < 0.2
 
 
+def test_a_sensor_that_creeps_inside_its_band_sends_one_entry_to_the_task_of_its_series(one_sensor):
+    creeping = one_sensor.withColumn("max_value", F.lit(100 * ROWS))
+    assert list_entries(slice_measurements(creeping, 100)).agg(F.sum(F.size("places"))).first()[0] == 1
+    assert values(deadband_compression(creeping, 1000), "id") == list(range(0, ROWS, ROWS // 10 + 1))
+
+
+def test_rising_ids_rise_over_many_tasks_and_leave_few_gaps(spark, configure):
+    configure(NO_MERGED_PARTITIONS)
+    numbered = stage_with_rising_ids(spark.range(5000).select(F.xxhash64("id").alias("key")), ["key"])
+    ids = [number for _, number in values(numbered, "key", "id")]
+    assert ids == sorted(set(ids)) and ids[0] == 1 and ids[-1] < 2 * 5000
+
+
 def test_numbering_is_spread_over_many_tasks_even_if_all_rows_tie_at_first(configure, one_sensor):
     configure(NO_MERGED_PARTITIONS)
     numbered = number_rows(one_sensor, ["node_id", F.desc("id")], "number")

@@ -8,13 +8,15 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from gaugehouse.jobs.maintenance import compact, write_clustered, write_history
+from gaugehouse.jobs.maintenance import compact, file_counts, write_clustered, write_history
+from gaugehouse.plans import readings
 from gaugehouse.schemas import ARCHIVE, LIVE
 from gaugehouse.sources.landed import landed
 from gaugehouse.sources.scratch import scratch_folder
 from gaugehouse.sources.store import ConcurrentChange, Delivery
 from tests.comparing import assert_same_rows
 from tests.rows import NOW, at, frame, reading, values
+from tests.stopping import overtaken_at_write
 
 
 def folders_read(rows) -> set[str]:
@@ -27,10 +29,10 @@ def test_a_table_that_was_never_written_is_empty(store):
 
 
 def test_live_files_hold_one_day_each_sorted_by_node_and_time(spark, store, small_fleet):
-    readings = landed(spark, small_fleet, LIVE)
-    write_clustered(store, readings)
+    given = landed(spark, small_fleet, LIVE)
+    write_clustered(store, given)
     stored = store.table(LIVE).read()
-    assert_same_rows(stored, readings)
+    assert_same_rows(stored, given)
     for file in stored.inputFiles():
         rows = pq.ParquetFile(urlparse(file).path).read().to_pylist()
         keys = [(row["node_id"], row["timestamp"] or datetime.min) for row in rows]
@@ -44,6 +46,16 @@ def test_a_read_of_a_time_range_touches_only_its_days(spark, store):
     assert (values(found, "id"), folders_read(found)) == ([2], {"day=2025-01-16", "day=2025-01-17"})
 
 
+def test_lookups_and_recent_counts_do_not_open_other_days(spark, store):
+    rows = [reading(day, at(days=-day), display_name="OilPress") for day in (0, 10, 35)]
+    write_clustered(store, frame(spark, LIVE, rows))
+    # Made up for the test: the oldest day is corrupted, so that reading it would fail.
+    for file in Path(store.location).glob("live_data/*/day=2024-12-11/*.parquet"):
+        file.write_text("not Parquet")
+    assert folders_read(readings.top_producers(spark, store.location)) == {"day=2025-01-15"}
+    assert values(readings.lookup_series(spark, store.location), "id") == [10]
+
+
 def test_the_archive_is_split_by_year_and_writing_it_again_doubles_nothing(spark, store):
     times = [datetime(987, 6, 5), datetime(2023, 12, 31, 23, 59), datetime(2024, 1, 1), datetime(9999, 12, 31)]
     for _ in range(2):
@@ -63,7 +75,7 @@ def test_a_write_that_fails_changes_nothing(spark, store):
     assert_same_rows(store.table(LIVE).read(), rows)
 
 
-def test_of_two_jobs_that_change_a_table_at_once_the_second_fails(spark, store):
+def test_of_two_jobs_that_add_their_own_ids_at_once_the_second_fails(spark, store):
     first, second = store.table(LIVE), store.table(LIVE)
     first.append(frame(spark, LIVE, [reading(1, NOW)]))
     with pytest.raises(ConcurrentChange):
@@ -72,6 +84,24 @@ def test_of_two_jobs_that_change_a_table_at_once_the_second_fails(spark, store):
     assert len(store.table(LIVE).unused_folders()) == 1
 
 
+def test_of_two_jobs_that_rewrite_one_folder_or_claim_one_key_the_second_fails(spark, store):
+    row = frame(spark, LIVE, [reading(1, NOW)])
+    first, second = store.table(LIVE), store.table(LIVE)
+    first.insert(row)
+    with pytest.raises(ConcurrentChange):
+        second.insert(row)
+    first.rewrite(first.read(), first.folders())
+    with pytest.raises(ConcurrentChange):
+        second.rewrite(second.read(), second.folders())
+    assert values(store.table(LIVE).read(), "id") == [1]
+
+
+def test_the_newest_of_many_listings_is_found(store):
+    for number in range(40):
+        store.table(LIVE).commit(last=number)
+        assert store.table(LIVE).notes == {"last": number}
+
+
 def test_a_delivery_is_taken_once(spark, store):
     monday, first, second = Delivery("monday"), Delivery("feed", "first"), Delivery("feed", "second")
     for number, delivery in enumerate([monday, first, first, second, monday, second]):
@@ -95,6 +125,20 @@ def test_compacting_merges_only_crowded_days_and_adopted_files(spark, store, tmp
     assert (tmp_path / "old" / "_SUCCESS").exists()
 
 
+def test_compacting_aims_at_a_file_size_lets_appends_through_and_is_then_done(spark, store):
+    live, busy = store.table(LIVE), [reading(number, at(seconds=number), number**3) for number in range(3000)]
+    live.commit(live.write(frame(spark, LIVE, busy), files=12))
+    for number in (3000, 3001):
+        live.append(frame(spark, LIVE, [reading(number, None)]))
+    settings = file_counts(live).agg(F.max("bytes")).first()[0] // 3 + 1, 100
+
+    with overtaken_at_write(1, lambda: live.append(frame(spark, LIVE, [reading(3002, at(days=1))]))):
+        assert compact(store, LIVE, *settings) == 3
+    after = store.table(LIVE)
+    assert values(file_counts(after), "rows", "files") == [(1, 1), (2, 1), (3000, 3)]
+    assert values(after.read(), "id") == list(range(3003)) and compact(store, LIVE, *settings) == 0
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

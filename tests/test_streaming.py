@@ -8,6 +8,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from gaugehouse.jobs.registry import update_nodes
 from gaugehouse.operators.registry import SETTINGS
 from gaugehouse.operators.samples import READING_COLUMNS
 from gaugehouse.plans import streams_sql
@@ -18,7 +19,7 @@ from gaugehouse.streaming import jobs, transforms
 from gaugehouse.streaming.sinks import UNTIL_CAUGHT_UP, KeyedResult
 from tests.awkward import write_table
 from tests.comparing import assert_matches_sql
-from tests.rows import NOW, at, offer, reading, sample, values
+from tests.rows import NOW, at, frame, offer, reading, sample, values
 from tests.stopping import stopped_at_write
 
 
@@ -91,24 +92,37 @@ def test_metrics_and_sessions_resume(store, awkward_fleet, in_two_runs):
     assert_matches_sql(jobs.current_sessions(store), streams_sql.STREAM_SERVER_SESSIONS, awkward_fleet)
 
 
-@pytest.mark.parametrize("rewritten_rows", [1000, 10])
-def test_node_updates_resume(store, awkward_fleet, in_two_runs, rewritten_rows):
-    def start(changes):
-        return jobs.stream_node_updates(store, changes, UNTIL_CAUGHT_UP, lambda: NOW, rewritten_rows)
-
+def test_node_updates_resume(store, awkward_fleet, in_two_runs):
     store.table(NODES).adopt(landed_path(awkward_fleet, NODES))
-    in_two_runs(NODE_CHANGES, start)
-    registry = store.table(NODES).read() if rewritten_rows == 1000 else jobs.current_registry(store)
+    in_two_runs(NODE_CHANGES, lambda changes: jobs.stream_node_updates(store, changes, UNTIL_CAUGHT_UP, lambda: NOW))
+    registry = store.table(NODES).read()
     assert_matches_sql(registry.select("id", *SETTINGS, "updated_at"), streams_sql.STREAM_NODE_UPDATES, awkward_fleet)
 
 
+def test_each_micro_batch_of_edits_is_merged_at_once_into_only_its_buckets(spark, store, deliver):
+    def change(node: int, minute: int, name: str) -> list[dict]:
+        return [{"change_id": minute, "registry_id": node, "changed_at": at(minutes=minute), "display_name": name}]
+
+    def start(changes):
+        return jobs.stream_node_updates(store, changes, UNTIL_CAUGHT_UP)
+
+    store.table(NODES).append(frame(spark, NODES, [{"id": node, "node_id": "i=1"} for node in (1, 50_000_000)]))
+    deliver(NODE_CHANGES, change(1, 1, "streamed"), start)
+    assert values(store.table(NODES).read(), "id", "display_name") == [(1, "streamed"), (50_000_000, None)]
+    update_nodes(store, frame(spark, NODE_CHANGES, change(1, 2, "newer")), NOW)
+    before = set(store.table(NODES).folders())
+    deliver(NODE_CHANGES, change(50_000_000, 3, "far"), start)
+    assert values(store.table(NODES).read(), "id", "display_name") == [(1, "newer"), (50_000_000, "far")]
+    assert len(before & set(store.table(NODES).folders())) == 1
+
+
 def test_loading_the_live_table_resumes_between_its_two_writes(store, deliver):
     def start(samples):
         return jobs.stream_load_live(store, samples, UNTIL_CAUGHT_UP)
 
     with stopped_at_write(2):
         deliver(SAMPLES, [sample(1, NOW), sample(2, at(seconds=1), status_code=None)], start)
-    deliver(SAMPLES, [sample(0, NOW, v_double=9.0), sample(3, at(seconds=2))], start)
+    deliver(SAMPLES, [sample(0, NOW, v_double=9.0), sample(1, NOW), sample(3, at(seconds=2))], start)
     assert values(store.table(LIVE).read(), *READING_COLUMNS) == [
         ("i=1", "Unknown", "1.5", "Double", time, "Good") for time in (NOW, at(seconds=2))
     ]
