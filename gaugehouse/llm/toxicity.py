@@ -92,9 +92,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
 
 
 def _emphasis(text: Column) -> Column:
-    """How much a cue counts: more in a remark than in a long text, where it turns up by chance more easily."""
+    """How much a cue counts: more in a text that is shorter than a passage, where it turns up by chance less easily."""
     passages = F.coalesce(F.length(text), F.lit(0)) / _PASSAGE_CHARS
-    return F.least(F.greatest(passages, F.lit(0.1)), F.lit(4.0)) ** -0.25
+    return F.least(F.greatest(passages, F.lit(0.1)), F.lit(1.0)) ** -0.25
 
 
 def _find_cues(examples: DataFrame, n_toxic: int) -> list[str]:
