@@ -86,10 +86,10 @@ def split_by_bitmap(rows: DataFrame, key: Column, wanted: DataFrame) -> tuple[Da
 
 def bounded_sample(rows: DataFrame, key: Column, limit: int, stratum: Column | None = None) -> DataFrame:
     """At most ``limit`` rows to fit a model on, chosen by the hash of ``key``, about as many from each stratum."""
-    stratum = F.lit(0) if stratum is None else stratum
-    group, priority = unused_names(rows, "group", "priority")
-    strata = rows.groupBy(stratum.alias("stratum")).count().orderBy(F.desc("count"), "stratum").limit(limit).toArrow()
-    sized = attach(rows, [stratum], F.broadcast(rows.sparkSession.createDataFrame(strata)), group)
-    ranked = sized.withColumn(priority, uniform(key) * F.col(group)["count"]).drop(group)
-    chosen = ranked.where(F.col(priority) < limit / max(len(strata), 1))
-    return chosen.orderBy(priority).limit(limit).drop(priority)
+    group = F.xxhash64(F.lit(0) if stratum is None else stratum)
+    strata = rows.groupBy(group.alias("group")).count().orderBy(F.desc("count"), "group").limit(limit).collect()
+    if not strata:
+        return rows
+    sizes = F.expr(f"map({', '.join(f'{name}L, {size}L' for name, size in strata)})")
+    priority = uniform(key) * sizes[group]
+    return rows.where(priority < limit / len(strata)).orderBy(priority).limit(limit)
