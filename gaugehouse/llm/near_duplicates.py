@@ -4,12 +4,14 @@ Every two texts that share a bucket are either compared exactly or already known
 lists the pairs of a bucket:
 
 1. Equal texts become one node.
-2. Each node is compared with the pivot of each of its buckets. That settles a group of near copies of any size.
-3. In buckets that still hold several classes, a node is set aside if too few of its shingles occur in other classes
-   for it to reach the threshold. That settles a crowd of texts that merely share a passage.
+2. Each node is compared with the pivot of each of its buckets: the member that shares buckets with most others, and so
+   lies nearest the middle of its group. That settles a group of near copies of any size.
+3. In buckets that still hold several classes, a node is set aside if its class has too few shingles in common with
+   other classes for it to reach the threshold. That settles a crowd of texts that merely share a passage.
 4. The rest is compared in tiles of bounded size, except for the pairs inside a bucket's largest class.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -81,19 +83,22 @@ def _classify_texts(docs: DataFrame, likeness: Likeness, doc_id: str, text: str)
     use_small_batches(docs.sparkSession)
     rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"), _text_digest(text).alias("digest"))
     signed = rows.select("id", "digest", _signature(F.col("text"), likeness).alias("signature"))
-    size = likeness.band_size
-    bands = (F.xxhash64(F.lit(band), F.slice("signature", band * size + 1, size)) for band in range(likeness.bands))
-    distinct = signed.groupBy("digest", F.array(*bands).alias("buckets"))
+    size, values = likeness.band_size, F.col("signature.values")
+    bands = (F.xxhash64(F.lit(band), F.slice(values, band * size + 1, size)) for band in range(likeness.bands))
+    distinct = signed.groupBy("digest", "signature.n_shingles", F.array(*bands).alias("buckets"))
     counted = distinct.agg(F.min("id").alias("id"), F.count("*").alias("n_rows"))
     nodes = stage(counted.withColumn("node", F.monotonically_increasing_id()))
 
     placed = nodes.select("node", F.explode("buckets").alias("bucket"))
-    buckets = placed.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
-    members = stage(join_lookup(placed, stage(buckets.where(F.col("size") > 1)), ["bucket"], "inner"))
-    wanted = stage(nodes.select("digest", "node").join(members.select("node").distinct(), "node", "left_semi"))
+    shared = stage(placed.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1))
+    members = stage(join_lookup(placed, shared, ["bucket"], "inner"))
+    company = members.groupBy("node").agg(F.sum("size").alias("company"))
+    wanted = stage(nodes.select("node", "digest", "n_shingles").join(company, "node"))
     possible, _ = split_by_bitmap(rows.select("digest", "text"), F.col("digest"), wanted.select("digest"))
-    texts = stage(possible.dropDuplicates(["digest"]).join(wanted, "digest").select("node", "text"))
+    texts = stage(possible.dropDuplicates(["digest"]).join(wanted, "digest").select("node", "text", "n_shingles"))
 
+    pivot = F.max(F.struct("company", "node"))["node"].alias("pivot")
+    members = join_lookup(members, stage(members.join(wanted, "node").groupBy("bucket").agg(pivot)), ["bucket"])
     by_pivots = connected_components(_link_to_pivots(members, texts, likeness))
     others = members.where((F.col("size") > 2) & (F.col("node") != F.col("pivot")))
     labelled = relabel(others.select("bucket", "node", F.col("node").alias("label")), "label", by_pivots)
@@ -111,9 +116,10 @@ def _classify_texts(docs: DataFrame, likeness: Likeness, doc_id: str, text: str)
 def _signature(text: Column, likeness: Likeness) -> Column:
     def sign_chunk(texts: pa.Array) -> pa.Array:
         bags = shingle_bags(texts, likeness.shingle_words)
-        return list_array(list(bag_min_hashes(bags, likeness.bands * likeness.band_size)), np.int32)
+        values = list_array(list(bag_min_hashes(bags, likeness.bands * likeness.band_size)), np.int32)
+        return pa.StructArray.from_arrays([values, [bag.weights.sum() for bag in bags]], ["values", "n_shingles"])
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("values array<int>, n_shingles bigint")
     def sign(texts: pa.Array) -> pa.Array:
         return in_chunks(sign_chunk, texts)
 
@@ -132,7 +138,8 @@ def _link_to_pivots(members: DataFrame, texts: DataFrame, likeness: Likeness) ->
         return in_chunks(compare_chunk, own, pivots)
 
     pairs = members.where(F.col("node") != F.col("pivot")).select("node", "pivot").distinct()
-    both = join_lookup(join_lookup(pairs, texts, ["node"], "inner"), texts.toDF("pivot", "other"), ["pivot"], "inner")
+    pivots = texts.select(F.col("node").alias("pivot"), F.col("text").alias("other"))
+    both = join_lookup(join_lookup(pairs, texts, ["node"], "inner"), pivots, ["pivot"], "inner")
     return both.where(compare("text", "other") >= likeness.threshold).select("node", "pivot")
 
 
@@ -163,20 +170,20 @@ def _in_mixed_buckets(members: DataFrame) -> DataFrame:
 
 
 def _sharing_enough(suspects: DataFrame, likeness: Likeness) -> DataFrame:
-    """The suspects of whose shingles the threshold's share occurs under another label. No other can gain a link."""
-
-    def list_chunk(texts: pa.Array) -> pa.Array:
-        return list_array([bag.occurrences() for bag in shingle_bags(texts, likeness.shingle_words)], np.int64)
-
-    @F.arrow_udf("array<bigint>")
-    def list_shingles(texts: pa.Array) -> pa.Array:
-        return in_chunks(list_chunk, texts)
-
-    listed = suspects.select("node", "label", list_shingles("text").alias("shingles"))
-    held = listed.select("node", "label", F.size("shingles").alias("size"), F.explode_outer("shingles").alias("shingle"))
-    spread = held.groupBy("shingle").agg((F.min("label") != F.max("label")).alias("mixed"))
-    shared = join_lookup(held, spread.where("mixed"), ["shingle"], "left_semi").groupBy("node", "size").count()
-    return suspects.join(shared.where(F.col("count") / F.col("size") >= likeness.threshold), "node", "left_semi")
+    """The suspects whose label shares as many shingles with other labels as they would need for a link."""
+
+    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [bag.occurrences() for bag in shingle_bags(batch["text"], likeness.shingle_words)]
+            labels = np.repeat(batch["label"].to_numpy(), list(map(len, sets)))
+            pairs = pa.table({"label": labels, "shingle": np.concatenate(sets)})
+            yield from pairs.group_by(pairs.column_names, use_threads=False).aggregate([]).to_batches()
+
+    held = suspects.select("label", "text").mapInArrow(list_shingles, "label bigint, shingle bigint").distinct()
+    spread = held.groupBy("shingle").count().where(F.col("count") > 1)
+    shared = join_lookup(held, spread, ["shingle"], "inner").groupBy("label").count()
+    counted = join_lookup(suspects, shared, ["label"], "inner")
+    return counted.where(F.col("count") / F.col("n_shingles") >= likeness.threshold).select("node", "label", "text")
 
 
 def _deal_to_tiles(members: DataFrame, tile_texts: int) -> DataFrame:
