@@ -51,10 +51,10 @@ def strip_boilerplate(
     by_site = stage(found.groupBy("site").agg(F.collect_list("line_key").alias("keys")))
     common, lines, present = unused_names(pages, "common", "lines", "present")
     split = attach(pages, [F.col(site)], by_site, common).withColumn(lines, F.split(text, "\n"))
-    on_page = F.array_intersect(F.col(common)["keys"], F.transform(lines, _line_key))
+    on_page = F.sort_array(F.array_intersect(F.col(common)["keys"], F.transform(lines, _line_key)))
     marked = with_fields(split, F.struct(on_page.alias(present))).drop(common)
 
-    kept = F.filter(lines, lambda line: ~F.array_contains(present, _line_key(line)).eqNullSafe(True))
+    kept = F.filter(lines, lambda line: ~_holds(F.col(present), _line_key(line)))
     filtered = with_fields(marked, F.struct(kept.alias(present)))
     n_removed = F.coalesce(F.array_size(lines) - F.array_size(present), F.lit(0)).cast("bigint")
     counted = filtered.withColumn(count_as, n_removed) if count_as else filtered
@@ -64,3 +64,14 @@ def strip_boilerplate(
 def _line_key(line: Column) -> Column:
     trimmed = F.btrim(line, F.lit(_BLANKS))
     return F.when(trimmed != "", F.xxhash64(trimmed))
+
+
+def _holds(sorted_keys: Column, key: Column) -> Column:
+    """A binary search. Spark's own is linear, which would be quadratic on a long page that is mostly boilerplate."""
+
+    def advance(place: Column, level: Column) -> Column:
+        further = place + F.call_function("shiftleft", F.lit(1), level)
+        return F.when(F.get(sorted_keys, further) <= key, further).otherwise(place)
+
+    levels = F.sequence(F.log2(F.array_size(sorted_keys)).cast("int"), F.lit(0))
+    return (F.get(sorted_keys, F.aggregate(levels, F.lit(0), advance)) == key).eqNullSafe(True)

@@ -32,3 +32,9 @@ def test_odd_rows_all_come_back(spark, configure):
     expected = [(None, 0), ("", 0), ("\nown", 2), ("\n".join(long), len(long) - 1), ("", 1), ("", 1)]
     assert [(row["text"], row["n_removed"]) for row in rows_of(stripped)] == expected
     assert strip_boilerplate(documents(spark, [])).isEmpty()
+
+
+def test_a_page_may_hold_any_number_of_boilerplate_lines(spark):
+    texts = ["\n".join(f"shared {line}\nown {page} {line}" for line in range(50_001)) for page in range(3)]
+    expected = ["\n".join(text.split("\n")[1::2]) for text in texts]
+    assert [row["text"] for row in rows_of(strip_boilerplate(documents(spark, texts)))] == expected
