@@ -40,7 +40,7 @@ def collect_snapshot(
     """Store the latest sample of every discovered variable, if it is Good. Other requests are quarantined."""
     requests = _read_variables(resolve_node_ids(refs, namespaces), samples, now, limits)
     live = store.table(LIVE)
-    load = offer_rows(live, store.quarantine("requests"), requests, _REQUEST, now=now)
+    load = offer_rows(live, store.quarantine("requests"), requests, now=now)
     return Collection(load.outcomes, load.stored, _newest_rows(live, now))
 
 
@@ -80,7 +80,7 @@ def ingest_report(servers: DataFrame, refs: DataFrame, outcomes: DataFrame) -> D
 
 def _read_variables(refs: DataFrame, samples: DataFrame, now: datetime, limits: DiscoveryLimits) -> DataFrame:
     answers = read_snapshot(samples, stage(discover_variables(refs, limits)), now)
-    return to_live_rows(answers, *_REQUEST, quality_gate())
+    return to_live_rows(answers.orderBy(*_REQUEST), *_REQUEST, quality_gate())
 
 
 def _newest_rows(live: Table, now: datetime) -> list[Row]:

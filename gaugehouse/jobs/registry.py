@@ -15,6 +15,7 @@ from gaugehouse.operators.keyed import SERVER_NODE, all_present
 from gaugehouse.operators.numbering import assign_ids
 from gaugehouse.operators.registry import apply_updates, browsed_nodes, settings_history, stamped, winning_changes
 from gaugehouse.schemas import NODE_HISTORY, NODES, SERVERS
+from gaugehouse.session import side_by_side
 from gaugehouse.sources.scratch import checkpoint, stage
 from gaugehouse.sources.store import Store, Table
 
@@ -22,7 +23,7 @@ from gaugehouse.sources.store import Store, Table
 def register_servers(store: Store, offers: DataFrame, now: datetime, ids_above: int | None = None) -> Load:
     """Add the offered servers whose endpoint is new, in ``offer_id`` order. A registered server never changes."""
     servers, quarantine = store.table(SERVERS), store.quarantine("servers")
-    return offer_rows(servers, quarantine, offers, ["offer_id"], now=now, ids_above=ids_above)
+    return offer_rows(servers, quarantine, offers.orderBy("offer_id"), now=now, ids_above=ids_above)
 
 
 def update_nodes(store: Store, changes: DataFrame, now: datetime) -> DataFrame:
@@ -33,7 +34,7 @@ def update_nodes(store: Store, changes: DataFrame, now: datetime) -> DataFrame:
     registry = store.table(NODES)
     nodes = registry.read()
     known = nodes.select(F.col("id").alias("registry_id"), F.lit(True).alias("is_known"))
-    refused = checkpoint(
+    refused = (
         mark_invalid(changes, NODES)
         .join(known, "registry_id", "left")
         .withColumn("outcome", F.coalesce("outcome", F.when(F.col("is_known").isNull(), "unknown_id")))
@@ -42,8 +43,11 @@ def update_nodes(store: Store, changes: DataFrame, now: datetime) -> DataFrame:
         .distinct()
         .transform(with_reasons, NODES)
     )
-    _report(store.quarantine("node_changes"), refused)
-    registry.rewrite(apply_updates(nodes, stamped(winning_changes(changes), now)), registry.folders())
+    with side_by_side(store.spark) as start:
+        updated = start(registry.write, apply_updates(nodes, stamped(winning_changes(changes), now)))
+        refused = checkpoint(refused)
+        _report(store.quarantine("node_changes"), refused)
+    registry.commit(updated.result(), replaced=registry.folders(), adds_rows=False)
     return refused
 
 

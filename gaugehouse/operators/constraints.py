@@ -4,7 +4,7 @@ Parquet enforces none of them. These functions mark or split off the rows that b
 stops the others.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -45,34 +45,31 @@ def _as_stored(field: Field) -> Column:
 
 def is_valid(rows: DataFrame, spec: TableSpec) -> Column:
     """Whether a row keeps the rules of all the table's columns that ``rows`` has."""
-    valid = F.lit(True)
-    for _, _, is_broken in _column_rules(rows, spec):
-        valid &= ~is_broken
-    return valid
+    return F.expr(" AND ".join(f"NOT ({is_broken})" for _, _, is_broken in _column_rules(rows, spec)) or "true")
 
 
 def violations(rows: DataFrame, spec: TableSpec) -> Column:
     """The rules that a row breaks, as an array of structs of ``column_name`` and ``rule``."""
-    findings = [
-        F.when(is_broken, F.struct(F.lit(column).alias("column_name"), F.lit(rule).alias("rule")))
+    findings = (
+        f"CASE WHEN {is_broken} THEN struct('{column}' AS column_name, '{rule}' AS rule) END"
         for column, rule, is_broken in _column_rules(rows, spec)
-    ]
-    return F.array_compact(F.array(*findings))
+    )
+    return F.expr(f"array_compact(array({', '.join(findings)}))")
 
 
-def _column_rules(rows: DataFrame, spec: TableSpec) -> list[tuple[str, str, Column]]:
-    rules = []
+def _column_rules(rows: DataFrame, spec: TableSpec) -> Iterator[tuple[str, str, str]]:
+    """Each rule's column and name, and as SQL the condition under which it is broken."""
     for field in spec.fields:
-        if field.name not in rows.columns:
+        name = field.name
+        if name not in rows.columns:
             continue
-        value = F.col(field.name)
         if field.required:
-            rules.append((field.name, "not_null", value.isNull()))
+            yield name, "not_null", f"{name} IS NULL"
         if field.length:
-            rules.append((field.name, "too_long", value.isNotNull() & (F.length(F.rtrim(value)) > field.length)))
+            yield name, "too_long", f"{name} IS NOT NULL AND length(rtrim({name})) > {field.length}"
         if isinstance(field.type, DecimalType):
-            rules.append((field.name, "out_of_range", value.isNotNull() & value.try_cast(field.type).isNull()))
-    return rules
+            fitted = f"try_cast({name} AS {field.type.simpleString()})"
+            yield name, "out_of_range", f"{name} IS NOT NULL AND {fitted} IS NULL"
 
 
 def check_columns(rows: DataFrame, spec: TableSpec, key: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Row numbers and surrogate ids over a whole table, without passing it through one task."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -41,15 +41,11 @@ def assign_ids(rows: DataFrame, order: Sequence[Column | str], above: int) -> Da
     return number_rows(rows, order, "_number").withColumn("id", F.col("_number") + above).drop("_number")
 
 
-def stage_with_rising_ids(
-    rows: DataFrame, order: Sequence[str], watch: Callable[[DataFrame], DataFrame] = lambda rows: rows
-) -> DataFrame:
-    """Stage rows with an ``id`` that starts at 1 and rises in ``order``. Gaps are allowed, which saves a pass.
+def stage_with_rising_ids(in_order: DataFrame) -> DataFrame:
+    """Stage sorted rows with an ``id`` that starts at 1 and rises in their order. Gaps are allowed, which saves a pass.
 
-    The rows are sorted into ranges of about equal size, and each range gets as many ids as the longest needs.
-    ``watch`` may observe the rows as they are written.
+    Sorting leaves the rows in ranges of about equal size, and each range gets as many ids as the longest needs.
     """
-    in_order = watch(rows.repartitionByRange(*order).sortWithinPartitions(*order))
     places = {"_range": F.spark_partition_id(), "id": F.monotonically_increasing_id() % _PLACES_PER_PARTITION + 1}
     written = Observation()
     staged = stage(in_order.withColumns(places).observe(written, F.max("id").alias("longest")))

@@ -1,7 +1,10 @@
 """A Spark session with the settings that suit this library."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -19,6 +22,12 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every column expression more than doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With a class loader per session, all generated code is compiled again for each stream and looked up remotely.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # One load generates more classes than Spark keeps by default, so every micro-batch would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Each adaptive step describes its plan to listeners, by default at great length.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 
@@ -37,3 +46,13 @@ def runs_in_one_process(spark: SparkSession) -> bool:
 def broadcast_limit(spark: SparkSession) -> int:
     """The size in bytes up to which the session allows a table to be broadcast."""
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+@contextmanager
+def side_by_side(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+    """Gives a function that starts an action beside the caller's own, so that small writes fill idle executors.
+
+    Such actions are cancelled along with the caller's, and have all ended when the block does.
+    """
+    with ThreadPoolExecutor() as threads:
+        yield lambda action, *arguments: threads.submit(inheritable_thread_target(spark)(action), *arguments)

@@ -194,17 +194,18 @@ class Table:
         """Like `replace`, for rows that all come from these folders. Others may add rows in the meantime."""
         self.commit(self.write(rows), replaced=folders, delivery=delivery, adds_rows=False, **notes)
 
-    def insert(self, rows: DataFrame, *beside: Written, above: int | None = None, keyed: bool = True, **change) -> int:
-        """Add rows whose ids count from 1, and return the number by which these were raised to make them new.
+    def insert(
+        self, rows: DataFrame, commit: Callable[[Written], None], above: int | None = None, keyed: bool = True
+    ) -> int:
+        """Write and ``commit`` rows whose ids count from 1. Returns the number by which these were raised to be new.
 
         They are raised past the table's highest id, and past ``above``. If another job adds rows first, these are
-        written again under new ids, unless they are ``keyed`` and that job took one of their unique keys. The rest of
-        the ``change`` is as in `commit`.
+        written again under new ids, unless they are ``keyed`` and that job took one of their unique keys.
         """
         while True:
             shift, known = self.highest_id if above is None else max(self.highest_id, above), set(self.folders())
             try:
-                self.commit(self.write(rows.withColumn("id", F.col("id") + shift)), *beside, **change)
+                commit(self.write(rows.withColumn("id", F.col("id") + shift)))
                 return shift
             except ConcurrentAddition:
                 added = self.read([folder for folder in self.folders() if folder not in known])

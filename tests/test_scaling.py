@@ -112,7 +112,7 @@ def test_a_sensor_that_creeps_inside_its_band_sends_one_entry_to_the_task_of_its
 
 def test_rising_ids_rise_over_many_tasks_and_leave_few_gaps(spark, configure):
     configure(NO_MERGED_PARTITIONS)
-    numbered = stage_with_rising_ids(spark.range(5000).select(F.xxhash64("id").alias("key")), ["key"])
+    numbered = stage_with_rising_ids(spark.range(5000).select(F.xxhash64("id").alias("key")).orderBy("key"))
     ids = [number for _, number in values(numbered, "key", "id")]
     assert ids == sorted(set(ids)) and ids[0] == 1 and ids[-1] < 2 * 5000
 

@@ -87,9 +87,9 @@ def test_of_two_jobs_that_add_their_own_ids_at_once_the_second_fails(spark, stor
 def test_of_two_jobs_that_rewrite_one_folder_or_claim_one_key_the_second_fails(spark, store):
     row = frame(spark, LIVE, [reading(1, NOW)])
     first, second = store.table(LIVE), store.table(LIVE)
-    first.insert(row)
+    first.insert(row, first.commit)
     with pytest.raises(ConcurrentChange):
-        second.insert(row)
+        second.insert(row, second.commit)
     first.rewrite(first.read(), first.folders())
     with pytest.raises(ConcurrentChange):
         second.rewrite(second.read(), second.folders())
