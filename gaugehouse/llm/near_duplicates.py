@@ -150,7 +150,7 @@ def _link_remaining(members: DataFrame, texts: DataFrame, likeness: Likeness) ->
         return unsettled.select("node", "label")
     suspects = texts.join(unsettled.select("node", "label").distinct(), "node")
     viable = stage(_sharing_enough(stage(suspects), likeness))
-    weight = F.greatest(F.octet_length("text") / likeness.tile_text_bytes, F.lit(1.0)).alias("weight")
+    weight = F.greatest(F.ceil(F.octet_length("text") / likeness.tile_text_bytes), F.lit(1)).alias("weight")
     tiled = _deal_to_tiles(stage(unsettled.join(viable.select("node", weight), "node")), likeness.tile_texts)
 
     def link_tile(tile: pa.Table) -> pa.Table:
@@ -161,7 +161,7 @@ def _link_remaining(members: DataFrame, texts: DataFrame, likeness: Likeness) ->
         return pa.table({"label": labels, "root": roots}).filter(labels != roots)
 
     filled = join_lookup(tiled, viable, ["node"], "inner")
-    return filled.groupBy("bucket", "low", "high").applyInArrow(link_tile, "label bigint, root bigint")
+    return filled.groupBy("largest", "low", "high").applyInArrow(link_tile, "label bigint, root bigint")
 
 
 def _in_mixed_buckets(members: DataFrame) -> DataFrame:
@@ -179,7 +179,7 @@ def _sharing_enough(suspects: DataFrame, likeness: Likeness) -> DataFrame:
             pairs = pa.table({"label": labels, "shingle": np.concatenate(sets)})
             yield from pairs.group_by(pairs.column_names, use_threads=False).aggregate([]).to_batches()
 
-    held = suspects.select("label", "text").mapInArrow(list_shingles, "label bigint, shingle bigint").distinct()
+    held = stage(suspects.select("label", "text").mapInArrow(list_shingles, "label bigint, shingle bigint").distinct())
     spread = held.groupBy("shingle").count().where(F.col("count") > 1)
     shared = join_lookup(held, spread, ["shingle"], "inner").groupBy("label").count()
     counted = join_lookup(suspects, shared, ["label"], "inner")
@@ -187,22 +187,25 @@ def _sharing_enough(suspects: DataFrame, likeness: Likeness) -> DataFrame:
 
 
 def _deal_to_tiles(members: DataFrame, tile_texts: int) -> DataFrame:
-    """``bucket, low, high, node``: the tiles in which each member meets the others of its bucket.
+    """``largest, low, high, node``: the tiles in which each member meets the others of its buckets.
 
-    A bucket is cut into blocks: first those of its strays, then those of its largest class. A tile is a block of
-    strays (``low``) with itself or with a later block (``high``).
+    Buckets with the same ``largest`` class are pooled, so that this class travels once and not once per band. A pool
+    is cut into blocks: first those of its strays, then those of that class. A tile is a block of strays (``low``) with
+    itself or with a later block (``high``).
     """
-    classes = members.groupBy("bucket", "label").agg(F.sum(F.ceil("weight")).alias("weight"))
-    layouts = classes.groupBy("bucket").agg(
-        F.max(F.struct("weight", "label"))["label"].alias("largest"),
-        F.ceil((F.sum("weight") - F.max("weight")) / tile_texts).alias("stray_blocks"),
-        F.ceil(F.max("weight") / tile_texts).alias("main_blocks"),
-    )
-    strays, main, ticket = F.col("stray_blocks"), F.col("main_blocks"), F.xxhash64("node")
-    laid_out = join_lookup(members, layouts.where(strays > 0), ["bucket"], "inner")
-    is_stray = F.col("label") != F.col("largest")
-    block = F.when(is_stray, F.pmod(ticket, strays)).otherwise(strays + F.pmod(ticket, main)).alias("block")
+    classes = members.groupBy("bucket", "label").count().groupBy("bucket")
+    mixed = classes.agg(F.max(F.struct("count", "label"))["label"].alias("largest"), F.count("*").alias("classes"))
+    placed = join_lookup(members, mixed.where(F.col("classes") > 1), ["bucket"], "inner")
+    pooled = stage(placed.select("largest", "node", "label", "weight").distinct())
+
+    def blocks(rows: Column) -> Column:
+        return F.ceil(F.sum(F.when(rows, F.col("weight"))) / tile_texts)
+
+    is_stray, strays, main = F.col("label") != F.col("largest"), F.col("stray_blocks"), F.col("main_blocks")
+    layouts = pooled.groupBy("largest").agg(blocks(is_stray), blocks(~is_stray))
+    laid_out = join_lookup(pooled, layouts.toDF("largest", "stray_blocks", "main_blocks"), ["largest"], "inner")
+    block = F.when(is_stray, F.pmod(F.xxhash64("node"), strays)).otherwise(strays + F.pmod(F.xxhash64("node"), main))
     partners = F.sequence(F.lit(0), F.when(is_stray, strays + main).otherwise(strays) - 1)
-    paired = laid_out.select("bucket", "node", block, F.explode(partners).alias("partner"))
+    paired = laid_out.select("largest", "node", block.alias("block"), F.explode(partners).alias("partner"))
     sides = F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")
-    return paired.select("bucket", *sides, "node")
+    return paired.select("largest", *sides, "node")
