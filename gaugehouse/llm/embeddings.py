@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from gaugehouse.llm.arrays import list_array
 from gaugehouse.llm.components import connected_components, relabel, spanning_links
 from gaugehouse.llm.frames import bounded_sample, digest
-from gaugehouse.llm.quantiser import Quantiser, fit_quantiser, to_width, unit_vectors
+from gaugehouse.llm.quantiser import Quantiser, fit_quantiser, to_width, unit_vectors, useful_sample_size
 from gaugehouse.operators.keyed import join_lookup
 from gaugehouse.sources.scratch import stage
 
@@ -85,11 +85,11 @@ def _search(nodes: DataFrame, search: Search) -> DataFrame:
     usual = sized.groupBy("length").count().orderBy(F.desc("count"), "length").first()
     if usual is None:
         return nodes.select("node", F.col("node").alias("root"), F.col("copies").alias("n_links"))
-    length, count = usual
-    candidates = sized.where(F.col("length") == length).select("vector")
-    sample = bounded_sample(candidates, F.col("vector"), max(search.sample_values // length, 64)).toArrow()
+    length, n_lists = usual["length"], usual["count"] / search.list_size
+    limit = min(useful_sample_size(n_lists), max(search.sample_values // length, 64))
+    sample = bounded_sample(sized.where(F.col("length") == length).select("vector"), F.col("vector"), limit).toArrow()
     units = unit_vectors(_matrix(sample["vector"]))
-    quantiser = fit_quantiser(units, count / search.list_size, search.threshold, search.recall, search.seed)
+    quantiser = fit_quantiser(units, n_lists, search.threshold, search.recall, search.seed)
 
     indexed = stage(sized.withColumn("entry", _index_entry(F.col("vector"), quantiser)))
     tiles = _deal_to_tiles(indexed.select(*sized.columns, "entry.*"), search.tile_values)

@@ -71,6 +71,11 @@ def to_width(units: np.ndarray, width: int) -> np.ndarray:
     return np.pad(units[:, :width], [(0, 0), (0, max(width - units.shape[1], 0))]).astype(np.float32)
 
 
+def useful_sample_size(n_lists: float) -> int:
+    """More vectors than this would not make the centroids better."""
+    return _POINTS_PER_CENTROID * max(math.ceil(math.sqrt(n_lists)), _CODEWORDS)
+
+
 def fit_quantiser(sample: np.ndarray, n_lists: float, threshold: float, recall: float, seed: int) -> Quantiser:
     """Learn the centroids from unit vectors, and choose as many probes as reach ``recall`` right at ``threshold``."""
     random = np.random.default_rng(seed)
@@ -115,7 +120,7 @@ def _nearest(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
 
 def _k_means(points: np.ndarray, n_subspaces: int, size: int, random: np.random.Generator) -> np.ndarray:
     """Lloyd's algorithm in each subspace. A centroid that loses all its points stays where it is."""
-    points = random.permutation(points)[: _POINTS_PER_CENTROID * max(size, _CODEWORDS)]
+    points = random.permutation(points)
     parts = points.reshape(len(points), n_subspaces, -1).transpose(1, 0, 2)
     centroids = parts[:, :size].copy()
     for _ in range(_K_MEANS_STEPS):
