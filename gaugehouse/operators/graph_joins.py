@@ -101,11 +101,23 @@ def next_loops(edges: DataFrame) -> Step:
 
 
 def _without_loose_ends(edges: DataFrame) -> DataFrame:
-    """Drop the edges from a top or to a leaf, which are most edges of a hierarchy and lie on no loop."""
-    children = edges.select(*SERVER_NODE).distinct()
+    """Drop the edges to a leaf, and those of trees that hang from a top. They are most edges, and lie on no loop.
+
+    Each node points to its only parent, or else to itself. Doubling the pointers drops the nodes that come to a top.
+    """
+    only_parent = F.when(F.min("parent_id") == F.max("parent_id"), F.min("parent_id")).otherwise(F.col("node_id"))
+    held, size = stage(edges.groupBy(*SERVER_NODE).agg(only_parent.alias("up"))), None
+    while size != (size := held.count()):
+        held = _twice_as_far(held)
     parents = edges.select("server_id", F.col("parent_id").alias("node_id")).distinct()
     to_parents = join_lookup(edges, parents, SERVER_NODE, "left_semi")
-    return stage(join_lookup(to_parents, _as_parents(children), _SERVER_PARENT, "left_semi"))
+    return stage(join_lookup(to_parents, _as_parents(held), _SERVER_PARENT, "left_semi"))
+
+
+def _twice_as_far(ancestors: DataFrame) -> DataFrame:
+    """Follow each node's pointer ``up`` once more. A node whose ancestor has no pointer is left out."""
+    further = join_lookup(ancestors, ancestors.toDF("server_id", "up", "further"), ["server_id", "up"], "inner")
+    return stage(further.select(*SERVER_NODE, F.col("further").alias("up")))
 
 
 def _least_labels(edges: DataFrame) -> DataFrame:
@@ -190,8 +202,7 @@ def _sum_trees(units: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame
     while not ancestors.isEmpty():
         handed = join_lookup(gathered, ancestors, SERVER_NODE, "inner").select("server_id", "up", *gathered.columns[2:])
         gathered = stage(gathered.union(handed).groupBy(*SERVER_NODE, "exit").agg(*_sums()))
-        further = join_lookup(ancestors, ancestors.toDF("server_id", "up", "further"), ["server_id", "up"], "inner")
-        ancestors = stage(further.select(*SERVER_NODE, F.col("further").alias("up")))
+        ancestors = _twice_as_far(ancestors)
     trees = gathered.where(F.col("exit").isNull()).select(*SERVER_NODE, *_COUNTS)
     return trees, gathered.where(all_present("exit")).select(*SERVER_NODE, "exit").toDF(*EDGE)
 
