@@ -49,6 +49,15 @@ def test_pairs_right_at_the_threshold_are_found_among_many_lists_and_none_below_
     assert all(row["kept"] == (row["vec_id"] == row["component_id"]) for row in rows)
 
 
+def test_a_crowd_that_is_most_of_the_corpus_loses_no_link(spark):
+    random = np.random.default_rng(1)
+    others = unit_vectors(random.normal(size=(1500, 64)))
+    values = np.concatenate([others, turned(np.repeat(others[:1], 4500, axis=0), 0.995, random)])
+    rows = rows_of(near_duplicate_vectors(vectors(spark, values), Search(list_size=8)), "vec_id")
+    assert [row["n_links"] for row in rows] == plain_links(values).sum(axis=1).tolist()
+    assert [row["vec_id"] for row in rows if row["kept"]] == list(range(1500))
+
+
 def test_odd_vectors_link_with_nothing_and_chains_are_followed(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 0.0]] * 2
     chain = [[math.cos(0.3 * step), math.sin(0.3 * step)] for step in range(4)]
