@@ -30,12 +30,12 @@ class Search:
     """When vectors are near copies, and how to look for them.
 
     The index is fitted on a sample of at most ``sample_values`` numbers, and has a list per ``list_size`` vectors.
-    A query probes enough lists to find ``recall`` of the partners that are right at the threshold. More pairs than
-    that are found, since either partner may find the other. A tile holds about ``tile_values`` numbers on each side.
+    Queries probe enough lists to find ``recall`` of the pairs that are right at the threshold, and more of closer ones.
+    A tile holds about ``tile_values`` numbers on each side.
     """
 
     threshold: float = 0.95
-    recall: float = 0.97
+    recall: float = 0.995
     list_size: int = 1024
     sample_values: int = 1 << 22
     tile_values: int = 1 << 20
@@ -109,8 +109,8 @@ def _index_entry(vector: Column, quantiser: Quantiser) -> Column:
             for length in np.unique(lengths):
                 alike = lengths == length
                 points[alike] = to_width(unit_vectors(_matrix(block.filter(alike))), quantiser.width)
-            probed = quantiser.nearest_lists(points)
-            code, error = quantiser.encode(quantiser.residuals(points, probed[:, 0]))
+            probed = quantiser.probed_lists(points)
+            code, error = quantiser.encode(quantiser.residuals(points, np.array([own[0] for own in probed])))
             lists.extend(probed)
             codes.extend(code)
             errors.append(error)
@@ -138,17 +138,20 @@ def _deal_to_tiles(indexed: DataFrame, tile_values: int) -> DataFrame:
     answering = F.transform(F.sequence(F.lit(0), F.col("query_blocks") - 1), lambda block: tile(block, as_member))
     dealt = laid_out.select("*", F.inline(F.when(at_home, F.array_union(asking, answering)).otherwise(asking)))
     roles = {"is_query": F.col("query_block") == as_query, "is_member": at_home & (F.col("member_block") == as_member)}
-    return dealt.withColumns(roles).drop("rank", "query_blocks", "member_blocks")
+    of_members = {name: F.when(roles["is_member"], F.col(name)) for name in ("lists", "code", "error")}
+    slimmed = dealt.withColumns({**roles, **of_members, "home": F.col("lists")[0]})
+    return slimmed.drop("rank", "query_blocks", "member_blocks")
 
 
 def _search_tile(tile: pa.Table, quantiser: Quantiser, threshold: float) -> pa.Table:
-    nodes, copies, lists = tile["node"].to_numpy(), tile["copies"].to_numpy(), _matrix(tile["lists"])
+    nodes, copies, homes = (tile[name].to_numpy() for name in ("node", "copies", "home"))
     units = unit_vectors(_matrix(tile["vector"]))
     residuals = quantiser.residuals(to_width(units, quantiser.width), tile["list"][0].as_py())
     queries, members = (np.flatnonzero(tile[role].to_numpy()) for role in ("is_query", "is_member"))
-    codes = _matrix(tile["code"]).view(np.uint8)[members]
+    entries = tile.select(["lists", "code", "error"]).take(members)
+    codes = pc.list_flatten(entries["code"]).to_numpy().view(np.uint8).reshape(len(members), len(quantiser.fine))
     # By the triangle inequality, no partner is further from a member's code than this. So the codes lose no pair.
-    reach = (math.sqrt(2 - 2 * threshold) + tile["error"].to_numpy()[members, None]) ** 2 + _SLACK
+    reach = (math.sqrt(2 - 2 * threshold) + entries["error"].to_numpy()[:, None]) ** 2 + _SLACK
 
     everyone = np.arange(len(tile))
     roots, n_links = everyone, np.zeros(len(tile), np.int64)
@@ -161,14 +164,21 @@ def _search_tile(tile: pa.Table, quantiser: Quantiser, threshold: float) -> pa.T
         member, query = members[rows][row], block[columns][column]
         np.add.at(n_links, query, copies[member])
         # A member that does not probe the query's list will not find this link itself.
-        home, unaware = lists[query, 0], np.ones(len(query), bool)
-        for probed in lists.T:
-            unaware &= probed[member] != home
+        unaware = ~_probes(entries["lists"], homes[block[columns]])[rows][row, column]
         np.add.at(n_links, member[unaware], copies[query[unaware]])
         roots = spanning_links(roots[member], roots[query], len(tile))[roots]
     has_links = (n_links > 0) | (roots != everyone)
     return pa.table({"node": nodes, "root": nodes[roots], "n_links": n_links}).filter(has_links)
 
 
+def _probes(probed: pa.ChunkedArray, lists: np.ndarray) -> np.ndarray:
+    """Whether each row of ``probed`` holds each of ``lists``."""
+    row, held = pc.list_parent_indices(probed).to_numpy(), pc.list_flatten(probed).to_numpy()
+    distinct, column = np.unique(lists, return_inverse=True)
+    wanted, holds = np.isin(held, distinct), np.zeros((len(probed), len(distinct)), bool)
+    holds[row[wanted], np.searchsorted(distinct, held[wanted])] = True
+    return holds[:, column]
+
+
 def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)

@@ -5,7 +5,7 @@ only two thousand centroids, and finding a vector's lists stays cheap however la
 """
 
 import math
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 
@@ -15,32 +15,33 @@ _CODEWORDS = 256
 _POINTS_PER_CENTROID = 32
 _K_MEANS_STEPS = 8
 _CALIBRATION_PAIRS = 2000
-_MAX_PROBES = 1024
+_POINTS_PER_BLOCK = 256
 
 
 @dataclass(frozen=True)
 class Quantiser:
-    """``coarse`` and ``fine`` hold centroids by subspace. A query searches its ``probes`` nearest lists."""
+    """``coarse`` and ``fine`` hold centroids by subspace.
+
+    A query searches every list whose centre, in squared distance, is at most ``margin`` further away than that of its
+    own. So it needs one list in the middle of a cell, and gets as many as meet there in a corner.
+    """
 
     coarse: np.ndarray
     fine: np.ndarray
-    probes: int
+    margin: float
 
     @property
     def width(self) -> int:
         return len(self.fine) * SUBSPACE_SIZE
 
-    def nearest_lists(self, points: np.ndarray) -> np.ndarray:
-        """The lists that each point probes. The first is its own."""
-        distances = _distances(points, self.coarse)
-        order = np.argsort(distances, axis=2, kind="stable")[:, :, : self.probes]
-        ranked = np.take_along_axis(distances, order, axis=2)
-        # At least i * j lists are as near as the one made of the i-th and the j-th nearest halves.
-        ranks = np.arange(1, order.shape[2] + 1)
-        first, second = np.nonzero(np.outer(ranks, ranks) <= self.probes)
-        best = np.argsort(ranked[0][:, first] + ranked[1][:, second], axis=1, kind="stable")[:, : self.probes]
-        halves = np.take_along_axis(order[0], first[best], 1), np.take_along_axis(order[1], second[best], 1)
-        return halves[0] * self.coarse.shape[1] + halves[1]
+    def probed_lists(self, points: np.ndarray) -> list[np.ndarray]:
+        """The lists that each point probes, nearest first. The first is its own."""
+        first_gaps, second_gaps = _gaps(points, self.coarse)
+        point, first = np.nonzero(first_gaps <= self.margin)
+        gaps = first_gaps[point, first, None] + second_gaps[point]
+        pair, second = np.nonzero(gaps <= self.margin)
+        lists = (first[pair] * self.coarse.shape[1] + second)[np.lexsort((gaps[pair, second], point[pair]))]
+        return np.split(lists, np.cumsum(np.bincount(point[pair]))[:-1])
 
     def residuals(self, points: np.ndarray, lists: np.ndarray | int) -> np.ndarray:
         first, second = np.divmod(lists, self.coarse.shape[1])
@@ -77,26 +78,33 @@ def useful_sample_size(n_lists: float) -> int:
 
 
 def fit_quantiser(sample: np.ndarray, n_lists: float, threshold: float, recall: float, seed: int) -> Quantiser:
-    """Learn the centroids from unit vectors, and choose as many probes as reach ``recall`` right at ``threshold``."""
-    random = np.random.default_rng(seed)
+    """Learn the centroids from unit vectors, and choose the margin that reaches ``recall`` right at ``threshold``."""
+    random, sample = np.random.default_rng(seed), _without_near_copies(sample, threshold)
     width = SUBSPACE_SIZE * math.ceil(sample.shape[1] / SUBSPACE_SIZE)
     points = to_width(sample, width)
     coarse = _k_means(points, 2, min(math.ceil(math.sqrt(n_lists)), len(points) // _POINTS_PER_CENTROID + 1), random)
-    lists_only = Quantiser(coarse, np.empty(0), 1)
+    lists_only = Quantiser(coarse, np.empty(0), 0.0)
     residuals = lists_only.residuals(points, _own_lists(lists_only, points))
     fine = _k_means(residuals, width // SUBSPACE_SIZE, min(_CODEWORDS, len(points)), random)
 
-    # Each trial turns a vector by the threshold's angle in a random direction, and looks up the list of the result.
+    # Each trial turns a vector by the threshold's angle in a random direction. Either of the two may find the other.
     trials = sample[random.integers(len(sample), size=_CALIBRATION_PAIRS)]
     aside = random.normal(size=trials.shape)
     aside -= trials * (aside * trials).sum(axis=1, keepdims=True)
     aside /= np.linalg.norm(aside, axis=1, keepdims=True) + 1e-12
-    partners = _own_lists(lists_only, to_width(threshold * trials + math.sqrt(1 - threshold**2) * aside, width))
-    widest = Quantiser(coarse, fine, min(coarse.shape[1] ** 2, _MAX_PROBES))
-    pieces = zip(np.array_split(to_width(trials, width), 8), np.array_split(partners, 8))
-    found_at = sum((widest.nearest_lists(some) == wanted[:, None]).sum(axis=0) for some, wanted in pieces)
-    enough = int(np.searchsorted(np.cumsum(found_at), recall * len(trials))) + 1
-    return replace(widest, probes=min(enough, widest.probes))
+    pairs = trials, threshold * trials + math.sqrt(1 - threshold**2) * aside
+    gaps = np.stack([_gaps(to_width(side, width), coarse) for side in pairs])
+    to_partner = np.take_along_axis(gaps, gaps.argmin(axis=3, keepdims=True)[::-1], axis=3).sum(axis=1)
+    return Quantiser(coarse, fine, float(np.quantile(to_partner.min(axis=0), recall, method="higher")))
+
+
+def _without_near_copies(units: np.ndarray, threshold: float) -> np.ndarray:
+    """The vectors with no near copy before them. Centroids inside a crowd would only cut its links apart."""
+    points, is_first = units.astype(np.float32), []
+    for start in range(0, len(points), _POINTS_PER_BLOCK):
+        stop = start + _POINTS_PER_BLOCK
+        is_first.append(~np.tril(points[start:stop] @ points[:stop].T >= threshold, start - 1).any(axis=1))
+    return units[np.concatenate(is_first)]
 
 
 def _own_lists(quantiser: Quantiser, points: np.ndarray) -> np.ndarray:
@@ -113,8 +121,14 @@ def _distances(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     return distances
 
 
+def _gaps(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    """How far each of `_distances` exceeds that to the nearest centroid."""
+    distances = _distances(points, centroids)
+    return distances - distances.min(axis=2, keepdims=True)
+
+
 def _nearest(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
-    blocks = (points[start : start + 256] for start in range(0, len(points), 256))
+    blocks = (points[start : start + _POINTS_PER_BLOCK] for start in range(0, len(points), _POINTS_PER_BLOCK))
     return np.concatenate([_distances(block, centroids).argmin(axis=2) for block in blocks], axis=1)
 
 

@@ -82,4 +82,5 @@ def test_a_table_lookup_is_off_by_no_more_than_the_error_of_the_code():
     codes, errors = quantiser.encode(residuals)
     exact = np.linalg.norm(units[:, None] - units[:50], axis=2)
     assert (np.abs(np.sqrt(quantiser.code_distances(residuals[:50], codes)) - exact) <= errors[:, None] + 1e-4).all()
-    assert 1 < quantiser.probes < 16 and errors.mean() < 0.7
+    probes = [len(lists) for lists in quantiser.probed_lists(to_width(units, quantiser.width))]
+    assert 1 < np.mean(probes) < 16 and errors.mean() < 0.7
