@@ -19,10 +19,13 @@ SLICE_SECONDS = "spark.gaugehouse.sliceSeconds"
 _DEFAULT_SLICE_SECONDS = "600"
 
 
+def slice_width(rows: DataFrame) -> timedelta:
+    return timedelta(seconds=float(rows.sparkSession.conf.get(SLICE_SECONDS, _DEFAULT_SLICE_SECONDS)))
+
+
 def with_slice(rows: DataFrame, time: str) -> DataFrame:
     """Add ``_slice``, the start of the slice that each row falls into, in microseconds."""
-    width = timedelta(seconds=float(rows.sparkSession.conf.get(SLICE_SECONDS, _DEFAULT_SLICE_SECONDS)))
-    return rows.withColumn("_slice", floor_micros(micros(time), width))
+    return rows.withColumn("_slice", floor_micros(micros(time), slice_width(rows)))
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str], time: str, *columns: str) -> DataFrame:

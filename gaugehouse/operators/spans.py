@@ -4,15 +4,21 @@ Spark computes a sliding window frame afresh for every row, and a range join pai
 span: both are quadratic for a dense sensor. Instead, time is cut into blocks as long as the span. Any span is then
 the tail of one block plus the head of the next, and heads and tails are plain running aggregates. Nothing is ever
 subtracted, so a huge value leaves no rounding error behind once it has left the span.
+
+A block that is longer than one of the `slices` is cut into such, so that a dense sensor is spread just as finely here.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugehouse.functions.clock import micros, span
+from gaugehouse.functions.clock import floor_micros, micros, span
+from gaugehouse.operators.slices import slice_width
+
+# By name, an aggregate that can be applied to its own partial results, and the value that it gathers.
+Aggregates = Mapping[str, tuple[Callable[[Column], Column], Column]]
 
 
 def with_trailing_statistics(rows: DataFrame, keys: Sequence[str], length: timedelta) -> DataFrame:
@@ -23,18 +29,16 @@ def with_trailing_statistics(rows: DataFrame, keys: Sequence[str], length: timed
     # Each row stands in its own block and once more, at the same offset, in the next one.
     is_own = F.col("_shift") == 0
     own, earlier = F.when(is_own, F.col("number")), F.when(~is_own, F.col("number"))
-    head = _running(keys, F.asc("_offset"))
-    tail = _running(keys, F.desc("_offset"), F.asc("_shift"))
-    statistics = _in_blocks(rows, length, shifts=(0, 1)).withColumns(
-        {
-            "readings": F.count(own).over(head) + F.count(earlier).over(tail),
-            "_total": F.sum(own).over(head) + F.coalesce(F.sum(earlier).over(tail), F.lit(0.0)),
-            "lowest": F.least(F.min(own).over(head), F.min(earlier).over(tail)),
-            "highest": F.greatest(F.max(own).over(head), F.max(earlier).over(tail)),
-        }
+    blocks = _in_blocks(rows, length, shifts=(0, 1))
+    heads, tails = _sums("head", own) | _extremes("head", own), _sums("tail", earlier) | _extremes("tail", earlier)
+    readings = F.col("_head_count") + F.col("_tail_count")
+    statistics = (
+        readings.alias("readings"),
+        F.try_divide(F.col("_head_sum") + F.coalesce("_tail_sum", F.lit(0.0)), readings).alias("mean"),
+        F.least("_head_min", "_tail_min").alias("lowest"),
+        F.greatest("_head_max", "_tail_max").alias("highest"),
     )
-    mean = F.try_divide("_total", "readings").alias("mean")
-    return statistics.where(is_own).select(*rows.columns, "readings", mean, "lowest", "highest")
+    return _with_running(blocks, keys, length, is_own, heads, tails).where(is_own).select(*rows.columns, *statistics)
 
 
 def statistics_around(probes: DataFrame, rows: DataFrame, keys: Sequence[str], length: timedelta) -> DataFrame:
@@ -47,22 +51,15 @@ def statistics_around(probes: DataFrame, rows: DataFrame, keys: Sequence[str], l
     events = _in_blocks(probes.select(*keys, "timestamp"), length, shifts=(-1, 0, 1)).unionByName(
         _in_blocks(rows.select(*keys, "timestamp", "number"), length, shifts=(0,)), allowMissingColumns=True
     )
-    head = _running(keys, F.asc("_offset"), F.asc_nulls_first("number"))
-    tail = _running(keys, F.desc("_offset"), F.desc_nulls_last("number"))
-    answers = events.withColumns(
-        {
-            "_head_count": F.count("number").over(head),
-            "_head_sum": F.sum("number").over(head),
-            "_tail_count": F.count("number").over(tail),
-            "_tail_sum": F.sum("number").over(tail),
-        }
-    ).where(F.col("number").isNull())
+    number = F.col("number")
+    answers = _with_running(events, keys, length, number, _sums("head", number), _sums("tail", number))
 
     def total(part: str, first_block: int) -> Column:
         block = F.col("_shift") - first_block
         return F.sum(F.when(block == 0, F.col(f"_tail_{part}")).when(block == 1, F.col(f"_head_{part}")))
 
-    return answers.groupBy(*keys, "timestamp").agg(
+    by_probe = answers.where(number.isNull()).groupBy(*keys, "timestamp")
+    return by_probe.agg(
         total("count", -1).alias("n_before"),
         F.try_divide(total("sum", -1), total("count", -1)).alias("mean_before"),
         total("count", 0).alias("n_after"),
@@ -115,5 +112,33 @@ def _in_blocks(rows: DataFrame, length: timedelta, shifts: Sequence[int]) -> Dat
     )
 
 
-def _running(keys: Sequence[str], *order: Column) -> WindowSpec:
-    return Window.partitionBy(*keys, "_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+def _sums(side: str, value: Column) -> Aggregates:
+    return {f"_{side}_count": (F.sum, value.isNotNull().cast("int")), f"_{side}_sum": (F.sum, value)}
+
+
+def _extremes(side: str, value: Column) -> Aggregates:
+    return {f"_{side}_min": (F.min, value), f"_{side}_max": (F.max, value)}
+
+
+def _with_running(
+    blocks: DataFrame, keys: Sequence[str], length: timedelta, tie_break: Column, heads: Aggregates, tails: Aggregates
+) -> DataFrame:
+    """Add the ``heads`` from the start of its block to each row, and the ``tails`` from that row to the block's end."""
+    aggregates, width = {**heads, **tails}, slice_width(blocks)
+    in_block, in_slice = [*keys, "_block"], [*keys, "_block", "_slice"]
+
+    def running(values: Mapping[str, Column], within: list[str], up_to: int, place: str, *ties: Column) -> dict:
+        orders = (F.asc_nulls_first(place), *map(F.asc, ties)), (F.desc_nulls_first(place), *map(F.desc, ties))
+        so_far = Window.partitionBy(*within).rowsBetween(Window.unboundedPreceding, up_to)
+        head, tail = (so_far.orderBy(*order) for order in orders)
+        return {name: aggregates[name][0](one).over(head if name in heads else tail) for name, one in values.items()}
+
+    sliced = blocks.withColumn("_slice", floor_micros(F.col("_offset"), width))
+    values = {name: value for name, (_, value) in aggregates.items()}
+    if width < length:
+        # What a slice inherits from the others of its block is one more row. It has no offset, and so sorts first.
+        totals = sliced.groupBy(*in_slice).agg(*(merge(one).alias(name) for name, (merge, one) in aggregates.items()))
+        inherited = totals.withColumns(running({name: F.col(name) for name in values}, in_block, -1, "_slice"))
+        sliced = sliced.unionByName(inherited, allowMissingColumns=True)
+        values = {name: F.coalesce(name, value) for name, value in values.items()}
+    return sliced.withColumns(running(values, in_slice, 0, "_offset", tie_break)).where(F.col("_offset").isNotNull())

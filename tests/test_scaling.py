@@ -14,7 +14,7 @@ from gaugehouse.operators.keyed import join_lookup
 from gaugehouse.operators.numbering import assign_ids, number_rows, stage_with_rising_ids
 from gaugehouse.operators.samples import to_live_rows
 from gaugehouse.operators.scans import scan_groups
-from gaugehouse.operators.slices import with_previous
+from gaugehouse.operators.slices import SLICE_SECONDS, with_previous
 from gaugehouse.plans import health, readings
 from gaugehouse.schemas import SAMPLES
 from gaugehouse.sources.landed import landed
@@ -104,6 +104,14 @@ def test_one_sensor_is_spread_over_many_tasks(configure, one_sensor, operation):
     assert largest_share(operation(one_sensor)) < 0.2
 
 
+def test_a_burst_within_one_sliding_span_is_spread_over_many_tasks(configure, one_sensor):
+    configure(NO_MERGED_PARTITIONS | {SLICE_SECONDS: 1})
+    burst = one_sensor.withColumn("timestamp", moment(NOW) + F.make_dt_interval(secs=F.col("id") / 1000))
+    smoothed = series.rolling_statistics(burst)
+    right = smoothed.where("readings = id + 1 AND mean = id / 2 AND lowest = 0 AND highest = id")
+    assert right.count() == ROWS and largest_share(right) < 0.2
+
+
 def test_a_sensor_that_creeps_inside_its_band_sends_one_entry_to_the_task_of_its_series(one_sensor):
     creeping = one_sensor.withColumn("max_value", F.lit(100 * ROWS))
     assert list_entries(slice_measurements(creeping, 100)).agg(F.sum(F.size("places"))).first()[0] == 1

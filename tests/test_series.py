@@ -27,6 +27,8 @@ MANY_RANGES = {"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sq
         pytest.param(series.on_time_per_day, series_sql.ON_TIME_PER_DAY, id="next"),
         pytest.param(series.range_excursions, series_sql.RANGE_EXCURSIONS, id="runs"),
         pytest.param(alarms.alarm_last_reading, alarms_sql.ALARM_LAST_READING, id="as of"),
+        pytest.param(series.rolling_statistics, series_sql.ROLLING_STATISTICS, id="trailing span"),
+        pytest.param(alarms.alarm_window_readings, alarms_sql.ALARM_WINDOW_READINGS, id="span around"),
     ],
 )
 def test_the_width_of_a_slice_changes_nothing(spark, configure, awkward_fleet, plan, sql, seconds):
