@@ -16,10 +16,12 @@ from operator import itemgetter
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from gaugehouse.llm.frames import split_by_bitmap
+
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 
 _PARTS = pa.schema(
@@ -71,11 +73,10 @@ def format_conversations(
     one. Equal events with a ``seq`` were delivered twice and count once; without one, each counts. Null is a
     conversation id like any other. A conversation with no message left gives no row, and no events give none.
     """
-    turn = F.col("turn").cast("bigint")
     tidy = events.select(
         F.col("conv_id").cast("bigint"),
-        F.coalesce(F.floor(turn / block_turns), F.lit(_LAST_BLOCK)).alias("block"),
-        turn,
+        _block(block_turns).alias("block"),
+        F.col("turn").cast("bigint"),
         F.col("seq").cast("bigint"),
         F.coalesce("role", F.lit("")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
@@ -98,11 +99,27 @@ def format_conversations(
     return in_order.mapInArrow(render_log, from_arrow_schema(_PARTS))
 
 
+def format_in_sequence(events: DataFrame, block_turns: int = 256, **settings) -> DataFrame:
+    """The rows of `format_conversations`, with those of one conversation side by side and in order in one partition.
+
+    This suits a writer or a checksum that has to stream each conversation. One that lies within its first block is
+    rendered that way, so only the others are shuffled a second time.
+    """
+    log = events.select("conv_id", "turn", "seq", "kind", "role", "text")
+    logs = split_by_bitmap(log, F.col("conv_id"), log.where(_block(block_turns) != 0).select("conv_id"))
+    spread, whole = (format_conversations(one, block_turns=block_turns, **settings) for one in logs)
+    return whole.union(spread.repartition("conv_id").sortWithinPartitions("conv_id", "block", "part"))
+
+
 def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         yield from zip(*(column.to_pylist() for column in batch.columns))
 
 
+def _block(block_turns: int) -> Column:
+    return F.coalesce(F.floor(F.col("turn").cast("bigint") / block_turns), F.lit(_LAST_BLOCK))
+
+
 def _fold_turn(events: Iterable[tuple]) -> Iterator[tuple[str, str]]:
     """The role and final text of the messages of one turn."""
     speaker, pieces, previous = "", None, None

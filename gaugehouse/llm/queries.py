@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from gaugehouse.llm.boilerplate import strip_boilerplate
 from gaugehouse.llm.bpe import Vocabulary, decode_tokens, each_ids, encode_texts
-from gaugehouse.llm.chat import each_row, events_from_turns, format_conversations, parse_turns, unescape
+from gaugehouse.llm.chat import each_row, events_from_turns, format_in_sequence, parse_turns, unescape
 from gaugehouse.llm.embeddings import near_duplicate_vectors
 from gaugehouse.llm.language import identify_languages, train_language_network
 from gaugehouse.llm.mixing import cyclic_weights, plan_mix
@@ -141,8 +141,7 @@ def chat_round_trip(turns: DataFrame) -> DataFrame:
         for rows in batched(digests, 10_000):
             yield pa.record_batch([list(column) for column in zip(*rows)], schema=_CHAT_DIGESTS)
 
-    parts = format_conversations(events_from_turns(turns)).repartition("conv_id")
-    return parts.sortWithinPartitions("conv_id", "block", "part").mapInArrow(read_all, from_arrow_schema(_CHAT_DIGESTS))
+    return format_in_sequence(events_from_turns(turns)).mapInArrow(read_all, from_arrow_schema(_CHAT_DIGESTS))
 
 
 def _in_fold(folds: int, fold: int) -> Column:

@@ -46,6 +46,15 @@ def test_the_corpus_and_odd_turns_can_be_read_back_exactly(spark, fleet):
     assert chat_round_trip(turns.limit(0)).isEmpty()
 
 
+def test_long_and_short_conversations_are_each_read_back_as_one(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    lengths = [1, 255, 256, 257, 3000, *[7] * 40]
+    rows = [(own, turn, "assistant", f"{own} {turn}") for own, length in enumerate(lengths) for turn in range(length)]
+    turns = spark.createDataFrame([*rows, (None, 0, "user", "early"), (None, 900, "user", "late")], TURNS)
+    read_back = rows_of(chat_round_trip(turns.repartition(5)), "conv_id")
+    assert [tuple(row.values())[:5] for row in read_back] == plain_digests(turns)
+
+
 def test_a_shuffled_log_folds_into_its_final_messages(spark):
     log = [
         (1, 0, 1, "message", "user", "Helo"),
