@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from gaugehouse.llm.arrays import list_array
 from gaugehouse.llm.components import connected_components, relabel, spanning_links
-from gaugehouse.llm.frames import bounded_sample, digest
+from gaugehouse.llm.frames import digest, split_by_bitmap, uniform
 from gaugehouse.llm.quantiser import Quantiser, fit_quantiser, to_width, unit_vectors, useful_sample_size
 from gaugehouse.operators.keyed import join_lookup
 from gaugehouse.sources.scratch import stage
@@ -57,21 +57,26 @@ def near_duplicate_vectors(
     values = F.col(vector)
     usable = F.forall(values, lambda value: F.abs(value) < math.inf) & F.exists(values, lambda value: value != 0)
     named = rows.select(F.col(vec_id).alias("vec_id"), F.when(usable, values).alias("vector"))
-    equal = named.where(F.col("vector").isNotNull()).groupBy("vector")
-    counted = equal.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
-    nodes = stage(counted.withColumns({"node": F.monotonically_increasing_id(), "digest": digest(F.col("vector"))}))
-
-    found = stage(_search(nodes, search))
+    keyed = named.withColumn("digest", F.when(F.col("vector").isNotNull(), digest(F.col("vector"))))
+    vectors = keyed.where(F.col("vector").isNotNull()).withColumn("length", F.size("vector"))
+    distinct = stage(vectors.groupBy("digest", "length").count())
+    quantiser = _fit_index(vectors, distinct, search)
+    if quantiser is None:
+        own_id = F.col("vec_id").alias("component_id")
+        return named.select("vec_id", F.lit(0).cast("bigint").alias("n_links"), own_id, F.lit(True).alias("kept"))
+    indexed = {"node": F.monotonically_increasing_id(), "entry": _index_entry(F.col("vector"), quantiser)}
+    nodes = stage(_merge_copies(vectors, distinct).withColumns(indexed))
+
+    found = stage(_search(nodes, quantiser, search))
     components = connected_components(found.select("node", "root"))
     totals = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    linked = nodes.drop("vector").join(totals, "node", "left").withColumnRenamed("node", "component")
-    classed = stage(relabel(linked, "component", components))
+    linked = nodes.select("node", "digest", "first_id", "copies").join(totals, "node", "left")
+    classed = stage(relabel(linked.withColumnRenamed("node", "component"), "component", components))
     firsts = classed.groupBy("component").agg(F.min("first_id").alias("component_id"))
     results = join_lookup(classed, firsts, ["component"], "inner")
 
-    keyed = named.select("vec_id", F.when(F.col("vector").isNotNull(), digest(F.col("vector"))).alias("digest"))
     component_id = F.coalesce("component_id", "vec_id")
-    return join_lookup(keyed, results, ["digest"]).select(
+    return join_lookup(keyed.drop("vector"), results, ["digest"]).select(
         "vec_id",
         (F.coalesce("n_links", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))).alias("n_links"),
         component_id.alias("component_id"),
@@ -79,20 +84,30 @@ def near_duplicate_vectors(
     )
 
 
-def _search(nodes: DataFrame, search: Search) -> DataFrame:
-    """``node, root, n_links`` for each tile in which a node has links."""
-    sized = nodes.select("node", "vector", "copies", F.size("vector").alias("length"))
-    usual = sized.groupBy("length").count().orderBy(F.desc("count"), "length").first()
+def _fit_index(vectors: DataFrame, distinct: DataFrame, search: Search) -> Quantiser | None:
+    """Fit on a sample of the distinct vectors of the most usual length. None if there are no vectors."""
+    usual = distinct.groupBy("length").count().orderBy(F.desc("count"), "length").first()
     if usual is None:
-        return nodes.select("node", F.col("node").alias("root"), F.col("copies").alias("n_links"))
+        return None
     length, n_lists = usual["length"], usual["count"] / search.list_size
     limit = min(useful_sample_size(n_lists), max(search.sample_values // length, 64))
-    sample = bounded_sample(sized.where(F.col("length") == length).select("vector"), F.col("vector"), limit).toArrow()
-    units = unit_vectors(_matrix(sample["vector"]))
-    quantiser = fit_quantiser(units, n_lists, search.threshold, search.recall, search.seed)
+    priority = uniform(F.col("vector"))
+    drawn = vectors.where((F.col("length") == length) & (priority * usual["count"] < limit)).select("vector")
+    units = unit_vectors(_matrix(drawn.distinct().orderBy(priority).limit(limit).toArrow()["vector"]))
+    return fit_quantiser(units, n_lists, search.threshold, search.recall, search.seed)
+
 
-    indexed = stage(sized.withColumn("entry", _index_entry(F.col("vector"), quantiser)))
-    tiles = _deal_to_tiles(indexed.select(*sized.columns, "entry.*"), search.tile_values)
+def _merge_copies(vectors: DataFrame, distinct: DataFrame) -> DataFrame:
+    """Each vector once, with its ``first_id`` and number of ``copies``. Only those that may repeat are shuffled."""
+    suspects, alone = split_by_bitmap(vectors, F.col("digest"), distinct.where(F.col("count") > 1).select("digest"))
+    same = "digest", "length", "vector"
+    merged = suspects.groupBy(*same).agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
+    return merged.union(alone.select(*same, "vec_id", F.lit(1)))
+
+
+def _search(nodes: DataFrame, quantiser: Quantiser, search: Search) -> DataFrame:
+    """``node, root, n_links`` for each tile in which a node has links."""
+    tiles = _deal_to_tiles(nodes.select("node", "vector", "copies", "length", "entry.*"), search.tile_values)
     return tiles.groupBy("length", "list", "query_block", "member_block").applyInArrow(
         lambda tile: _search_tile(tile, quantiser, search.threshold), "node bigint, root bigint, n_links bigint"
     )

@@ -70,7 +70,13 @@ def test_odd_vectors_link_with_nothing_and_chains_are_followed(spark):
     ]
 
 
-@pytest.mark.parametrize("values", [[], [[5.0]]])
+def test_copies_count_as_links_even_if_they_differ_in_the_sign_of_a_zero(spark):
+    values = [*[[1.0, 0.0]] * 3, *[[1.0, -0.0]] * 2, [0.0, 1.0], [-0.0, 1.0]]
+    rows = rows_of(near_duplicate_vectors(vectors(spark, values)), "vec_id")
+    assert [(row["n_links"], row["component_id"]) for row in rows] == [(4, 0)] * 5 + [(1, 5)] * 2
+
+
+@pytest.mark.parametrize("values", [[], [[5.0]], [None, [0.0]]])
 def test_there_may_be_nothing_to_compare(spark, values):
     assert [row.n_links for row in near_duplicate_vectors(vectors(spark, values)).collect()] == [0] * len(values)
 
