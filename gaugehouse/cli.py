@@ -188,7 +188,8 @@ def _export(store: Store, args: Arguments) -> None:
 
 def _publish(store: Store, args: Arguments) -> None:
     """Copy the rows of tables that a relational database lacks into it."""
-    database = Database(args.url, json.loads(args.properties.read_text()) if args.properties else {}, args.connections)
+    properties = json.loads(args.properties.read_text()) if args.properties else {}
+    database = Database(args.url, properties, args.connections, args.transaction_rows)
     for name in args.tables:
         publish_table(store.table(_STORED[name]).read(), database, name)
 
@@ -240,7 +241,8 @@ _OPTIONS = {
     "--output": {"help": "write the whole result to this new Parquet folder, instead of showing its first rows"},
     "--url": {"required": True, "help": "the JDBC address"},
     "--properties": {"type": Path, "help": "a JSON file of JDBC options, such as the user and the password"},
-    "--connections": {"type": int, "default": Database.connections, "help": "shares of a table, one transaction each"},
+    "--connections": {"type": int, "default": Database.connections, "help": "how many write at the same time"},
+    "--transaction-rows": {"type": int, "default": Database.transaction_rows, "help": "rows to commit at a time"},
 }
 
 _COMMANDS = {
@@ -260,7 +262,7 @@ _COMMANDS = {
     "query": (_query, "name", "--now", "--output"),
     "lookup": (_lookup, "--start", "--end", "--match", "--output"),
     "export": (_export, "target"),
-    "publish": (_publish, "tables", "--url", "--properties", "--connections"),
+    "publish": (_publish, "tables", "--url", "--properties", "--connections", "--transaction-rows"),
 }
 
 
