@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugehouse.sources.scratch import stage
+
 ORDER = 4
 
 # The letters that each character is commonly written for. An asterisk hides a vowel.
@@ -62,9 +64,10 @@ _COUNTED_CHARS = 1 << 21
 
 
 def count_character_grams(docs: DataFrame, max_grams: int = 200_000, text: str = "text") -> dict[str, int]:
-    """Count the runs of `ORDER` characters in all texts, and return the ``max_grams`` most frequent.
+    """Count the runs of `ORDER` characters in all texts, as a model whose histories are as long as the data bear.
 
-    Letters are in lower case, and all that lies between two words is one space.
+    Letters are in lower case, and all that lies between two words is one space. Every run counts exactly once: under
+    its own name if it is among the ``max_grams`` most frequent of its length, and else without its last character.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,11 +84,18 @@ def count_character_grams(docs: DataFrame, max_grams: int = 200_000, text: str =
             total = pa.concat_tables(tallies).group_by("gram", use_threads=False).aggregate([("count", "sum")])
             yield from total.rename_columns(["gram", "count"]).to_batches()
 
-    partial = docs.select(text).mapInArrow(count, "gram bigint, count bigint")
-    frequent = partial.groupBy("gram").agg(F.sum("count").alias("count")).orderBy(F.desc("count"), "gram")
-    table = frequent.limit(max_grams).toArrow()
-    spelled = table["gram"].to_numpy().astype("<i8").tobytes().decode("utf-16-le")
-    return {spelled[ORDER * row : ORDER * (row + 1)]: count for row, count in enumerate(table["count"].to_pylist())}
+    counts, rest = {}, docs.select(text).mapInArrow(count, "gram bigint, count bigint")
+    for length in range(ORDER, -1, -1):
+        beginning = F.col("gram") if length == ORDER else F.pmod("gram", F.lit(1 << 16 * length))
+        totals = stage(rest.groupBy(beginning.alias("gram")).agg(F.sum("count").alias("count")))
+        listed = totals.orderBy(F.desc("count"), "gram").limit(max_grams).toArrow().to_pydict()
+        spelled = np.array(listed["gram"], "<i8").tobytes().decode("utf-16-le")
+        counts |= {spelled[ORDER * row : ORDER * row + length]: times for row, times in enumerate(listed["count"])}
+        if len(listed["gram"]) < max_grams:
+            break
+        least, last = listed["count"][-1], listed["gram"][-1]
+        rest = totals.where((F.col("count") < least) | ((F.col("count") == least) & (F.col("gram") > last)))
+    return counts
 
 
 def restore_text(text: Column, grams: Mapping[str, int]) -> Column:
@@ -104,9 +114,9 @@ class Decoder:
     """Restores texts under the character model of `count_character_grams`. A task makes one for all its rows."""
 
     def __init__(self, grams: Mapping[str, int]):
-        self._counts = Counter()
+        self._grams, self._counts = grams, Counter()
         for gram, count in grams.items():
-            for size in range(ORDER + 1):
+            for size in range(len(gram) + 1):
                 self._counts[gram[:size]] += count
         alphabet = sorted(gram for gram in self._counts if len(gram) == 1 and gram != " ")
         self._readings = {
@@ -128,7 +138,9 @@ class Decoder:
         """The cost of a gram's last character after the others. Shorter histories fill in for rare ones."""
         chance = 0.01
         for start in range(len(gram) - 1, -1, -1):
-            chance = (self._counts[gram[start:]] + 4 * chance) / (self._counts[gram[start:-1]] + 4)
+            history = gram[start:-1]
+            unlisted = self._grams.get(history, 0)
+            chance = (self._counts[gram[start:]] + (unlisted + 4) * chance) / (self._counts[history] + 4)
         return -math.log(chance)
 
     def _is_ordinary(self, span: str) -> bool:

@@ -16,6 +16,10 @@ INSULTS = ("idiot", "stupid", "loser", "fool")
 LABELS = "doc_id long, toxic int"
 
 
+def packed(gram: str) -> int:
+    return int.from_bytes(gram.ljust(4, "\0").encode("utf-16-le"), "little", signed=True)
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     chance, texts = random.Random(0), []
@@ -77,6 +81,19 @@ def test_grams_are_counted_over_all_of_every_text(spark):
     assert count_character_grams(documents(spark, texts)) == expected
 
 
+@pytest.mark.parametrize("max_grams", [3, 150])
+def test_grams_too_rare_for_the_model_count_under_their_beginnings(spark, max_grams):
+    text = " ".join([*words(1, 2000), "été", "ｚｚｚｚ", *INSULTS * 50])
+    expected, rest = {}, Counter(f" {text} "[start : start + 4] for start in range(len(text) - 1))
+    while rest:
+        ranked = sorted(rest, key=lambda gram: (-rest[gram], packed(gram)))
+        expected |= {gram: rest[gram] for gram in ranked[:max_grams]}
+        rest = sum((Counter({gram[:-1]: rest[gram]}) for gram in ranked[max_grams:]), Counter())
+    grams = count_character_grams(documents(spark, [text]), max_grams)
+    assert grams == expected and sum(grams.values()) == len(text) - 1
+    assert max_grams < 100 or Decoder(grams).restore("5tup1d l o s e r") == "stupid loser"
+
+
 @pytest.mark.parametrize("texts, labels, score", [([], [], 0.5), (["one", "two"], [(0, 0), (1, 0)], 0.25)])
 def test_without_both_classes_every_text_scores_the_prior(spark, texts, labels, score):
     model = train_toxicity_model(documents(spark, texts), spark.createDataFrame(labels, LABELS))
