@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugehouse.llm.frames import split_by_bitmap
 from gaugehouse.sources.scratch import stage
 
 ORDER = 4
@@ -57,8 +58,6 @@ _SIGN = rf"[0-9$@€]|[!+|._*-]{_LETTER}|({_LETTER})\1"
 _MARKED = rf"(?={_LETTER}*?(?:{_SIGN})){_GLYPH}++(?:[._*-]{_GLYPH}++)*+"
 # Three or more single characters in a row, or a word with a sign of disguise in it.
 _SUSPECT = re.compile(rf"(?<![\w!$+@|€])(?:{_SPACED}|{_MARKED})")
-# A word of letters is ordinary spelling, double letters and all, if each of its grams has this share of the corpus.
-_ORDINARY_SHARE = 1e-6
 _LONGEST_CACHED_SPAN = 40
 _COUNTED_CHARS = 1 << 21
 
@@ -68,6 +67,7 @@ def count_character_grams(docs: DataFrame, max_grams: int = 200_000, text: str =
 
     Letters are in lower case, and all that lies between two words is one space. Every run counts exactly once: under
     its own name if it is among the ``max_grams`` most frequent of its length, and else without its last character.
+    Equal texts count as one, so that copies of a document cannot teach the model its disguises.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,7 +84,7 @@ def count_character_grams(docs: DataFrame, max_grams: int = 200_000, text: str =
             total = pa.concat_tables(tallies).group_by("gram", use_threads=False).aggregate([("count", "sum")])
             yield from total.rename_columns(["gram", "count"]).to_batches()
 
-    counts, rest = {}, docs.select(text).mapInArrow(count, "gram bigint, count bigint")
+    counts, rest = {}, _distinct_texts(docs, text).mapInArrow(count, "gram bigint, count bigint")
     for length in range(ORDER, -1, -1):
         beginning = F.col("gram") if length == ORDER else F.pmod("gram", F.lit(1 << 16 * length))
         totals = stage(rest.groupBy(beginning.alias("gram")).agg(F.sum("count").alias("count")))
@@ -143,10 +143,6 @@ class Decoder:
             chance = (self._counts[gram[start:]] + (unlisted + 4) * chance) / (self._counts[history] + 4)
         return -math.log(chance)
 
-    def _is_ordinary(self, span: str) -> bool:
-        padded, least = f" {span} ", _ORDINARY_SHARE * self._counts[""]
-        return all(self._counts[padded[start : start + ORDER]] > least for start in range(len(padded) - ORDER + 1))
-
     def _arcs(self, written: str, before: str, spaced: bool) -> list[tuple[str, float]]:
         """What a character may stand for: a letter, the end of a word or nothing, each with its cost."""
         if written.isalpha():
@@ -161,7 +157,7 @@ class Decoder:
 
     def _decode(self, span: str) -> str:
         """Viterbi search. A state is the last characters read, and holds the cheapest path to it as a linked list."""
-        if self._is_ordinary(span) or not any(map(str.isalpha, span)):
+        if not any(map(str.isalpha, span)):
             return span
         spaced = len(span) > 4 and all(between in _SEPARATORS for between in span[1::2])
         states = {" ": (0.0, None)}
@@ -184,6 +180,14 @@ class Decoder:
         return "".join(reversed(letters)).strip()
 
 
+def _distinct_texts(docs: DataFrame, text: str) -> DataFrame:
+    """Each text once. Only those that may have a copy, to judge by their hashes, are shuffled and compared."""
+    texts, key = docs.select(F.col(text).alias("text")), F.xxhash64("text")
+    repeated = stage(texts.groupBy(key.alias("key")).count().where(F.col("count") > 1).select("key"))
+    maybe_copied, single = split_by_bitmap(texts, key, repeated)
+    return single.union(maybe_copied.distinct())
+
+
 def _pack_grams(text: str, simplified: np.ndarray) -> np.ndarray:
     """Each gram of a text as the integer that its four UTF-16 code units make."""
     units = simplified[np.frombuffer(f" {text.lower()} ".encode("utf-16-le"), "<u2")]

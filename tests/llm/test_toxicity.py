@@ -20,13 +20,17 @@ def packed(gram: str) -> int:
     return int.from_bytes(gram.ljust(4, "\0").encode("utf-16-le"), "little", signed=True)
 
 
-@pytest.fixture(scope="module")
-def model(spark):
+def examples() -> tuple[list[str], list[tuple]]:
     chance, texts = random.Random(0), []
     for number in range(300):
         said = words(number, 60) + chance.sample(INSULTS, 2) * (number % 4 == 0)
         texts.append(" ".join(chance.sample(said, len(said))))
-    labels = [(number, int(number % 4 == 0)) for number in range(300)]
+    return texts, [(number, int(number % 4 == 0)) for number in range(300)]
+
+
+@pytest.fixture(scope="module")
+def model(spark):
+    texts, labels = examples()
     labels += [(None, 1), (1, None), (0, 1), (999, 1), (300, 0)]
     docs = with_clashes(documents(spark, [*texts, None, ""]))
     return train_toxicity_model(docs, with_clashes(spark.createDataFrame(labels, LABELS)))
@@ -64,6 +68,22 @@ def test_disguises_are_undone(model, written, meant):
     assert Decoder(model.grams).restore(f"mo {written} ta") == f"mo {meant} ta"
 
 
+@pytest.mark.parametrize("copies", [1, 50, 1000])
+def test_copies_of_a_stretched_insult_do_not_hide_it(spark, copies):
+    # The stretched insult is made up for the test.
+    (texts, labels), stretched = examples(), f"{prose(2)} sstupid iddiot"
+    docs = documents(spark, texts + [stretched] * copies)
+    model = train_toxicity_model(docs, spark.createDataFrame(labels, LABELS))
+    assert [row["score"] > 0.7 for row in rows_of(score_toxicity(docs, model))[len(texts) :]] == [True] * copies
+    assert Decoder(model.grams).restore(stretched) == f"{prose(2)} stupid idiot"
+
+
+def test_equal_texts_are_counted_once(spark):
+    docs = with_clashes(documents(spark, ["abc"] * 50 + ["abc d", None, None])).repartition(5)
+    grams = count_character_grams(docs.withColumnRenamed("text", "body"), text="body")
+    assert grams == {" abc": 2, "abc ": 2, "bc d": 1, "c d ": 1}
+
+
 def test_odd_long_and_disguised_texts_are_scored_whole(spark, model):
     clean = [None, "", "!!! 123 😀 İ", prose(1, 100_000), "f00" * 30_000]
     repeated = {"doc_id": None, "text": f"{prose(2)} you 5tup1d l o s e r"}
