@@ -8,7 +8,8 @@ import math
 import re
 import unicodedata
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugehouse.llm.frames import split_by_bitmap
+from gaugehouse.llm.frames import attach, digest, split_by_bitmap, unused_names
 from gaugehouse.sources.scratch import stage
 
 ORDER = 4
@@ -62,11 +63,22 @@ _LONGEST_CACHED_SPAN = 40
 _COUNTED_CHARS = 1 << 21
 
 
-def count_character_grams(docs: DataFrame, max_grams: int = 200_000, text: str = "text") -> dict[str, int]:
-    """Count the runs of `ORDER` characters in all texts, as a model whose histories are as long as the data bear.
+@dataclass(frozen=True)
+class GramTable:
+    """More counts than a task can hold. Each gram, and each beginning of one, is ``common`` or a row of ``rare``."""
 
-    Letters are in lower case, and all that lies between two words is one space. Every run counts exactly once: under
-    its own name if it is among the ``max_grams`` most frequent of its length, and else without its last character.
+    common: Mapping[str, int]
+    rare: DataFrame
+
+
+Grams = Mapping[str, int] | GramTable
+
+
+def count_character_grams(docs: DataFrame, max_grams: int = 200_000, text: str = "text") -> Grams:
+    """Count the runs of `ORDER` characters in all texts.
+
+    Letters are in lower case, and all that lies between two words is one space. Every run keeps its own count: up to
+    ``max_grams`` different ones come as a dictionary, and more as a `GramTable`, which gives the same spellings.
     Equal texts count as one, so that copies of a document cannot teach the model its disguises.
     """
 
@@ -84,22 +96,17 @@ def count_character_grams(docs: DataFrame, max_grams: int = 200_000, text: str =
             total = pa.concat_tables(tallies).group_by("gram", use_threads=False).aggregate([("count", "sum")])
             yield from total.rename_columns(["gram", "count"]).to_batches()
 
-    counts, rest = {}, _distinct_texts(docs, text).mapInArrow(count, "gram bigint, count bigint")
-    for length in range(ORDER, -1, -1):
-        beginning = F.col("gram") if length == ORDER else F.pmod("gram", F.lit(1 << 16 * length))
-        totals = stage(rest.groupBy(beginning.alias("gram")).agg(F.sum("count").alias("count")))
-        listed = totals.orderBy(F.desc("count"), "gram").limit(max_grams).toArrow().to_pydict()
-        spelled = np.array(listed["gram"], "<i8").tobytes().decode("utf-16-le")
-        counts |= {spelled[ORDER * row : ORDER * row + length]: times for row, times in enumerate(listed["count"])}
-        if len(listed["gram"]) < max_grams:
-            break
-        least, last = listed["count"][-1], listed["gram"][-1]
-        rest = totals.where((F.col("count") < least) | ((F.col("count") == least) & (F.col("gram") > last)))
-    return counts
+    packed = _distinct_texts(docs, text).mapInArrow(count, "gram bigint, count bigint")
+    spelled = F.reverse(F.decode(F.unhex(F.lpad(F.hex("gram"), 4 * ORDER, "0")), "UTF-16BE"))
+    totals = stage(packed.groupBy("gram").agg(F.sum("count").alias("count")).withColumn("gram", spelled))
+    return _collect_counts(totals) if totals.count() <= max_grams else _gram_table(totals, max_grams)
+
 
+def with_restored_text(docs: DataFrame, grams: Grams, name: str, text: str = "text") -> DataFrame:
+    """Add as ``name`` the text in lower case, with each disguised word in its likeliest spelling. Null counts as empty.
 
-def restore_text(text: Column, grams: Mapping[str, int]) -> Column:
-    """The text in lower case, with each disguised word replaced by its likeliest spelling. Null counts as empty."""
+    A dictionary goes to every task and needs no shuffle. A `GramTable` is joined to the words of ``docs`` at once.
+    """
 
     @F.arrow_udf("string")
     def restore(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -107,40 +114,64 @@ def restore_text(text: Column, grams: Mapping[str, int]) -> Column:
         for texts in batches:
             yield pa.array((decoder.restore(one.as_py()) for one in texts), pa.string())
 
-    return restore(text)
+    if isinstance(grams, GramTable):
+        return _restore_by_joins(docs, grams, name, text)
+    return docs.withColumn(name, restore(F.col(text)))
 
 
 class Decoder:
-    """Restores texts under the character model of `count_character_grams`. A task makes one for all its rows."""
+    """Restores texts under the character model of `count_character_grams`. A task makes one for all its rows.
+
+    The beginning of a gram counts as often as all ``grams`` that start with it, unless it is listed itself.
+    """
 
     def __init__(self, grams: Mapping[str, int]):
-        self._grams, self._counts = grams, Counter()
+        beginnings = Counter()
         for gram, count in grams.items():
-            for size in range(len(gram) + 1):
-                self._counts[gram[:size]] += count
+            for size in range(len(gram)):
+                beginnings[gram[:size]] += count
+        self._counts, self._rare = {**beginnings, **grams}, {}
         alphabet = sorted(gram for gram in self._counts if len(gram) == 1 and gram != " ")
         self._readings = {
             written: sorted({*meant, *(one for one in alphabet if unicodedata.normalize("NFD", one)[0] in meant)})
             for written, meant in LOOKALIKES.items()
         }
         self._cost = lru_cache(1 << 16)(self._surprise)
-        self._decode_short = lru_cache(1 << 16)(self._decode)
+        self._decode_short = lru_cache(1 << 16)(self.decode)
 
     def restore(self, text: str | None) -> str:
         """Plainly written words have only one reading, so only the others are decoded."""
 
         def decode(found: re.Match) -> str:
-            return (self._decode_short if len(found[0]) <= _LONGEST_CACHED_SPAN else self._decode)(found[0])
+            return (self._decode_short if len(found[0]) <= _LONGEST_CACHED_SPAN else self.decode)(found[0])
 
         return _SUSPECT.sub(decode, (text or "").lower())
 
+    def decode(self, span: str, rare: Iterable[tuple[str, int]] = ()) -> str:
+        """The likeliest spelling of a span, given the counts of those of its `unlisted_grams` that the corpus has."""
+        self._rare = dict(rare)
+        return self._search(span, self._cost)
+
+    def unlisted_grams(self, span: str) -> list[str]:
+        """The grams and histories that any reading of a span depends on, and of which this decoder has no count."""
+        asked = set()
+
+        def note(gram: str) -> float:
+            asked.add(gram)
+            return 0.0
+
+        self._search(span, note)
+        parts = {part for gram in asked for start in range(len(gram)) for part in (gram[start:], gram[start:-1])}
+        return [part for part in parts if part not in self._counts]
+
+    def _count(self, gram: str) -> int:
+        return self._counts.get(gram) or self._rare.get(gram, 0)
+
     def _surprise(self, gram: str) -> float:
         """The cost of a gram's last character after the others. Shorter histories fill in for rare ones."""
         chance = 0.01
         for start in range(len(gram) - 1, -1, -1):
-            history = gram[start:-1]
-            unlisted = self._grams.get(history, 0)
-            chance = (self._counts[gram[start:]] + (unlisted + 4) * chance) / (self._counts[history] + 4)
+            chance = (self._count(gram[start:]) + 4 * chance) / (self._count(gram[start:-1]) + 4)
         return -math.log(chance)
 
     def _arcs(self, written: str, before: str, spaced: bool) -> list[tuple[str, float]]:
@@ -155,7 +186,7 @@ class Decoder:
             arcs.append(("", _STRETCHED))
         return arcs
 
-    def _decode(self, span: str) -> str:
+    def _search(self, span: str, surprise: Callable[[str], float]) -> str:
         """Viterbi search. A state is the last characters read, and holds the cheapest path to it as a linked list."""
         if not any(map(str.isalpha, span)):
             return span
@@ -168,7 +199,7 @@ class Decoder:
                 for meant, cost in arcs:
                     state, longer = history, path
                     if meant and not meant == history[-1] == " ":
-                        cost += self._cost(history + meant)
+                        cost += surprise(history + meant)
                         state, longer = " " if meant == " " else (history + meant)[1 - ORDER :], (meant, path)
                     if state not in reached or so_far + cost < reached[state][0]:
                         reached[state] = so_far + cost, longer
@@ -180,6 +211,70 @@ class Decoder:
         return "".join(reversed(letters)).strip()
 
 
+def _restore_by_joins(docs: DataFrame, grams: GramTable, name: str, text: str) -> DataFrame:
+    """Decode each distinct suspect span once, and hand every text the spellings of those of its spans that change."""
+
+    @F.arrow_udf("array<string>")
+    def suspects(texts: pa.Array) -> pa.Array:
+        spans = ({found[0] for found in _SUSPECT.finditer((one.as_py() or "").lower())} for one in texts)
+        return pa.array(map(sorted, spans), pa.list_(pa.string()))
+
+    @F.arrow_udf("string")
+    def respell(texts: pa.Array, changes: pa.Array) -> pa.Array:
+        def apply(written: pa.Scalar, pairs: pa.Scalar) -> str:
+            lower, meant = (written.as_py() or "").lower(), dict(pairs.as_py() or ())
+            return _SUSPECT.sub(lambda found: meant.get(found[0], found[0]), lower) if meant else lower
+
+        return pa.array(map(apply, texts, changes), pa.string())
+
+    key = digest(F.col(text))
+    held = stage(docs.select(key.alias("key"), suspects(F.col(text)).alias("spans")))
+    uses = held.select("key", F.explode("spans").alias("span"))
+    changed = uses.join(stage(_changed_spellings(uses.select("span").distinct(), grams)), "span")
+    by_text = changed.groupBy("key").agg(F.map_from_entries(F.collect_set(F.struct("span", "meant"))).alias("changes"))
+    (own,) = unused_names(docs, f"{name}_changes")
+    return attach(docs, [key], stage(by_text), own).withColumn(name, respell(text, F.col(own)["changes"])).drop(own)
+
+
+def _changed_spellings(spans: DataFrame, grams: GramTable) -> DataFrame:
+    """Each ``span`` that is not its own likeliest spelling, with what is ``meant``."""
+    common = grams.common
+
+    @F.arrow_udf("array<string>")
+    def unlisted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        decoder = Decoder(common)
+        for written in batches:
+            yield pa.array((decoder.unlisted_grams(one.as_py()) for one in written), pa.list_(pa.string()))
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        decoder = Decoder(common)
+        for batch in batches:
+            meant = (decoder.decode(span.as_py(), rare.as_py() or ()) for span, rare in zip(*batch.columns))
+            yield pa.record_batch({"span": batch["span"], "meant": pa.array(meant, pa.string())})
+
+    # Spans are small but costly, so they are dealt out by number. A digest stands in for a long one beside its grams.
+    parts = int(spans.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keyed = stage(spans).withColumn("key", digest(F.col("span"))).repartition(parts, "key")
+    needed = keyed.select("key", F.explode(unlisted("span")).alias("gram")).join(grams.rare, "gram")
+    counts = needed.groupBy("key").agg(F.map_from_entries(F.collect_list(F.struct("gram", "count"))).alias("rare"))
+    decoded = keyed.join(counts, "key", "left").select("span", "rare").mapInArrow(decode, "span string, meant string")
+    return decoded.where(F.col("meant") != F.col("span"))
+
+
+def _gram_table(totals: DataFrame, max_grams: int) -> GramTable:
+    """Common are the alphabet and up to ``max_grams`` of the most frequent others, and so all their beginnings too."""
+    beginning = F.explode(F.array(*(F.substring("gram", 1, size) for size in range(ORDER + 1))))
+    counts = stage(totals.withColumn("gram", beginning).groupBy("gram").agg(F.sum("count").alias("count")))
+    highest_rare = counts.orderBy(F.desc("count")).limit(max_grams + 1).agg(F.min("count")).first()[0]
+    is_common = (F.length("gram") <= 1) | (F.col("count") > highest_rare)
+    return GramTable(_collect_counts(counts.where(is_common)), counts.where(~is_common))
+
+
+def _collect_counts(counts: DataFrame) -> dict[str, int]:
+    listed = counts.toArrow().to_pydict()
+    return dict(zip(listed["gram"], listed["count"]))
+
+
 def _distinct_texts(docs: DataFrame, text: str) -> DataFrame:
     """Each text once. Only those that may have a copy, to judge by their hashes, are shuffled and compared."""
     texts, key = docs.select(F.col(text).alias("text")), F.xxhash64("text")

@@ -17,8 +17,8 @@ from pyspark.ml.linalg import Matrices
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugehouse.llm.deobfuscation import count_character_grams, restore_text
-from gaugehouse.llm.frames import bounded_sample, use_small_batches, with_fields
+from gaugehouse.llm.deobfuscation import Grams, count_character_grams, with_restored_text
+from gaugehouse.llm.frames import bounded_sample, unused_names, use_small_batches, with_fields
 from gaugehouse.sources.scratch import stage
 
 _PASSAGE_CHARS = 1500
@@ -35,7 +35,7 @@ _MIN_SUPPORT = 0.005
 class ToxicityModel:
     """A cue that ends in a space is a whole word. Any other is the beginning of one."""
 
-    grams: Mapping[str, int]
+    grams: Grams
     weights: Mapping[str, float]
     bias: float
 
@@ -60,7 +60,7 @@ def train_toxicity_model(
     chosen = bounded_sample(known, F.struct("id", "label"), max_examples, F.col("label"))
     texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(F.broadcast(chosen), "id")
     distinct = texts.groupBy("text").agg(F.max("label").alias("label"))
-    examples = stage(distinct.withColumn("text", restore_text(F.col("text"), grams)))
+    examples = stage(with_restored_text(distinct, grams, "text"))
     n_clean, n_toxic = examples.agg(*(F.count_if(F.col("label") == label) for label in (0, 1))).first()
     cues = _find_cues(examples, n_toxic) if n_clean and n_toxic else []
     if not cues:
@@ -82,12 +82,15 @@ def train_toxicity_model(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
-    """Add ``score`` from 0 to 1, and the ``cues`` of the passage that it comes from, without a shuffle.
+    """Add ``score`` from 0 to 1, and the ``cues`` of the passage that it comes from.
 
     Texts of any length are read whole; of passages that tie, the first counts. A null or empty text gets the lowest
-    score, like any text without a cue. Each row is judged alone, and no rows give none.
+    score, like any text without a cue. Each row is judged alone, and no rows give none. There is no shuffle unless
+    the model has more grams than a task can hold; see `with_restored_text`.
     """
-    judged = with_fields(docs, _worst_passage(restore_text(F.col(text), model.grams), model.weights))
+    (plain,) = unused_names(docs, "plain")
+    restored = with_restored_text(docs, model.grams, plain, text)
+    judged = with_fields(restored, _worst_passage(F.col(plain), model.weights)).drop(plain)
     return judged.withColumn("score", 1 / (1 + F.exp(-model.bias - F.col("score") * _emphasis(F.col(text)))))
 
 

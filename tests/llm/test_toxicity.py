@@ -4,10 +4,11 @@ import random
 import re
 import zlib
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 
-from gaugehouse.llm.deobfuscation import Decoder, count_character_grams
+from gaugehouse.llm.deobfuscation import Decoder, count_character_grams, with_restored_text
 from gaugehouse.llm.queries import corpus_table, toxicity_scores
 from gaugehouse.llm.toxicity import score_toxicity, train_toxicity_model
 from tests.llm.corpus import documents, prose, rows_of, with_clashes, words
@@ -16,10 +17,6 @@ INSULTS = ("idiot", "stupid", "loser", "fool")
 LABELS = "doc_id long, toxic int"
 
 
-def packed(gram: str) -> int:
-    return int.from_bytes(gram.ljust(4, "\0").encode("utf-16-le"), "little", signed=True)
-
-
 def examples() -> tuple[list[str], list[tuple]]:
     chance, texts = random.Random(0), []
     for number in range(300):
@@ -102,16 +99,29 @@ def test_grams_are_counted_over_all_of_every_text(spark):
 
 
 @pytest.mark.parametrize("max_grams", [3, 150])
-def test_grams_too_rare_for_the_model_count_under_their_beginnings(spark, max_grams):
+def test_grams_that_a_task_cannot_hold_keep_their_own_counts(spark, max_grams):
     text = " ".join([*words(1, 2000), "été", "ｚｚｚｚ", *INSULTS * 50])
-    expected, rest = {}, Counter(f" {text} "[start : start + 4] for start in range(len(text) - 1))
-    while rest:
-        ranked = sorted(rest, key=lambda gram: (-rest[gram], packed(gram)))
-        expected |= {gram: rest[gram] for gram in ranked[:max_grams]}
-        rest = sum((Counter({gram[:-1]: rest[gram]}) for gram in ranked[max_grams:]), Counter())
+    runs = [f" {text} "[start : start + 4] for start in range(len(text) - 1)]
     grams = count_character_grams(documents(spark, [text]), max_grams)
-    assert grams == expected and sum(grams.values()) == len(text) - 1
-    assert max_grams < 100 or Decoder(grams).restore("5tup1d l o s e r") == "stupid loser"
+    assert grams.common | dict(grams.rare.collect()) == Counter(run[:size] for run in runs for size in range(5))
+    assert grams.common[""] == len(text) - 1 and sum(len(gram) > 1 for gram in grams.common) <= max_grams
+
+    # The corrupted texts are made up for the test.
+    leet = prose(3, 300).translate(str.maketrans("aeiost", "*31057"))
+    written = ["5tup1d l o s e r", None, "", "mo", "3t3 ｚｚｚｚｚ İ 😀 1984", "f00" * 3000, leet, leet]
+    docs = with_clashes(documents(spark, written))
+    restored, whole = with_restored_text(docs, grams, "plain"), Decoder(Counter(runs))
+    meant = [row["plain"] for row in rows_of(restored)]
+    assert meant == [whole.restore(one) for one in written] and meant[0] == "stupid loser"
+    assert restored.columns == [*docs.columns, "plain"]
+
+
+def test_a_rare_insult_is_restored_in_a_corpus_of_very_many_grams(spark, model):
+    # The ideographs are drawn at random for the test. Each of their grams is more frequent than those of the insults.
+    crowd = "".join(random.Random(0).choices([chr(0x4E00 + number) for number in range(3000)], k=220_000)) * 2
+    grams = count_character_grams(documents(spark, [crowd, "stupid idiot duped moped"]))
+    rows = rows_of(score_toxicity(documents(spark, ["stup*d 1d10t", "stupid idiot"]), replace(model, grams=grams)))
+    assert rows[0]["cues"] == rows[1]["cues"] and rows[0]["score"] > 0.7
 
 
 @pytest.mark.parametrize("texts, labels, score", [([], [], 0.5), (["one", "two"], [(0, 0), (1, 0)], 0.25)])
