@@ -78,7 +78,8 @@ def _join_table(stream: DataFrame, table: DataFrame, keys: Sequence[str], row_id
         return stream.join(F.broadcast(table), list(keys))
     salted = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
     spread = _without_nearby_copies(stream, [row_id]).withColumn("_salt", F.pmod(F.hash(row_id), F.lit(_SALTS)))
-    return spread.join(salted, [*keys, "_salt"]).drop("_salt")
+    # Left to itself, Spark would size the salted table by its compressed files and broadcast it with all its copies.
+    return spread.join(salted.hint("merge"), [*keys, "_salt"]).drop("_salt")
 
 
 def _first_copies(rows: DataFrame, keys: Sequence[str], time: str, lateness: timedelta | None) -> DataFrame:

@@ -62,6 +62,25 @@ def test_ingest_resumes(spark, configure, store, awkward_fleet, in_two_runs, bro
     assert_matches_sql(jobs.COLLECTED_READINGS.read(store), streams_sql.STREAM_INGEST, awkward_fleet)
 
 
+def test_ingest_does_not_broadcast_variables_that_are_small_only_on_disk(spark, configure, store, tmp_path, capsys):
+    # These variables take 250 kB as rows, and a few kB as compressed files.
+    configure({"spark.sql.autoBroadcastJoinThreshold": "100kB"})
+    name = "Spindle" * 30
+    variables = spark.createDataFrame(
+        [(server, node, f"i={node}", f"{name}{node}") for server in range(100) for node in range(10)],
+        "server_id bigint, position int, node_id string, display_name string",
+    )
+    write_table(tmp_path / "inbox" / "0.parquet", SAMPLES, [sample(node, NOW, f"i={node}") for node in range(12)] * 2)
+    samples = stream_table(spark, str(tmp_path / "inbox"), SAMPLES)
+    query = jobs.stream_ingest(store, samples, variables, UNTIL_CAUGHT_UP)
+    query.awaitTermination()
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "Join" in plan and "Broadcast" not in plan
+    collected = values(jobs.COLLECTED_READINGS.read(store), "sample_id", "display_name")
+    assert collected == [(node, f"{name}{node}") for node in range(10)]
+
+
 def test_deduplication_resumes_and_keeps_whole_rows(spark, store, awkward_fleet, in_two_runs):
     in_two_runs(OFFERED_READINGS, lambda readings: jobs.stream_dedup(store, readings, UNTIL_CAUGHT_UP))
     kept = jobs.UNIQUE_READINGS.read(store)
