@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from gaugehouse.functions.clock import HOUR, MINUTE, from_micros, micros, span
 from gaugehouse.functions.status import is_good
+from gaugehouse.operators.bloom import possible_matches
 from gaugehouse.operators.keyed import SERVER_NODE, all_present
 from gaugehouse.operators.samples import VALUE_COLUMNS, last_names, split_by_quality, to_live_rows
 from gaugehouse.schemas import LIVE
@@ -70,14 +71,16 @@ def _join_table(stream: DataFrame, table: DataFrame, keys: Sequence[str], row_id
     """Join a stream to a table that is computed once, and not for every micro-batch.
 
     Spark does not adapt the plan of a stream that keeps state. So the table is measured here, and broadcast if it is
-    within the session's limit. Otherwise each key is salted, lest a hot one fill a single task.
+    within the session's limit. Otherwise only the rows that may match are shuffled, and each key is salted, lest a hot
+    one fill a single task.
     """
     table = stage(table)
     size = table.agg(F.sum(F.octet_length(F.concat_ws("", *table.columns)) + 8 * len(table.columns))).first()[0] or 0
     if size <= broadcast_limit(table.sparkSession):
         return stream.join(F.broadcast(table), list(keys))
     salted = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    spread = _without_nearby_copies(stream, [row_id]).withColumn("_salt", F.pmod(F.hash(row_id), F.lit(_SALTS)))
+    candidates = possible_matches(_without_nearby_copies(stream, [row_id]), table, keys)
+    spread = candidates.withColumn("_salt", F.pmod(F.hash(row_id), F.lit(_SALTS)))
     # Left to itself, Spark would size the salted table by its compressed files and broadcast it with all its copies.
     return spread.join(salted.hint("merge"), [*keys, "_salt"]).drop("_salt")
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gaugehouse.functions.clock import moment
 from gaugehouse.operators import series
+from gaugehouse.operators.bloom import possible_matches
 from gaugehouse.operators.deadband import deadband_compression, list_entries, slice_measurements
 from gaugehouse.operators.keyed import join_lookup
 from gaugehouse.operators.numbering import assign_ids, number_rows, stage_with_rising_ids
@@ -82,6 +83,17 @@ def test_a_hot_key_is_split_when_its_lookup_is_too_large_to_broadcast(spark, con
     assert "SortMergeJoin(skew=true)" in executed_plan(joined.groupBy("key").agg(F.sum(F.col("id") * F.col("count"))))
 
 
+@pytest.mark.parametrize("size, key_type", [(0, "bigint"), (500, "bigint"), (500, "int")])
+def test_a_bloom_filter_loses_no_row_that_the_join_would_match(spark, size, key_type):
+    lookup = spark.range(size).select(F.col("id").cast(key_type))
+    assert possible_matches(spark.range(5000), lookup, ["id"]).join(lookup, "id").count() == size
+
+
+def test_a_bloom_filter_at_its_size_limit_lets_more_rows_pass_instead_of_growing(spark, configure):
+    configure({"spark.sql.optimizer.runtime.bloomFilter.maxNumBits": 64})
+    assert possible_matches(spark.range(5000), spark.range(2500), ["id"]).count() == 5000
+
+
 def test_a_scan_sees_each_group_whole_even_after_a_join_that_was_split(spark, configure):
     configure(JOINS_AS_AT_SCALE)
     rows = spark.range(ROWS).withColumn("key", F.when(F.col("id") % 10 == 0, F.col("id") % 1000).otherwise(0))

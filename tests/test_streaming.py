@@ -2,11 +2,12 @@
 
 import shutil
 import time
-from datetime import timedelta
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from gaugehouse.jobs.registry import update_nodes
 from gaugehouse.operators.registry import SETTINGS
@@ -23,6 +24,14 @@ from tests.rows import NOW, at, frame, offer, reading, sample, values
 from tests.stopping import stopped_at_write
 
 
+def shuffles(query) -> list:
+    """The exchanges of a stream's last micro-batch, from the sink to the source."""
+    steps = [query._jsq.streamingQuery().lastExecution().executedPlan()]
+    for step in steps:
+        steps.extend(step.children().apply(index) for index in range(step.children().size()))
+    return [step for step in steps if step.nodeName() == "Exchange"]
+
+
 @pytest.fixture
 def in_two_runs(spark, store, awkward_fleet, tmp_path):
     """Land half of a shuffled table and run a job, then land the rest and run it again.
@@ -81,6 +90,43 @@ def test_ingest_does_not_broadcast_variables_that_are_small_only_on_disk(spark,
     assert collected == [(node, f"{name}{node}") for node in range(10)]
 
 
+def test_ingest_shuffles_few_samples_of_nodes_that_were_not_discovered(spark, configure, store, tmp_path):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    variables = spark.createDataFrame(
+        [(1, node, f"i={node}", "Speed") for node in range(10)],
+        "server_id bigint, position int, node_id string, display_name string",
+    )
+    write_table(tmp_path / "inbox" / "0.parquet", SAMPLES, [sample(node, NOW, f"i={node}") for node in range(5000)])
+    query = jobs.stream_ingest(store, stream_table(spark, str(tmp_path / "inbox"), SAMPLES), variables, UNTIL_CAUGHT_UP)
+    query.awaitTermination()
+    assert max(step.metrics().apply("shuffleRecordsWritten").value() for step in shuffles(query)) < 500
+    assert values(jobs.COLLECTED_READINGS.read(store), "sample_id") == list(range(10))
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10MB", -1])
+def test_ingest_copes_with_missing_keys_and_repeated_ids(spark, configure, store, deliver, broadcast_limit):
+    def start(samples):
+        return jobs.stream_ingest(store, samples, variables, UNTIL_CAUGHT_UP)
+
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    variables = spark.createDataFrame(
+        [(1, 1, "i=1", "Speed"), (1, 2, "", None), (1, 3, None, "No node"), (None, 1, "i=1", "No server")],
+        "server_id bigint, position int, node_id string, display_name string",
+    )
+    kept = [sample(None, NOW), sample(-(2**63), datetime.min), sample(1, None, ""), sample(2**63 - 1, datetime.max)]
+    unmatched = [sample(2, NOW, None), sample(3, NOW, server_id=None)]
+    for rows in ([], kept * 2 + unmatched, [*kept[:2], sample(1, NOW)]):
+        deliver(SAMPLES, rows, start)
+    collected = jobs.COLLECTED_READINGS.read(store).withColumn("timestamp", F.col("timestamp").cast("string"))
+    assert values(collected, "sample_id", "timestamp", "display_name") == [
+        (None, str(NOW), "Speed"),
+        (-(2**63), str(datetime.min), "Speed"),
+        (1, None, None),
+        (1, str(NOW), "Speed"),
+        (2**63 - 1, str(datetime.max), "Speed"),
+    ]
+
+
 def test_deduplication_resumes_and_keeps_whole_rows(spark, store, awkward_fleet, in_two_runs):
     in_two_runs(OFFERED_READINGS, lambda readings: jobs.stream_dedup(store, readings, UNTIL_CAUGHT_UP))
     kept = jobs.UNIQUE_READINGS.read(store)
