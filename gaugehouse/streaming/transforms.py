@@ -86,9 +86,11 @@ def _join_table(stream: DataFrame, table: DataFrame, keys: Sequence[str], row_id
 
 
 def _first_copies(rows: DataFrame, keys: Sequence[str], time: str, lateness: timedelta | None) -> DataFrame:
-    """Drop later rows with the same keys and time."""
+    """Drop later rows with the same keys and time. The time is shuffled only once, as ``_event_time``."""
     thinned = _without_nearby_copies(rows, [*keys, time])
-    return _with_event_time(thinned, time, lateness).dropDuplicates([*keys, "_event_time"])
+    timed = _with_event_time(thinned, time, lateness)
+    first = timed.drop(time).dropDuplicates([*keys, "_event_time"])
+    return first.withColumn(time, from_micros(F.unix_micros("_event_time"))).select(*timed.columns)
 
 
 def _without_nearby_copies(rows: DataFrame, keys: list[str]) -> DataFrame:

@@ -157,6 +157,31 @@ def test_metrics_and_sessions_resume(store, awkward_fleet, in_two_runs):
     assert_matches_sql(jobs.current_sessions(store), streams_sql.STREAM_SERVER_SESSIONS, awkward_fleet)
 
 
+def test_metrics_shuffle_the_time_of_a_sample_only_once(spark, store, tmp_path):
+    write_table(tmp_path / "inbox" / "0.parquet", SAMPLES, [sample(1, NOW)])
+    query = jobs.stream_ingest_metrics(store, stream_table(spark, str(tmp_path / "inbox"), SAMPLES), UNTIL_CAUGHT_UP)
+    query.awaitTermination()
+    assert shuffles(query)[-1].schema().simpleString().count("timestamp") == 1
+
+
+def test_sessions_cope_with_missing_keys_repeated_ids_and_odd_times(store, deliver):
+    def start(samples):
+        return jobs.stream_ingest_metrics(store, samples, UNTIL_CAUGHT_UP)
+
+    # The calendar reform skipped the first of these times, and daylight saving the second.
+    odd = [datetime(1582, 10, 10, 0, 0, 59, 999999), datetime(2024, 3, 10, 2, 30, 0, 1), datetime(9999, 12, 31)]
+    rows = [sample(None, NOW, server_id=None), sample(2, None), *(sample(1, time) for time in odd)]
+    deliver(SAMPLES, [], start)
+    assert jobs.current_sessions(store).isEmpty()
+    deliver(SAMPLES, rows * 2, start)
+    deliver(SAMPLES, [*rows, sample(3, at(seconds=1), server_id=None, status_code=None)], start)
+    sessions = jobs.current_sessions(store).orderBy("server_id", "session_start").toArrow().to_pylist()
+    assert [tuple(session.values()) for session in sessions] == [
+        (None, NOW, at(seconds=1), 2),
+        *((1, time, time, 1) for time in odd),
+    ]
+
+
 def test_node_updates_resume(store, awkward_fleet, in_two_runs):
     store.table(NODES).adopt(landed_path(awkward_fleet, NODES))
     in_two_runs(NODE_CHANGES, lambda changes: jobs.stream_node_updates(store, changes, UNTIL_CAUGHT_UP, lambda: NOW))
