sensor_correlation: group a sensor's days and total in one shuffle

Symptom: sensor_correlation shuffled 72 MB for 0.04 GB of input.
Evidence: The minute values moved once to be listed by day (18 MB) and again only to count each sensor's minutes (13 MB).
Fix: Partition the minute values by sensor once, after a busy sensor is down to one row a minute, and build the day lists and the total from a single sort.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 792 -> 811 s, shuffle 0.86 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.26 GB, longest task 45 -> 46 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 3808 -> 3731 s, shuffle 5.36 -> 3.51 GB, spill 0.00 -> 0.00 GB, read 1.56 -> 1.55 GB, longest task 259 -> 252 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 6976 -> 7502 s, shuffle 18.21 -> 17.39 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.27 GB, longest task 132 -> 167 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -17,6 +17,7 @@ from gaugehouse.functions.clock import DAY, MINUTE, floor_micros, micros
 from gaugehouse.functions.status import is_good
 from gaugehouse.functions.values import FLOAT_TAGS, TYPE_IDS
 from gaugehouse.operators.keyed import SERVER_NODE, join_lookup
+from gaugehouse.session import lists_by_sorting
 from gaugehouse.sources.scratch import stage
 
 # Tasks receive these functions themselves, so executors need no copy of the package.
@@ -48,13 +49,17 @@ def sensor_correlation(samples: DataFrame, least_minutes: int = 10, sensors_per_
 def deal_to_tiles(samples: DataFrame, least_minutes: int, sensors_per_block: int) -> DataFrame:
     """Each sensor's day, once for each pair of blocks (``left``, ``right``) in which it may meet others."""
     points = F.collect_list(F.struct("minute", "number"))
-    days = stage(
+    # One shuffle and one sort serve a sensor's days and their total. Even the busiest has one row a minute by then.
+    days = (
         _minute_numbers(samples)
+        .repartition(*SERVER_NODE)
         .groupBy(*SERVER_NODE, floor_micros("minute", DAY).alias("day"))
         .agg(points.alias("points"), F.min("minute").alias("first"), F.max("minute").alias("last"))
         .withColumn("minutes", F.sum(F.size("points")).over(Window.partitionBy(*SERVER_NODE)))
         .where(F.col("minutes") >= least_minutes)
     )
+    with lists_by_sorting(samples.sparkSession):
+        days = stage(days)
     # A day has only so many minutes in which to start, which bounds this window and the lists below.
     starts = days.groupBy(*_DAY, "first").agg(F.count("*").alias("sensors"), F.max("last").alias("last"))
     ranked = starts.withColumn("end", F.sum("sensors").over(Window.partitionBy(*_DAY).orderBy("first")))

@@ -48,6 +48,21 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+@contextmanager
+def lists_by_sorting(spark: SparkSession) -> Iterator[None]:
+    """Within the block, `collect_list` and its like read sorted rows, and hold one group at a time.
+
+    By default they start by hashing, and beyond a few groups each of their two phases sorts its rows for itself.
+    """
+    setting = "spark.sql.execution.useObjectHashAggregateExec"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, False)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 @contextmanager
 def side_by_side(spark: SparkSession) -> Iterator[Callable[..., Future]]:
     """Gives a function that starts an action beside the caller's own, so that small writes fill idle executors.

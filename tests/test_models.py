@@ -2,6 +2,7 @@ import math
 import random
 from collections import Counter
 from datetime import datetime, timedelta
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -21,6 +22,7 @@ from gaugehouse.operators.series import measurements
 from gaugehouse.plans import alarms, models, models_sql
 from gaugehouse.schemas import ALARMS, BROWSE_REFS, LIVE, NAMESPACES, SAMPLES
 from gaugehouse.sources.landed import landed
+from gaugehouse.sources.scratch import stage
 from tests.comparing import assert_matches_sql, assert_same_rows, run_sql
 from tests.rows import NOW, alarm, at, frame, reading, ref, sample, values
 
@@ -107,6 +109,37 @@ def test_thousands_of_sensors_meet_only_those_that_report_at_the_same_time(spark
     assert values(sensor_correlation(samples, sensors_per_block=64), "correlation") == [pytest.approx(-1)] * 1500
 
 
+def test_minutes_become_days_and_totals_in_one_shuffle_and_one_sort(spark, small_fleet, capsys):
+    def explain_and_stage(rows):
+        rows.explain()
+        plans.append(capsys.readouterr().out)
+        return stage(rows)
+
+    plans = []
+    with patch("gaugehouse.models.correlation.stage", explain_and_stage):
+        deal_to_tiles(landed(spark, small_fleet, SAMPLES), 10, 256)
+    assert plans[0].count("Exchange") == 2
+    days, _, samples = plans[0].split("Exchange")
+    assert days.count("Sort [") == 1 and "ObjectHashAggregate" not in days and "partial_max_by" in samples
+    assert spark.conf.get("spark.sql.execution.useObjectHashAggregateExec") == "true"
+
+
+@pytest.mark.parametrize("sensors_per_block", [1, 256])
+def test_correlation_copes_with_missing_keys_repeated_ids_and_no_rows(spark, sensors_per_block):
+    def correlations(rows):
+        found = sensor_correlation(frame(spark, SAMPLES, rows), sensors_per_block=sensors_per_block)
+        return values(found, *found.columns)
+
+    pair = [
+        sample(step, at(hours=5 * step), node, v_double=factor * step)
+        for node, factor in (("", 1.0), ("i=1", -2.0))
+        for step in range(10)
+    ]
+    odd = [row | {column: None} for row in pair for column in ("server_id", "received_ts", "sample_id", "v_double")]
+    assert correlations([*pair, *pair, *odd, sample(0, NOW, None)]) == [(1, "", "i=1", 10, pytest.approx(-1))]
+    assert correlations([]) == []
+
+
 @pytest.mark.parametrize("minutes_apart", [1, 700])
 def test_correlation_survives_huge_tiny_and_constant_numbers(spark, minutes_apart):
     shapes = {"huge": 1e300, "tiny": -1e-300, "zero": 0.0}
