sensor_correlation: carry minutes as small numbers in flat lists

Symptom: sensor_correlation still shuffled 52 MB for 0.04 GB of input.
Evidence: Every minute travelled as a count of microseconds, and in the join with the block layout (8.7 MB) inside a struct of its own.
Fix: Count whole minutes, and keep a sensor's day as two flat lists of its minutes within the day and its values, which is what the tiles read.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 792 -> 811 s, shuffle 0.86 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.26 GB, longest task 45 -> 46 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 3808 -> 3731 s, shuffle 5.36 -> 3.51 GB, spill 0.00 -> 0.00 GB, read 1.56 -> 1.55 GB, longest task 259 -> 252 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 6976 -> 7502 s, shuffle 18.21 -> 17.39 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.27 GB, longest task 132 -> 167 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -13,7 +13,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugehouse.functions.clock import DAY, MINUTE, floor_micros, micros
+from gaugehouse.functions.clock import DAY, MINUTE, floor_micros, micros, span
 from gaugehouse.functions.status import is_good
 from gaugehouse.functions.values import FLOAT_TAGS, TYPE_IDS
 from gaugehouse.operators.keyed import SERVER_NODE, join_lookup
@@ -23,6 +23,7 @@ from gaugehouse.sources.scratch import stage
 # Tasks receive these functions themselves, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_MINUTES_A_DAY = DAY // MINUTE
 _DAY = ["server_id", "day"]
 _PAIR = ["server_id", "node_a", "node_b"]
 # For each side of a pair: its least number, its mean above that, and its squared deviations, in units of 2^exponent.
@@ -48,15 +49,18 @@ def sensor_correlation(samples: DataFrame, least_minutes: int = 10, sensors_per_
 
 def deal_to_tiles(samples: DataFrame, least_minutes: int, sensors_per_block: int) -> DataFrame:
     """Each sensor's day, once for each pair of blocks (``left``, ``right``) in which it may meet others."""
-    points = F.collect_list(F.struct("minute", "number"))
+    minute_of_day = F.pmod("minute", F.lit(_MINUTES_A_DAY)).cast("smallint")
+    points = F.collect_list(F.struct(minute_of_day.alias("minute"), "number"))
+    elsewhere = (F.col("minutes") - F.size("points")).alias("elsewhere")
     # One shuffle and one sort serve a sensor's days and their total. Even the busiest has one row a minute by then.
     days = (
         _minute_numbers(samples)
         .repartition(*SERVER_NODE)
-        .groupBy(*SERVER_NODE, floor_micros("minute", DAY).alias("day"))
+        .groupBy(*SERVER_NODE, F.floor(F.col("minute") / _MINUTES_A_DAY).alias("day"))
         .agg(points.alias("points"), F.min("minute").alias("first"), F.max("minute").alias("last"))
         .withColumn("minutes", F.sum(F.size("points")).over(Window.partitionBy(*SERVER_NODE)))
         .where(F.col("minutes") >= least_minutes)
+        .select(*_DAY, "node_id", "first", "last", elsewhere, "points.minute", "points.number")
     )
     with lists_by_sorting(samples.sparkSession):
         days = stage(days)
@@ -73,8 +77,7 @@ def deal_to_tiles(samples: DataFrame, least_minutes: int, sensors_per_block: int
     block = F.floor((F.col("start") + F.pmod(F.xxhash64("node_id"), F.col("sensors"))) / sensors_per_block)
     dealt = join_lookup(days, layouts, [*_DAY, "first"]).withColumns({"block": block, "partner": F.explode("partners")})
     sides = F.least("block", "partner").alias("left"), F.greatest("block", "partner").alias("right")
-    elsewhere = (F.col("minutes") - F.size("points")).alias("elsewhere")
-    return dealt.select(*_DAY, *sides, "block", "node_id", elsewhere, "points.minute", "points.number")
+    return dealt.select(*_DAY, *sides, "block", "node_id", "elsewhere", "minute", "number")
 
 
 def _merge_days(moments: DataFrame) -> DataFrame:
@@ -99,11 +102,12 @@ def _merge_days(moments: DataFrame) -> DataFrame:
 
 
 def _minute_numbers(samples: DataFrame) -> DataFrame:
-    """The last Good, finite floating-point value of each sensor in each clock minute."""
+    """The last Good, finite floating-point value of each sensor in each clock minute, counted from 1970."""
     is_float = F.col("type_id").isin(*(TYPE_IDS[tag] for tag in FLOAT_TAGS)) & ~F.col("is_array").eqNullSafe(True)
+    minute = F.call_function("div", floor_micros(micros("received_ts"), MINUTE), F.lit(span(MINUTE)))
     return (
         samples.where(is_good() & is_float & (F.abs("v_double") < float("inf")))
-        .groupBy(*SERVER_NODE, floor_micros(micros("received_ts"), MINUTE).alias("minute"))
+        .groupBy(*SERVER_NODE, minute.alias("minute"))
         .agg(F.max_by("v_double", F.struct("received_ts", "sample_id")).alias("number"))
     )
 

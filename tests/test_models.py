@@ -124,6 +124,15 @@ def test_minutes_become_days_and_totals_in_one_shuffle_and_one_sort(spark, small
     assert spark.conf.get("spark.sql.execution.useObjectHashAggregateExec") == "true"
 
 
+@pytest.mark.parametrize("midnight", [datetime(1, 1, 2), datetime(1970, 1, 1), datetime(9999, 12, 31)])
+def test_tiles_get_their_minutes_as_small_numbers_within_the_day(spark, midnight):
+    rows = [sample(step, midnight + timedelta(minutes=step, seconds=59)) for step in range(-2, 3)]
+    tiles = deal_to_tiles(frame(spark, SAMPLES, rows), 5, 256)
+    assert dict(tiles.dtypes)["minute"] == "array<smallint>"
+    in_order = tiles.withColumn("minute", F.sort_array("minute"))
+    assert values(in_order, "minute", "elsewhere") == [([0, 1, 2], 2), ([1438, 1439], 3)]
+
+
 @pytest.mark.parametrize("sensors_per_block", [1, 256])
 def test_correlation_copes_with_missing_keys_repeated_ids_and_no_rows(spark, sensors_per_block):
     def correlations(rows):
